@@ -8,7 +8,7 @@ from trayline.plans.defaults import FEED_NUMBERS, RUN_DATE
 from trayline.plans.notices import composing, jobs, routing
 from trayline.plans.notices.totals import control_totals
 from trayline.plans.programme import Programme
-from trayline.sources.tables import output_folder, read_table
+from trayline.sources.tables import output_folder
 
 
 def claim_notices(
@@ -40,7 +40,7 @@ def audit_run_summary(
     totals = control_totals(
         claims=data.claims,
         contacts=data.contacts,
-        feeds=read_table(spark, data_dir, "attendance_feeds"),
+        feeds=data.table("attendance_feeds"),
         feed_numbers=FEED_NUMBERS,
         attendance=data.attendance,
         headings=composing.notice_headings(data.issues, data.contacts, run_date),

@@ -1,6 +1,6 @@
 """The control totals of an audit run, by which to see that nothing went missing on the way."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,23 +22,22 @@ def control_totals(
     """One ``row_count`` per ``metric``, from the inputs to the notices; 0 where there is nothing."""
     rows = F.count("*")
     per_feed = {f"feed_{feed}_loaded": F.count_if(F.col("feed") == feed) for feed in feed_numbers}
-    return union_all(
-        [
-            _metrics(claims, sales_loaded=rows),
-            _metrics(contacts, contacts_loaded=rows),
-            _metrics(feeds, **per_feed),
-            _metrics(attendance, attendance_consolidated=rows),
-            _metrics(
-                headings,
-                issues=sum_or_zero("issue_count"),
-                schools_with_issues=rows,
-                notices=F.count_if(has_addressee()),
-                schools_without_contact=F.count_if(~has_addressee()),
-            ),
-        ]
-    )
+    outcomes = {
+        "issues": sum_or_zero("issue_count"),
+        "schools_with_issues": rows,
+        "notices": F.count_if(has_addressee()),
+        "schools_without_contact": F.count_if(~has_addressee()),
+    }
+    stages = [
+        (claims, {"sales_loaded": rows}),
+        (contacts, {"contacts_loaded": rows}),
+        (feeds, per_feed),
+        (attendance, {"attendance_consolidated": rows}),
+        (headings, outcomes),
+    ]
+    return union_all(_measure(table, metrics) for table, metrics in stages if metrics)
 
 
-def _metrics(table: DataFrame, **aggregates: Column) -> DataFrame:
-    totals = table.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return totals.unpivot([], list(aggregates), "metric", "row_count")
+def _measure(table: DataFrame, metrics: Mapping[str, Column]) -> DataFrame:
+    totals = table.agg(*(aggregate.alias(name) for name, aggregate in metrics.items()))
+    return totals.unpivot([], list(metrics), "metric", "row_count")

@@ -19,10 +19,14 @@ class Programme:
     spark: SparkSession
     data_dir: str
 
+    def table(self, name: str) -> DataFrame:
+        """A table as it is stored."""
+        return read_table(self.spark, self.data_dir, name)
+
     @cached_property
     def contacts(self) -> DataFrame:
         """The manager directory."""
-        return read_table(self.spark, self.data_dir, "contacts")
+        return self.table("contacts")
 
     @cached_property
     def sales(self) -> SalesTables:
@@ -32,12 +36,12 @@ class Programme:
     @cached_property
     def claims(self) -> DataFrame:
         """One cleaned claim per line of the sales file."""
-        return clean_claims(read_table(self.spark, self.data_dir, "meal_claims"))
+        return clean_claims(self.table("meal_claims"))
 
     @cached_property
     def attendance(self) -> DataFrame:
         """All consolidated attendance records, of which a school day may have several."""
-        return consolidate(read_table(self.spark, self.data_dir, "attendance_feeds"))
+        return consolidate(self.table("attendance_feeds"))
 
     @cached_property
     def school_days(self) -> DataFrame:

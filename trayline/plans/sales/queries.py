@@ -11,7 +11,7 @@ from trayline.plans.programme import Programme
 from trayline.plans.sales import exclusions, jobs, reports, trays
 from trayline.plans.sales.jobs import ExtractCall
 from trayline.plans.sales.tables import SalesTables
-from trayline.sources.tables import output_folder
+from trayline.sources.tables import output_folder, read_table
 
 # One call of each kind: for a region, for all regions, without an end date, and with reversed dates.
 ACCEPTANCE_CALLS = {
@@ -119,7 +119,7 @@ def top_menu_items(spark: SparkSession, data_dir: str, *, places: int = 5) -> Da
 
 def menu_item_pairs(spark: SparkSession, data_dir: str, *, min_trays: int = 5) -> DataFrame:
     """The menu items that are taken together at the till, for menu and stock planning."""
-    lines = SalesTables.read(spark, data_dir).person_sales_detail
+    lines = read_table(spark, data_dir, "person_sales_detail")
     return trays.items_taken_together(lines, min_trays)
 
 

@@ -18,6 +18,9 @@ from trayline.sources.locations import Location
 # Common file systems allow 255 bytes in a name.
 LONGEST_FILE_NAME = 240
 
+# Spaces may stay. A star would be a wildcard, and a leading dot or underscore hides a file.
+_AFTER_URL_ENCODING = {r"\+": " ", r"\*": "%2A", r"^\.": "%2E", "^_": "%5F"}
+
 
 def file_name(document_name: ColumnOrName) -> Column:
     """The file that holds a document: its name, with what a path cannot hold percent-encoded.
@@ -25,8 +28,9 @@ def file_name(document_name: ColumnOrName) -> Column:
     A name too long for a file keeps both ends around a digest of the whole, so that different
     documents never share a file.
     """
-    encoded = F.replace(F.url_encode(document_name), F.lit("*"), F.lit("%2A"))
-    encoded = F.replace(encoded, F.lit("+"), F.lit(" "))
+    encoded = F.url_encode(document_name)
+    for pattern, replacement in _AFTER_URL_ENCODING.items():
+        encoded = F.regexp_replace(encoded, pattern, replacement)
     shortened = F.concat_ws(
         "~", F.left(encoded, F.lit(120)), F.sha2(document_name, 256), F.right(encoded, F.lit(40))
     )
@@ -41,11 +45,12 @@ def write_documents(parts: DataFrame, folder: str) -> int:
     twice leaves neither a partial nor a second document. Returns the number of documents.
     """
     spark = parts.sparkSession
-    uri = _arrow_uri(str(Location(spark, folder)))
+    location = Location(spark, folder)
+    location.make_folder()
+    uri = _arrow_uri(str(location))
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
-        files.create_dir(root)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         written = 0
         for name, document in groupby(rows, key=itemgetter(0)):

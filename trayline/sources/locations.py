@@ -31,6 +31,10 @@ class Location:
         found = self._files.globStatus(self._new_path(self._path, pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def make_folder(self) -> None:
+        """Create this folder and any above it."""
+        self._files.mkdirs(self._path)
+
     def read_text(self) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._files.open(self._path)
