@@ -63,7 +63,7 @@ BAD_DATES = [
     "",
     None,
 ]
-DAYS = [date(2024, 3, 25) + timedelta(days=n) for n in (0, 1, 2, 5, 7, 8, 14, 23, 24, 25, 30, 37, 43)]
+DAYS = [date(2024, 3, 25) + timedelta(n) for n in (0, 1, 2, 5, 7, 8, 14, 23, 24, 25, 30, 37, 43)]
 
 
 def odd_tables(seed: int) -> dict[str, Rows]:
@@ -176,7 +176,9 @@ def odd_tables(seed: int) -> dict[str, Rows]:
             job_title=TITLES,
             modified_on=["09:30:00.000000", None],
         ),
-        "role_assignments": table(140, "role_assignment_id", role_id=ids(501, 8), user_id=ids(0, 90)),
+        "role_assignments": table(
+            140, "role_assignment_id", role_id=ids(501, 8), user_id=ids(0, 90)
+        ),
         "access_requests": table(
             500,
             "seq",

@@ -92,7 +92,8 @@ class OneByOne:
         user_id = max(self.accounts, default=0) + 1
         self.last_assignment += 1
         values = (request["display_name"], request["email"], request["job_title"], STAMP)
-        account = Account(user_id, *values, {self.last_assignment: role}, is_new=True, requested=True)
+        roles = {self.last_assignment: role}
+        account = Account(user_id, *values, roles, is_new=True, requested=True)
         account.note_version(request["seq"])
         self.accounts[user_id] = account
         self.log.append((request["seq"], user_id, True, False, False, None, role))

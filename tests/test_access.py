@@ -82,7 +82,8 @@ def test_newcomer_never_inherits_the_roles_of_a_deleted_user(spark, tmp_path, ou
     for seq in (1, 2):
         directory = jobs.sync_directory(requests.where(f"seq = {seq}"), directory, output, RUN_TIME)
     assert [row[-2:] for row in directory.accounts_with_roles().collect()] == [(8, CAFETERIA)]
-    assert sorted(directory.assignments.collect()) == [(7, AGENT, 1, True), (8, CAFETERIA, 1, False)]
+    stored = sorted(directory.assignments.collect())
+    assert stored == [(7, AGENT, 1, True), (8, CAFETERIA, 1, False)]
 
 
 def test_batch_equals_one_by_one(spark, data_dir, either_way):
@@ -191,7 +192,9 @@ def test_stopped_sync_leaves_both_old_tables(spark, tmp_path, output, stop_at_co
     queries.sync_user_access(spark, first, output=output)
     stop_at_commit()
     with pytest.raises(Stopped):
-        queries.sync_user_access(spark, folder_with(tmp_path, access_requests=CAREER), output=output)
+        queries.sync_user_access(
+            spark, folder_with(tmp_path, access_requests=CAREER), output=output
+        )
     stored = Snapshot(spark, output)
     assert stored.read("users").first().display_name == "Robin"
     assert stored.read("role_assignments").first().role_id == CAFETERIA

@@ -41,7 +41,8 @@ def expected_cells(data_dir):
 
 
 def documents(stored):
-    return {file.name: file.read_bytes().decode() for file in Path(stored.path("documents")).iterdir()}
+    folder = Path(stored.path("documents"))
+    return {file.name: file.read_bytes().decode() for file in folder.iterdir()}
 
 
 @pytest.fixture
@@ -79,7 +80,8 @@ def test_audit_of_untidy_files_finds_routes_and_stores_the_issues(spark, files,
         "email_preview_Cedar Academy_2024-04-16.html",
         "email_preview_Dogwood%2C East%2FWest College Preparatory_2024-04-15.html",
     }
-    assert stored.read("schools_without_contact").collect() == [("Elm College Preparatory", "WEST", 1)]
+    skipped = stored.read("schools_without_contact").collect()
+    assert skipped == [("Elm College Preparatory", "WEST", 1)]
     assert dict(stored.read("totals").collect()) == {
         "sales_loaded": 13,
         "contacts_loaded": 7,
@@ -94,7 +96,8 @@ def test_audit_of_untidy_files_finds_routes_and_stores_the_issues(spark, files,
         "schools_without_contact": 1,
     }
     (merged,) = Path(stored.path("cleaned_feeds")).glob("feed=3/*.csv")
-    assert merged.read_text().splitlines()[1] == "1\tElm College Preparatory\t2024-04-15\t300\t2\t298"
+    _, record = merged.read_text().splitlines()
+    assert record == "1\tElm College Preparatory\t2024-04-15\t300\t2\t298"
 
 
 def test_stopped_audit_changes_nothing_and_rerun_is_equal(spark, files, output, stop_at_commit):
@@ -173,7 +176,8 @@ def test_totals_of_a_run_date_replace_only_their_own(spark, odd_dir, empty_dir,
     queries.audit_run_summary(spark, odd_dir, output=output)
     queries.audit_run_summary(spark, empty_dir, output=output)
     sales = Snapshot(spark, output).read("run_totals").where("metric = 'sales_loaded'")
-    assert dict(sales.select("run_date", "row_count").collect()) == {date(2024, 6, 9): 900, RUN_DATE: 0}
+    counts = dict(sales.select("run_date", "row_count").collect())
+    assert counts == {date(2024, 6, 9): 900, RUN_DATE: 0}
 
 
 def test_backfill_resumes_and_one_week_can_be_redone(spark, odd_dir, output):

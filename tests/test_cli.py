@@ -26,7 +26,8 @@ def test_file_commands_publish_and_say_where(spark, tmp_path, output, capsys):
     feeds = [f"--feed={number}={path}" for number, path in files.feeds.items()]
     inputs = ["--sales", files.sales, "--contacts", files.contacts, *feeds]
     merge = "3:Middle School:College Preparatory"
-    assert run("audit", *inputs, "--merge", merge, "--run-date", "2024-06-16", "--output", output) == 0
+    options = ["--merge", merge, "--run-date", "2024-06-16", "--output", output]
+    assert run("audit", *inputs, *options) == 0
     documents = Snapshot(spark, output).path("documents")
     assert f"documents: {documents}" in capsys.readouterr().out
     assert len(list(Path(documents).iterdir())) == 4
@@ -55,7 +56,8 @@ def test_table_commands_publish(spark, odd_dir, output, command, table):
 
 
 def test_a_sync_can_start_from_the_last_one(spark, odd_dir, output):
-    command = ["sync-access", "--data", odd_dir, "--output", output, "--run-time", "2024-06-16 08:00"]
+    folders = ["--data", odd_dir, "--output", output]
+    command = ["sync-access", *folders, "--run-time", "2024-06-16 08:00"]
     assert run(*command) == 0
     users = Snapshot(spark, output).read("users").count()
     assert run(*command, "--previous", output) == 0
@@ -66,7 +68,8 @@ def test_a_sync_can_start_from_the_last_one(spark, odd_dir, output):
 def test_every_stream_can_be_started(spark, odd_dir, tmp_path, output, job):
     for table in STREAMS[job][1]:
         write_rows(tmp_path / table / "0.parquet", table, read_rows(odd_dir, table))
-    assert run("stream", "--job", job, "--inbox", tmp_path, "--data", odd_dir, "--output", output) == 0
+    folders = ["--inbox", tmp_path, "--data", odd_dir, "--output", output]
+    assert run("stream", "--job", job, *folders) == 0
     assert Snapshot(spark, output).labels == ["batch 0"]
 
 

@@ -54,13 +54,15 @@ def test_reach_is_close_and_ignores_repeated_lines(spark, data_dir):
     sales = defaultdict(list)
     for line in read_rows(data_dir, "person_sales_detail"):
         sale, item = headers.get(line["person_sale_id"]), line["menu_item_id"]
-        if sale and None not in (item, sale["sale_date"], sale["buyer_school_id"]):
-            for period in ("all", f"{sale['sale_date']:%Y-%m}") if (line["sale_count"] or 0) > 0 else ():
-                sales[item, period].append(sale)
+        taken = sale and (line["sale_count"] or 0) > 0
+        if taken and None not in (item, sale["sale_date"], sale["buyer_school_id"]):
+            sales[item, "all"].append(sale)
+            sales[item, f"{sale['sale_date']:%Y-%m}"].append(sale)
 
     result = approx_menu_item_reach(spark, data_dir).collect()
     assert {row[:2]: row.line_count for row in result} == {k: len(v) for k, v in sales.items()}
-    for estimate, key in (("sales_estimate", "person_sale_id"), ("campuses_estimate", "buyer_school_id")):
+    counted = {"sales_estimate": "person_sale_id", "campuses_estimate": "buyer_school_id"}
+    for estimate, key in counted.items():
         exact = np.array([len({sale[key] for sale in sales[row[:2]]}) for row in result])
         error = np.abs([row[estimate] for row in result] - exact)
         assert np.mean(error <= np.maximum(2, 0.05 * exact)) >= 0.95
@@ -88,11 +90,13 @@ def test_forecast_beats_the_series_mean(spark, medium_dir, output):
     served = bulk.groupby(list(demand.SERVICE)).total_meal_count.sum().astype(int).reset_index()
     training = served[served.sale_date < queries.DEMAND_CUTOFF]
     forecast = queries.meal_demand_forecast(spark, medium_dir, output=output).toPandas()
-    assert_same_rows(records(forecast.drop(columns="predicted")), records(served.drop(training.index)))
+    held_out = served.drop(training.index)
+    assert_same_rows(records(forecast.drop(columns="predicted")), records(held_out))
 
     means = training.groupby(list(demand.SERIES)).total_meal_count.mean()
     baseline = forecast.join(means, on=list(demand.SERIES)).total_meal_count
-    baseline_error = (baseline.fillna(training.total_meal_count.mean()) - forecast.meals).abs().mean()
+    baseline = baseline.fillna(training.total_meal_count.mean())
+    baseline_error = (baseline - forecast.meals).abs().mean()
     model_error = (forecast.predicted - forecast.meals).abs().mean(skipna=False)
     assert model_error <= 0.8 * baseline_error
     reported = Snapshot(spark, output).read("accuracy").first()
@@ -125,7 +129,8 @@ def test_absence_estimates_beat_the_overall_rate(spark, medium_dir, output):
     assert len(result) - len(held_out) == days.absences.isna().sum()
 
     baseline = held_out.membership * training.absences.sum() / training.membership.sum()
-    errors = [(guess - held_out.absences).abs().mean() for guess in (held_out.estimated_absences, baseline)]
+    guesses = (held_out.estimated_absences, baseline)
+    errors = [(guess - held_out.absences).abs().mean() for guess in guesses]
     assert errors[0] <= 0.5 * errors[1]
     assert Snapshot(spark, output).read("accuracy").first()[1:] == pytest.approx(errors)
 
@@ -151,7 +156,8 @@ def test_risk_ranks_the_weeks_with_issues_higher(spark, large_dir, output):
 
 def test_risk_of_a_week_ignores_that_week_and_later_ones(spark, data_dir, tmp_path):
     audited, cutoff = Programme(spark, data_dir).audited_claims, queries.RISK_CUTOFF
-    inflated = F.when(F.col("sale_date") >= "2024-04-29", 10**6).otherwise(F.col("total_meal_count"))
+    is_later = F.col("sale_date") >= "2024-04-29"
+    inflated = F.when(is_later, 10**6).otherwise(F.col("total_meal_count"))
     one, other = (
         jobs.score_risk(rows, cutoff, str(tmp_path))
         for rows in (audited, audited.withColumn("total_meal_count", inflated))

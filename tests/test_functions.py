@@ -70,7 +70,11 @@ CASES = {
         "College Prep Côte": "college prep côte",
         None: None,
     },
-    campus_of: {"Oak Academy": "Oak", "Academy Hill College Preparatory": "Academy Hill", "Oak": "Oak"},
+    campus_of: {
+        "Oak Academy": "Oak",
+        "Academy Hill College Preparatory": "Academy Hill",
+        "Oak": "Oak",
+    },
     escape_html: {"<a href=\"x\">&lt;'": "&lt;a href=&quot;x&quot;&gt;&amp;lt;&#x27;", None: None},
 }
 
@@ -81,6 +85,12 @@ def test_function_gives_the_expected_values(spark, function):
     assert dict(given.select("value", function("value")).collect()) == CASES[function]
 
 
+def test_further_date_formats_come_after_the_usual_ones(spark):
+    given = literal_table(spark, [("05.04.2024",), ("4/5/2024",)], "value string")
+    parsed = given.select(parse_date("value", ["d/M/yyyy", "dd.MM.yyyy"]))
+    assert parsed.collect() == [(APRIL_5,), (APRIL_5,)]
+
+
 def test_template_prints_dates_in_iso_form_and_nulls_as_nothing(spark):
     row = literal_table(spark, [(APRIL_5, None)], "day date, meal string")
     text = fill_template("{day} {meal} +{count}", count=F.lit(3))

@@ -34,7 +34,7 @@ def test_merge_rule_is_a_parameter(spark):
     names = ["Elm Middle School", "Elm College Prep", "Elm ACADEMY"]
     feeds = spark.createDataFrame(
         [(seq, 7, name, "2024-04-15", 100, 1.75) for seq, name in enumerate(names)],
-        "seq bigint, feed int, school_name string, att_date string, membership bigint, absences double",
+        ["seq", "feed", "school_name", "att_date", "membership", "absences"],
     )
     merged = consolidate(feeds, MergeRule(7, " Middle School", " College Prep"))
     figures = dict(merged.select("school_name", "attendance").collect())
@@ -78,8 +78,9 @@ def test_cleaned_sales_replace_the_earlier_output(spark, tmp_path, output):
 
 
 def test_unaudited_claims_are_stored_apart(spark, odd_dir, output):
-    unaudited = claim_audit_status(spark, odd_dir, output=output).where("status NOT IN ('over', 'within')")
-    assert_same_rows(Snapshot(spark, output).read("unaudited_claims").collect(), unaudited.collect())
+    claims = claim_audit_status(spark, odd_dir, output=output).collect()
+    unaudited = [claim for claim in claims if claim.status not in ("over", "within")]
+    assert_same_rows(Snapshot(spark, output).read("unaudited_claims").collect(), unaudited)
 
 
 def test_extract_needs_both_dates_before_it_reads_anything(spark, tmp_path):
@@ -129,7 +130,7 @@ def test_stopped_and_repeated_loads_add_up_to_one_extract(spark, odd_dir, output
     assert kept < set(stored.read("extract").inputFiles())
     assert_matches_sql(stored.read("extract"), odd_dir, SQL["whole_extract"])
     with pytest.raises(ValueError, match="overlaps"):
-        sales_jobs.load_extract(tables, LoadWindow(datetime(2024, 4, 1), datetime(2024, 4, 2)), output)
+        sales_jobs.load_extract(tables, LoadWindow(end=datetime(2024, 4, 2)), output)
 
 
 def test_dashboard_tables_agree_with_each_other(spark, odd_dir, output):

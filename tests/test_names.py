@@ -5,9 +5,9 @@ from collections import Counter
 
 from tests import slow_ways
 from tests.comparing import assert_same_rows, sql_rows
-from trayline.plans.names import matching, queries
-from trayline.plans.programme import Programme
+from trayline.plans.names import queries
 from trayline.plans.statements import Statements
+from trayline.sources.store import Snapshot
 
 SQL = Statements()
 
@@ -30,7 +30,8 @@ def test_suggestion_is_the_closest_known_name(spark, data_dir):
             (slow_ways.edit_distance(plain(name), plain(other)), -days, other)
             for other, days in known.items()
         )
-        expected.append((name, count, best, distance) if distance <= 2 else (name, count, None, None))
+        suggestion = (best, distance) if distance <= 2 else (None, None)
+        expected.append((name, count, *suggestion))
     assert_same_rows(queries.school_name_suggestions(spark, data_dir).collect(), expected)
 
 
@@ -46,9 +47,20 @@ def test_clusters_follow_chains_of_close_names(spark, data_dir):
     assert_same_rows(queries.school_name_clusters(spark, data_dir).collect(), expected)
 
 
-def test_relabelling_changes_only_the_names(spark, odd_dir):
-    mapping = queries.school_name_clusters(spark, odd_dir)
+def test_audit_with_clustered_names_goes_by_the_first_record_of_a_cluster(spark, data_dir, output):
+    issues = queries.over_claims_clustered_names(spark, data_dir, output=output)
+    mapping = Snapshot(spark, output).read("school_names")
     canonical = dict(mapping.select("school_name", "canonical_name").collect())
-    claims = Programme(spark, odd_dir).claims
-    expected = [(seq, canonical.get(name), *rest) for seq, name, *rest in claims.collect()]
-    assert_same_rows(matching.relabel(claims, mapping).collect(), expected)
+    figures, expected = {}, []
+    records = sql_rows(data_dir, SQL["consolidate_attendance"])
+    for record in sorted(records, key=lambda record: (record["feed"], record["seq"])):
+        if record["school_name"] and record["att_date"]:
+            day = canonical[record["school_name"]], record["att_date"]
+            figures.setdefault(day, record["attendance"])
+    for claim in sql_rows(data_dir, SQL["cleaned_claims"]):
+        seq, name, region, day, meal, count = claim.values()
+        present = figures.get((canonical.get(name), day))
+        if None not in (count, present) and count > present:
+            issue = (seq, canonical[name], region, day, meal, count, present, count - present, name)
+            expected.append(issue)
+    assert_same_rows(issues.collect(), expected)

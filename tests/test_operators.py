@@ -19,7 +19,7 @@ from trayline.operators.histograms import with_median, with_percentile
 from trayline.operators.joins import flag_matches, join_children
 from trayline.operators.keyed import first_per_key
 from trayline.operators.sampling import stratified_sample
-from trayline.operators.substrings import substring_matches
+from trayline.operators.substrings import substring_join
 from trayline.operators.timelines import carry_forward, merge_sessions, slot_start
 
 
@@ -40,7 +40,7 @@ def test_first_row_wins_with_its_nulls(spark):
 
 def test_join_helpers_keep_every_row_and_match_no_nulls(spark):
     parents = spark.createDataFrame([(1,), (2,), (None,)], "id int")
-    children = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (None, "d")], "id int, c string")
+    children = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (None, "d")], ["id", "child"])
     expected = parents.join(children, "id", "left").collect()
     assert_same_rows(join_children(parents, children, "id").collect(), expected)
     flagged = flag_matches(parents, children, ["id"], "found")
@@ -57,7 +57,8 @@ def test_running_summaries_equal_a_loop(spark, configure, random, most_rows):
     expected, seen = [], defaultdict(list)
     for key, order, value in rows:
         past = seen[key]
-        expected.append((key, order, value, *((past[0], past[-1], sum(past)) if past else [None] * 3)))
+        summaries = (past[0], past[-1], sum(past)) if past else (None, None, None)
+        expected.append((key, order, value, *summaries))
         past += [value] if value is not None else []
 
     random.shuffle(rows)
@@ -72,6 +73,16 @@ def test_running_summaries_equal_a_loop(spark, configure, random, most_rows):
     assert_same_rows(result.collect(), expected)
 
 
+@pytest.mark.parametrize("most_rows", ["3", "1000"])
+def test_texts_are_joined_in_order(spark, configure, random, most_rows):
+    configure({ordered.GROUP_ROWS_SETTING: most_rows})
+    rows = [(random.choice(["hot"] * 20 + [None, *"abcdefg"]), n, f"#{n}") for n in range(-20, 80)]
+    expected = {key: "; ".join(row[2] for row in rows if row[0] == key) for key, _, _ in rows}
+    random.shuffle(rows)
+    table = spark.createDataFrame(rows, "key string, seq bigint, text string")
+    assert dict(ordered.concat_within(table, ["key"], "seq", "text", "; ").collect()) == expected
+
+
 @pytest.mark.parametrize("size", [0, 1, 300])
 def test_row_numbers_are_dense_and_follow_the_order(spark, random, size):
     orders = random.sample(range(-(10**15), 10**15), size)
@@ -83,13 +94,21 @@ def test_row_numbers_are_dense_and_follow_the_order(spark, random, size):
 
 def test_substring_join_finds_every_occurrence(spark, random):
     def words(count, longest):
-        return ["".join(random.choices("aab é🌳%", k=random.randint(0, longest))) for _ in range(count)]
+        lengths = (random.randint(0, longest) for _ in range(count))
+        return ["".join(random.choices("aab é🌳%", k=length)) for length in lengths]
 
     haystacks = words(80, 40)
     needles = words(120, 6) + [text[random.randrange(4) :] for text in haystacks[:30]]
-    expected = {(text, part) for text in haystacks for part in needles if part and part in text}
-    found = substring_matches(texts(spark, [*haystacks, None]), texts(spark, [*needles, None]))
-    assert_same_rows(found.collect(), expected)
+    expected = [
+        (text, part)
+        for text in haystacks
+        for part in filter(None, needles)
+        for start in range(len(text))
+        if text.startswith(part, start)
+    ]
+    patterns = texts(spark, [*needles, None]).toDF("pattern")
+    found = substring_join(texts(spark, [*haystacks, None]), patterns)
+    assert_same_rows(found.select("text", "pattern").collect(), expected)
 
 
 @pytest.mark.parametrize("max_edits", [1, 2])
@@ -107,7 +126,9 @@ def test_close_pairs_miss_nothing(spark, random, monkeypatch, max_edits, chunk_b
     lengths = [0, 1, 3, 5, 8, 11, 12, 13, 20, 30, 63, 64, 65, 81]
     originals = ["".join(random.choices(letters, k=length)) for length in lengths]
     probes, targets = ([mistype(text) for text in originals * 6] for _ in range(2))
-    found = edit_distance.close_pairs(texts(spark, [*probes, None]), texts(spark, targets), max_edits)
+    found = edit_distance.close_pairs(
+        texts(spark, [*probes, None]), texts(spark, targets), max_edits
+    )
     assert_same_rows(found.collect(), slow_ways.pairs_within(probes, targets, max_edits))
 
 
@@ -122,7 +143,8 @@ def test_components_follow_long_chains_and_hubs(spark, random):
     links = [*pairwise(range(120)), *((500, leaf) for leaf in range(501, 600))]
     links += [tuple(random.sample(range(1000, 1100), 2)) for _ in range(50)]
     found = defaultdict(set)
-    for node, component in connected_components(spark.createDataFrame([*links, (7000, 7000)])).collect():
+    graph = spark.createDataFrame([*links, (7000, 7000)])
+    for node, component in connected_components(graph).collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == set(slow_ways.components(links).values())
     assert all(name in members for name, members in found.items())
@@ -132,7 +154,8 @@ def test_quantiles_from_histograms_are_exact(spark, random):
     groups = {size: random.choices(range(-5, 40), k=size) for size in (1, 2, 3, 10, 100, 101)}
     rows = [(size, value) for size, values in groups.items() for value in values]
     histogram = spark.createDataFrame(rows, "key int, value int").groupBy("key", "value").count()
-    result = with_percentile(with_median(histogram, ["key"], "value", "mid"), ["key"], "value", 99, "top")
+    result = with_median(histogram, ["key"], "value", "mid")
+    result = with_percentile(result, ["key"], "value", 99, "top")
     expected = [
         (size, float(statistics.median(values)), sorted(values)[-(-99 * size // 100) - 1])
         for size, values in groups.items()
@@ -155,11 +178,13 @@ def test_frequent_pairs_equal_counting_all_pairs(spark, random, shelf_size):
         for (a, b), count in pairs.items()
         if count >= 5
     ]
-    assert_same_rows(frequent_pairs(spark.createDataFrame(lines), 5, shelf_size).collect(), expected)
+    found = frequent_pairs(spark.createDataFrame(lines), 5, shelf_size)
+    assert_same_rows(found.collect(), expected)
 
 
 def test_a_value_is_carried_until_the_next_or_too_old(spark):
-    series = spark.createDataFrame([("a", date(2024, 4, day)) for day in (1, 3, 20)], ["key", "day"])
+    rows = [("a", date(2024, 4, day)) for day in (1, 3, 20)]
+    series = spark.createDataFrame(rows, ["key", "day"])
     carried = carry_forward(series, ["key"], "day", 2, "on").collect()
     served = {row.on.day: row.day.day for row in carried}
     assert served == {1: 1, 2: 1, 3: 3, 4: 3, 5: 3, 20: 20, 21: 20, 22: 20}
@@ -167,7 +192,8 @@ def test_a_value_is_carried_until_the_next_or_too_old(spark):
 
 def test_a_session_survives_a_pause_of_exactly_the_gap(spark):
     # On this night the session's time zone skips the hour from two to three.
-    start, gap, tick = datetime(2024, 3, 10, 1, 50), timedelta(minutes=15), timedelta(microseconds=1)
+    start = datetime(2024, 3, 10, 1, 50)
+    gap, tick = timedelta(minutes=15), timedelta(microseconds=1)
     moments = [start, start, start + gap, start + 2 * gap, start + 3 * gap + tick]
     events = spark.createDataFrame(
         [(1, moment, moment, 1) for moment in moments],

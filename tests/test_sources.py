@@ -10,18 +10,19 @@ from pyspark.sql.types import StructType
 
 from tests.comparing import assert_same_rows
 from tests.conftest import Stopped
-from trayline.session import shared_folder
+from trayline.session import in_parallel, materialize, shared_folder, temporary_scratch
 from trayline.sources import delimited
 from trayline.sources.delimited import COMMA, TAB, read_delimited, write_delimited
 from trayline.sources.documents import file_name, write_documents
-from trayline.sources.locations import refuse_overlap
+from trayline.sources.locations import Location, refuse_overlap
 from trayline.sources.store import Draft, Snapshot, publish
 from trayline.sources.tables import MissingColumnsError
 
 MONDAY, TUESDAY = date(2024, 4, 15), date(2024, 4, 16)
 
 # Awkward text, made up for the tests.
-AWKWARD = [" a ", "b,c", "d\te", '"', 'f "g"', "h\\", "i\nj", "k\r\nl", "m\rn", "#o", "é🌳", "null", "x" * 9000]
+AWKWARD = [" a ", "b,c", "d\te", '"', 'f "g"', "h\\", "i\nj", "k\r\nl", "m\rn", "#o", "é🌳", "null"]
+AWKWARD += ["x" * 9000]
 
 
 @pytest.fixture
@@ -102,8 +103,13 @@ def test_output_may_not_overlap_an_input(spark, tmp_path, target):
 
 
 def test_each_document_gets_its_own_file_with_its_parts_in_order(spark, tmp_path):
-    names = ["a/b", "a%2Fb", "a b", "a+b", "..", "../up", ".x", "_y", "é" * 200 + "1", "é" * 200 + "2", *AWKWARD]
-    parts = [(name, place, f"{number}.{place} ") for number, name in enumerate(names) for place in (10, 2)]
+    names = ["a/b", "a%2Fb", "a b", "a+b", "..", "../up", ".x", "_y", *AWKWARD]
+    names += ["é" * 200 + middle + "é" * 200 for middle in "12"]
+    parts = [
+        (name, place, f"{number}.{place} ")
+        for number, name in enumerate(names)
+        for place in (10, 2)
+    ]
     table = spark.createDataFrame(parts, ["document_name", "position", "text"])
     folder = tmp_path / "my documents, 100%"
     assert write_documents(table, str(folder)) == len(names)
@@ -136,7 +142,8 @@ def test_partitions_are_appended_replaced_and_emptied_apart(spark, output):
 
     assert change("append", dated(spark), "day") == []
     change("append", dated(spark, (MONDAY, 1), (TUESDAY, 2)), "day")
-    assert change("append", dated(spark, (MONDAY, 3)), "day") == [(MONDAY, 1), (MONDAY, 3), (TUESDAY, 2)]
+    appended = change("append", dated(spark, (MONDAY, 3)), "day")
+    assert appended == [(MONDAY, 1), (MONDAY, 3), (TUESDAY, 2)]
     assert Snapshot(spark, output).read("table", [TUESDAY]).collect() == [(TUESDAY, 2)]
     replaced = change("replace_partitions", dated(spark, (MONDAY, 4)), "day", [MONDAY])
     assert replaced == [(MONDAY, 4), (TUESDAY, 2)]
@@ -155,6 +162,14 @@ def test_checkpoints_go_where_the_session_says(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
 
+def test_temporary_scratch_removes_only_its_own_tables(spark):
+    kept = materialize(spark.range(3))
+    with temporary_scratch(spark):
+        (passing,) = in_parallel(spark, lambda: materialize(spark.range(3)))
+    assert not any(Location(spark, file).exists() for file in passing.inputFiles())
+    assert kept.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -63,7 +63,10 @@ def run(spark, odd_dir, tmp_path, output, stop_at_commit):
 
 
 def test_issues_equal_those_of_the_batch_audit(run, data):
-    stored = run(lambda sales, out: claims.start_audit(sales, data.school_days, out), meal_claims=None)
+    def start(sales, out):
+        return claims.start_audit(sales, data.school_days, out)
+
+    stored = run(start, meal_claims=None)
     assert_same_rows(stored.read("issues").collect(), data.issues.collect())
 
 
@@ -86,7 +89,8 @@ def test_each_school_meal_is_alerted_at_its_first_crossing(run, data, odd_dir):
         lines[key] += 1
         meals[key] += claim["total_meal_count"]
         if meals[key] > claim["attendance"]:
-            alerts.setdefault(key, (*key, claim["seq"], lines[key], meals[key], claim["attendance"]))
+            crossing = (claim["seq"], lines[key], meals[key], claim["attendance"])
+            alerts.setdefault(key, key + crossing)
     assert_same_rows(run(start, meal_claims="seq").read("alerts").collect(), alerts.values())
 
 
@@ -110,8 +114,9 @@ def test_school_days_are_revised_by_whichever_side_comes_later(run, odd_dir):
     days = {}
     for claim in sql_rows(odd_dir, SQL["claim_audit_status"]):
         if claim["status"] not in ("no_name", "no_date"):
-            excess = claim["total_meal_count"] - claim["attendance"] if claim["status"] == "over" else 0
-            days.setdefault((claim["school_name"], claim["sale_date"], claim["attendance"]), []).append(excess)
+            count, present = claim["total_meal_count"], claim["attendance"]
+            excess = count - present if claim["status"] == "over" else 0
+            days.setdefault((claim["school_name"], claim["sale_date"], present), []).append(excess)
     expected = [
         (school, day, len(excess), present, sum(map(bool, excess)), sum(excess))
         + ("waiting" if present is None else "over" if any(excess) else "clear",)
@@ -122,7 +127,8 @@ def test_school_days_are_revised_by_whichever_side_comes_later(run, odd_dir):
 
 def test_lines_count_whether_they_come_before_or_after_their_header(run, data, odd_dir):
     def start(headers, lines, out):
-        return tills.start_hourly_counts(headers, lines, data.sales.schools, data.sales.code_lists, out)
+        lookups = (data.sales.schools, data.sales.code_lists)
+        return tills.start_hourly_counts(headers, lines, *lookups, out)
 
     posted = {row["person_sale_id"]: row["posted_at"] for row in read_rows(odd_dir, "person_sales")}
     hours = {}
@@ -139,7 +145,8 @@ def test_sessions_run_on_across_batches(run, odd_dir):
     sessions, current = [], {}
     for sale in sorted(read_rows(odd_dir, "person_sales"), key=itemgetter("posted_at")):
         school, moment = sale["buyer_school_id"], sale["posted_at"]
-        if school not in current or moment - current[school][-1]["posted_at"] > timedelta(minutes=15):
+        pause = moment - current[school][-1]["posted_at"] if school in current else timedelta.max
+        if pause > timedelta(minutes=15):
             current[school] = []
             sessions.append((school, current[school]))
         current[school].append(sale)

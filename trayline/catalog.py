@@ -26,7 +26,8 @@ def _functions_of(module_name: str) -> dict[str, Query]:
     found = {}
     for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         if module.name.endswith(f".{module_name}"):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
+            for name, function in functions:
                 if function.__module__ == module.name and not name.startswith("_"):
                     found[name] = function
     return found

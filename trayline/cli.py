@@ -38,13 +38,14 @@ OPTIONS = {
         "type": numbered_path,
         "action": "append",
         "metavar": "N=PATH",
-        "help": "a tab-separated attendance feed; repeat for each, the lowest number counting first",
+        "help": "a tab-separated attendance feed; repeat for each. Low numbers count first",
     },
     "merge": {
         "type": merge_rule,
         "metavar": "N:OLD:NEW",
         "help": "in feed N, count schools whose name ends in OLD with those ending in NEW",
     },
+    "date_format": {"action": "append", "help": "a further date pattern, such as dd.MM.yyyy"},
     "run_date": {**_DATE, "help": "the day from which the deadline is counted"},
     "run_time": {**_TIME, "help": "the time with which changed users are stamped"},
     "start": {**_DATE, "help": "the first serving day"},

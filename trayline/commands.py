@@ -75,9 +75,11 @@ def load_feeds(spark: SparkSession, feed: Feeds, output: str) -> None:
     published.read("load_report").show(100, truncate=False)
 
 
-def rewrite_dates(spark: SparkSession, feed: Feeds, output: str) -> None:
+def rewrite_dates(
+    spark: SparkSession, feed: Feeds, output: str, date_format: Sequence[str] = ()
+) -> None:
     """Rewrite attendance files with ISO dates, changing nothing else."""
-    attendance_jobs.rewrite_dates(spark, dict(feed), output)
+    attendance_jobs.rewrite_dates(spark, dict(feed), output, date_format)
 
 
 def extract(
@@ -97,7 +99,8 @@ def load_extract(
 ) -> None:
     """Add the sales that were posted in a window of time to a stored extract."""
     window = LoadWindow(posted_from, posted_before)
-    sales_jobs.load_extract(SalesTables.read(spark, data), window, output_folder(spark, data, output))
+    output = output_folder(spark, data, output)
+    sales_jobs.load_extract(SalesTables.read(spark, data), window, output)
 
 
 def weekly_review(

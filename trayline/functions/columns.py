@@ -18,6 +18,14 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def computed_once(costly: Column) -> Column:
+    """``costly``, shielded from the optimizer, which would copy it into every later filter on it.
+
+    It is a generator of exactly one row, so use it directly in a ``select`` or ``withColumn``.
+    """
+    return F.explode_outer(F.array(costly))
+
+
 def first_label(rules: Mapping[str, Column], default: str | None = None) -> Column:
     """The label of the first rule whose condition holds, else ``default``."""
     (label, condition), *later_rules = rules.items()

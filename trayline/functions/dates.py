@@ -15,18 +15,20 @@ _YEAR_FIRST = rf"^ *{_YEAR}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *\z
 _MONTH_FIRST = rf"^ *(\d\d?)/(\d\d?)/({_YEAR})(?: (?:[01]?\d|2[0-3]):[0-5]\d)? *\z"
 
 
-def parse_date(text: ColumnOrName) -> Column:
+def parse_date(text: ColumnOrName, further_formats: Sequence[str] = ()) -> Column:
     """The calendar date in ``text``, or null if it is unreadable or impossible.
 
     Outer spaces aside, the accepted forms are ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss``,
     ``M/d/yyyy`` and ``M/d/yyyy H:mm``. Recognising the form first spares Spark the exception
     that each failed format would cost, and makes the session's parser policy irrelevant.
+    ``further_formats``, in Spark's pattern letters, are tried on whatever is still unread.
     """
     text = as_column(text)
     year_first = F.when(text.rlike(_YEAR_FIRST), text).when(
         text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2")
     )
-    return year_first.try_cast("date")
+    further = (F.try_to_date(F.trim(text), pattern) for pattern in further_formats)
+    return F.coalesce(year_first.try_cast("date"), *further)
 
 
 def iso_date(day: ColumnOrName) -> Column:

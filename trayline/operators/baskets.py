@@ -5,7 +5,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trayline.operators.joins import lookup_join
+from trayline.operators.joins import broadcast_if_small
 from trayline.session import materialize, task_count
 
 SHELF_SIZE = 1024
@@ -23,19 +23,20 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, shelf_size: int = SHELF_S
     """
     lines = lines.toDF("basket", "item")
     frequent = materialize(lines.groupBy("item").count().where(F.col("count") >= min_baskets))
-    shelves = max(1, ceil(frequent.count() / shelf_size))
+    item_count = frequent.count()
+    shelves = max(1, ceil(item_count / shelf_size))
     # A basket of rare items only is kept, empty, as it counts towards lift.
     kept_item = F.when(F.col("count").isNotNull(), F.col("item"))
     parts = (
-        lookup_join(lines, frequent, ["item"], "left")
+        lines.join(broadcast_if_small(frequent, item_count), "item", "left")
         .groupBy("basket", F.pmod(F.xxhash64("item"), F.lit(shelves)).alias("shelf"))
         .agg(F.sort_array(F.collect_set(kept_item)).alias("items"))
     )
-    counts = materialize(_count_pairs(_tiles(parts, shelves)))
+    tiles, all_baskets = _tiles(parts, shelves)
+    counts = materialize(_count_pairs(tiles))
 
     item_a, item_b, baskets = F.col("item_a"), F.col("item_b"), F.col("basket_count")
     singles = counts.where(item_a == item_b)
-    all_baskets = lines.agg(F.count_distinct("basket")).scalar()
     confidence = baskets / F.col("with_a")
     return (
         counts.where((item_a < item_b) & (baskets >= min_baskets))
@@ -51,19 +52,22 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, shelf_size: int = SHELF_S
     )
 
 
-def _tiles(parts: DataFrame, shelves: int) -> DataFrame:
-    """The two lists of items, ``left`` and ``right``, for each two shelves of each basket."""
+def _tiles(parts: DataFrame, shelves: int) -> tuple[DataFrame, int]:
+    """The ``count`` of baskets that have the items ``left`` on one shelf and ``right`` on the same
+    or another one, and the number of all baskets."""
     left, right = F.col("items").alias("left"), F.col("items").alias("right")
     if shelves == 1:
-        return parts.select(left, right)
-    return parts.select("basket", left).join(parts.select("basket", right), "basket").drop("basket")
+        contents = materialize(parts.groupBy("items").count())
+        return contents.select(left, right, "count"), contents.agg(F.sum("count")).first()[0]
+    tiles = parts.select("basket", left).join(parts.select("basket", right), "basket")
+    return tiles.groupBy("left", "right").count(), parts.select("basket").distinct().count()
 
 
 def _count_pairs(tiles: DataFrame) -> DataFrame:
     """Baskets per ``item_a <= item_b``. An item paired with itself gives its own count."""
-    weighted = tiles.groupBy("left", "right").count().repartition(task_count(tiles.sparkSession))
     return (
-        weighted.withColumn("item_a", F.explode("left"))
+        tiles.repartition(task_count(tiles.sparkSession), "left", "right")
+        .withColumn("item_a", F.explode("left"))
         .withColumn("item_b", F.explode("right"))
         .where(F.col("item_a") <= F.col("item_b"))
         .groupBy("item_a", "item_b")

@@ -62,7 +62,8 @@ def _squared_distances(x: str, y: str, centres: Sequence[Point]) -> Column:
 
 def _group_means(points: DataFrame, group: Column) -> list[tuple[float, float, int]]:
     """The mean point and the size of each of a bounded number of groups, in their order."""
-    groups = points.groupBy(group.alias("group")).agg(exact_mean("x"), exact_mean("y"), F.count("*"))
+    summary = [exact_mean("x"), exact_mean("y"), F.count("*")]
+    groups = points.groupBy(group.alias("group")).agg(*summary)
     return [(x, y, size) for _, x, y, size in sorted(groups.collect())]
 
 

@@ -25,7 +25,8 @@ def lookup_join(
     splitting. Joining on a hash of the keys as well gives it a shuffle of its own, and lets the
     sort compare numbers instead of names that all begin alike.
     """
-    key_hash = F.xxhash64(*keys)
+    # Equal values of different types hash differently, so both sides hash them as one type.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     joined = rows.withColumn(_KEY_HASH, key_hash).join(
         lookup.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how
     )
@@ -50,9 +51,10 @@ def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
 def in_key_range(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """Drop the rows whose ``key`` lies outside the range that ``others`` has, ahead of a join.
 
-    No match is lost. Where keys rise with time, the scan skips most files or row groups.
+    No match is lost. The range is looked up at once, so that it reaches the scan as constants;
+    where keys rise with time, most files or row groups are then skipped.
     """
-    lowest, highest = (others.agg(bound(key)).scalar() for bound in (F.min, F.max))
+    lowest, highest = others.agg(F.min(key), F.max(key)).first()
     return rows.where(F.col(key).between(lowest, highest))
 
 

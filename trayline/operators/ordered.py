@@ -1,4 +1,4 @@
-"""Running values and dense numbers over ordered rows, without sorting a large group in one task.
+"""Running values, numbers and texts over ordered rows, without sorting a large group in one task.
 
 A window sends all rows of a key to one task. Here a large group is cut into blocks at quantiles
 of its order column. Each block is summarised, the few summaries are accumulated, and each block
@@ -69,17 +69,15 @@ def with_preceding(
     materialize it first if it is costly.
     """
     valued = rows.withColumns({name: summary.value for name, summary in summaries.items()})
-    in_large_group = _large_group_test(rows, keys)
-    if in_large_group is None:
+    blocked = _cut_large_groups(valued, keys, order)
+    if blocked is None:
         return _look_back(valued, Window.partitionBy(*keys).orderBy(order), summaries)
 
-    blocked = _block_cutter(rows.where(in_large_group), order).transform(valued)
-    blocked = blocked.withColumn(_BLOCK, F.when(in_large_group, F.col(_BLOCK)))
     per_block = [
         summary.of_unsorted(F.col(name), F.col(order)).alias(name)
         for name, summary in summaries.items()
     ]
-    blocks = blocked.where(in_large_group).groupBy(*keys, _BLOCK).agg(*per_block)
+    blocks = blocked.dropna(subset=[_BLOCK]).groupBy(*keys, _BLOCK).agg(*per_block)
     # An opening row stands for all earlier blocks. Its null order sorts it first in its own.
     openings = _look_back(blocks, Window.partitionBy(*keys).orderBy(_BLOCK), summaries)
     opened = blocked.unionByName(openings, allowMissingColumns=True)
@@ -93,6 +91,23 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: str, name: str) -
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
 
+def concat_within(
+    rows: DataFrame, keys: Sequence[str], order: str, text: str, separator: str = ""
+) -> DataFrame:
+    """One row per key, with the values of the column ``text`` joined into one by ``order``.
+
+    A large group is sorted and joined block by block, so that the last step only strings a few
+    finished pieces together. The value itself is still as long as its group, and Spark allows it
+    2 GB; ``write_documents`` stores texts of any length without ever holding them.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct(order, text)))[text]
+    joined = F.array_join(in_order, separator).alias(text)
+    blocked = _cut_large_groups(rows, keys, order)
+    if blocked is not None:
+        rows = blocked.groupBy(*keys, _BLOCK).agg(F.min(order).alias(order), joined)
+    return rows.groupBy(*keys).agg(joined)
+
+
 def number_rows(rows: DataFrame, order: str, name: str, after: int = 0) -> DataFrame:
     """Add the column ``name``: ``after`` + 1, + 2 and so on without gaps, by ``order``.
 
@@ -116,8 +131,8 @@ def _look_back(rows: DataFrame, window: WindowSpec, summaries: Mapping[str, Summ
     )
 
 
-def _large_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for belonging to a group that has to be cut, or ``None`` if there is no such group.
+def _cut_large_groups(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame | None:
+    """``rows`` with a block number that is null in small groups, or ``None`` if all are small.
 
     Looking at as many groups as there are tasks is enough: every smaller one holds less than one
     task's fair share of the rows.
@@ -127,7 +142,11 @@ def _large_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     group = F.xxhash64(*keys)
     sizes = rows.groupBy(group.alias("group")).count().where(F.col("count") > most_rows)
     largest = sizes.orderBy(F.desc("count")).take(task_count(spark))
-    return group.isin([row["group"] for row in largest]) if largest else None
+    if not largest:
+        return None
+    is_large = group.isin([row["group"] for row in largest])
+    blocked = _block_cutter(rows.where(is_large), order).transform(rows)
+    return blocked.withColumn(_BLOCK, F.when(is_large, F.col(_BLOCK)))
 
 
 def _block_cutter(rows: DataFrame, order: str) -> Bucketizer:

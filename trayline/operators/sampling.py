@@ -13,8 +13,8 @@ def stratified_sample(
 
     Adds ``stratum_size``, and ``weight``: how many rows each drawn one stands for. The draw goes
     by a hash of the seed and the unique ``row_id``, so it does not depend on how the input is
-    ordered or split. Spark applies the rank limit in every task before the shuffle, so a large
-    stratum is never gathered.
+    ordered or split. For sizes up to its ``windowGroupLimitThreshold`` of 1,000, Spark applies the
+    limit in every task before the shuffle, so a large stratum is never gathered.
     """
     rows = rows.withColumn("stratum", F.struct(*strata))
     lottery = Window.partitionBy(*strata).orderBy(F.xxhash64(F.lit(seed), row_id), row_id)

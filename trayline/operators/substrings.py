@@ -7,35 +7,34 @@ from trayline.operators.joins import lookup_join
 from trayline.session import task_count
 
 
-def substring_matches(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Every distinct ``text`` and ``pattern`` where the pattern occurs in the text.
+def substring_join(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Join the rows of ``texts`` to those of ``patterns``, once for each place where the column
+    ``pattern`` occurs in the column ``text``. Nulls and empty patterns match nothing.
 
-    Both inputs have one string column; nulls and empty patterns match nothing. A pattern's
-    *opening* is its longest beginning whose width is a power of two. A text is cut at every
-    position into pieces of the few widths in use; a piece that is some opening tells which
+    A pattern's *opening* is its longest beginning whose width is a power of two. A text is cut at
+    every position into pieces of the few widths in use; a piece that is some opening tells which
     lengths to try there, and a second equi-join confirms the whole pattern. The work grows with
-    the length of the texts and not with the number of patterns.
+    the length of the texts and not with the number of patterns, which are read several times.
     """
-    patterns = patterns.toDF("pattern").where(F.col("pattern") != "")
+    patterns = patterns.where(F.col("pattern") != "")
     length = F.length("pattern")
     width = F.pow(F.lit(2), F.length(F.bin(length)) - 1).cast("int")
-    # A length has 31 bits, so this is a list of at most 31 numbers.
-    widths = patterns.agg(F.collect_set(width)).first()[0]
+    widths_in_use = patterns.agg(F.bit_or(width)).first()[0] or 0
+    widths = [1 << bit for bit in range(31) if widths_in_use >> bit & 1]
     openings = patterns.select(
         F.xxhash64(F.left("pattern", width)).alias("opening"), length.alias("length")
     ).distinct()
 
     last_start = F.length("text") - F.col("width") + 1
     pieces = (
-        texts.toDF("text")
-        .repartition(task_count(texts.sparkSession), "text")
-        .distinct()
-        .withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
+        texts.repartition(task_count(texts.sparkSession), *texts.columns)
+        .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
         .withColumn("start", F.explode(F.when(last_start >= 1, F.sequence(F.lit(1), last_start))))
         .withColumn("opening", F.xxhash64(F.substr("text", "start", "width")))
     )
-    candidates = pieces.join(openings, "opening").select(
-        "text", F.substr("text", "start", "length").alias("pattern")
+    candidates = (
+        pieces.join(openings, "opening")
+        .where(F.col("start") + F.col("length") - 1 <= F.length("text"))
+        .select(*texts.columns, F.substr("text", "start", "length").alias("pattern"))
     )
-    confirmed = lookup_join(candidates, patterns.distinct(), ["pattern"])
-    return confirmed.select("text", "pattern").distinct()
+    return lookup_join(candidates, patterns, ["pattern"])

@@ -78,7 +78,8 @@ class Directory:
 
     def largest_ids(self) -> tuple[int, int]:
         """The largest user id and assignment id, each 0 if its table is empty."""
-        ids = union_all([self.users.select("user_id"), self.assignments.select("role_assignment_id")])
+        user_ids = self.users.select("user_id")
+        ids = union_all([user_ids, self.assignments.select("role_assignment_id")])
         user_id, assignment_id = ids.agg(*map(F.max, ids.columns)).first()
         return user_id or 0, assignment_id or 0
 

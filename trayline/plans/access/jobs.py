@@ -27,7 +27,7 @@ def sync_directory(
     """
     spark = requests.sparkSession
     missing = [(name,) for name in report_missing_roles(directory.roles)]
-    with publish(spark, output) as draft:
+    with publish(spark, output) as draft, draft.together():
         draft_directory(draft, plan_sync(requests, directory, run_time).after())
         draft.replace("rejected_requests", SYNC.rejected(requests))
         draft.replace("missing_roles", literal_table(spark, missing, "role_name string"))
@@ -72,7 +72,7 @@ def append_exceptions(requests: DataFrame, output: str, load: str) -> Snapshot:
     if load in stored.labels:
         log.info("The load %s is already in the register", load)
         return stored
-    with publish(requests.sparkSession, output, load) as draft:
+    with publish(requests.sparkSession, output, load) as draft, draft.together():
         last_id = None
         if "role_exceptions" in draft:
             last_id = draft.read("role_exceptions").agg(F.max("exception_id")).first()[0]

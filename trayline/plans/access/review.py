@@ -68,7 +68,8 @@ def misfit_roles(directory: Directory) -> DataFrame:
 
 def role_transitions(before: Directory, after: Directory) -> DataFrame:
     """How many users go from each role to each other, by the label of their first assignment."""
-    users = _first_roles(after, "new_role").join(_first_roles(before, "old_role"), "user_id", "left")
+    old, new = _first_roles(before, "old_role"), _first_roles(after, "new_role")
+    users = new.join(old, "user_id", "left")
     return users.groupBy(
         F.col("old_role").isNull().alias("is_new"),
         F.coalesce("old_role", F.lit(NO_ROLE)).alias("old_role"),

@@ -26,7 +26,7 @@ from trayline.operators.joins import lookup_join
 from trayline.operators.ordered import earliest, latest, number_rows, with_preceding
 from trayline.plans.access.directory import OWNER_DELETED, Directory, email_key
 from trayline.plans.access.requests import SYNC, with_title_role
-from trayline.session import materialize
+from trayline.session import in_parallel, materialize
 from trayline.sources.schemas import APP_USERS
 
 # The form of ``modified_on``: a time of day without a date.
@@ -143,7 +143,7 @@ class SyncPlan:
 
 def plan_sync(requests: DataFrame, directory: Directory, run_time: datetime) -> SyncPlan:
     """Work out what the accepted sync requests, in ``seq`` order, do to the directory."""
-    changes = materialize(
+    net_changes = (
         replay(requests, directory)
         .groupBy("email_key", "user_id", "origin")
         .agg(
@@ -155,9 +155,11 @@ def plan_sync(requests: DataFrame, directory: Directory, run_time: datetime) ->
             F.bool_or(F.col("old_role_id") != F.col("new_role_id")).alias("role_changed"),
         )
     )
+    changes, last_ids = in_parallel(
+        requests.sparkSession, lambda: materialize(net_changes), directory.largest_ids
+    )
     arrivals = number_rows(changes.where(F.col("user_id").isNull()), "first_seq", "arrival_no")
-    stamp = run_time.strftime(STAMP_FORMAT)
-    return SyncPlan(directory, changes, arrivals, *directory.largest_ids(), stamp)
+    return SyncPlan(directory, changes, arrivals, *last_ids, run_time.strftime(STAMP_FORMAT))
 
 
 def _replacement(field: str, last_requested: str) -> Column:

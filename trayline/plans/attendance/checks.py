@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trayline.functions.columns import computed_once
 from trayline.functions.counts import finite_or_null, students_present
 from trayline.functions.dates import parse_date
 from trayline.operators.joins import lookup_join
@@ -28,8 +29,9 @@ def with_broken_rules(feeds: DataFrame) -> DataFrame:
         "absences_above_membership": absences > membership,
         "stored_mismatch": F.col("attendance") != students_present(membership, absences),
     }
-    broken = F.array_compact(F.array(*(F.when(test, rule) for rule, test in rules.items())))
-    dated = feeds.withColumn("_day", parse_date("att_date"))
+    verdicts = [F.when(test, rule).otherwise("") for rule, test in rules.items()]
+    broken = F.array_remove(F.array(*verdicts), "")
+    dated = feeds.withColumn("_day", computed_once(parse_date("att_date")))
     return dated.withColumn("broken_rules", broken).drop("_day")
 
 

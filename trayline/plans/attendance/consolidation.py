@@ -7,11 +7,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trayline.functions.columns import holds
+from trayline.functions.columns import computed_once, holds
 from trayline.functions.counts import finite_or_null, students_present, sum_or_zero, whole_absences
 from trayline.functions.dates import iso_date, parse_date
 from trayline.functions.text import null_if_empty, replace_ending
-from trayline.operators.joins import union_all
 from trayline.operators.keyed import first_per_key
 from trayline.sources.tables import require_columns
 
@@ -52,7 +51,7 @@ def clean_feed_lines(feeds: DataFrame) -> DataFrame:
         "seq",
         "feed",
         null_if_empty("school_name").alias("school_name"),
-        parse_date("att_date").alias("att_date"),
+        computed_once(parse_date("att_date")).alias("att_date"),
         "membership",
         finite_or_null("absences").alias("absences"),
     )
@@ -81,18 +80,14 @@ def with_students_present(lines: DataFrame) -> DataFrame:
     )
 
 
-def consolidate_lines(lines: DataFrame, rule: MergeRule = MergeRule()) -> DataFrame:
-    """Merge the schools in cleaned feed lines, then make absences whole and derive attendance.
+def consolidate(feeds: DataFrame, rule: MergeRule = MergeRule()) -> DataFrame:
+    """Raw feed lines as attendance records. Apart from merged schools, every line stays one row.
 
-    The order matters: 1.25 and 1.25 absences are summed to 2.5, which gives 2.
+    Absences are made whole after the merge: 1.25 and 1.25 are summed to 2.5, which gives 2.
     """
-    merged = union_all([lines.where(~rule.applies()), sum_merged_schools(lines, rule)])
-    return with_students_present(merged)
-
-
-def consolidate(feeds: DataFrame, rule: MergeRule = MergeRule()) -> DataFrame:
-    """Raw feed lines as attendance records. Apart from merged schools, every line stays one row."""
-    return consolidate_lines(clean_feed_lines(feeds), rule)
+    single = clean_feed_lines(feeds.where(~rule.applies()))
+    merged = sum_merged_schools(clean_feed_lines(feeds), rule)
+    return with_students_present(single.unionByName(merged))
 
 
 def precedence() -> Column:
@@ -112,6 +107,36 @@ def first_records(attendance: DataFrame, keys: Sequence[str] = SCHOOL_DAY) -> Da
     return first_per_key(ranked, keys, "precedence").drop("precedence")
 
 
-def with_iso_dates(rows: DataFrame, date_column: str) -> DataFrame:
+def school_day_records(lines: DataFrame, rule: MergeRule = MergeRule()) -> DataFrame:
+    """The consolidated record that has precedence for each school and day, from cleaned lines.
+
+    This is ``first_records`` of ``consolidate`` in one scan and one shuffle instead of two: each
+    day's first single line and the sum of its merged lines are found side by side and compared.
+    """
+    is_merged = F.col("is_merged")
+    marked = lines.dropna(subset=list(SCHOOL_DAY)).withColumns(
+        {
+            "school_name": rule.school_name(),
+            "is_merged": rule.applies(),
+            "rank": F.when(~rule.applies(), precedence()),
+        }
+    )
+    fields = ("feed", "seq", "membership", "absences")
+    single = F.struct(*(F.min_by(field, "rank").alias(field) for field in fields))
+    merged = F.struct(
+        F.max(F.when(is_merged, F.col("feed"))).alias("feed"),
+        F.min(F.when(is_merged, F.col("seq"))).alias("seq"),
+        sum_or_zero("membership", where=is_merged).alias("membership"),
+        sum_or_zero("absences", where=is_merged).alias("absences"),
+    )
+    # In the merging feed a name has either only merged lines or none, so the feed decides.
+    first = F.when(merged["feed"] == F.min("feed"), merged).otherwise(single)
+    days = marked.groupBy(*SCHOOL_DAY).agg(first.alias("record"))
+    return with_students_present(days.select(*SCHOOL_DAY, "record.*"))
+
+
+def with_iso_dates(
+    rows: DataFrame, date_column: str, further_formats: Sequence[str] = ()
+) -> DataFrame:
     """``rows`` with the text in ``date_column`` as an ISO date, or null if it is unreadable."""
-    return rows.withColumn(date_column, iso_date(parse_date(date_column)))
+    return rows.withColumn(date_column, iso_date(parse_date(date_column, further_formats)))

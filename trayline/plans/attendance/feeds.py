@@ -3,11 +3,13 @@
 import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.operators.joins import union_all
+from trayline.session import in_parallel
 from trayline.sources.delimited import TAB, read_delimited, write_delimited
 from trayline.sources.locations import Location
 from trayline.sources.schemas import FEED_FILE
@@ -35,12 +37,16 @@ def read_feeds(
     A feed that has not been delivered counts as empty, so that the other schools are still
     audited. Any other problem is an error, as is lacking a column that is not ``optional``.
     """
-    tables = {}
-    for feed, path in paths.items():
+
+    def read(feed: int) -> DataFrame | None:
         try:
-            tables[feed] = read_delimited(spark, path, FEED_FILE, TAB, optional=optional)
+            return read_delimited(spark, paths[feed], FEED_FILE, TAB, optional=optional)
         except FileNotFoundError:
-            log.warning("Feed %d is missing: nothing lies at %s", feed, path)
+            log.warning("Feed %d is missing: nothing lies at %s", feed, paths[feed])
+            return None
+
+    attempts = in_parallel(spark, *(partial(read, feed) for feed in paths))
+    tables = {feed: rows for feed, rows in zip(paths, attempts) if rows is not None}
     numbered = [rows.withColumn("feed", F.lit(feed)) for feed, rows in tables.items()]
     nothing = empty_table(spark, FEED_FILE).withColumn("feed", F.lit(0))
     return LoadedFeeds(

@@ -1,7 +1,7 @@
 """Jobs that load, tidy and check the attendance feeds."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +38,24 @@ def load_feeds(spark: SparkSession, paths: Mapping[int, str], output: str) -> Sn
     return draft
 
 
-def rewrite_dates(spark: SparkSession, paths: Mapping[int, str], output: str) -> dict[int, str]:
-    """Publish the feed files again with ISO dates and no other change. Returns their new paths."""
+def rewrite_dates(
+    spark: SparkSession, paths: Mapping[int, str], output: str, further_formats: Sequence[str] = ()
+) -> dict[int, str]:
+    """Publish the feed files again with ISO dates and no other change. Returns their new paths.
+
+    With ``further_formats`` this prepares the feed of a sender whose dates the audit cannot read.
+    """
     refuse_overlap(spark, output, paths.values())
-    return store_with_iso_dates(read_feeds(spark, paths).lines, output)
+    return store_with_iso_dates(read_feeds(spark, paths).lines, output, further_formats)
 
 
-def store_with_iso_dates(feeds: DataFrame, output: str) -> dict[int, str]:
+def store_with_iso_dates(
+    feeds: DataFrame, output: str, further_formats: Sequence[str] = ()
+) -> dict[int, str]:
     """Publish raw feed lines with ISO dates as tab-separated ``feeds``. Returns their paths."""
+    dated = with_iso_dates(feeds, "att_date", further_formats)
     with publish(feeds.sparkSession, output) as draft:
-        return write_feeds(with_iso_dates(feeds, "att_date"), draft.new_folder("feeds"))
+        return write_feeds(dated, draft.new_folder("feeds"))
 
 
 def store_attendance(feeds: DataFrame, output: str, rule: MergeRule = MergeRule()) -> Snapshot:
@@ -62,8 +70,9 @@ def quarantine_bad_lines(feeds: DataFrame, output: str) -> Snapshot:
     checked = with_broken_rules(feeds)
     is_clean = F.size("broken_rules") == 0
     with publish(feeds.sparkSession, output) as draft:
-        draft.replace("clean_lines", checked.where(is_clean).drop("broken_rules"))
-        draft.replace("quarantined_lines", checked.where(~is_clean))
+        with draft.together():
+            draft.replace("clean_lines", checked.where(is_clean).drop("broken_rules"))
+            draft.replace("quarantined_lines", checked.where(~is_clean))
         breaches = rule_breaches(draft.read("quarantined_lines"))
         draft.replace("rule_counts", breaches.groupBy("feed", "rule_name").count())
     return draft

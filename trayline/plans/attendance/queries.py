@@ -3,13 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trayline.plans.attendance import averages, checks, jobs
-from trayline.plans.attendance.consolidation import (
-    SCHOOL_DAY,
-    MergeRule,
-    consolidate,
-    first_records,
-)
+from trayline.plans.attendance.consolidation import MergeRule
 from trayline.plans.attendance.feeds import read_feeds
+from trayline.plans.programme import Programme
 from trayline.sources.tables import output_folder, read_table
 
 
@@ -33,8 +29,7 @@ def rewrite_feed_dates(
 
 def school_day_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one attendance record per school and day that claims are tested against."""
-    days = first_records(_records(spark, data_dir))
-    return days.select(*SCHOOL_DAY, "feed", "seq", "membership", "absences", "attendance")
+    return Programme(spark, data_dir).school_days
 
 
 def average_daily_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +48,9 @@ def attendance_feed_validation(
 
 def attendance_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """School days reported with different figures, where the audit silently takes the first."""
-    return checks.conflicting_days(_records(spark, data_dir))
+    return checks.conflicting_days(Programme(spark, data_dir).attendance)
 
 
 def attendance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of school days that a feed left out for one of its regular schools."""
-    return checks.reporting_gaps(_records(spark, data_dir))
-
-
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return consolidate(read_table(spark, data_dir, "attendance_feeds"))
+    return checks.reporting_gaps(Programme(spark, data_dir).attendance)

@@ -1,7 +1,9 @@
 """From the lines of the sales file to claims."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from trayline.functions.columns import computed_once
 from trayline.functions.dates import parse_date
 from trayline.functions.schools import school_name
 from trayline.functions.text import null_if_empty
@@ -17,10 +19,21 @@ def clean_claims(sales: DataFrame) -> DataFrame:
     Nothing is dropped, merged or trimmed. Empty text and unreadable dates become null.
     """
     return sales.select(
-        "seq",
-        school_name(null_if_empty("campus"), null_if_empty("site")).alias("school_name"),
-        null_if_empty("region").alias("region"),
-        parse_date("sale_date").alias("sale_date"),
+        *_origin(),
+        computed_once(parse_date("sale_date")).alias("sale_date"),
         null_if_empty("meal_type").alias("meal_type"),
         "total_meal_count",
     )
+
+
+def claim_origins(sales: DataFrame) -> DataFrame:
+    """Only the ``seq``, ``school_name`` and ``region`` of each claim, without reading any date."""
+    return sales.select(*_origin())
+
+
+def _origin() -> list[Column]:
+    return [
+        F.col("seq"),
+        school_name(null_if_empty("campus"), null_if_empty("site")).alias("school_name"),
+        null_if_empty("region").alias("region"),
+    ]

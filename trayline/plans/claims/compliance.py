@@ -65,7 +65,7 @@ def regional_scorecard(claims: DataFrame, school_days: DataFrame) -> DataFrame:
 
 
 def participation(audited: DataFrame) -> DataFrame:
-    """Meals claimed per student present, by region, day and meal. A school's students count once."""
+    """Meals claimed per student present, by region, day and meal. Each school counts once."""
     group = ["region", "sale_date", "meal_type"]
     schools = (
         _comparable(audited)

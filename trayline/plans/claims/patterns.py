@@ -25,7 +25,8 @@ def outliers(claims: DataFrame, max_score: float = 3.5, min_claims: int = 10) ->
     histogram = counted.groupBy(*SERIES, "total_meal_count").count()
     deviation = F.col("total_meal_count") - F.col("median_count")
     centred = with_median(histogram, SERIES, "total_meal_count", "median_count")
-    scaled = with_median(centred.withColumn("distance", F.abs(deviation)), SERIES, "distance", "mad")
+    distances = centred.withColumn("distance", F.abs(deviation))
+    scaled = with_median(distances, SERIES, "distance", "mad")
     unusual_counts = (
         scaled.withColumn("claims", F.sum("count").over(Window.partitionBy(*SERIES)))
         .withColumn("score", F.try_divide(deviation * MAD_SCALE, "mad"))

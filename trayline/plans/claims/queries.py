@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trayline.plans.claims import audit, compliance, jobs, patterns, second_looks
+from trayline.plans.claims import compliance, jobs, patterns, second_looks
 from trayline.plans.programme import Programme
 from trayline.sources.tables import output_folder
 

@@ -13,7 +13,7 @@ from trayline.sources.tables import output_folder, read_table
 
 def claim_school_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The school that each line of the sales file claims for."""
-    return Programme(spark, data_dir).claims.select("seq", "school_name")
+    return Programme(spark, data_dir).claim_origins.select("seq", "school_name")
 
 
 def cleaned_claims(spark: SparkSession, data_dir: str) -> DataFrame:

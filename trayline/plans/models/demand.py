@@ -3,6 +3,8 @@
 A *series* is one meal type at one site. A *service* is a series serving one item on one day.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,34 +38,30 @@ def item_appeal(served: DataFrame, passes: int = 10) -> DataFrame:
     Meals are taken to be a series' base times an item's ``appeal``. From an appeal of 1, each pass
     solves for the bases and then for the appeals. Passes run over one row per series and item.
     """
-    pairs = served.groupBy(*SERIES, "menu_item").agg(
-        F.count("*").alias("services"), F.sum("meals").alias("meals"), F.min("sale_id").alias("sale")
+    totals = [
+        F.sum("services").alias("services"),
+        F.sum("meals").alias("meals"),
+        F.min("sale_id").alias("sale_id"),
+    ]
+    pairs = served.withColumn("services", F.lit(1)).groupBy(*SERIES, "menu_item").agg(*totals)
+    # A sale has one series and one item, so the lowest sale id of each can stand in for its texts.
+    series_id = F.min("sale_id").over(Window.partitionBy(*SERIES))
+    pairs = materialize(pairs.withColumn("series_id", series_id).drop(*SERIES))
+    items = materialize(pairs.groupBy("menu_item").agg(*totals))
+    items = items.withColumnRenamed("sale_id", "item_id")
+    as_lookup = partial(broadcast_if_small, row_count=items.count())
+    by_series = (
+        pairs.join(as_lookup(items.select("menu_item", "item_id")), "menu_item")
+        .select("series_id", "item_id", "services", "meals")
+        .repartition("series_id")
     )
-    # A sale belongs to one series, so its id can stand in for the series' three long texts.
-    series_id = F.min("sale").over(Window.partitionBy(*SERIES)).alias("series_id")
-    pairs = materialize(pairs.select(series_id, "menu_item", "services", "meals"))
-    item_count = pairs.select("menu_item").distinct().count()
-    by_series = pairs.repartition("series_id")
 
-    series = Window.partitionBy("series_id")
-    base = F.sum("meals").over(series) / F.sum(F.col("services") * F.col("appeal")).over(series)
-
-    def solve(rated: DataFrame) -> DataFrame:
-        return (
-            rated.withColumn("base", base)
-            .groupBy("menu_item")
-            .agg(
-                F.sum("services").alias("observation_count"),
-                F.sum("meals").alias("meals"),
-                (F.sum("meals") / F.sum(F.col("services") * F.col("base"))).alias("appeal"),
-            )
-        )
-
-    items = solve(by_series.withColumn("appeal", F.lit(1.0)))
+    appeals = _next_appeals(by_series.withColumn("appeal", F.lit(1.0)))
     for _ in range(passes - 1):
-        appeals = broadcast_if_small(items.select("menu_item", "appeal"), item_count)
-        items = solve(by_series.join(appeals, "menu_item"))
-    return items
+        appeals = _next_appeals(by_series.join(as_lookup(appeals), "item_id"))
+    return items.join(appeals, "item_id").select(
+        "menu_item", F.col("services").alias("observation_count"), "meals", "appeal"
+    )
 
 
 def with_features(planned: DataFrame) -> DataFrame:
@@ -87,3 +85,11 @@ def with_baseline(planned: DataFrame, training: DataFrame, overall_mean: float)
     """Add the forecast to beat: the mean meals of the same series, else the overall mean."""
     means = training.groupBy(*SERIES).agg(F.avg("meals").alias("baseline"))
     return lookup_join(planned, means, SERIES, "left").fillna({"baseline": overall_mean})
+
+
+def _next_appeals(pairs: DataFrame) -> DataFrame:
+    """Solve for each series' base given the present appeals, and then for the appeals."""
+    series = Window.partitionBy("series_id")
+    base = F.sum("meals").over(series) / F.sum(F.col("services") * F.col("appeal")).over(series)
+    appeal = F.sum("meals") / F.sum(F.col("services") * F.col("base"))
+    return pairs.withColumn("base", base).groupBy("item_id").agg(appeal.alias("appeal"))

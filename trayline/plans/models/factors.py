@@ -67,9 +67,10 @@ class FactorModel:
 
     def save(self, draft: Draft) -> None:
         """Write the model's tables into a draft."""
-        draft.replace("rate", literal_table(draft.spark, [(self.rate,)], "rate double"))
-        for name, table in self.factors.items():
-            draft.replace(_FACTOR_PREFIX + name, table)
+        with draft.together():
+            draft.replace("rate", literal_table(draft.spark, [(self.rate,)], "rate double"))
+            for name, table in self.factors.items():
+                draft.replace(_FACTOR_PREFIX + name, table)
 
     @classmethod
     def load(cls, stored: Snapshot) -> "FactorModel":

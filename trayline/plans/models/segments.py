@@ -18,7 +18,9 @@ def participation_rates(audited: DataFrame) -> DataFrame:
         .groupBy(*SCHOOL_MEAL, "attendance")
         .agg(F.least(F.greatest(rate, F.lit(0.0)), F.lit(1.0)).alias("rate"))
     )
-    apart = {name: F.when(F.col("meal_type") == meal, F.col("rate")) for meal, name in RATES.items()}
+    apart = {
+        name: F.when(F.col("meal_type") == meal, F.col("rate")) for meal, name in RATES.items()
+    }
     means = (exact_mean(name).alias(name) for name in apart)
     return days.withColumns(apart).groupBy("school_name").agg(*means).dropna()
 

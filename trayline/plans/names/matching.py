@@ -7,13 +7,17 @@ from trayline.functions.schools import plain_spelling
 from trayline.operators.components import connected_components
 from trayline.operators.edit_distance import close_pairs
 from trayline.operators.joins import lookup_join
-from trayline.plans.claims.cleaning import CLAIM_DAY
+from trayline.plans.attendance.consolidation import first_records
+from trayline.plans.claims.audit import find_issues
+from trayline.plans.claims.cleaning import CLAIM_COLUMNS, CLAIM_DAY
 from trayline.session import materialize
 
 MAX_EDITS = 2
 
 
-def suggest_names(claims: DataFrame, school_days: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def suggest_names(
+    claims: DataFrame, school_days: DataFrame, max_edits: int = MAX_EDITS
+) -> DataFrame:
     """For each school with dated claims but no attendance, the closest name that has some.
 
     Ties go to the name with more days, then to the first in code point order. The suggestion is
@@ -38,7 +42,9 @@ def suggest_names(claims: DataFrame, school_days: DataFrame, max_edits: int = MA
     )
 
 
-def cluster_names(claims: DataFrame, attendance: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def cluster_names(
+    claims: DataFrame, attendance: DataFrame, max_edits: int = MAX_EDITS
+) -> DataFrame:
     """Map every name to the most used one that it reaches through a chain of close names."""
     rows = claims.select("school_name").unionByName(attendance.select("school_name"))
     names = materialize(_count_names(rows.dropna(), "row_count"))
@@ -65,11 +71,21 @@ def relabel(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     Names that it lacks stay as they are. Relabel attendance before choosing each day's record.
     """
     changed = mapping.where(F.col("school_name") != F.col("canonical_name"))
-    mapped = lookup_join(rows, changed.select("school_name", "canonical_name"), ["school_name"], "left")
+    lookup = changed.select("school_name", "canonical_name")
+    mapped = lookup_join(rows, lookup, ["school_name"], "left")
     renamed = mapped.withColumn("school_name", F.coalesce("canonical_name", "school_name"))
     return renamed.select(*rows.columns)
 
 
+def issues_after_relabelling(
+    claims: DataFrame, attendance: DataFrame, mapping: DataFrame
+) -> DataFrame:
+    """The issues once both sides go by canonical names. ``claimed_as`` is the name as filed."""
+    renamed = relabel(claims.withColumn("claimed_as", F.col("school_name")), mapping)
+    issues = find_issues(renamed, first_records(relabel(attendance, mapping)))
+    return issues.select(*CLAIM_COLUMNS, "attendance", "meals_over", "claimed_as")
+
+
 def _count_names(rows: DataFrame, count: str) -> DataFrame:
     names = rows.groupBy("school_name").agg(F.count("*").alias(count))
     return names.withColumn("spelling", plain_spelling("school_name"))

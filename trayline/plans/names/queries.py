@@ -20,5 +20,14 @@ def school_name_clusters(
     """Store and return the mapping from every spelling of a school to its most used one."""
     data = Programme(spark, data_dir)
     with publish(spark, output_folder(spark, data_dir, output)) as draft:
-        draft.replace("school_names", matching.cluster_names(data.claims, data.attendance))
+        draft.replace("school_names", matching.cluster_names(data.claim_origins, data.attendance))
     return draft.read("school_names")
+
+
+def over_claims_clustered_names(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """The audit with clustered names, which also finds over-claims hidden by typing errors."""
+    data = Programme(spark, data_dir)
+    mapping = school_name_clusters(spark, data_dir, output=output)
+    return matching.issues_after_relabelling(data.claims, data.attendance, mapping)

@@ -14,9 +14,10 @@ from trayline.functions.columns import holds
 from trayline.functions.dates import week_monday
 from trayline.functions.text import fill_template
 from trayline.operators.joins import lookup_join
-from trayline.operators.keyed import concat_in_order
+from trayline.operators.ordered import concat_within
 from trayline.plans.notices import wording
 from trayline.plans.notices.routing import ADDRESS_COLUMNS, route
+from trayline.session import materialize
 
 NOTICE_COLUMNS = (
     "school_name",
@@ -31,10 +32,8 @@ NOTICE_COLUMNS = (
 )
 
 
-def summarise_issues(
-    issues: DataFrame, keys: Sequence[str] = ("school_name",), *further: Column
-) -> DataFrame:
-    """One row per school, with its totals, review week, subject and any ``further`` aggregates.
+def summarise_issues(issues: DataFrame, keys: Sequence[str] = ("school_name",)) -> DataFrame:
+    """One row per school, with its totals, review week, subject and document name.
 
     The first issue in the sales file, which need not be the earliest, gives the region and starts
     the week. Issues outside that week still count.
@@ -44,7 +43,6 @@ def summarise_issues(
         F.min_by("sale_date", "seq").alias("week_start"),
         F.count("*").alias("issue_count"),
         F.sum("meals_over").alias("meals_over"),
-        *further,
     )
     return schools.withColumn("week_end", wording.week_end()).withColumns(
         {
@@ -66,14 +64,15 @@ def has_addressee() -> Column:
 
 
 def issue_tables(issues: DataFrame) -> DataFrame:
-    """Each school's issues as the HTML ``issue_rows`` of a table, in the order of the sales file."""
-    rows = concat_in_order(wording.issue_row(), "seq")
-    return issues.groupBy("school_name").agg(rows.alias("issue_rows"))
+    """Each school's issues as the HTML ``issue_rows`` of a table, in sales file order."""
+    rendered = issues.withColumn("issue_rows", wording.issue_row())
+    return concat_within(rendered, ["school_name"], "seq", "issue_rows")
 
 
 def with_body(notices: DataFrame, issues: DataFrame) -> DataFrame:
     """The notices with their whole HTML ``body`` as one value, as a mailer needs it."""
     body = F.concat(wording.opening(), F.col("issue_rows"), wording.closing())
+    # Repetitive markup compresses so well that it could be mistaken for small enough to broadcast.
     joined = notices.join(issue_tables(issues).hint("merge"), "school_name")
     return joined.select(*NOTICE_COLUMNS, body.alias("body"))
 
@@ -101,13 +100,12 @@ def as_messages(notices: DataFrame) -> DataFrame:
 
 def weekly_headings(issues: DataFrame, contacts: DataFrame) -> DataFrame:
     """One routed heading per school and Monday-to-Sunday week, with a short list of its issues."""
-    issue_list = concat_in_order(fill_template(wording.ISSUE_ENTRY), "seq", "; ")
-    weeks = summarise_issues(
-        issues.withColumn("week_monday", week_monday("sale_date")),
-        ["school_name", "week_monday"],
-        issue_list.alias("issue_list"),
-    )
-    return route(weeks, contacts).select(
+    keys = ["school_name", "week_monday"]
+    issues = materialize(issues.withColumn("week_monday", week_monday("sale_date")))
+    entries = issues.withColumn("issue_list", fill_template(wording.ISSUE_ENTRY))
+    lists = concat_within(entries, keys, "seq", "issue_list", "; ")
+    headings = route(summarise_issues(issues, keys), contacts)
+    return headings.join(lists.hint("merge"), keys).select(
         "school_name",
         "week_monday",
         "region",

@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 from trayline.functions.dates import week_monday
 from trayline.operators.joins import lookup_join
 from trayline.operators.ordered import number_within
-from trayline.plans.attendance.consolidation import MergeRule, consolidate, first_records
+from trayline.plans.attendance.consolidation import (
+    MergeRule,
+    clean_feed_lines,
+    consolidate,
+    school_day_records,
+)
 from trayline.plans.attendance.feeds import read_feeds, write_feeds
 from trayline.plans.claims.audit import find_issues
 from trayline.plans.claims.cleaning import SCHOOL_MEAL, clean_claims
 from trayline.plans.notices import composing
 from trayline.plans.notices.totals import control_totals
-from trayline.session import materialize
+from trayline.session import in_parallel, materialize
 from trayline.sources.delimited import read_delimited, write_delimited
 from trayline.sources.documents import file_name, write_documents
 from trayline.sources.locations import refuse_overlap
@@ -26,6 +31,8 @@ from trayline.sources.store import Draft, Snapshot, publish
 
 log = logging.getLogger(__name__)
 
+SKIPPED_COLUMNS = ("school_name", "region", "issue_count")
+
 
 @dataclass(frozen=True)
 class AuditFiles:
@@ -50,18 +57,23 @@ def run_compliance_audit(
     ``totals``. A missing feed counts as empty; missing sales, contacts or columns are an error.
     """
     refuse_overlap(spark, output, [files.sales, files.contacts, *files.feeds.values()])
-    sales = read_delimited(spark, files.sales, SALES_FILE)
-    contacts = read_delimited(spark, files.contacts, CONTACTS)
-    # Text is slow to parse, and claims and feed lines are each needed several times.
-    feeds = materialize(read_feeds(spark, files.feeds).lines)
-    claims = materialize(clean_claims(sales))
+    # Text is slow to parse, and each input is needed several times.
+    claims, contacts, feeds = in_parallel(
+        spark,
+        lambda: materialize(clean_claims(read_delimited(spark, files.sales, SALES_FILE))),
+        lambda: materialize(read_delimited(spark, files.contacts, CONTACTS)),
+        lambda: materialize(read_feeds(spark, files.feeds).lines),
+    )
     attendance = consolidate(feeds, rule)
+    issues = find_issues(claims, school_day_records(clean_feed_lines(feeds), rule))
 
     with publish(spark, output) as draft:
-        write_delimited(claims, draft.new_folder("cleaned_sales"))
-        write_feeds(attendance, draft.new_folder("cleaned_feeds"))
-        issues = find_issues(claims, first_records(attendance))
-        headings = _draft_notices(draft, issues, contacts, run_date)
+        headings, *_ = in_parallel(
+            spark,
+            lambda: _draft_notices(draft, issues, contacts, run_date),
+            lambda: write_delimited(claims, draft.new_folder("cleaned_sales")),
+            lambda: write_feeds(attendance, draft.new_folder("cleaned_feeds")),
+        )
         totals = control_totals(
             claims=claims,
             contacts=contacts,
@@ -91,15 +103,13 @@ def store_notices(issues: DataFrame, contacts: DataFrame, output: str, run_date:
     return draft
 
 
-def queue_messages(issues: DataFrame, contacts: DataFrame, output: str, run_date: date) -> Snapshot:
-    """Add the run's notices to the table ``outbox``, for a mailer to send. Nothing is sent here.
+def queue_messages(notices: DataFrame, issues: DataFrame, output: str, run_date: date) -> Snapshot:
+    """Add a run's notices to the table ``outbox``, for a mailer to send. Nothing is sent here.
 
     A school that already has a message for ``run_date`` gets no second one. Notices that name
-    somebody but have no address go to ``undeliverable``.
+    somebody but have no address go to ``undeliverable``. Both inputs are read several times; they
+    may be the tables of those names that an audit published.
     """
-    issues = materialize(issues)
-    headings = composing.notice_headings(issues, contacts, run_date)
-    notices = materialize(headings.where(composing.has_addressee()))
     has_address = F.col("to_email").isNotNull()
     with publish(issues.sparkSession, output) as draft:
         waiting = notices.where(has_address)
@@ -147,11 +157,15 @@ def _draft_notices(
     issues = draft.read("issues")
     headings = materialize(composing.notice_headings(issues, contacts, run_date))
     notices = headings.where(composing.has_addressee())
-    skipped = headings.where(~composing.has_addressee())
-    draft.replace("notices", notices.withColumn("file_name", file_name("document_name")))
-    draft.replace("schools_without_contact", skipped.select("school_name", "region", "issue_count"))
+    skipped = headings.where(~composing.has_addressee()).select(*SKIPPED_COLUMNS)
+    filed = notices.withColumn("file_name", file_name("document_name"))
     parts = composing.document_parts(notices, issues)
-    written = write_documents(parts, draft.new_folder("documents"))
+    written, *_ = in_parallel(
+        draft.spark,
+        lambda: write_documents(parts, draft.new_folder("documents")),
+        lambda: draft.replace("notices", filed),
+        lambda: draft.replace("schools_without_contact", skipped),
+    )
     log.info("Wrote %d notices to %s", written, draft.path("documents"))
     return headings
 

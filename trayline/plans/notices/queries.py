@@ -8,6 +8,7 @@ from trayline.plans.defaults import FEED_NUMBERS, RUN_DATE
 from trayline.plans.notices import composing, jobs, routing
 from trayline.plans.notices.totals import control_totals
 from trayline.plans.programme import Programme
+from trayline.session import materialize
 from trayline.sources.tables import output_folder
 
 
@@ -24,10 +25,17 @@ def claim_notices(
 def notice_outbox(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
-    """Queue the notices as messages for any mailer, and return those of the run date."""
+    """Queue the notices as messages for any mailer, and return those of the run date.
+
+    They are queued twice, as a scheduler would retry the job, which must add nothing.
+    """
     data = Programme(spark, data_dir)
     output = output_folder(spark, data_dir, output)
-    stored = jobs.queue_messages(data.issues, data.contacts, output, run_date)
+    issues = materialize(data.issues)
+    headings = composing.notice_headings(issues, data.contacts, run_date)
+    notices = materialize(headings.where(composing.has_addressee()))
+    jobs.queue_messages(notices, issues, output, run_date)
+    stored = jobs.queue_messages(notices, issues, output, run_date)
     return stored.read("outbox", [run_date]).drop("run_date")
 
 
@@ -38,7 +46,7 @@ def audit_run_summary(
     data = Programme(spark, data_dir)
     output = output_folder(spark, data_dir, output)
     totals = control_totals(
-        claims=data.claims,
+        claims=data.table("meal_claims"),
         contacts=data.contacts,
         feeds=data.table("attendance_feeds"),
         feed_numbers=FEED_NUMBERS,
@@ -68,10 +76,10 @@ def manager_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def school_contact_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who answers for every claiming school, and which schools nobody covers."""
     data = Programme(spark, data_dir)
-    return routing.route(routing.claiming_schools(data.claims), data.contacts)
+    return routing.route(routing.claiming_schools(data.claim_origins), data.contacts)
 
 
 def ambiguous_campus_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schools whose name contains several campuses, so that a notice may go astray."""
     data = Programme(spark, data_dir)
-    return routing.ambiguous_matches(data.claims, data.contacts)
+    return routing.ambiguous_matches(data.claim_origins, data.contacts)

@@ -12,7 +12,7 @@ from trayline.functions.columns import first_label
 from trayline.functions.text import null_if_empty
 from trayline.operators.joins import lookup_join
 from trayline.operators.keyed import first_per_key
-from trayline.operators.substrings import substring_matches
+from trayline.operators.substrings import substring_join
 from trayline.session import materialize
 
 # The phrases, matched with their case, by which the directory's job titles mark the two managers.
@@ -37,9 +37,9 @@ def claiming_schools(claims: DataFrame) -> DataFrame:
 
 def with_campus_manager(schools: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add ``campus_manager``, a struct of ``name`` and ``email`` or null, by ``school_name``."""
-    chosen = first_per_key(_candidates(schools, contacts), ["lower_name"], "seq")
-    managers = chosen.select("lower_name", F.struct("name", "email").alias("campus_manager"))
-    return _join_by_lower_name(schools, managers, "left")
+    chosen = first_per_key(_candidates(schools, contacts), ["school_name"], "seq")
+    managers = chosen.select("school_name", F.struct("name", "email").alias("campus_manager"))
+    return lookup_join(schools, managers, ["school_name"], "left")
 
 
 def with_regional_manager(schools: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -79,13 +79,12 @@ def ambiguous_matches(claims: DataFrame, contacts: DataFrame) -> DataFrame:
 
     A school is ``misrouted`` if the manager chosen is not that of the longest campus.
     """
-    schools = materialize(claims.select("school_name").dropna().distinct())
     longest_first = F.struct((-F.length("campus")).alias("shortness"), "seq")
-    choices = (
-        _candidates(schools, contacts)
-        .groupBy("lower_name")
+    return (
+        _candidates(claims, contacts)
+        .groupBy("school_name")
         .agg(
-            F.count("*").alias("campus_count"),
+            F.count_distinct("seq").alias("campus_count"),
             F.min("seq").alias("chosen_seq"),
             F.min_by("campus", "seq").alias("chosen_campus"),
             F.min_by("seq", longest_first).alias("longest_seq"),
@@ -94,17 +93,11 @@ def ambiguous_matches(claims: DataFrame, contacts: DataFrame) -> DataFrame:
         .where(F.col("campus_count") > 1)
         .withColumn("misrouted", F.col("chosen_seq") != F.col("longest_seq"))
     )
-    return _join_by_lower_name(schools, choices, "inner")
 
 
 def _candidates(schools: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Each school's ``lower_name`` with the first manager of every campus that occurs in it."""
-    listed = contacts_titled(contacts, CAMPUS_MANAGER_TITLE).withColumn("pattern", F.lower("campus"))
-    matches = substring_matches(schools.select(F.lower("school_name")), listed.select("pattern"))
-    managers = first_per_key(listed, ["pattern"], "seq")
-    return lookup_join(matches, managers, ["pattern"]).withColumnRenamed("text", "lower_name")
-
-
-def _join_by_lower_name(schools: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-    lowered = schools.withColumn("lower_name", F.lower("school_name"))
-    return lookup_join(lowered, lookup, ["lower_name"], how).drop("lower_name")
+    """Each ``school_name`` with the first manager of every campus that occurs in it."""
+    names = schools.select("school_name").distinct().withColumn("text", F.lower("school_name"))
+    listed = contacts_titled(contacts, CAMPUS_MANAGER_TITLE)
+    managers = first_per_key(listed.withColumn("pattern", F.lower("campus")), ["pattern"], "seq")
+    return substring_join(names, materialize(managers))

@@ -27,7 +27,7 @@ def listed_managers(spark: SparkSession, data_dir: str) -> DataFrame:
 def campus_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claiming school with the first cafeteria manager whose campus is in its name."""
     data = Programme(spark, data_dir)
-    schools = materialize(routing.claiming_schools(data.claims))
+    schools = materialize(routing.claiming_schools(data.claim_origins))
     found = routing.with_campus_manager(schools, data.contacts)
     return found.select("school_name", "campus_manager.*")
 
@@ -35,7 +35,8 @@ def campus_managers(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claiming school with the first regional manager of its region."""
     data = Programme(spark, data_dir)
-    found = routing.with_regional_manager(routing.claiming_schools(data.claims), data.contacts)
+    schools = routing.claiming_schools(data.claim_origins)
+    found = routing.with_regional_manager(schools, data.contacts)
     return found.select("school_name", "region", "regional_manager.*")
 
 

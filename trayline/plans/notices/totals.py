@@ -19,7 +19,7 @@ def control_totals(
     attendance: DataFrame,
     headings: DataFrame,
 ) -> DataFrame:
-    """One ``row_count`` per ``metric``, from the inputs to the notices; 0 where there is nothing."""
+    """One ``row_count`` per ``metric``, from the inputs to the notices; never null."""
     rows = F.count("*")
     per_feed = {f"feed_{feed}_loaded": F.count_if(F.col("feed") == feed) for feed in feed_numbers}
     outcomes = {

@@ -23,7 +23,8 @@ OPENING = """<!DOCTYPE html>
 <p>On the days below, your school claimed more meals than it had students present.
 Please correct or explain each claim by <strong>{deadline} at 8:00 A.M.</strong></p>
 <table>
-<tr><th>School</th><th>Meal</th><th>Date</th><th>Claimed</th><th>Attendance</th><th>Over by</th></tr>
+<tr><th>School</th><th>Meal</th><th>Date</th>
+<th>Claimed</th><th>Attendance</th><th>Over by</th></tr>
 """
 
 ISSUE_ROW = (

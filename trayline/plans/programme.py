@@ -5,9 +5,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trayline.plans.attendance.consolidation import consolidate, first_records
+from trayline.plans.attendance.consolidation import (
+    clean_feed_lines,
+    consolidate,
+    school_day_records,
+)
 from trayline.plans.claims import audit
-from trayline.plans.claims.cleaning import clean_claims
+from trayline.plans.claims.cleaning import claim_origins, clean_claims
 from trayline.plans.sales.tables import SalesTables
 from trayline.sources.tables import read_table
 
@@ -38,6 +42,11 @@ class Programme:
         """One cleaned claim per line of the sales file."""
         return clean_claims(self.table("meal_claims"))
 
+    @cached_property
+    def claim_origins(self) -> DataFrame:
+        """The school and region of each claim."""
+        return claim_origins(self.table("meal_claims"))
+
     @cached_property
     def attendance(self) -> DataFrame:
         """All consolidated attendance records, of which a school day may have several."""
@@ -46,7 +55,7 @@ class Programme:
     @cached_property
     def school_days(self) -> DataFrame:
         """The one attendance record that counts for each school and day."""
-        return first_records(self.attendance)
+        return school_day_records(clean_feed_lines(self.table("attendance_feeds")))
 
     @cached_property
     def audited_claims(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayline.functions.counts import sum_or_zero
@@ -32,7 +32,7 @@ PRIMARY_KEYS = {
     "person_sales": "person_sale_id",
     "app_users": "user_id",
 }
-CHECKED_TABLES = {"code_lists", *PRIMARY_KEYS, *(table for table, _, _ in FOREIGN_KEYS)}
+CHECKED_TABLES = sorted({"code_lists", *PRIMARY_KEYS, *(table for table, _, _ in FOREIGN_KEYS)})
 
 
 def count_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -42,10 +42,7 @@ def count_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     and an id that millions of rows share leaves each task as a single row.
     """
     spark = tables["code_lists"].sparkSession
-    ids = []
-    for number, (table, column, target) in enumerate(FOREIGN_KEYS):
-        ids.append(_tagged(tables[table].select(column), number, is_target=False))
-        ids.append(_tagged(_target_ids(tables, target), number, is_target=True))
+    ids = (_tagged_ids(name, tables[name]) for name in CHECKED_TABLES)
     per_id = (
         union_all(ids)
         .groupBy("key_no", "id")
@@ -63,11 +60,20 @@ def count_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     return checks.join(counts, "key_no", "left").drop("key_no").fillna(0)
 
 
-def _target_ids(tables: Mapping[str, DataFrame], target: str) -> DataFrame:
-    if target in PRIMARY_KEYS:
-        return tables[target].select(PRIMARY_KEYS[target])
-    return tables["code_lists"].where(F.col("kind") == target).select("code_id")
+def _tagged_ids(name: str, rows: DataFrame) -> DataFrame:
+    """Every id that a table uses or offers, with the number of the foreign key concerned."""
 
+    def tag(key_no: Column, column: str, is_target: bool) -> Column:
+        return F.struct(
+            key_no.alias("key_no"), F.col(column).alias("id"), F.lit(is_target).alias("is_target")
+        )
 
-def _tagged(ids: DataFrame, number: int, is_target: bool) -> DataFrame:
-    return ids.toDF("id").withColumns({"key_no": F.lit(number), "is_target": F.lit(is_target)})
+    tags = []
+    for number, (table, column, target) in enumerate(FOREIGN_KEYS):
+        if name == table:
+            tags.append(tag(F.lit(number), column, is_target=False))
+        elif name == target:
+            tags.append(tag(F.lit(number), PRIMARY_KEYS[target], is_target=True))
+        elif name == "code_lists" and target not in PRIMARY_KEYS:
+            tags.append(tag(F.when(F.col("kind") == target, number), "code_id", is_target=True))
+    return rows.select(F.inline(F.array(*tags)))

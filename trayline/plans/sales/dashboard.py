@@ -10,7 +10,7 @@ from trayline.functions.counts import share, sum_or_zero
 from trayline.functions.dates import month_start, week_monday
 from trayline.functions.schools import school_name
 from trayline.plans.claims.audit import meals_over, with_attendance
-from trayline.plans.sales.extract import COUNTS, counted_lines, meal_totals, summed_counts
+from trayline.plans.sales.extract import counted_lines, meal_totals, summed_counts
 from trayline.plans.sales.reports import daily_counts
 from trayline.plans.sales.tables import SalesTables
 

@@ -81,8 +81,7 @@ def load_extract(tables: SalesTables, window: LoadWindow, output: str) -> Snapsh
     once it is complete, and is then recorded: repeating it does nothing, and a different window
     that overlaps it is refused. ``load_totals`` keeps what each load added per day and method.
     """
-    spark = tables.schools.sparkSession
-    stored = Snapshot(spark, output)
+    stored = Snapshot(tables.spark, output)
     if window.label in stored.labels:
         log.info("The load %s is already complete", window.label)
         return stored
@@ -90,7 +89,7 @@ def load_extract(tables: SalesTables, window: LoadWindow, output: str) -> Snapsh
         if window.overlaps(LoadWindow.from_label(label)):
             raise ValueError(f"The load {window.label} overlaps the complete load {label}")
 
-    with publish(spark, output, window.label) as draft:
+    with publish(tables.spark, output, window.label) as draft:
         draft.append("extract", meal_extract(tables.posted_in(window)), "sale_date")
         added = draft.read_written("extract")
         totals = added.groupBy("sale_date", "entry_method").agg(*_control_totals())
@@ -107,7 +106,7 @@ def stored_extract_summary(stored: Snapshot) -> DataFrame:
 
 def store_daily_counts(tables: SalesTables, output: str) -> Snapshot:
     """Publish the fact table ``daily_meal_counts``, stored by sale date."""
-    with publish(tables.schools.sparkSession, output) as draft:
+    with publish(tables.spark, output) as draft:
         draft.replace("daily_meal_counts", reports.daily_counts(tables), "sale_date")
     return draft
 
@@ -123,10 +122,11 @@ def store_dashboard(tables: SalesTables, school_days: DataFrame, output: str) ->
         monthly = facts.withColumn("month_start", month_start("sale_date"))
         draft.replace("meal_facts", monthly, "month_start")
         facts = draft.read("meal_facts")
-        draft.replace("regional_weeks", dashboard.regional_weeks(facts))
-        draft.replace("schools", dashboard.school_dimension(facts))
-        draft.replace("dates", dashboard.date_dimension(facts))
-        draft.replace("menu_months", dashboard.menu_months(tables))
+        with draft.together():
+            draft.replace("regional_weeks", dashboard.regional_weeks(facts))
+            draft.replace("schools", dashboard.school_dimension(facts))
+            draft.replace("dates", dashboard.date_dimension(facts))
+            draft.replace("menu_months", dashboard.menu_months(tables))
     return draft
 
 

@@ -13,7 +13,7 @@ from trayline.plans.sales.jobs import ExtractCall
 from trayline.plans.sales.tables import SalesTables
 from trayline.sources.tables import output_folder, read_table
 
-# One call of each kind: for a region, for all regions, without an end date, and with reversed dates.
+# One call of each kind: for a region, for all regions, without an end date, and reversed.
 ACCEPTANCE_CALLS = {
     1: ExtractCall(REPORT_REGION, REPORT_START, REPORT_END),
     2: ExtractCall(None, REPORT_START, REPORT_END),

@@ -70,7 +70,7 @@ def reconcile(claims: DataFrame, tables: SalesTables) -> DataFrame:
     """The school meals on which the claims and the point of sale disagree, or one is silent."""
     claimed, served = F.col("claimed"), F.col("served")
     counts = claims.select(*SCHOOL_MEAL, F.zeroifnull("total_meal_count").alias("claimed"))
-    finding = first_label({"claim_only": served.isNull(), "sales_only": claimed.isNull()}, "differs")
+    one_sided = {"claim_only": served.isNull(), "sales_only": claimed.isNull()}
     return (
         union_all([counts, _served(tables)])
         .dropna(subset=list(SCHOOL_MEAL))
@@ -78,7 +78,7 @@ def reconcile(claims: DataFrame, tables: SalesTables) -> DataFrame:
         .agg(F.sum(claimed).alias("claimed"), F.sum(served).alias("served"))
         .where(~claimed.eqNullSafe(served))
         .withColumn("difference", F.zeroifnull(claimed) - F.zeroifnull(served))
-        .withColumn("finding", finding)
+        .withColumn("finding", first_label(one_sided, "differs"))
     )
 
 

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trayline.plans.defaults import REPORT_END, REPORT_REGION, REPORT_START
 from trayline.plans.sales import extract

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trayline.functions.dates import LoadWindow
 from trayline.operators.joins import in_key_range
+from trayline.session import in_parallel
 from trayline.sources.tables import codes_of_kind, read_table
 
 # The message for a request without both dates, which callers match on.
@@ -62,6 +63,11 @@ class SalesTables:
         """The tables stored in ``data_dir``."""
         return cls(*(read_table(spark, data_dir, table.name) for table in fields(cls)))
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the tables belong to."""
+        return self.schools.sparkSession
+
     def served_in(self, periods: Sequence[Period]) -> "SalesTables":
         """Only the sales whose serving day lies in one of the periods."""
 
@@ -94,10 +100,9 @@ class SalesTables:
 
     def _with_headers(self, bulk: DataFrame, person: DataFrame) -> "SalesTables":
         # Lines have no date to prune by, but the ids of a few days' sales lie close together.
-        return replace(
-            self,
-            bulk_sales=bulk,
-            person_sales=person,
-            bulk_summary_sales=in_key_range(self.bulk_summary_sales, bulk, "bulk_sale_id"),
-            person_sales_detail=in_key_range(self.person_sales_detail, person, "person_sale_id"),
+        bulk_lines, person_lines = in_parallel(
+            self.spark,
+            lambda: in_key_range(self.bulk_summary_sales, bulk, "bulk_sale_id"),
+            lambda: in_key_range(self.person_sales_detail, person, "person_sale_id"),
         )
+        return SalesTables(bulk, bulk_lines, person, person_lines, self.schools, self.code_lists)

@@ -2,22 +2,41 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from trayline.sources.locations import Location
 
-# Without this Spark leaves a hot join key in one task whenever splitting it would cost a shuffle.
-SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Settings that any session can take on while it runs. No result depends on them.
+TUNING = (
+    # Split a hot join key even where that costs another shuffle.
+    {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"},
+    # These tables take some 25 times more room in memory than in Parquet. So trust file sizes only
+    # for tiny lookups, and otherwise broadcast by the size that a shuffle has measured.
+    {
+        "spark.sql.autoBroadcastJoinThreshold": "400k",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    },
+    # Let the equal stages of successive passes and batches share their compiled code.
+    {"spark.sql.codegen.useIdInClassName": "false"},
+)
+
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,29 +46,38 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    set_where_unset(spark, SKEW_SETTINGS)
+    tune_session(spark)
     return spark
 
 
-def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply the settings that the session's owner has not chosen a value for."""
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def tune_session(spark: SparkSession) -> None:
+    """Apply each group of ``TUNING`` that the session's owner has left alone."""
+    for settings in TUNING:
+        _set_unless_chosen(spark, settings)
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """As ``set_where_unset``, but only for the duration of a block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    set_where_unset(spark, settings)
+    """Apply settings for the duration of a block, unless the session's owner has chosen any."""
+    applied = _set_unless_chosen(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 
+def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side, so that small ones do not leave cores idle.
+
+    Returns their results in order. A failure is raised once all of them have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        inherit = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def task_count(spark: SparkSession) -> int:
     """How many pieces to cut work into when its cost is not visible in its size in bytes."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -73,10 +101,37 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_temporary_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate results in a new folder, and remove that folder afterwards.
+
+    For work that is repeated without end, and whose DataFrames are not used after the block.
+    """
+    folder = scratch_folder(spark, "temporary")
+    earlier = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(earlier)
+        Location(spark, folder).remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, a table tells later joins its true size and lets them read single columns.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    if any(spark.conf.get(key, None) is not None for key in settings):
+        return []
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return list(settings)

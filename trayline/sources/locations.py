@@ -1,6 +1,5 @@
 """Files and folders on any file system that Spark can reach."""
 
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -43,16 +42,24 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a small file that appears whole or not at all. Fail if it already exists."""
-        draft = self._new_path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+    def write_text(self, text: str) -> None:
+        """Write a small new UTF-8 file."""
+        stream = self._files.create(self._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(f"{self} was created by another run")
+
+    def move_to(self, path: str) -> None:
+        """Give a finished file or folder its final name in one step. Fail if that is taken."""
+        target = self._new_path(str(path))
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise FileExistsError(f"{path} was created by another run")
+
+    def remove(self) -> None:
+        """Delete a folder that this run created for its own intermediate results."""
+        self._files.delete(self._path, True)
 
 
 def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:

@@ -11,13 +11,15 @@ what it may remove. An output folder takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from trayline.session import in_parallel
 from trayline.sources.locations import Location
 from trayline.sources.tables import empty_table
 
@@ -46,7 +48,7 @@ class Snapshot:
         return name in self._tables
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._tables)
+        return iter(sorted(self._tables))
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold the current files of ``name``."""
@@ -107,6 +109,7 @@ class Draft(Snapshot):
         super().__init__(spark, root)
         self.version += 1
         self._run = f"run={self.version:06d}-{uuid.uuid4().hex[:8]}"
+        self._put_off: list[Callable[[], None]] | None = None
 
     def new_folder(self, name: str) -> str:
         """An unused path for files of any format, which replace those called ``name``."""
@@ -128,6 +131,14 @@ class Draft(Snapshot):
         kept = [folder for folder in self._stored(table) if _partition_of(folder) not in partitions]
         self._write(table, rows, partition_by, kept)
 
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Put off the block's table writes until it ends, and then run them side by side."""
+        self._put_off = []
+        yield
+        writes, self._put_off = self._put_off, None
+        in_parallel(self.spark, *writes)
+
     def read_written(self, table: str) -> DataFrame:
         """Only those rows of the table that this draft wrote."""
         return self._read(table, self._written(table))
@@ -141,8 +152,9 @@ class Draft(Snapshot):
         if label is not None:
             self.labels.append(label)
         manifest = {"version": self.version, "labels": self.labels, "tables": self._tables}
-        path = f"{self.root}/{_MANIFESTS}/{self.version:010d}.json"
-        Location(self.spark, path).create_text(json.dumps(manifest))
+        pending = Location(self.spark, f"{self.root}/{_MANIFESTS}/{self._run}.pending")
+        pending.write_text(json.dumps(manifest))
+        pending.move_to(f"{self.root}/{_MANIFESTS}/{self.version:010d}.json")
 
     def _stored(self, table: str) -> list[str]:
         return self._tables[table]["folders"] if table in self else []
@@ -153,6 +165,9 @@ class Draft(Snapshot):
     def _write(
         self, table: str, rows: DataFrame, partition_by: str | None, kept: list[str]
     ) -> None:
+        if self._put_off is not None:
+            self._put_off.append(partial(self._write, table, rows, partition_by, kept))
+            return
         target = f"{self.root}/{table}/{self._run}"
         if partition_by is None:
             rows.write.parquet(target)

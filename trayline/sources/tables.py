@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trayline.session import SKEW_SETTINGS, scratch_folder, set_where_unset
+from trayline.session import scratch_folder, tune_session
 from trayline.sources.locations import refuse_overlap
 from trayline.sources.schemas import TABLES
 
@@ -25,9 +25,9 @@ def require_columns(present: Iterable[str], needed: Iterable[str], source: str)
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
 
-    This also lets the session split hot join keys, unless its owner has decided otherwise.
+    A session that did not come from ``build_session`` is tuned here.
     """
-    set_where_unset(spark, SKEW_SETTINGS)
+    tune_session(spark)
     return spark.read.schema(TABLES[name]).parquet(_table_path(data_dir, name))
 
 

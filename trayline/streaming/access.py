@@ -30,7 +30,8 @@ def start_sync(
 
     def apply_requests(batch: DataFrame, draft: Draft) -> None:
         current = published_directory(draft, initial.roles) if "users" in draft else initial
-        draft_directory(draft, plan_sync(batch, current, clock()).after())
-        draft.append("rejected_requests", SYNC.rejected(batch))
+        with draft.together():
+            draft_directory(draft, plan_sync(batch, current, clock()).after())
+            draft.append("rejected_requests", SYNC.rejected(batch))
 
     return start_publishing(requests, output, apply_requests, interval)

@@ -10,8 +10,7 @@ from trayline.plans.attendance.consolidation import (
     SCHOOL_DAY,
     MergeRule,
     clean_feed_lines,
-    consolidate_lines,
-    first_records,
+    school_day_records,
     with_students_present,
 )
 from trayline.plans.claims.audit import is_over, meals_over, with_attendance
@@ -22,7 +21,6 @@ from trayline.streaming.runner import (
     interleave,
     rows_of,
     start_publishing,
-    touched_weeks,
     upsert_by_week,
     with_week,
 )
@@ -45,10 +43,11 @@ def start_upsert(feeds: DataFrame, output: str, interval: str | None = None) ->
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
         checked = clean_feed_lines(batch).withColumn("reason", first_label(faults))
-        draft.append("rejected_lines", checked.dropna(subset=["reason"]))
         lines = with_students_present(checked.where(F.col("reason").isNull()).drop("reason"))
         versions = with_week(lines, "att_date").withColumn("version_count", F.lit(1).cast("bigint"))
-        upsert_by_week(draft, "latest_attendance", versions, keep_latest)
+        with draft.together():
+            draft.append("rejected_lines", checked.dropna(subset=["reason"]))
+            upsert_by_week(draft, "latest_attendance", versions, keep_latest)
 
     return start_publishing(feeds, output, upsert, interval)
 
@@ -71,11 +70,12 @@ def start_two_sided_audit(
         claims = clean_claims(rows_of(batch, "sales")).dropna(subset=list(CLAIM_DAY))
         tallies = claims.groupBy(*CLAIM_DAY, "total_meal_count").count()
         lines = clean_feed_lines(rows_of(batch, "feeds")).dropna(subset=list(SCHOOL_DAY))
-        draft.append("claim_tallies", with_week(tallies, "sale_date"), WEEK)
-        draft.append("feed_lines", with_week(lines, "att_date"), WEEK)
+        with draft.together():
+            draft.append("claim_tallies", with_week(tallies, "sale_date"), WEEK)
+            draft.append("feed_lines", with_week(lines, "att_date"), WEEK)
 
         weeks = draft.written_partitions("claim_tallies") | draft.written_partitions("feed_lines")
-        attendance = first_records(consolidate_lines(draft.read("feed_lines", weeks), rule))
+        attendance = school_day_records(draft.read("feed_lines", weeks), rule)
         days = _audit_days(draft.read("claim_tallies", weeks), attendance)
         draft.replace_partitions("school_days", days, WEEK, weeks)
 

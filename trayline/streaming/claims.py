@@ -54,8 +54,9 @@ def start_deduplication(
 
     def append_both(batch: DataFrame, draft: Draft) -> None:
         batch = materialize(batch)
-        for table in batch.columns:
-            draft.append(table, rows_of(batch, table))
+        with draft.together():
+            for table in batch.columns:
+                draft.append(table, rows_of(batch, table))
 
     return start_publishing(results, output, append_both, interval)
 
@@ -92,9 +93,10 @@ def start_running_alerts(
             "running_total",
             "attendance",
         )
-        draft.append("alerts", alerts)
         state = totals.withColumn("alerted", F.col("alerted") | crossed).select(*claims.columns)
-        draft.replace_partitions("running_totals", state, WEEK, weeks)
+        with draft.together():
+            draft.append("alerts", alerts)
+            draft.replace_partitions("running_totals", state, WEEK, weeks)
 
     return start_publishing(sales, output, add_claims, interval)
 

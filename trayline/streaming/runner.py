@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trayline.functions.columns import ColumnOrName, as_column
 from trayline.functions.dates import week_monday
 from trayline.operators.joins import union_all
-from trayline.session import SKEW_SETTINGS, default_settings
+from trayline.session import default_settings, temporary_scratch, tune_session
 from trayline.sources.schemas import TABLES
 from trayline.sources.store import Draft
 
@@ -27,8 +27,9 @@ STATE_SETTINGS = {
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(TABLES[table])
+    """The Parquet files that arrive under ``folder``, with the declared schema of ``table``."""
+    tune_session(spark)
+    reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(str(folder))
@@ -54,12 +55,13 @@ def start_publishing(
             # Spark's own state advances only if the replayed batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        apply_batch(batch, draft)
+        with temporary_scratch(batch.sparkSession):
+            apply_batch(batch, draft)
         draft.commit(label)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(publish_batch)
-    with default_settings(stream.sparkSession, SKEW_SETTINGS | STATE_SETTINGS):
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{output}/_progress").start()
 
 

@@ -45,6 +45,9 @@ def start_hourly_counts(
     """
     keys = ["campus", "meal_type", "hour_start", WEEK]
 
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*keys).agg(*summed_counts())
+
     def count_meals(batch: DataFrame, draft: Draft) -> None:
         draft.append("headers", rows_of(batch, "headers"))
         arrived = till_items(rows_of(batch, "lines"), code_lists).dropna(subset=["sale_id"])
@@ -54,16 +57,13 @@ def start_hourly_counts(
         paired = materialize(open_lines.join(known, "person_sale_id", "left"))
 
         unpaired = paired.where(F.col("posted_at").isNull())
-        draft.replace("waiting_lines", unpaired.select(*arrived.columns))
         hour_start = slot_start("posted_at", timedelta(hours=1)).alias("hour_start")
         per_school = till_headers(paired, code_lists).groupBy("school_id", "meal_type", hour_start)
         hours = with_location(per_school.agg(*summed_counts()), schools, code_lists)
-        upsert_by_week(
-            draft,
-            "hourly_counts",
-            materialize(with_week(hours, "hour_start").select(*keys, *COUNTS)),
-            lambda counts: counts.groupBy(*keys).agg(*summed_counts()),
-        )
+        counts = materialize(with_week(hours, "hour_start").select(*keys, *COUNTS))
+        with draft.together():
+            draft.replace("waiting_lines", unpaired.select(*arrived.columns))
+            upsert_by_week(draft, "hourly_counts", counts, add_up)
 
     return start_publishing(interleave(headers=headers, lines=lines), output, count_meals, interval)
 
@@ -90,8 +90,9 @@ def start_sessions(
         spans = draft.read_or_empty("open_sessions", sales.schema).unionByName(sales)
         sessions = materialize(merge_sessions(spans, ["buyer_school_id"], gap))
         is_open = F.col("last_at") + F.lit(gap) >= sessions.agg(F.max("last_at")).scalar()
-        draft.replace("open_sessions", sessions.where(is_open))
-        draft.append("closed_sessions", sessions.where(~is_open))
+        with draft.together():
+            draft.replace("open_sessions", sessions.where(is_open))
+            draft.append("closed_sessions", sessions.where(~is_open))
 
     return start_publishing(headers, output, extend, interval)
 
