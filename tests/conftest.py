@@ -1,11 +1,13 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from tests.odd_rows import odd_tables, write_tables
+from trayline.operators import salting
 from trayline.session import build_session
 from trayline.sources.store import Draft
 
@@ -21,6 +23,10 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # The tests run thousands of tiny jobs, which gain nothing from the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         # A zone whose clocks change during the term, on which no result may depend.
         "spark.sql.session.timeZone": "America/Chicago",
     }
@@ -65,6 +71,15 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def remote(spark, tmp_path):
+    """The test's temporary folder under a scheme that only Hadoop understands."""
+    mount = f"mount{uuid.uuid4().hex}"
+    setting = f"fs.viewfs.mounttable.{mount}.link./shared"
+    spark.sparkContext._jsc.hadoopConfiguration().set(setting, tmp_path.as_uri())
+    return f"viewfs://{mount}/shared"
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the test ends."""
@@ -83,6 +98,13 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def salt_everything(configure, monkeypatch):
+    """Has even the smallest tables searched for hot keys, by counting a third of their rows."""
+    configure({salting.SEARCH_BYTES_SETTING: "0", "spark.sql.shuffle.partitions": "32"})
+    monkeypatch.setattr(salting, "ROWS_PER_SAMPLED_ROW", 3)
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Makes the next commit raise ``Stopped``, just before or just after it takes effect."""

@@ -72,8 +72,8 @@ def odd_tables(seed: int) -> dict[str, Rows]:
     pick = random.choice
 
     def table(size: int, key: str | None, **columns: Sequence | Callable) -> Rows:
-        # Keys are unique, but sparse, partly negative and in no order.
-        keys = random.sample(range(-size // 4, size + size // 4), size)
+        # Keys are unique, but have gaps, start below zero and are in no order.
+        keys = random.sample(range(-size // 20, size + size // 20), size)
         return [
             ({key: number} if key else {})
             | {name: how() if callable(how) else pick(how) for name, how in columns.items()}
@@ -99,7 +99,7 @@ def odd_tables(seed: int) -> dict[str, Rows]:
         return pick([*[address] * 4, address.upper(), *["desk@example.org"] * 3, odd])
 
     def ids(first: int, count: int) -> list[int | None]:
-        return [*range(first, first + count)] * max(1, 24 // count) + [None, 1, 9999]
+        return [*range(first, first + count)] * max(1, 60 // count) + [None, 1, 9999]
 
     counts = [None, -3, 0, 1, 20, 40, 48, 49, 50, 50, 50, 51, 52, 60, 500]
     absences = [None, float("nan"), float("inf"), -1.0, 0.0, 0.5, 1.25, 1.5, 2.5, 10.0, 70.0]

@@ -32,10 +32,11 @@ def folder_with(tmp_path, **tables):
     return write_tables(tmp_path / "data", {"code_lists": code_lists(), **tables})
 
 
-@pytest.fixture(params=["whole groups", "groups cut into blocks"])
+@pytest.fixture(params=["whole groups", "groups cut and salted"])
 def either_way(request, configure):
     if request.param != "whole groups":
         configure({GROUP_ROWS_SETTING: "2"})
+        request.getfixturevalue("salt_everything")
 
 
 CAREER = [

@@ -18,6 +18,7 @@ from trayline.plans.notices import jobs, queries, steps
 from trayline.plans.notices.composing import NOTICE_COLUMNS
 from trayline.plans.programme import Programme
 from trayline.plans.statements import Statements
+from trayline.sources.documents import read_document_lines
 from trayline.sources.store import Snapshot
 from trayline.sources.tables import MissingColumnsError
 
@@ -110,6 +111,16 @@ def test_stopped_audit_changes_nothing_and_rerun_is_equal(spark, files, output,
     assert documents(again) == first and again.read("issues").count() == 9
 
 
+def test_audit_runs_on_a_file_system_that_is_not_local(spark, files, remote):
+    feeds = {feed: f"{remote}/input/{Path(path).name}" for feed, path in files.feeds.items()}
+    files = jobs.AuditFiles(f"{remote}/input/sales.csv", f"{remote}/input/contacts.csv", feeds)
+    jobs.run_compliance_audit(spark, files, f"{remote}/output", RUN_DATE)
+    stored = Snapshot(spark, f"{remote}/output")
+    written = read_document_lines(spark, stored.path("documents")).select("file_name").distinct()
+    assert_same_rows(written.collect(), stored.read("notices").select("file_name").collect())
+    assert written.count() == 4
+
+
 def test_audit_without_any_feed_finds_nothing(spark, files, output):
     stored = jobs.run_compliance_audit(spark, replace(files, feeds={}), output, RUN_DATE)
     assert jobs.issue_report(stored).isEmpty() and documents(stored) == {}

@@ -5,13 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_matches_sql, assert_same_rows
+from trayline import catalog
 from trayline.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_children
 from trayline.operators.ordered import GROUP_ROWS_SETTING, number_rows, number_within
+from trayline.operators.salting import SEARCH_BYTES_SETTING, find_hot_keys, salted_join
 from trayline.plans.claims.queries import claim_review_sample, over_claims
 from trayline.plans.defaults import REPORT_END, REPORT_START
 from trayline.plans.notices.queries import school_contact_routing
 from trayline.plans.sales.extract import meal_extract, person_rows
 from trayline.plans.sales.tables import Period, SalesTables
+from trayline.plans.statements import Statements
 from trayline.session import tune_session
 from trayline.sources.schemas import TABLES
 from trayline.sources.tables import read_table
@@ -25,6 +29,18 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+SALTED_REPORTS = [
+    "claim_audit_status",
+    "claim_outliers",
+    "classify_access_requests",
+    "extract_exclusions",
+    "meal_count_rollup",
+    "over_claims",
+    "over_claims_carried_attendance",
+    "over_claims_mapped_names",
+    "sales_extract",
+]
+
 
 def final_plan(rows, capsys):
     """The plan that adaptive execution ended up running."""
@@ -68,6 +84,23 @@ def test_extract_splits_a_hot_sale(spark, odd_dir, tmp_path, configure, capsys):
     assert "SortMergeJoin(skew=true) [sale_id" in plan
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_spreads_identical_rows_and_changes_no_result(spark, configure, how):
+    configure(AS_IF_LARGE | {SEARCH_BYTES_SETTING: "0", "spark.sql.adaptive.enabled": "false"})
+    key = F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 3 != 0, F.col("id"))
+    rows = spark.range(90_000, numPartitions=16).select(key.alias("key"))
+    lookup = spark.range(50_000).selectExpr("int(id) AS key", "id AS number")
+    hot_keys = find_hot_keys(rows, ["key"])
+    salted = salted_join(rows, lookup, ["key"], hot_keys, how)
+    assert len(hot_keys) == 2 and largest_task_share(salted) < 0.4
+    assert_same_rows(salted.collect(), rows.join(lookup, "key", how).collect())
+
+
+@pytest.mark.parametrize("name", SALTED_REPORTS)
+def test_reports_are_the_same_with_salted_joins(spark, odd_dir, salt_everything, name):
+    assert_matches_sql(catalog.reports()[name](spark, odd_dir), odd_dir, Statements()[name])
+
+
 def test_a_parent_with_most_children_is_split(spark, configure, capsys):
     configure(AS_IF_LARGE)
     children = spark.range(50_000).select(F.least("id", F.lit(9)).alias("key"), "id")

@@ -13,7 +13,7 @@ from tests.conftest import Stopped
 from trayline.session import in_parallel, materialize, shared_folder, temporary_scratch
 from trayline.sources import delimited
 from trayline.sources.delimited import COMMA, TAB, read_delimited, write_delimited
-from trayline.sources.documents import file_name, write_documents
+from trayline.sources.documents import file_name, read_document_lines, write_documents
 from trayline.sources.locations import Location, refuse_overlap
 from trayline.sources.store import Draft, Snapshot, publish
 from trayline.sources.tables import MissingColumnsError
@@ -102,20 +102,21 @@ def test_output_may_not_overlap_an_input(spark, tmp_path, target):
     refuse_overlap(spark, f"{tmp_path}/in2", [f"{tmp_path}/in"])
 
 
-def test_each_document_gets_its_own_file_with_its_parts_in_order(spark, tmp_path):
-    names = ["a/b", "a%2Fb", "a b", "a+b", "..", "../up", ".x", "_y", *AWKWARD]
+@pytest.mark.parametrize("mounted", [True, False])
+def test_each_document_gets_its_own_file_with_its_lines_in_order(spark, tmp_path, remote, mounted):
+    names = ["a/b", "a%2Fb", "a b", "a+b", "..", "../up", ".x", "_y", "é" * 23, *AWKWARD]
     names += ["é" * 200 + middle + "é" * 200 for middle in "12"]
-    parts = [
-        (name, place, f"{number}.{place} ")
-        for number, name in enumerate(names)
-        for place in (10, 2)
-    ]
-    table = spark.createDataFrame(parts, ["document_name", "position", "text"])
-    folder = tmp_path / "my documents, 100%"
-    assert write_documents(table, str(folder)) == len(names)
-    files = dict(table.select("document_name", file_name("document_name")).collect())
-    stored = {file.name: file.read_text() for file in folder.iterdir()}
-    assert stored == {files[name]: f"{number}.2 {number}.10 " for number, name in enumerate(names)}
+    rows = [(name, place, f"{n}.{place}") for n, name in enumerate(names) for place in (10, 2)]
+    lines = spark.createDataFrame(rows, ["name", "position", "line"])
+    lines = lines.withColumn("file_name", file_name("name"))
+    folder = f"{tmp_path if mounted else remote}/my documents, 100%"
+    write_documents(lines, folder)
+
+    files = [file for file in tmp_path.rglob("[!._]*") if file.is_file()]
+    expected = [f"{n}.2\n{n}.10\n" for n in range(len(names))]
+    assert sorted(file.read_text() for file in files) == sorted(expected)
+    read_back = read_document_lines(spark, folder).collect()
+    assert_same_rows(read_back, lines.select("file_name", "line").collect())
 
 
 def dated(spark, *rows):

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trayline.functions.columns import ColumnOrName, first_label
-from trayline.functions.text import squeeze_spaces
+from trayline.functions.text import replace_ending, squeeze_spaces
 
 # The sites, with the menu item prefix and the grades that mark a sale as theirs.
 SITE_MENU_PREFIXES = {"Academy": "AC", "College Preparatory": "CP"}
@@ -42,10 +42,10 @@ def site_from_grade(grade: ColumnOrName) -> Column:
 
 def plain_spelling(name: ColumnOrName) -> Column:
     """A name without differences of case and spacing, for counting typing errors."""
-    return squeeze_spaces(F.lower(name))
+    return F.lower(squeeze_spaces(name))
 
 
 def school_key(name: ColumnOrName) -> Column:
     """The plain spelling with the usual short forms written out: ``&`` and ``College Prep``."""
-    spelling = plain_spelling(F.replace(name, F.lit("&"), F.lit("and")))
-    return F.regexp_replace(spelling, r" college prep\z", " college preparatory")
+    spelling = F.replace(plain_spelling(name), F.lit("&"), F.lit("and"))
+    return replace_ending(spelling, " college prep", " college preparatory")

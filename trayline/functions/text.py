@@ -19,7 +19,8 @@ def null_if_empty(text: ColumnOrName) -> Column:
 
 def squeeze_spaces(text: ColumnOrName) -> Column:
     """``text`` with each run of spaces made one, and without outer spaces."""
-    return F.trim(F.regexp_replace(text, " {2,}", " "))
+    text = as_column(text)
+    return F.trim(F.when(text.contains("  "), F.regexp_replace(text, " +", " ")).otherwise(text))
 
 
 def replace_ending(text: ColumnOrName, old: str, new: str) -> Column:

@@ -5,38 +5,49 @@ partition over many tasks, but only if both sides come straight from a shuffle a
 not the optional side of an outer join. These helpers arrange that.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trayline.operators.salting import SALT, add_salt, key_hash
+
 MAX_BROADCAST_ROWS = 100_000
 
 _KEY_HASH = "_key_hash"
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_keys: Collection[int] = (),
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``lookup`` with few rows per key.
 
     A lookup that was just aggregated by ``keys`` would be joined where it lies, which rules out
     splitting. Joining on a hash of the keys as well gives it a shuffle of its own, and lets the
-    sort compare numbers instead of names that all begin alike.
+    sort compare numbers instead of names that all begin alike. Known ``hot_keys`` are salted.
     """
-    # Equal values of different types hash differently, so both sides hash them as one type.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(
-        lookup.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how
-    )
-    return joined.drop(_KEY_HASH)
-
-
-def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    rows, lookup, keys = add_salt(rows, lookup, keys, hot_keys)
+    hashed = key_hash(rows, keys)
+    rows, lookup = rows.withColumn(_KEY_HASH, hashed), lookup.withColumn(_KEY_HASH, hashed)
+    return rows.join(lookup, [_KEY_HASH, *keys], how).drop(_KEY_HASH, SALT)
+
+
+def flag_matches(
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    flag: str,
+    hot_keys: Collection[int] = (),
+) -> DataFrame:
     """Add the column ``flag``: whether any row of ``others`` has the same non-null keys."""
     known = others.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return lookup_join(rows, known, keys, "left").withColumn(flag, F.col(flag).isNotNull())
+    joined = lookup_join(rows, known, keys, "left", hot_keys)
+    return joined.withColumn(flag, F.col(flag).isNotNull())
 
 
 def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

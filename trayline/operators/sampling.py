@@ -5,20 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trayline.session import materialize
+
 
 def stratified_sample(
     rows: DataFrame, strata: Sequence[str], row_id: str, size: int, seed: int
 ) -> DataFrame:
     """Draw ``size`` rows from each stratum, or all if it has fewer. Null is a stratum too.
 
-    Adds ``stratum_size``, and ``weight``: how many rows each drawn one stands for. The draw goes
-    by a hash of the seed and the unique ``row_id``, so it does not depend on how the input is
-    ordered or split. For sizes up to its ``windowGroupLimitThreshold`` of 1,000, Spark applies the
-    limit in every task before the shuffle, so a large stratum is never gathered.
+    Adds ``stratum_size``, and ``weight``: how many rows each drawn one stands for. Each row gets a
+    ticket, a hash of the seed and its unique ``row_id``, and the lowest tickets win, so the draw
+    does not depend on how the input is ordered or split. Counting the tickets of each length tells
+    how long a winning one can be; that leaves about twice ``size`` rows of a stratum to be sorted.
     """
-    rows = rows.withColumn("stratum", F.struct(*strata))
-    lottery = Window.partitionBy(*strata).orderBy(F.xxhash64(F.lit(seed), row_id), row_id)
-    drawn = rows.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= size)
-    sizes = rows.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 1)
+    entries = materialize(rows).withColumns(
+        {"stratum": F.struct(*strata), "ticket": ticket, "bits": F.floor(F.log2(ticket + 1.0))}
+    )
+    stratum = Window.partitionBy("stratum")
+    with_fewer_bits = F.sum("count").over(stratum.orderBy("bits")) - F.col("count")
+    limits = materialize(
+        entries.groupBy("stratum", "bits")
+        .count()
+        .withColumn("can_win", with_fewer_bits < size)
+        .groupBy("stratum")
+        .agg(
+            F.sum("count").alias("stratum_size"),
+            F.max(F.when(F.col("can_win"), F.col("bits"))).alias("most_bits"),
+        )
+    )
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return drawn.join(sizes, "stratum").withColumn("weight", weight).drop("stratum", "draw")
+    return (
+        entries.join(limits, "stratum")
+        .where(F.col("bits") <= F.col("most_bits"))
+        .withColumn("place", F.row_number().over(stratum.orderBy("ticket", row_id)))
+        .where(F.col("place") <= size)
+        .select(*rows.columns, "stratum_size", weight.alias("weight"))
+    )

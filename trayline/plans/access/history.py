@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trayline.operators.joins import lookup_join, union_all
 from trayline.operators.ordered import latest, number_rows, total, with_preceding
 from trayline.plans.access.directory import Directory
+from trayline.plans.access.requests import hot_emails
 from trayline.plans.access.sync import replay
 from trayline.session import materialize
 
@@ -62,5 +63,6 @@ def _steps_with_ids(requests: DataFrame, directory: Directory) -> DataFrame:
     steps = materialize(replay(requests, directory))
     last_user_id, _ = directory.largest_ids()
     new_ids = number_rows(steps.where("inserted"), "seq", "new_user_id", after=last_user_id)
-    numbered = lookup_join(steps, new_ids.select("email_key", "new_user_id"), ["email_key"], "left")
+    lookup = new_ids.select("email_key", "new_user_id")
+    numbered = lookup_join(steps, lookup, ["email_key"], "left", hot_emails(requests))
     return numbered.withColumn("user_id", F.coalesce("user_id", "new_user_id"))

@@ -10,6 +10,7 @@ from trayline.functions.columns import first_label
 from trayline.functions.roles import ROLE_NAMES, role_from_title
 from trayline.functions.text import null_if_empty
 from trayline.operators.joins import lookup_join
+from trayline.operators.salting import find_hot_keys
 from trayline.plans.access.directory import email_key
 
 LONGEST_TEXT = 100
@@ -57,6 +58,11 @@ def contacts_as_requests(contacts: DataFrame) -> DataFrame:
     )
 
 
+def hot_emails(requests: DataFrame) -> list[int]:
+    """The e-mails with so many requests that joins have to salt them."""
+    return find_hot_keys(requests.withColumn("email_key", email_key()), ["email_key"], "seq")
+
+
 def with_title_role(requests: DataFrame, roles: DataFrame) -> DataFrame:
     """Set ``role_name`` from the job title, and ``role_id`` to its lowest code or null."""
     named = requests.drop("role_id").withColumn("role_name", role_from_title("job_title"))
@@ -75,7 +81,7 @@ def classify(requests: DataFrame, users: DataFrame, roles: DataFrame) -> DataFra
     keyed = with_title_role(SYNC.among(requests), roles).withColumns(
         {"email_key": email_key(), "accepted": SYNC.fault().isNull()}
     )
-    return lookup_join(keyed, known, ["email_key"], "left").select(
+    return lookup_join(keyed, known, ["email_key"], "left", hot_emails(requests)).select(
         "seq", "accepted", "role_name", "role_id", "user_id"
     )
 

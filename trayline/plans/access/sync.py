@@ -25,7 +25,7 @@ from trayline.functions.text import differs_ignoring_case
 from trayline.operators.joins import lookup_join
 from trayline.operators.ordered import earliest, latest, number_rows, with_preceding
 from trayline.plans.access.directory import OWNER_DELETED, Directory, email_key
-from trayline.plans.access.requests import SYNC, with_title_role
+from trayline.plans.access.requests import SYNC, hot_emails, with_title_role
 from trayline.session import in_parallel, materialize
 from trayline.sources.schemas import APP_USERS
 
@@ -46,9 +46,10 @@ def replay(requests: DataFrame, directory: Directory) -> DataFrame:
         .join(directory.standing_roles(), "user_id", "left")
         .select("email_key", "user_id", "permanent_role_id", values.alias("stored"))
     )
-    calls = with_title_role(SYNC.accepted(requests), directory.roles)
-    steps = with_preceding(
-        lookup_join(calls.withColumn("email_key", email_key()), accounts, ["email_key"], "left"),
+    keyed = SYNC.accepted(requests).withColumn("email_key", email_key())
+    calls = with_title_role(keyed, directory.roles)
+    running = with_preceding(
+        calls,
         ["email_key"],
         "seq",
         first_call=earliest(values),
@@ -56,7 +57,9 @@ def replay(requests: DataFrame, directory: Directory) -> DataFrame:
         last_title=latest("job_title"),
         last_role_id=latest("role_id"),
         granted_role_id=earliest(F.when(is_permanent("role_name"), F.col("role_id"))),
-    ).withColumn("origin", F.coalesce("stored", "first_call", values))
+    )
+    matched = lookup_join(running, accounts, ["email_key"], "left", hot_emails(requests))
+    steps = matched.withColumn("origin", F.coalesce("stored", "first_call", values))
 
     is_first = F.col("first_call").isNull()
     old_role = F.when(is_first, F.col("stored.role_id")).otherwise(_role_after("last_role_id"))
@@ -78,7 +81,7 @@ def replay(requests: DataFrame, directory: Directory) -> DataFrame:
 class SyncPlan:
     """The net effect of a batch on the directory ``before`` it.
 
-    ``changes`` has one row per requested e-mail, and ``arrivals`` those of them that were unknown,
+    ``changes`` has one row per affected e-mail, and ``arrivals`` those of them that were unknown,
     numbered from 1 as ``arrival_no`` in the order of their first requests.
     """
 
@@ -143,16 +146,20 @@ class SyncPlan:
 
 def plan_sync(requests: DataFrame, directory: Directory, run_time: datetime) -> SyncPlan:
     """Work out what the accepted sync requests, in ``seq`` order, do to the directory."""
+    role_changed = F.col("old_role_id") != F.col("new_role_id")
+    text_changed = F.coalesce("new_name", "new_title").isNotNull()
     net_changes = (
         replay(requests, directory)
-        .groupBy("email_key", "user_id", "origin")
+        .where(F.col("inserted") | text_changed | role_changed)
+        .groupBy("email_key", "user_id")
         .agg(
+            F.any_value("origin").alias("origin"),
             F.min("seq").alias("first_seq"),
             F.min_by("email", "seq").alias("email"),
             latest("new_name").of_group("seq").alias("new_name"),
             latest("new_title").of_group("seq").alias("new_title"),
             F.max_by("new_role_id", "seq").alias("new_role_id"),
-            F.bool_or(F.col("old_role_id") != F.col("new_role_id")).alias("role_changed"),
+            F.bool_or(role_changed).alias("role_changed"),
         )
     )
     changes, last_ids = in_parallel(

@@ -4,11 +4,14 @@ Throughout, ``claims`` are cleaned claims and ``school_days`` has one attendance
 and day. Names must match exactly, and a null name or date matches nothing.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayline.functions.columns import first_label
 from trayline.operators.joins import flag_matches, lookup_join
+from trayline.operators.salting import find_hot_keys
 from trayline.plans.claims.cleaning import CLAIM_COLUMNS, CLAIM_DAY
 
 OVER, WITHIN = "over", "within"
@@ -24,30 +27,44 @@ def meals_over(count: str = "total_meal_count") -> Column:
     return F.col(count) - F.col("attendance")
 
 
-def with_attendance(rows: DataFrame, school_days: DataFrame, how: str = "inner") -> DataFrame:
+def hot_days(claims: DataFrame) -> list[int]:
+    """The school days with so many claims that joins have to salt them."""
+    return find_hot_keys(claims, CLAIM_DAY, "seq")
+
+
+def with_attendance(
+    rows: DataFrame, school_days: DataFrame, how: str = "inner", hot_keys: Collection[int] = ()
+) -> DataFrame:
     """Add the ``attendance`` of each row's ``school_name`` and ``sale_date``."""
-    joined = lookup_join(rows, _figures(school_days), CLAIM_DAY, how)
+    joined = lookup_join(rows, _figures(school_days), CLAIM_DAY, how, hot_keys)
     return joined.select(*rows.columns, "attendance")
 
 
-def find_issues(
-    claims: DataFrame, school_days: DataFrame, count: str = "total_meal_count"
-) -> DataFrame:
-    """The rows whose ``count`` is above attendance, each tested alone, with ``meals_over``."""
-    matched = with_attendance(claims, school_days)
+def above_attendance(matched: DataFrame, count: str = "total_meal_count") -> DataFrame:
+    """The rows whose ``count`` is above their ``attendance``, with ``meals_over``."""
     return matched.where(is_over(count)).withColumn("meals_over", meals_over(count))
 
 
+def match_claims(claims: DataFrame, school_days: DataFrame, how: str = "inner") -> DataFrame:
+    """The claims with the ``attendance`` of their school day."""
+    return with_attendance(claims, school_days, how, hot_days(claims))
+
+
+def find_issues(claims: DataFrame, school_days: DataFrame) -> DataFrame:
+    """The claims that are above attendance, each tested alone, with ``meals_over``."""
+    return above_attendance(match_claims(claims, school_days))
+
+
 def audited_claims(claims: DataFrame, school_days: DataFrame) -> DataFrame:
     """The claims that could be tested, with ``attendance`` and the ``status`` over or within."""
-    tested = with_attendance(claims, school_days).dropna(subset=["total_meal_count", "attendance"])
+    tested = match_claims(claims, school_days).dropna(subset=["total_meal_count", "attendance"])
     return tested.withColumn("status", first_label({OVER: is_over()}, WITHIN))
 
 
 def with_audit_status(claims: DataFrame, school_days: DataFrame) -> DataFrame:
     """Every claim with its ``status``: over, within, or the first reason it went untested."""
     figures = _figures(school_days).withColumn("day_reported", F.lit(True))
-    matched = lookup_join(claims, figures, CLAIM_DAY, "left")
+    matched = lookup_join(claims, figures, CLAIM_DAY, "left", hot_days(claims))
     reasons = {
         "no_name": F.col("school_name").isNull(),
         "no_date": F.col("sale_date").isNull(),
@@ -57,9 +74,10 @@ def with_audit_status(claims: DataFrame, school_days: DataFrame) -> DataFrame:
         "no_count": F.col("total_meal_count").isNull(),
         OVER: is_over(),
     }
-    return flag_matches(matched, school_days, ["school_name"], "school_reported").select(
-        *CLAIM_COLUMNS, "attendance", first_label(reasons, WITHIN).alias("status")
-    )
+    hot_schools = find_hot_keys(claims, ["school_name"], "seq")
+    flagged = flag_matches(matched, school_days, ["school_name"], "school_reported", hot_schools)
+    status = first_label(reasons, WITHIN).alias("status")
+    return flagged.select(*CLAIM_COLUMNS, "attendance", status)
 
 
 def _figures(school_days: DataFrame) -> DataFrame:

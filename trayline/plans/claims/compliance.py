@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trayline.functions.counts import share, sum_or_zero
 from trayline.functions.dates import week_monday
 from trayline.operators.sampling import stratified_sample
-from trayline.plans.claims.audit import is_over, meals_over, with_attendance
+from trayline.plans.claims.audit import is_over, match_claims, meals_over
 from trayline.plans.claims.cleaning import CLAIM_DAY
 
 RATIO_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -43,7 +43,7 @@ def regional_scorecard(claims: DataFrame, school_days: DataFrame) -> DataFrame:
     """Each region's weekly share of audited claims that are over, ranked from the worst."""
     placed = claims.dropna(subset=["region", "sale_date"])
     schools = (
-        with_attendance(placed, school_days, "left")
+        match_claims(placed, school_days, "left")
         .groupBy("region", week_monday("sale_date").alias("week_monday"), "school_name")
         .agg(
             F.count("*").alias("claims"),

@@ -7,6 +7,7 @@ from trayline.functions.counts import sum_or_zero
 from trayline.functions.dates import month_start
 from trayline.operators.histograms import with_median
 from trayline.operators.joins import lookup_join
+from trayline.operators.salting import find_hot_keys
 from trayline.plans.claims.cleaning import SCHOOL_MEAL
 
 SERIES = ("school_name", "meal_type")
@@ -21,8 +22,9 @@ def outliers(claims: DataFrame, max_score: float = 3.5, min_claims: int = 10) ->
     It goes by the exact median and median absolute deviation, ``mad``, which a few keying errors
     cannot drag along as they would a mean.
     """
-    counted = claims.dropna(subset=[*SERIES, "total_meal_count"])
-    histogram = counted.groupBy(*SERIES, "total_meal_count").count()
+    keys = [*SERIES, "total_meal_count"]
+    counted = claims.dropna(subset=keys)
+    histogram = counted.groupBy(*keys).count()
     deviation = F.col("total_meal_count") - F.col("median_count")
     centred = with_median(histogram, SERIES, "total_meal_count", "median_count")
     distances = centred.withColumn("distance", F.abs(deviation))
@@ -32,7 +34,8 @@ def outliers(claims: DataFrame, max_score: float = 3.5, min_claims: int = 10) ->
         .withColumn("score", F.try_divide(deviation * MAD_SCALE, "mad"))
         .where((F.col("claims") >= min_claims) & (F.abs("score") > max_score))
     )
-    return lookup_join(counted, unusual_counts, [*SERIES, "total_meal_count"]).select(
+    hot_keys = find_hot_keys(counted, keys, "seq")
+    return lookup_join(counted, unusual_counts, keys, hot_keys=hot_keys).select(
         "seq", *SCHOOL_MEAL, "total_meal_count", "median_count", "mad", "score"
     )
 

@@ -30,7 +30,7 @@ def summed_over_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def over_claims_mapped_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The over-claims found once school names are brought to one spelling."""
     data = Programme(spark, data_dir)
-    return second_looks.issues_across_spellings(data.claims, data.attendance)
+    return second_looks.issues_across_spellings(data.claims, data.school_days)
 
 
 def over_claims_carried_attendance(spark: SparkSession, data_dir: str) -> DataFrame:

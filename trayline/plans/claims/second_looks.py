@@ -4,13 +4,15 @@ figure, and corrections."""
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trayline.functions.columns import first_label, holds
+from trayline.functions.columns import computed_once, first_label, holds
 from trayline.functions.schools import school_key
 from trayline.operators.joins import flag_matches, lookup_join
+from trayline.operators.salting import find_hot_keys
 from trayline.operators.timelines import carry_forward
-from trayline.plans.attendance.consolidation import first_records, precedence
-from trayline.plans.claims.audit import find_issues, is_over, meals_over, with_attendance
+from trayline.plans.attendance.consolidation import SCHOOL_DAY, first_records, precedence
+from trayline.plans.claims.audit import above_attendance, hot_days, is_over, with_attendance
 from trayline.plans.claims.cleaning import CLAIM_DAY, SCHOOL_MEAL
+from trayline.session import materialize
 
 
 def summed_issues(claims: DataFrame, school_days: DataFrame) -> DataFrame:
@@ -24,30 +26,24 @@ def summed_issues(claims: DataFrame, school_days: DataFrame) -> DataFrame:
             F.max("total_meal_count").alias("largest"),
         )
     )
-    issues = find_issues(meals, school_days, "claimed")
+    issues = above_attendance(with_attendance(meals, school_days), "claimed")
     return issues.withColumn("hidden", ~is_over("largest")).drop("largest")
 
 
-def issues_across_spellings(claims: DataFrame, attendance: DataFrame) -> DataFrame:
+def issues_across_spellings(claims: DataFrame, school_days: DataFrame) -> DataFrame:
     """The issues found when names are matched by ``school_key``.
 
-    ``attendance`` has all consolidated records, as several spellings may now share a day.
-    ``newly_found`` marks the issues that exact matching does not give.
+    Of the spellings that now share a day, the record with precedence counts. ``newly_found`` marks
+    the issues that exact matching does not give.
     """
-    keyed_days = first_records(
-        attendance.withColumns(
-            {"school_key": school_key("school_name"), "sale_date": F.col("att_date")}
-        ),
-        ["school_key", "sale_date"],
-    ).select("school_key", "sale_date", "attendance")
-    keyed_claims = claims.withColumn("school_key", school_key("school_name"))
-    issues = (
-        lookup_join(keyed_claims, keyed_days, ["school_key", "sale_date"])
-        .where(is_over())
-        .withColumn("meals_over", meals_over())
-        .withColumnRenamed("attendance", "keyed_attendance")
-    )
-    return with_attendance(issues, first_records(attendance), "left").select(
+    keys, key = ["school_key", "sale_date"], computed_once(school_key("school_name"))
+    school_days = materialize(school_days.select(*SCHOOL_DAY, "feed", "seq", "attendance"))
+    spellings = school_days.withColumn("school_key", key).withColumnRenamed("att_date", "sale_date")
+    figures = first_records(spellings, keys).select(*keys, "attendance")
+    keyed = claims.withColumn("school_key", key)
+    matched = lookup_join(keyed, figures, keys, hot_keys=find_hot_keys(keyed, keys, "seq"))
+    issues = above_attendance(matched).withColumnRenamed("attendance", "keyed_attendance")
+    return with_attendance(issues, school_days, "left", hot_days(claims)).select(
         "seq",
         "school_name",
         "school_key",
@@ -70,7 +66,7 @@ def audit_against_earlier_days(
     figures = school_days.select("school_name", "att_date", "attendance").dropna()
     carried = carry_forward(figures, ["school_name"], "att_date", max_days, "sale_date")
     counted = claims.select("seq", *CLAIM_DAY, "total_meal_count").dropna()
-    without_own_figure = lookup_join(counted, carried, CLAIM_DAY, "left").where(
+    without_own_figure = lookup_join(counted, carried, CLAIM_DAY, "left", hot_days(claims)).where(
         ~F.col("att_date").eqNullSafe(F.col("sale_date"))
     )
     known_schools = school_days.select("school_name").distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trayline.plans.attendance.consolidation import with_iso_dates
-from trayline.plans.claims.audit import is_over, meals_over, with_attendance
+from trayline.plans.claims.audit import is_over, match_claims, meals_over
 from trayline.plans.programme import Programme
 from trayline.sources.delimited import COMMA, TAB, read_delimited, write_delimited
 from trayline.sources.schemas import SALES_FILE
@@ -39,7 +39,7 @@ def sales_with_iso_dates(
 def matched_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims whose school reported that day, with the attendance that counts."""
     data = Programme(spark, data_dir)
-    return with_attendance(data.claims, data.school_days)
+    return match_claims(data.claims, data.school_days)
 
 
 def claims_above_attendance(spark: SparkSession, data_dir: str) -> DataFrame:

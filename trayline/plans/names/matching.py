@@ -10,7 +10,7 @@ from trayline.operators.joins import lookup_join
 from trayline.plans.attendance.consolidation import first_records
 from trayline.plans.claims.audit import find_issues
 from trayline.plans.claims.cleaning import CLAIM_COLUMNS, CLAIM_DAY
-from trayline.session import materialize
+from trayline.session import in_parallel, materialize
 
 MAX_EDITS = 2
 
@@ -23,9 +23,13 @@ def suggest_names(
     Ties go to the name with more days, then to the first in code point order. The suggestion is
     null if no name is within ``max_edits``.
     """
-    known = materialize(_count_names(school_days, "day_count"))
-    claiming = _count_names(claims.dropna(subset=list(CLAIM_DAY)), "claim_count")
-    unknown = materialize(claiming.join(known, "school_name", "left_anti"))
+    dated = claims.dropna(subset=list(CLAIM_DAY))
+    known, claiming = in_parallel(
+        claims.sparkSession,
+        lambda: materialize(_count_names(school_days, "day_count")),
+        lambda: materialize(_count_names(dated, "claim_count")),
+    )
+    unknown = claiming.join(known, "school_name", "left_anti")
 
     pairs = close_pairs(unknown.select("spelling"), known.select("spelling"), max_edits)
     best_first = F.struct("distance", (-F.col("day_count")).alias("fewest_days"), "school_name")

@@ -66,29 +66,29 @@ def has_addressee() -> Column:
 def issue_tables(issues: DataFrame) -> DataFrame:
     """Each school's issues as the HTML ``issue_rows`` of a table, in sales file order."""
     rendered = issues.withColumn("issue_rows", wording.issue_row())
-    return concat_within(rendered, ["school_name"], "seq", "issue_rows")
+    return concat_within(rendered, ["school_name"], "seq", "issue_rows", "\n")
 
 
 def with_body(notices: DataFrame, issues: DataFrame) -> DataFrame:
     """The notices with their whole HTML ``body`` as one value, as a mailer needs it."""
-    body = F.concat(wording.opening(), F.col("issue_rows"), wording.closing())
+    body = F.concat_ws("\n", wording.opening(), "issue_rows", wording.closing(), F.lit(""))
     # Repetitive markup compresses so well that it could be mistaken for small enough to broadcast.
     joined = notices.join(issue_tables(issues).hint("merge"), "school_name")
     return joined.select(*NOTICE_COLUMNS, body.alias("body"))
 
 
-def document_parts(notices: DataFrame, issues: DataFrame) -> DataFrame:
-    """The same bodies in small pieces for ``write_documents``, however many issues a school has."""
+def document_lines(notices: DataFrame, issues: DataFrame) -> DataFrame:
+    """The same bodies line by line under each notice's ``file_name``, for ``write_documents``."""
 
-    def part(section: int, seq: Column, text: Column) -> Column:
+    def line(section: int, seq: Column, text: Column) -> Column:
         position = F.struct(F.lit(section).alias("section"), seq.cast("bigint").alias("seq"))
-        return F.struct(position.alias("position"), text.alias("text"))
+        return F.struct(position.alias("position"), text.alias("line"))
 
-    frame = F.array(part(1, F.lit(0), wording.opening()), part(3, F.lit(0), wording.closing()))
-    row = F.array(part(2, F.col("seq"), wording.issue_row()))
-    listed = lookup_join(issues, notices.select("school_name", "document_name"), ["school_name"])
-    return notices.select("document_name", F.inline(frame)).unionByName(
-        listed.select("document_name", F.inline(row))
+    frame = F.array(line(1, F.lit(0), wording.opening()), line(3, F.lit(0), wording.closing()))
+    row = F.array(line(2, F.col("seq"), wording.issue_row()))
+    listed = lookup_join(issues, notices.select("school_name", "file_name"), ["school_name"])
+    return notices.select("file_name", F.inline(frame)).unionByName(
+        listed.select("file_name", F.inline(row))
     )
 
 

@@ -1,6 +1,5 @@
 """The compliance audit from files to documents, and the jobs that store its parts."""
 
-import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -29,8 +28,6 @@ from trayline.sources.locations import refuse_overlap
 from trayline.sources.schemas import CONTACTS, SALES_FILE
 from trayline.sources.store import Draft, Snapshot, publish
 
-log = logging.getLogger(__name__)
-
 SKIPPED_COLUMNS = ("school_name", "region", "issue_count")
 
 
@@ -159,14 +156,13 @@ def _draft_notices(
     notices = headings.where(composing.has_addressee())
     skipped = headings.where(~composing.has_addressee()).select(*SKIPPED_COLUMNS)
     filed = notices.withColumn("file_name", file_name("document_name"))
-    parts = composing.document_parts(notices, issues)
-    written, *_ = in_parallel(
+    lines = composing.document_lines(filed, issues)
+    in_parallel(
         draft.spark,
-        lambda: write_documents(parts, draft.new_folder("documents")),
+        lambda: write_documents(lines, draft.new_folder("documents")),
         lambda: draft.replace("notices", filed),
         lambda: draft.replace("schools_without_contact", skipped),
     )
-    log.info("Wrote %d notices to %s", written, draft.path("documents"))
     return headings
 
 

@@ -5,6 +5,8 @@ occurs somewhere in the school's name, ignoring case. Of several, the one listed
 whatever the region and even if another campus fits better.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from trayline.functions.text import null_if_empty
 from trayline.operators.joins import lookup_join
 from trayline.operators.keyed import first_per_key
 from trayline.operators.substrings import substring_join
-from trayline.session import materialize
+from trayline.session import in_parallel, materialize
 
 # The phrases, matched with their case, by which the directory's job titles mark the two managers.
 CAMPUS_MANAGER_TITLE = "Cafeteria Manager"
@@ -35,9 +37,16 @@ def claiming_schools(claims: DataFrame) -> DataFrame:
     return first_per_key(regions, ["school_name"], "seq").drop("seq")
 
 
-def with_campus_manager(schools: DataFrame, contacts: DataFrame) -> DataFrame:
+def campus_directory(contacts: DataFrame) -> DataFrame:
+    """The first cafeteria manager of each campus, with the campus in lower case as ``pattern``."""
+    listed = contacts_titled(contacts, CAMPUS_MANAGER_TITLE)
+    keyed = listed.withColumn("pattern", F.lower("campus"))
+    return materialize(first_per_key(keyed, ["pattern"], "seq"))
+
+
+def with_campus_manager(schools: DataFrame, campuses: DataFrame) -> DataFrame:
     """Add ``campus_manager``, a struct of ``name`` and ``email`` or null, by ``school_name``."""
-    chosen = first_per_key(_candidates(schools, contacts), ["school_name"], "seq")
+    chosen = first_per_key(_candidates(schools, campuses), ["school_name"], "seq")
     managers = chosen.select("school_name", F.struct("name", "email").alias("campus_manager"))
     return lookup_join(schools, managers, ["school_name"], "left")
 
@@ -56,8 +65,9 @@ def route(schools: DataFrame, contacts: DataFrame) -> DataFrame:
     name or address is unknown, the regional manager's stands in, each on its own. ``routing``
     says who was found: both, campus, regional or none.
     """
-    schools = materialize(schools)
-    found = with_regional_manager(with_campus_manager(schools, contacts), contacts)
+    preparations = partial(materialize, schools), partial(campus_directory, contacts)
+    schools, campuses = in_parallel(schools.sparkSession, *preparations)
+    found = with_regional_manager(with_campus_manager(schools, campuses), contacts)
     campus, regional = F.col("campus_manager"), F.col("regional_manager")
     kinds = {
         "both": campus.isNotNull() & regional.isNotNull(),
@@ -81,7 +91,7 @@ def ambiguous_matches(claims: DataFrame, contacts: DataFrame) -> DataFrame:
     """
     longest_first = F.struct((-F.length("campus")).alias("shortness"), "seq")
     return (
-        _candidates(claims, contacts)
+        _candidates(claims, campus_directory(contacts))
         .groupBy("school_name")
         .agg(
             F.count_distinct("seq").alias("campus_count"),
@@ -95,9 +105,7 @@ def ambiguous_matches(claims: DataFrame, contacts: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(schools: DataFrame, contacts: DataFrame) -> DataFrame:
+def _candidates(schools: DataFrame, campuses: DataFrame) -> DataFrame:
     """Each ``school_name`` with the first manager of every campus that occurs in it."""
     names = schools.select("school_name").distinct().withColumn("text", F.lower("school_name"))
-    listed = contacts_titled(contacts, CAMPUS_MANAGER_TITLE)
-    managers = first_per_key(listed.withColumn("pattern", F.lower("campus")), ["pattern"], "seq")
-    return substring_join(names, materialize(managers))
+    return substring_join(names, campuses)

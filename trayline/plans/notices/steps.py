@@ -27,8 +27,8 @@ def listed_managers(spark: SparkSession, data_dir: str) -> DataFrame:
 def campus_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claiming school with the first cafeteria manager whose campus is in its name."""
     data = Programme(spark, data_dir)
-    schools = materialize(routing.claiming_schools(data.claim_origins))
-    found = routing.with_campus_manager(schools, data.contacts)
+    schools = routing.claiming_schools(data.claim_origins)
+    found = routing.with_campus_manager(schools, routing.campus_directory(data.contacts))
     return found.select("school_name", "campus_manager.*")
 
 

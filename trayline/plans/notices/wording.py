@@ -24,12 +24,11 @@ OPENING = """<!DOCTYPE html>
 Please correct or explain each claim by <strong>{deadline} at 8:00 A.M.</strong></p>
 <table>
 <tr><th>School</th><th>Meal</th><th>Date</th>
-<th>Claimed</th><th>Attendance</th><th>Over by</th></tr>
-"""
+<th>Claimed</th><th>Attendance</th><th>Over by</th></tr>"""
 
 ISSUE_ROW = (
     "<tr><td>{school_name}</td><td>{meal_type}</td><td>{sale_date}</td>"
-    "<td>{total_meal_count}</td><td>{attendance}</td><td>{meals_over}</td></tr>\n"
+    "<td>{total_meal_count}</td><td>{attendance}</td><td>{meals_over}</td></tr>"
 )
 
 CLOSING = """</table>
@@ -41,8 +40,7 @@ CLOSING = """</table>
 <li>Bring the food production records into line with what you corrected.</li>
 </ol>
 {copy_line}</body>
-</html>
-"""
+</html>"""
 
 COPY_LINE = "<p>cc: {cc_name}</p>\n"
 

@@ -1,75 +1,96 @@
-"""Why sale lines are left out of the meal extract."""
+"""Why sale lines are left out of the meal extract.
+
+Headers and lines are each checked by themselves, so that only an id and a fault cross the join.
+"""
+
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayline.functions.columns import first_label, holds
 from trayline.functions.counts import sum_or_zero
-from trayline.plans.sales.extract import (
-    BULK,
-    PERSON,
-    is_reimbursable,
-    is_rung_up,
-    is_student_price,
-)
+from trayline.operators.salting import salted_join
+from trayline.plans.sales.extract import BULK, PERSON, is_reimbursable, is_rung_up, is_student_price
 from trayline.plans.sales.tables import SalesTables
 from trayline.sources.tables import codes_of_kind
 
 
 def count_by_reason(tables: SalesTables) -> DataFrame:
     """Lines and meals per entry method and the first ``reason`` that applies, or ``counted``."""
-    bulk_sales = tables.bulk_sales.withColumnRenamed("transaction_date", "sale_date")
-    bulk = tables.bulk_summary_sales.join(_judge_sales(bulk_sales, tables), "bulk_sale_id", "left")
+    return _bulk_reasons(tables).unionByName(_person_reasons(tables))
+
 
-    person_sales = tables.person_sales.withColumnsRenamed(
-        {"buyer_school_id": "school_id", "buyer_grade_id": "grade_id"}
+def _bulk_reasons(tables: SalesTables) -> DataFrame:
+    sales = _look_up(_locate(tables.bulk_sales, tables), tables, "meal_type", "menu_item")
+    sale_fault = first_label(_header_faults("transaction_date") | _item_faults())
+    lines = _look_up(tables.bulk_summary_sales, tables, "price_type")
+    line_fault = first_label({"not_student": ~is_student_price()})
+    return _count_lines(
+        BULK,
+        sales.select("bulk_sale_id", sale_fault),
+        lines.select("bulk_sale_id", line_fault, "meal_count"),
+        tables.hot_bulk_sales,
     )
-    graded = _look_up(person_sales, tables, "grade")
-    person = tables.person_sales_detail.join(
-        _judge_sales(graded, tables, no_grade=_lacks("grade")), "person_sale_id", "left"
+
+
+def _person_reasons(tables: SalesTables) -> DataFrame:
+    plain_names = {"buyer_school_id": "school_id", "buyer_grade_id": "grade_id"}
+    sales = _locate(tables.person_sales.withColumnsRenamed(plain_names), tables)
+    sale_fault = first_label(_header_faults("sale_date") | {"no_grade": _lacks("grade")})
+    lines = _look_up(tables.person_sales_detail, tables, "meal_type", "menu_item", "price_type")
+    line_fault = first_label(
+        _item_faults() | {"not_student": ~is_student_price(), "void": ~holds(is_rung_up())}
     )
-    return _count_lines(bulk, tables, BULK, "meal_count").unionByName(
-        _count_lines(person, tables, PERSON, "sale_count", void=~holds(is_rung_up()))
+    return _count_lines(
+        PERSON,
+        _look_up(sales, tables, "grade").select("person_sale_id", sale_fault),
+        lines.select("person_sale_id", line_fault, "sale_count"),
+        tables.hot_person_sales,
     )
 
 
-def _judge_sales(sales: DataFrame, tables: SalesTables, **further: Column) -> DataFrame:
-    """Mark the headers as found, and add the ``sale_fault`` that excludes all their lines."""
-    states = codes_of_kind(tables.code_lists, "state")
-    regions = codes_of_kind(tables.code_lists, "region", "state_id")
-    located = tables.schools.join(
-        regions.join(states, "state_id", "left_semi"), "region_id", "left_semi"
-    ).select("school_id", _found("location"))
-    faults = {"no_date": F.col("sale_date").isNull(), "no_location": _lacks("location"), **further}
-    return sales.join(located, "school_id", "left").select(
-        "*", _found("header"), first_label(faults).alias("sale_fault")
-    )
+def _header_faults(day: str) -> dict[str, Column]:
+    return {"no_date": F.col(day).isNull(), "no_location": _lacks("location")}
 
 
-def _count_lines(
-    lines: DataFrame, tables: SalesTables, entry_method: str, count: str, **further: Column
-) -> DataFrame:
-    lines = _look_up(lines, tables, "meal_type")
-    lines = _look_up(lines, tables, "menu_item", "is_reimbursable")
-    lines = _look_up(lines, tables, "price_type")
-    faults = {
+def _item_faults() -> dict[str, Column]:
+    return {
         "no_meal_type": _lacks("meal_type"),
         "no_menu_item": _lacks("menu_item"),
         "not_reimbursable": ~is_reimbursable(),
-        "not_student": ~is_student_price(),
-        **further,
     }
+
+
+def _count_lines(
+    entry_method: str, sales: DataFrame, lines: DataFrame, hot_sales: Collection[int]
+) -> DataFrame:
+    sales = sales.toDF("sale_id", "sale_fault").select("*", _found("header"))
+    lines = lines.toDF("sale_id", "line_fault", "meals")
     reason = F.coalesce(
-        F.when(_lacks("header"), "no_header"), "sale_fault", first_label(faults, "counted")
+        F.when(_lacks("header"), "no_header"), "sale_fault", "line_fault", F.lit("counted")
     )
-    return lines.groupBy(F.lit(entry_method).alias("entry_method"), reason.alias("reason")).agg(
-        F.count("*").alias("line_count"), sum_or_zero(count).alias("meals")
+    return (
+        salted_join(lines, sales, ["sale_id"], hot_sales, "left")
+        .groupBy(F.lit(entry_method).alias("entry_method"), reason.alias("reason"))
+        .agg(F.count("*").alias("line_count"), sum_or_zero("meals").alias("meals"))
     )
 
 
-def _look_up(rows: DataFrame, tables: SalesTables, kind: str, *extra_columns: str) -> DataFrame:
-    codes = codes_of_kind(tables.code_lists, kind, *extra_columns).select("*", _found(kind))
-    return rows.join(codes, f"{kind}_id", "left")
+def _locate(sales: DataFrame, tables: SalesTables) -> DataFrame:
+    states = codes_of_kind(tables.code_lists, "state")
+    regions = codes_of_kind(tables.code_lists, "region", "state_id")
+    in_a_state = regions.join(states, "state_id", "left_semi")
+    located = tables.schools.join(in_a_state, "region_id", "left_semi")
+    return sales.join(located.select("school_id", _found("location")), "school_id", "left")
+
+
+def _look_up(rows: DataFrame, tables: SalesTables, *kinds: str) -> DataFrame:
+    for kind in kinds:
+        flags = ["is_reimbursable"] if kind == "menu_item" else []
+        codes = codes_of_kind(tables.code_lists, kind, *flags).select("*", _found(kind))
+        rows = rows.join(codes, f"{kind}_id", "left")
+    return rows
 
 
 def _found(target: str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trayline.functions.columns import holds
 from trayline.functions.counts import sum_or_zero
 from trayline.functions.schools import school_name, site_from_grade, site_from_menu_item
+from trayline.operators.salting import salted_join
 from trayline.plans.sales.tables import SalesTables
 from trayline.sources.tables import codes_of_kind
 
@@ -108,7 +109,8 @@ def bulk_lines(tables: SalesTables) -> DataFrame:
         F.col("meal_count").alias("total_meal_count"),
     )
     headers = bulk_headers(tables.bulk_sales, tables.code_lists)
-    return lines.join(headers, "sale_id").withColumn("entry_method", F.lit(BULK))
+    joined = salted_join(lines, headers, ["sale_id"], tables.hot_bulk_sales)
+    return joined.withColumn("entry_method", F.lit(BULK))
 
 
 def till_headers(person_sales: DataFrame, code_lists: DataFrame) -> DataFrame:
@@ -153,7 +155,8 @@ def person_lines(tables: SalesTables) -> DataFrame:
     items = till_items(tables.person_sales_detail, tables.code_lists)
     headers = till_headers(tables.person_sales, tables.code_lists)
     sales = headers.select("sale_id", "school_id", "site", "sale_date")
-    return items.join(sales, "sale_id").withColumn("entry_method", F.lit(PERSON))
+    joined = salted_join(items, sales, ["sale_id"], tables.hot_person_sales)
+    return joined.withColumn("entry_method", F.lit(PERSON))
 
 
 def counted_lines(tables: SalesTables) -> DataFrame:

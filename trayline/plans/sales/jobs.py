@@ -79,7 +79,7 @@ def load_extract(tables: SalesTables, window: LoadWindow, output: str) -> Snapsh
 
     Sales posted late add files to their own day; no stored file is touched. A load counts only
     once it is complete, and is then recorded: repeating it does nothing, and a different window
-    that overlaps it is refused. ``load_totals`` keeps what each load added per day and method.
+    that overlaps it is refused.
     """
     stored = Snapshot(tables.spark, output)
     if window.label in stored.labels:
@@ -91,17 +91,13 @@ def load_extract(tables: SalesTables, window: LoadWindow, output: str) -> Snapsh
 
     with publish(tables.spark, output, window.label) as draft:
         draft.append("extract", meal_extract(tables.posted_in(window)), "sale_date")
-        added = draft.read_written("extract")
-        totals = added.groupBy("sale_date", "entry_method").agg(*_control_totals())
-        draft.append("load_totals", totals.withColumn("load", F.lit(window.label)))
     return draft
 
 
 def stored_extract_summary(stored: Snapshot) -> DataFrame:
     """What the stored extract holds per day and entry method, and how many loads added to it."""
-    keys = ["sale_date", "entry_method"]
-    loads = stored.read("load_totals").groupBy(*keys).agg(F.count("*").alias("load_count"))
-    return stored.read("extract").groupBy(*keys).agg(*_control_totals()).join(loads, keys)
+    days = stored.read_with_run("extract").groupBy("sale_date", "entry_method")
+    return days.agg(*_control_totals(), F.count_distinct("run").alias("load_count"))
 
 
 def store_daily_counts(tables: SalesTables, output: str) -> Snapshot:

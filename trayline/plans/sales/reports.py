@@ -7,7 +7,7 @@ from trayline.functions.columns import first_label
 from trayline.functions.counts import share, sum_or_zero
 from trayline.functions.dates import month_start
 from trayline.operators.joins import union_all
-from trayline.plans.claims.audit import find_issues, with_attendance
+from trayline.plans.claims.audit import above_attendance, with_attendance
 from trayline.plans.claims.cleaning import SCHOOL_MEAL
 from trayline.plans.sales.extract import (
     BULK,
@@ -43,7 +43,7 @@ def school_meals(tables: SalesTables) -> DataFrame:
 
 def served_above_attendance(tables: SalesTables, school_days: DataFrame) -> DataFrame:
     """The school meals of which the point of sale recorded more than there were students."""
-    return find_issues(_served(tables), school_days, "served")
+    return above_attendance(with_attendance(_served(tables), school_days), "served")
 
 
 def monthly_claim(tables: SalesTables, school_days: DataFrame) -> DataFrame:

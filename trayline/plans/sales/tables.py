@@ -7,7 +7,7 @@ per price type. A *person* sale is one tray rung at a till, with a line per item
 from collections.abc import Sequence
 from dataclasses import dataclass, fields, replace
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trayline.functions.dates import LoadWindow
 from trayline.operators.joins import in_key_range
+from trayline.operators.salting import find_hot_keys
 from trayline.session import in_parallel
 from trayline.sources.tables import codes_of_kind, read_table
 
@@ -68,6 +69,16 @@ class SalesTables:
         """The session that the tables belong to."""
         return self.schools.sparkSession
 
+    @cached_property
+    def hot_bulk_sales(self) -> list[int]:
+        """The bulk sales with so many lines that joins have to salt them."""
+        return find_hot_keys(self.bulk_summary_sales, ["bulk_sale_id"])
+
+    @cached_property
+    def hot_person_sales(self) -> list[int]:
+        """The person sales with so many lines that joins have to salt them."""
+        return find_hot_keys(self.person_sales_detail, ["person_sale_id"])
+
     def served_in(self, periods: Sequence[Period]) -> "SalesTables":
         """Only the sales whose serving day lies in one of the periods."""
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trayline.functions.dates import month_start
 from trayline.operators.baskets import frequent_pairs
+from trayline.operators.salting import find_hot_keys, salted_join
 
 
 def items_taken_together(person_sales_detail: DataFrame, min_trays: int = 5) -> DataFrame:
@@ -24,9 +25,9 @@ def item_reach(
     headers = person_sales.select(
         "person_sale_id", "buyer_school_id", month_start("sale_date").alias("month")
     ).dropna()
+    lines, sale = _items_taken(person_sales_detail), ["person_sale_id"]
     reach = (
-        _items_taken(person_sales_detail)
-        .join(headers, "person_sale_id")
+        salted_join(lines, headers, sale, find_hot_keys(lines, sale))
         .groupingSets([["menu_item_id", "month"], ["menu_item_id"]], "menu_item_id", "month")
         .agg(
             F.count("*").alias("line_count"),

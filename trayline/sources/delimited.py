@@ -75,13 +75,18 @@ def read_delimited(
 
 
 def write_delimited(
-    rows: DataFrame, path: str, separator: str = COMMA, *, apart_by: str | None = None
+    rows: DataFrame,
+    path: str,
+    separator: str = COMMA,
+    *,
+    line_ending: str = "\n",
+    apart_by: str | None = None,
 ) -> None:
     """Write a new folder of files with a header, ISO dates and text exactly as it is.
 
     With ``apart_by``, each value of that column gets a subfolder ``<column>=<value>``.
     """
-    writer = rows.write.options(**_DIALECT, sep=separator)
+    writer = rows.write.options(**_DIALECT, sep=separator, lineSep=line_ending)
     if apart_by:
         writer = writer.partitionBy(apart_by)
     writer.csv(str(path))

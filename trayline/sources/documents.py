@@ -1,13 +1,17 @@
-"""Writing many named text documents, each as a file of its own."""
+"""Writing many named text documents, each as a file of its own.
+
+On a mounted file system a document is simply ``<folder>/<file name>``. Elsewhere, as on HDFS or an
+object store, only Spark's own writer has access, and a document is the one file in
+``<folder>/file_name=<file name>/``.
+"""
 
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +19,8 @@ from trayline.functions.columns import ColumnOrName
 from trayline.session import task_count
 from trayline.sources.locations import Location
 
-# Common file systems allow 255 bytes in a name.
-LONGEST_FILE_NAME = 240
+# File systems allow 255 bytes in a name, and Spark's escaping of folder names can add two thirds.
+LONGEST_FILE_NAME = 140
 
 # Spaces may stay. A star would be a wildcard, and a leading dot or underscore hides a file.
 _AFTER_URL_ENCODING = {r"\+": " ", r"\*": "%2A", r"^\.": "%2E", "^_": "%5F"}
@@ -32,53 +36,50 @@ def file_name(document_name: ColumnOrName) -> Column:
     for pattern, replacement in _AFTER_URL_ENCODING.items():
         encoded = F.regexp_replace(encoded, pattern, replacement)
     shortened = F.concat_ws(
-        "~", F.left(encoded, F.lit(120)), F.sha2(document_name, 256), F.right(encoded, F.lit(40))
+        "~", F.left(encoded, F.lit(54)), F.sha2(document_name, 256), F.right(encoded, F.lit(20))
     )
     return F.when(F.length(encoded) <= LONGEST_FILE_NAME, encoded).otherwise(shortened)
 
 
-def write_documents(parts: DataFrame, folder: str) -> int:
-    """Write one UTF-8 file per ``document_name``: its ``text`` parts in ``position`` order.
+def write_documents(lines: DataFrame, folder: str) -> None:
+    """Write a new folder with one UTF-8 file per ``file_name``: each ``line`` by ``position``.
 
-    Spark sorts the parts and tasks stream them out, so no document has to fit in memory. A file is
-    written under a private name and then moved into place, so a task that is lost, retried or run
-    twice leaves neither a partial nor a second document. Returns the number of documents.
+    Spark sorts the lines and tasks stream them out, so no document has to fit in memory. A task
+    that is lost, retried or run twice leaves neither a partial nor a second document.
     """
-    spark = parts.sparkSession
-    location = Location(spark, folder)
-    location.make_folder()
-    uri = _arrow_uri(str(location))
-
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        written = 0
-        for name, document in groupby(rows, key=itemgetter(0)):
-            unfinished = f"{root}/.{uuid.uuid4().hex}"
-            with files.open_output_stream(unfinished, buffer_size=1 << 16) as stream:
-                for _, text in document:
-                    stream.write(text.encode())
-            files.move(unfinished, f"{root}/{name}")
-            written += 1
-        yield pa.record_batch({"documents": [written]})
-
+    spark = lines.sparkSession
     in_order = (
-        parts.repartition(task_count(spark), "document_name")
-        .sortWithinPartitions("document_name", "position")
-        .select(file_name("document_name").alias("file_name"), "text")
+        lines.repartition(task_count(spark), "file_name")
+        .sortWithinPartitions("file_name", "position")
+        .select("file_name", "line")
     )
-    counts = in_order.mapInArrow(write_partition, "documents bigint")
-    return counts.agg(F.sum("documents")).first()[0] or 0
+    location = Location(spark, folder)
+    if mounted := location.mounted_path():
+        location.make_folder()
+        _write_plain_files(in_order, mounted)
+    else:
+        in_order.write.partitionBy("file_name").text(folder)
 
 
 def read_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line`` of the documents in a folder, with its ``file_name``."""
-    return spark.read.text(folder).select(
-        F.url_decode("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
-    )
+    if Location(spark, folder).mounted_path():
+        files = spark.read.text(folder).withColumn("file_name", F.url_decode("_metadata.file_name"))
+    else:
+        files = spark.read.schema("value string, file_name string").text(folder)
+    return files.select("file_name", F.col("value").alias("line"))
+
+
+def _write_plain_files(in_order: DataFrame, folder: str) -> None:
+    """Have each task write its documents under a hidden name, and rename each when it is whole."""
 
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for name, document in groupby(rows, key=itemgetter(0)):
+            unfinished = Path(folder, f".{uuid.uuid4().hex}")
+            with unfinished.open("w", encoding="utf-8", newline="") as file:
+                file.writelines(f"{line}\n" for _, line in document)
+            unfinished.replace(unfinished.with_name(name))
+        return iter(())
 
-def _arrow_uri(hadoop_path: str) -> str:
-    """Hadoop's spelling of a qualified path as the URI that Arrow's file systems expect."""
-    scheme, _, rest = hadoop_path.partition(":")
-    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+    in_order.mapInArrow(write_partition, "nothing int").count()

@@ -65,10 +65,18 @@ class Snapshot:
 
     def read(self, table: str, partitions: Collection[date] | None = None) -> DataFrame:
         """The rows of a Parquet table, or of some partitions without listing the others."""
+        return self.read_with_run(table, partitions).drop("run")
+
+    def read_with_run(self, table: str, partitions: Collection[date] | None = None) -> DataFrame:
+        """As ``read``, with the id of the ``run`` that wrote each row."""
+        schema = StructType.fromJson(self._entry(table)["schema"]).add("run", "string")
         folders = self.folders(table)
         if partitions is not None:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        return self._read(table, folders)
+        if not folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
+        return reader.parquet(*folders).select(*schema.names)
 
     def read_or_empty(
         self, table: str, schema: StructType, partitions: Collection[date] | None = None
@@ -90,13 +98,6 @@ class Snapshot:
             raise FileNotFoundError(f"Nothing called {name} has been published in {self.root}")
         return self._tables[name]
 
-    def _read(self, table: str, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._entry(table)["schema"])
-        if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*folders).select(*schema.names)
-
 
 class Draft(Snapshot):
     """The next version of an output folder. It reads its own writes; nobody else sees them yet.
@@ -139,13 +140,9 @@ class Draft(Snapshot):
         writes, self._put_off = self._put_off, None
         in_parallel(self.spark, *writes)
 
-    def read_written(self, table: str) -> DataFrame:
-        """Only those rows of the table that this draft wrote."""
-        return self._read(table, self._written(table))
-
     def written_partitions(self, table: str) -> set[date]:
         """The dates under which this draft wrote rows of a partitioned table."""
-        return set(map(_partition_of, self._written(table)))
+        return {_partition_of(folder) for folder in self.folders(table) if self._run in folder}
 
     def commit(self, label: str | None = None) -> None:
         """Make every write visible at once. Fail if another run has published meanwhile."""
@@ -159,9 +156,6 @@ class Draft(Snapshot):
     def _stored(self, table: str) -> list[str]:
         return self._tables[table]["folders"] if table in self else []
 
-    def _written(self, table: str) -> list[str]:
-        return [folder for folder in self.folders(table) if self._run in folder]
-
     def _write(
         self, table: str, rows: DataFrame, partition_by: str | None, kept: list[str]
     ) -> None:

@@ -82,7 +82,7 @@ def with_week(rows: DataFrame, day: ColumnOrName) -> DataFrame:
 
 def touched_weeks(rows: DataFrame) -> set[date]:
     """The weeks that ``rows`` fall in. The calendar bounds their number, not the data."""
-    return set(rows.select(WEEK).distinct().agg(F.collect_list(WEEK)).first()[0])
+    return set(rows.agg(F.collect_set(WEEK)).first()[0])
 
 
 def upsert_by_week(

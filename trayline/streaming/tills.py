@@ -54,7 +54,8 @@ def start_hourly_counts(
         arrived = arrived.select(F.col("sale_id").alias("person_sale_id"), "meal_type", *COUNTS)
         open_lines = draft.read_or_empty("waiting_lines", arrived.schema).unionByName(arrived)
         known = in_key_range(draft.read("headers"), open_lines, "person_sale_id")
-        paired = materialize(open_lines.join(known, "person_sale_id", "left"))
+        trays = open_lines.groupBy("person_sale_id", "meal_type").agg(*summed_counts())
+        paired = materialize(trays.join(known, "person_sale_id", "left"))
 
         unpaired = paired.where(F.col("posted_at").isNull())
         hour_start = slot_start("posted_at", timedelta(hours=1)).alias("hour_start")
