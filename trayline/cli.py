@@ -10,7 +10,7 @@ from datetime import date, datetime
 from trayline import catalog
 from trayline.commands import COMMANDS, STREAMS
 from trayline.plans.attendance.consolidation import MergeRule
-from trayline.session import build_session
+from trayline.session import build_session, temporary_scratch
 from trayline.sources.store import Snapshot
 
 
@@ -100,7 +100,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("trayline").setLevel(logging.INFO)
     spark = build_session()
     try:
-        command(spark, **options)
+        with temporary_scratch(spark):
+            command(spark, **options)
     except (ValueError, FileNotFoundError, FileExistsError) as refusal:
         print(f"trayline: {refusal}", file=sys.stderr)
         return 1

@@ -5,7 +5,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trayline.operators.joins import broadcast_if_small
+from trayline.operators.joins import broadcast_if_small, lookup_join
 from trayline.session import materialize, task_count
 
 SHELF_SIZE = 1024
@@ -17,9 +17,9 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, shelf_size: int = SHELF_S
     ``lines`` has two columns without nulls, basket and item; repeats count once. The result has
     the pair's ``basket_count``, and the ``confidence`` and ``lift`` of ``item_b`` given ``item_a``.
 
-    Items too rare to be in any such pair are taken out first. The others are dealt onto shelves of
-    about ``shelf_size``, and a basket is only ever gathered one shelf at a time, so that no row or
-    task grows with the largest basket. Equal contents are paired up once, with a weight.
+    Items too rare to be in any such pair are taken out first. The others are counted and dealt onto
+    shelves of about ``shelf_size``, and a basket is only ever gathered one shelf at a time, so that
+    no row or task grows with the largest basket. Equal contents are paired up once, with a weight.
     """
     lines = lines.toDF("basket", "item")
     frequent = materialize(lines.groupBy("item").count().where(F.col("count") >= min_baskets))
@@ -32,39 +32,50 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, shelf_size: int = SHELF_S
         .groupBy("basket", F.pmod(F.xxhash64("item"), F.lit(shelves)).alias("shelf"))
         .agg(F.sort_array(F.collect_set(kept_item)).alias("items"))
     )
-    tiles, all_baskets = _tiles(parts, shelves)
-    counts = materialize(_count_pairs(tiles))
+    if shelves == 1:
+        counts, all_baskets = _count_on_one_shelf(parts)
+    else:
+        counts, all_baskets = _count_across_shelves(parts, min_baskets)
+    return _with_measures(materialize(counts), all_baskets, min_baskets)
 
-    item_a, item_b, baskets = F.col("item_a"), F.col("item_b"), F.col("basket_count")
-    singles = counts.where(item_a == item_b)
-    confidence = baskets / F.col("with_a")
-    return (
-        counts.where((item_a < item_b) & (baskets >= min_baskets))
-        .join(singles.select("item_a", baskets.alias("with_a")), "item_a")
-        .join(singles.select("item_b", baskets.alias("with_b")), "item_b")
-        .select(
-            item_a,
-            item_b,
-            baskets,
-            confidence.alias("confidence"),
-            (confidence / (F.col("with_b") / all_baskets)).alias("lift"),
-        )
-    )
 
+def _count_on_one_shelf(parts: DataFrame) -> tuple[DataFrame, int]:
+    contents = materialize(parts.groupBy("items").count())
+    tiles = contents.select(F.col("items").alias("left"), F.col("items").alias("right"), "count")
+    return _count_pairs(tiles), contents.agg(F.sum("count")).first()[0]
 
-def _tiles(parts: DataFrame, shelves: int) -> tuple[DataFrame, int]:
-    """The ``count`` of baskets that have the items ``left`` on one shelf and ``right`` on the same
-    or another one, and the number of all baskets."""
-    left, right = F.col("items").alias("left"), F.col("items").alias("right")
-    if shelves == 1:
-        contents = materialize(parts.groupBy("items").count())
-        return contents.select(left, right, "count"), contents.agg(F.sum("count")).first()[0]
-    tiles = parts.select("basket", left).join(parts.select("basket", right), "basket")
-    return tiles.groupBy("left", "right").count(), parts.select("basket").distinct().count()
+
+def _count_across_shelves(parts: DataFrame, min_baskets: int) -> tuple[DataFrame, int]:
+    """Pair up each two shelves of a basket, except in the very largest baskets.
+
+    A frequent pair must also occur outside the ``min_baskets - 1`` largest. So those are never
+    expanded, and only add to the pairs that were found elsewhere.
+    """
+    parts = materialize(parts)
+    sizes = parts.groupBy("basket").agg(F.sum(F.size("items")).alias("size"))
+    largest = [row.basket for row in sizes.orderBy(F.desc("size")).take(max(0, min_baskets - 1))]
+    is_large = F.col("basket").isin(largest)
+
+    left, right = (
+        parts.where(~is_large).select("basket", F.col("items").alias(side))
+        for side in ("left", "right")
+    )
+    counts = _count_pairs(left.join(right, "basket").groupBy("left", "right").count())
+    holders = (
+        parts.where(is_large)
+        .select("basket", F.explode("items").alias("item"))
+        .groupBy("item")
+        .agg(F.collect_list("basket"))
+    )
+    for item in ("item_a", "item_b"):
+        counts = lookup_join(counts, holders.toDF(item, f"{item}_in"), [item], "left")
+    shared = F.zeroifnull(F.array_size(F.array_intersect("item_a_in", "item_b_in")))
+    total = (F.col("basket_count") + shared).alias("basket_count")
+    return counts.select("item_a", "item_b", total), sizes.count()
 
 
 def _count_pairs(tiles: DataFrame) -> DataFrame:
-    """Baskets per ``item_a <= item_b``. An item paired with itself gives its own count."""
+    """Baskets per ``item_a <= item_b``, from the ``count`` that hold ``left`` and ``right``."""
     return (
         tiles.repartition(task_count(tiles.sparkSession), "left", "right")
         .withColumn("item_a", F.explode("left"))
@@ -73,3 +84,17 @@ def _count_pairs(tiles: DataFrame) -> DataFrame:
         .groupBy("item_a", "item_b")
         .agg(F.sum("count").alias("basket_count"))
     )
+
+
+def _with_measures(counts: DataFrame, all_baskets: int, min_baskets: int) -> DataFrame:
+    """The frequent pairs with their measures. An item paired with itself gives its own count."""
+    item_a, item_b, baskets = F.col("item_a"), F.col("item_b"), F.col("basket_count")
+    singles = counts.where(item_a == item_b)
+    confidence = baskets / F.col("with_a")
+    lift = confidence / (F.col("with_b") / all_baskets)
+    return (
+        counts.where((item_a < item_b) & (baskets >= min_baskets))
+        .join(singles.select("item_a", baskets.alias("with_a")), "item_a")
+        .join(singles.select("item_b", baskets.alias("with_b")), "item_b")
+        .select(item_a, item_b, baskets, confidence.alias("confidence"), lift.alias("lift"))
+    )

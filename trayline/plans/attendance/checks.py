@@ -70,9 +70,10 @@ def reporting_gaps(attendance: DataFrame) -> DataFrame:
     least half of these. Gaps are read off the reported days, never from a grid of all days.
     """
     reported = materialize(attendance.select("feed", *SCHOOL_DAY).dropna().distinct())
+    calendars = materialize(_feed_calendars(reported))
     school = Window.partitionBy("feed", "school_name")
     day_no = F.col("day_no")
-    placed = lookup_join(reported, _feed_calendars(reported), ["feed", "att_date"]).withColumns(
+    placed = lookup_join(reported, calendars, ["feed", "att_date"]).withColumns(
         {
             "reported_days": F.count("*").over(school),
             "last_reported_no": F.max(day_no).over(school),

@@ -91,11 +91,12 @@ def shared_folder(spark: SparkSession) -> str:
     gets a temporary folder.
     """
     context = spark.sparkContext
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+        return f"{configured.rstrip('/')}/{context.applicationId}"
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="trayline-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="trayline-"))
     return context.getCheckpointDir()
 
 
