@@ -70,7 +70,7 @@ def test_every_stream_can_be_started(spark, odd_dir, tmp_path, output, job):
         write_rows(tmp_path / table / "0.parquet", table, read_rows(odd_dir, table))
     folders = ["--inbox", tmp_path, "--data", odd_dir, "--output", output]
     assert run("stream", "--job", job, *folders) == 0
-    assert Snapshot(spark, output).labels == ["batch 0"]
+    assert len(Snapshot(spark, output).labels) == 1
 
 
 def test_refusals_are_explained(spark, odd_dir, output, capsys):

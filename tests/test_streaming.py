@@ -18,7 +18,7 @@ from trayline.plans.defaults import RUN_TIME
 from trayline.plans.programme import Programme
 from trayline.plans.sales.extract import COUNTS
 from trayline.plans.statements import Statements
-from trayline.sources.store import Snapshot
+from trayline.sources.store import Draft, Snapshot
 from trayline.streaming import access, attendance, claims, tills
 from trayline.streaming.runner import WEEK, read_arrivals
 
@@ -171,3 +171,11 @@ def test_streamed_sync_equals_requests_one_by_one(spark, run, data, odd_dir):
     assert_same_rows(accounts.collect(), synced(odd_dir).rows_with_roles())
     rejected = SYNC.rejected(data.table("access_requests"))
     assert_same_rows(stored.read("rejected_requests").collect(), rejected.collect())
+
+
+def test_results_of_another_query_are_not_added_to(spark, odd_dir, tmp_path, output):
+    Draft(spark, output).commit("another-query/0")
+    write_rows(tmp_path / "inbox/0.parquet", "person_sales", read_rows(odd_dir, "person_sales"))
+    query = tills.start_sessions(read_arrivals(spark, tmp_path / "inbox", "person_sales"), output)
+    with pytest.raises(StreamingQueryException, match="progress folder is gone"):
+        query.awaitTermination()

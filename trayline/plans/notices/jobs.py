@@ -132,8 +132,8 @@ def backfill_weekly_review(
 ) -> Snapshot:
     """Fill the table ``weekly_review``, which is stored by week.
 
-    By default this adds every week that is not stored yet, so a stopped backfill carries on where
-    it was. Given ``weeks``, by their Mondays, it redoes exactly those and leaves the others alone.
+    By default this adds, in one pass, every week that is not stored yet; so it can simply be run
+    again after a stop. Given ``weeks``, by their Mondays, it redoes exactly those and no others.
     """
     if any(week.weekday() for week in weeks or ()):
         raise ValueError("Name each week by its Monday")

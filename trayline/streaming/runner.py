@@ -51,7 +51,10 @@ def start_publishing(
     """
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        draft, label = Draft(batch.sparkSession, output), f"batch {batch_id}"
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        draft, label = Draft(batch.sparkSession, output), f"{query_id}/{batch_id}"
+        if draft.labels and not draft.labels[-1].startswith(query_id):
+            raise ValueError(f"{output} holds results whose progress folder is gone; use a new one")
         if label in draft.labels:
             # Spark's own state advances only if the replayed batch is computed.
             batch.write.format("noop").mode("append").save()

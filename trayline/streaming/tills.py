@@ -49,13 +49,9 @@ def start_hourly_counts(
         return counts.groupBy(*keys).agg(*summed_counts())
 
     def count_meals(batch: DataFrame, draft: Draft) -> None:
-        draft.append("headers", rows_of(batch, "headers"))
         arrived = till_items(rows_of(batch, "lines"), code_lists).dropna(subset=["sale_id"])
         arrived = arrived.select(F.col("sale_id").alias("person_sale_id"), "meal_type", *COUNTS)
-        open_lines = draft.read_or_empty("waiting_lines", arrived.schema).unionByName(arrived)
-        known = in_key_range(draft.read("headers"), open_lines, "person_sale_id")
-        trays = open_lines.groupBy("person_sale_id", "meal_type").agg(*summed_counts())
-        paired = materialize(trays.join(known, "person_sale_id", "left"))
+        paired = materialize(_pair_up(arrived, rows_of(batch, "headers"), draft))
 
         unpaired = paired.where(F.col("posted_at").isNull())
         hour_start = slot_start("posted_at", timedelta(hours=1)).alias("hour_start")
@@ -63,6 +59,7 @@ def start_hourly_counts(
         hours = with_location(per_school.agg(*summed_counts()), schools, code_lists)
         counts = materialize(with_week(hours, "hour_start").select(*keys, *COUNTS))
         with draft.together():
+            draft.append("headers", rows_of(batch, "headers"))
             draft.replace("waiting_lines", unpaired.select(*arrived.columns))
             upsert_by_week(draft, "hourly_counts", counts, add_up)
 
@@ -101,3 +98,17 @@ def start_sessions(
 def all_sessions(stored: Snapshot) -> DataFrame:
     """The sessions so far, closed and open."""
     return stored.read("closed_sessions").unionByName(stored.read("open_sessions"))
+
+
+def _pair_up(lines: DataFrame, headers: DataFrame, stored: Snapshot) -> DataFrame:
+    """The new and the waiting lines, summed per sale and meal type, with their header if known.
+
+    Only a new line can match an earlier header, so only their range of ids is read back.
+    """
+    earlier = in_key_range(stored.read_or_empty("headers", headers.schema), lines, "person_sale_id")
+    return (
+        lines.unionByName(stored.read_or_empty("waiting_lines", lines.schema))
+        .groupBy("person_sale_id", "meal_type")
+        .agg(*summed_counts())
+        .join(headers.unionByName(earlier), "person_sale_id", "left")
+    )
