@@ -112,9 +112,11 @@ def test_substring_join_finds_every_occurrence(spark, random):
 
 
 @pytest.mark.parametrize("max_edits", [1, 2])
-@pytest.mark.parametrize("chunk_budget", [0, 0.05, 1000], ids=["deletions", "both", "chunks"])
-def test_close_pairs_miss_nothing(spark, random, monkeypatch, max_edits, chunk_budget):
-    monkeypatch.setattr(edit_distance, "CANDIDATES_PER_DELETION_KEY", chunk_budget)
+@pytest.mark.parametrize("chunk_budget", [0, 0.02, 1000], ids=["patterns", "both", "chunks"])
+def test_no_nearest_text_and_no_chain_is_missed(
+    spark, random, monkeypatch, max_edits, chunk_budget
+):
+    monkeypatch.setattr(edit_distance, "CANDIDATES_PER_PATTERN", chunk_budget)
     letters = "abé🌳 "
 
     def mistype(text):
@@ -126,17 +128,28 @@ def test_close_pairs_miss_nothing(spark, random, monkeypatch, max_edits, chunk_b
     lengths = [0, 1, 3, 5, 8, 11, 12, 13, 20, 30, 63, 64, 65, 81]
     originals = ["".join(random.choices(letters, k=length)) for length in lengths]
     probes, targets = ([mistype(text) for text in originals * 6] for _ in range(2))
-    found = edit_distance.close_pairs(
-        texts(spark, [*probes, None]), texts(spark, targets), max_edits
-    )
-    assert_same_rows(found.collect(), slow_ways.pairs_within(probes, targets, max_edits))
-
-
-def test_close_pairs_compare_long_texts_whole(spark, random):
+    nearest = {}
+    for probe, target, distance in slow_ways.pairs_within(probes, targets, max_edits):
+        found = (probe, distance, targets.index(target))
+        nearest[probe] = min(found, nearest.get(probe, found))
+    ranked = spark.createDataFrame([(text, rank) for rank, text in enumerate([*targets, None])])
+    result = edit_distance.nearest_ranks(texts(spark, [*probes, None]), ranked, max_edits)
+    assert_same_rows(result.collect(), nearest.values())
+
+    everything = probes + targets
+    pairs = slow_ways.pairs_within(everything, everything, max_edits)
+    close = {(one, other) for one, other, _ in pairs if one < other}
+    links = edit_distance.connecting_links(texts(spark, [*everything, None]), max_edits).collect()
+    assert set(links) <= close and slow_ways.components(links) == slow_ways.components(close)
+    if chunk_budget > 1:
+        assert {pair for pair in close if len(pair[0]) >= 12} <= set(links)
+
+
+def test_long_texts_are_compared_whole(spark, random):
     text = "".join(random.choices("abcdef", k=20_000))
     near, far = "x" + text[:-1] + "y", text[:-3] + "xyz"
-    found = edit_distance.close_pairs(texts(spark, [text]), texts(spark, [near, far]), 2)
-    assert found.collect() == [(text, near, 2)]
+    links = edit_distance.connecting_links(texts(spark, [text, near, far]), 2)
+    assert links.collect() == [(text, near)]
 
 
 def test_components_follow_long_chains_and_hubs(spark, random):

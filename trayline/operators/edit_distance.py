@@ -1,14 +1,15 @@
-"""Joining texts that are a few typing errors apart, exactly and without comparing every pair.
+"""Matching texts that are a few typing errors apart, exactly and without comparing every pair.
 
-Two filters are used, neither of which can miss a pair. Each probe takes the cheaper one.
+The distance counts insertions, deletions and replacements of single code points. Each probe takes
+the cheaper of two ways, so its cost is bounded however many similar texts there are.
 
 *Rare chunks.* Cut the probe into chunks. ``k`` edits spoil at most ``k`` of them, so among any
 ``k + 1`` one appears intact in a close target, moved by at most ``k`` places. Taking the rarest
 ones skips the words that all names share (Qin et al., SIGMOD 2011).
 
-*Deletions.* Two close texts become equal when at most ``k`` characters are deleted from each
-(Mor and Fraenkel, CACM 1982). That makes many keys per text, but no more as the table grows, so it
-serves the probes that are too short for chunks or whose rarest chunks are still common.
+*Patterns.* Two texts are within ``k`` edits exactly if both fit a pattern with ``k`` wildcards,
+each for one character or none. A text has many patterns, but of all the targets that fit one, only
+the best needs to be kept. This serves the probes that are too short for chunks or have no rare one.
 """
 
 from math import factorial
@@ -16,43 +17,61 @@ from math import factorial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trayline.operators.joins import lookup_join
+from trayline.operators.joins import lookup_join, union_all
+from trayline.operators.salting import find_hot_keys, salted_join
 from trayline.session import materialize, task_count
 
 NARROWEST_CHUNK = 4
 MOST_CHUNKS = 16
 
-# About how many candidates can be dismissed for the cost of shuffling one deletion key.
-CANDIDATES_PER_DELETION_KEY = 16
+# About how many candidates can be tested for the cost of shuffling one pattern.
+CANDIDATES_PER_PATTERN = 50
 
 
-def close_pairs(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
-    """Every distinct ``probe`` and ``target`` whose ``distance`` is at most ``max_edits``.
+def nearest_ranks(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
+    """Each distinct ``probe`` with the ``distance`` and ``rank`` of its nearest close target.
 
-    Both inputs have one string column and are read more than once. The distance counts
-    insertions, deletions and replacements of single code points.
+    ``probes`` has one string column, and ``targets`` a text and a rank, the lowest of which wins a
+    tie. Both are read more than once. Probes without a target within ``max_edits`` are left out.
     """
-    probes, targets = _distinct_texts(probes, "probe"), _distinct_texts(targets, "target")
-    target_chunks = _shifted_chunks(targets, max_edits)
+    ranked = targets.toDF("target", "rank").groupBy("target").agg(F.min("rank").alias("rank"))
+    pairs = lookup_join(_close_pairs(probes, ranked, max_edits), ranked, ["target"])
+    distance = F.levenshtein("probe", "target", max_edits).alias("distance")
+    nearest = pairs.groupBy("probe").agg(F.min(F.struct(distance, "rank")).alias("nearest"))
+    return nearest.select("probe", "nearest.*")
+
+
+def connecting_links(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Pairs of close texts, enough of them that any two close texts are joined by some chain.
+
+    ``texts`` has one string column and is read more than once.
+    """
+    targets = texts.toDF("target").distinct().withColumn("rank", F.col("target"))
+    pairs = _close_pairs(texts, targets, max_edits).where(F.col("probe") != F.col("target"))
+    return pairs.select(F.least(*pairs.columns), F.greatest(*pairs.columns)).distinct()
+
+
+def _close_pairs(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
+    """Each ``probe`` with every close ``target``, or with the best for each of its patterns."""
+    target_chunks = _shifted_chunks(_spread(targets.select("target"), "target"), max_edits)
+    probes = _spread(probes.toDF("probe").dropna().distinct(), "probe")
     probes = materialize(_with_rarest_chunks(probes, target_chunks, max_edits))
 
-    deletion_keys = F.pow(F.length("probe"), max_edits) / factorial(max_edits)
+    pattern_count = F.pow(2 * F.length("probe"), max_edits) / factorial(max_edits)
     chunks_suffice = (F.size("chunks") > max_edits) & (
-        F.col("candidates") <= deletion_keys * CANDIDATES_PER_DELETION_KEY
+        F.col("candidates") <= pattern_count * CANDIDATES_PER_PATTERN
     )
-    by_chunk = _pairs_sharing_a_chunk(probes.where(chunks_suffice), target_chunks, max_edits)
-    by_deletion = _pairs_sharing_a_deletion(probes.where(~chunks_suffice), targets, max_edits)
-    pairs = by_chunk.unionByName(by_deletion).distinct()
-    return pairs.withColumn("distance", F.levenshtein("probe", "target", max_edits))
-
+    pairs = _pairs_by_chunk(probes.where(chunks_suffice), target_chunks, max_edits)
+    others = probes.where(~chunks_suffice)
+    if others.isEmpty():
+        return pairs
+    nearby = targets.join(_within_reach(others, targets, target_chunks, max_edits), "target")
+    return pairs.unionByName(_pairs_by_pattern(others.select("probe"), nearby, max_edits))
 
-def _distinct_texts(texts: DataFrame, name: str) -> DataFrame:
-    known = texts.toDF(name).where(F.col(name).isNotNull())
-    return known.repartition(task_count(texts.sparkSession), name).distinct()
 
-
-def _is_close(max_edits: int) -> Column:
-    return F.levenshtein("probe", "target", max_edits) >= 0
+def _spread(texts: DataFrame, name: str) -> DataFrame:
+    """The rows dealt out to all tasks, however few they are, as each is about to become many."""
+    return texts.repartition(task_count(texts.sparkSession), F.xxhash64(name))
 
 
 def _around(number: Column, reach: int) -> Column:
@@ -114,39 +133,56 @@ def _with_rarest_chunks(probes: DataFrame, target_chunks: DataFrame, max_edits:
     )
 
 
-def _pairs_sharing_a_chunk(
-    probes: DataFrame, target_chunks: DataFrame, max_edits: int
-) -> DataFrame:
+def _pairs_by_chunk(probes: DataFrame, target_chunks: DataFrame, max_edits: int) -> DataFrame:
     probe_chunks = (
-        probes.repartition(task_count(probes.sparkSession), "probe")
+        _spread(probes, "probe")
         .withColumn("probe_letters", _letter_parity("probe"))
         .withColumn("chunk", F.explode("chunks"))
     )
     # An edit flips at most two bits, which dismisses most candidates before the costly test.
     flipped = F.bit_count(F.col("probe_letters").bitwiseXOR(F.col("target_letters")))
-    close = (flipped <= 2 * max_edits) & _is_close(max_edits)
-    return probe_chunks.join(target_chunks, "chunk").where(close).select("probe", "target")
+    close = (flipped <= 2 * max_edits) & (F.levenshtein("probe", "target", max_edits) >= 0)
+    hot_chunks = find_hot_keys(probe_chunks, ["chunk"])
+    candidates = salted_join(probe_chunks, target_chunks, ["chunk"], hot_chunks)
+    return candidates.where(close).select("probe", "target")
 
 
-def _pairs_sharing_a_deletion(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
-    lengths = probes.select(F.explode(_around(F.length("probe"), max_edits)).alias("length"))
-    within_reach = lookup_join(
-        targets.withColumn("length", F.length("target")), lengths.distinct(), ["length"]
-    )
-    candidates = _deletion_keys(probes, "probe", max_edits).join(
-        _deletion_keys(within_reach, "target", max_edits).hint("merge"), "key"
-    )
-    return candidates.where(_is_close(max_edits)).select("probe", "target")
-
-
-def _deletion_keys(texts: DataFrame, name: str, max_edits: int) -> DataFrame:
-    """Each text with a key for all that remains after deleting up to ``max_edits`` characters."""
-    spread = texts.repartition(task_count(texts.sparkSession), name)
-    rests = spread.select(name, F.col(name).alias("rest"), F.lit(1).alias("place"))
-    place = F.col("place")
+def _within_reach(
+    probes: DataFrame, targets: DataFrame, target_chunks: DataFrame, max_edits: int
+) -> DataFrame:
+    """The targets that have a rarest chunk of some probe, or about the length of a short probe."""
+    chunks = probes.select(F.explode("chunks").alias("chunk")).distinct()
+    short = probes.where(F.size("chunks") <= max_edits)
+    lengths = short.select(F.explode(_around(F.length("probe"), max_edits)).alias("length"))
+    measured = targets.withColumn("length", F.length("target"))
+    by_chunk = lookup_join(target_chunks, chunks, ["chunk"])
+    by_length = lookup_join(measured, lengths.distinct(), ["length"])
+    return by_chunk.select("target").union(by_length.select("target")).distinct()
+
+
+def _pairs_by_pattern(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
+    keys = ["pattern_hash", "pattern"]
+    fitting = _with_patterns(targets, "target", max_edits)
+    best = fitting.groupBy(*keys).agg(F.min_by("target", "rank").alias("target"))
+    # Spark's size estimates do not see how many patterns a text has, so rule out a broadcast.
+    pairs = _with_patterns(probes, "probe", max_edits).join(best.hint("merge"), keys)
+    return pairs.select("probe", "target").distinct()
+
+
+def _with_patterns(texts: DataFrame, name: str, max_edits: int) -> DataFrame:
+    """Each row with every ``pattern`` that its text fits: the wildcards' places, then the rest."""
+    start = {"rest": F.col(name), "place": F.lit(1), "places": F.lit("")}
+    levels = [_spread(texts, name).withColumns(start)]
+    place, end = F.col("place"), F.length("rest") + 1
+    one_more = {
+        "rest": F.concat(F.left("rest", place - 1), F.substr("rest", place + F.col("taken"))),
+        "places": F.concat("places", place.cast("string"), F.lit(",")),
+    }
     for _ in range(max_edits):
-        # Places never go back, so each choice is made once. The one past the end deletes nothing.
-        rests = rests.withColumn(
-            "place", F.explode(F.sequence(place, F.length("rest") + 1))
-        ).withColumn("rest", F.concat(F.left("rest", place - 1), F.substr("rest", place + 1)))
-    return rests.select(name, F.xxhash64("rest").alias("key"))
+        # Places never go back, so that each choice of them is made once.
+        placed = levels[-1].withColumn("place", F.explode(F.sequence(place, end)))
+        taken = F.explode(F.sequence(F.lit(0), (place < end).cast("int")))
+        levels.append(placed.withColumn("taken", taken).withColumns(one_more))
+    pattern = F.concat("places", F.lit(":"), "rest").alias("pattern")
+    hashed = F.xxhash64("places", "rest").alias("pattern_hash")
+    return union_all(levels).select(*texts.columns, pattern, hashed)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trayline.functions.schools import plain_spelling
 from trayline.operators.components import connected_components
-from trayline.operators.edit_distance import close_pairs
+from trayline.operators.edit_distance import connecting_links, nearest_ranks
 from trayline.operators.joins import lookup_join
 from trayline.plans.attendance.consolidation import first_records
 from trayline.plans.claims.audit import find_issues
@@ -31,19 +31,14 @@ def suggest_names(
     )
     unknown = claiming.join(known, "school_name", "left_anti")
 
-    pairs = close_pairs(unknown.select("spelling"), known.select("spelling"), max_edits)
-    best_first = F.struct("distance", (-F.col("day_count")).alias("fewest_days"), "school_name")
-    best = (
-        lookup_join(known, pairs.withColumnRenamed("target", "spelling"), ["spelling"])
-        .groupBy(F.col("probe").alias("spelling"))
-        .agg(F.min(best_first).alias("best"))
-    )
-    return lookup_join(unknown, best, ["spelling"], "left").select(
-        "school_name",
-        "claim_count",
-        F.col("best.school_name").alias("suggested_name"),
-        "best.distance",
+    most_days_first = F.struct((-F.col("day_count")).alias("fewest_days"), "school_name")
+    candidates = known.select("spelling", most_days_first)
+    nearest = nearest_ranks(unknown.select("spelling"), candidates, max_edits).select(
+        F.col("probe").alias("spelling"),
+        F.col("rank.school_name").alias("suggested_name"),
+        "distance",
     )
+    return lookup_join(unknown, nearest, ["spelling"], "left").drop("spelling")
 
 
 def cluster_names(
@@ -52,9 +47,7 @@ def cluster_names(
     """Map every name to the most used one that it reaches through a chain of close names."""
     rows = claims.select("school_name").unionByName(attendance.select("school_name"))
     names = materialize(_count_names(rows.dropna(), "row_count"))
-    spellings = names.select("spelling")
-    links = close_pairs(spellings, spellings, max_edits).where(F.col("probe") < F.col("target"))
-    components = connected_components(links.select("probe", "target"))
+    components = connected_components(connecting_links(names.select("spelling"), max_edits))
 
     clustered = lookup_join(
         names, components.withColumnRenamed("node", "spelling"), ["spelling"], "left"
