@@ -65,6 +65,10 @@ def test_lines_without_seq_are_numbered_in_file_order(spark, schema, tmp_path, a
     assert sorted(read.collect()) == [(n, "Oak", n) for n in range(1, 401)]
 
 
+def test_a_file_with_only_a_header_is_empty(spark, schema, tmp_path):
+    assert read_delimited(spark, text_file(tmp_path, "SchoolName,Meals\n"), schema).collect() == []
+
+
 def test_a_large_file_is_shared_between_tasks(spark, schema, tmp_path, monkeypatch, configure):
     monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 1000)
     configure({"spark.sql.files.maxPartitionBytes": "1000"})

@@ -7,7 +7,8 @@ found by name and never by position. A cell that does not fit its declared type
 import re
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -124,8 +125,8 @@ def _should_split(spark: SparkSession, path: str) -> bool:
 def _number_lines(rows: DataFrame) -> DataFrame:
     """Add ``seq``, counting from 1 through the files in the order of their names.
 
-    Ids rise by one within the piece of a file that a task reads. The pieces, one small row each,
-    are put in order to find how many lines come before each.
+    Ids rise by one within the piece of a file that a task reads. Only the length of each piece is
+    collected, to find how many lines come before it; Spark holds the list of pieces anyway.
     """
     piece = ["_file", "_offset"]
     placed = materialize(
@@ -138,6 +139,7 @@ def _number_lines(rows: DataFrame) -> DataFrame:
         )
     )
     pieces = placed.groupBy(*piece).agg(F.count("*").alias("lines"), F.max("_id").alias("last_id"))
-    last_seq = F.sum("lines").over(Window.orderBy(*piece))
-    shifts = pieces.select(*piece, (last_seq - F.col("last_id")).alias("_shift"))
+    sizes = pieces.toArrow().sort_by([(name, "ascending") for name in piece])
+    shift = pc.subtract(pc.cumulative_sum(sizes["lines"]), sizes["last_id"])
+    shifts = rows.sparkSession.createDataFrame(sizes.select(piece).append_column("_shift", shift))
     return placed.join(shifts, piece).withColumn("seq", F.col("_id") + F.col("_shift"))
