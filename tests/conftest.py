@@ -98,8 +98,8 @@ def configure(spark):
 
 @pytest.fixture
 def salt_everything(configure, monkeypatch):
-    """Has even the smallest tables searched for hot keys, by counting a third of their rows."""
-    configure({salting.SEARCH_BYTES_SETTING: "0", "spark.sql.shuffle.partitions": "32"})
+    """Has hot keys found even in the smallest tables, by counting a third of their rows."""
+    configure({"spark.sql.shuffle.partitions": "32"})
     monkeypatch.setattr(salting, "ROWS_PER_SAMPLED_ROW", 3)
 
 

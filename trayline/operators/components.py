@@ -6,20 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trayline.operators.joins import lookup_join
-from trayline.session import materialize
+from trayline.session import materialize, scratch_folder, temporary_scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to another, with one member that names its ``component``.
 
     ``links`` has two columns of one type, and direction does not matter. In each pass every node
-    joins the member of its neighbourhood with the lowest hash, and nodes that chose alike are
-    merged. The hash changes from pass to pass, so the graph shrinks by a constant factor whatever
-    its shape, and a chain of n nodes needs about log n passes (Łącki, Mirrokni and Włodarczyk,
-    "Connected components at scale via local contractions", 2018).
+    joins the node with the lowest hash within two links of it, and nodes that chose alike are
+    merged. So a star takes one pass. The hash changes from pass to pass, so the graph shrinks by a
+    constant factor whatever its shape, and a chain of n nodes needs about log n passes (Łącki,
+    Mirrokni and Włodarczyk, "Connected components at scale via local contractions", 2018).
+
+    The result is stored, and the tables of the passes are removed.
     """
+    result_folder = scratch_folder(links.sparkSession, "components")
+    with temporary_scratch(links.sparkSession):
+        return materialize(_contract(links.toDF("node", "other")), result_folder)
+
+
+def _contract(links: DataFrame) -> DataFrame:
     between_two = F.col("node") != F.col("other")
-    links = materialize(links.toDF("node", "other").where(between_two))
+    links = materialize(links.where(between_two))
     merges = []
     for seed in count():
         if links.isEmpty():
@@ -29,22 +37,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         contracted = _follow(_follow(links, "node", leaders), "other", leaders)
         links = materialize(contracted.where(between_two).distinct())
 
-    if not merges:
-        return links.toDF("node", "component")
-    members = merges[0].withColumnRenamed("leader", "component")
-    for leaders in merges[1:]:
-        members = _follow(members, "component", leaders)
-    return members.select("node", "component")
+    # From the last pass back, so that only the final join is as large as the graph.
+    members = merges.pop() if merges else links
+    for earlier in reversed(merges):
+        members = _follow(earlier.toDF("member", "node"), "node", members.toDF("node", "leader"))
+        members = members.select("member", "node")
+    return members.toDF("node", "component")
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+    both_ways = links.select("node", "other").union(links.select("other", "node"))
     ranked_ends = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader"))
         for end in ("node", "other")
     ]
-    offers = links.select(
-        F.explode(F.array("node", "other")).alias("node"), F.least(*ranked_ends).alias("offer")
-    )
+    nearest = both_ways.groupBy("other").agg(F.min(F.least(*ranked_ends)).alias("offer"))
+    offers = lookup_join(both_ways, nearest, ["other"])
     return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
 
 

@@ -11,12 +11,7 @@ from pyspark.sql import functions as F
 
 from trayline.session import task_count
 
-# The session setting for the size below which an input is not searched for hot keys.
-SEARCH_BYTES_SETTING = "spark.trayline.minBytesForHotKeys"
-DEFAULT_SEARCH_BYTES = 4 * 1024 * 1024
-
 ROWS_PER_SAMPLED_ROW = 500
-MOST_HOT_KEYS = 100
 
 SALT = "_salt"
 
@@ -24,22 +19,19 @@ SALT = "_salt"
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str | None = None) -> list[int]:
     """The hashes of the keys that alone would fill half a task or more, going by a sample.
 
-    The answer only spreads work and never changes a result. ``rows`` should be cheap to compute.
-    Given a unique ``row_id``, the sample is drawn right at the scan, before any cleaning.
+    There can be at most two such keys per task, and all of them are returned. The answer only
+    spreads work and never changes a result. ``rows`` should be cheap to compute. Given a unique
+    ``row_id``, the sample is drawn right at the scan, before any cleaning.
     """
-    spark = rows.sparkSession
-    least_bytes = int(spark.conf.get(SEARCH_BYTES_SETTING, str(DEFAULT_SEARCH_BYTES)))
-    if rows.isStreaming or _input_bytes(rows) < least_bytes:
-        return []
     if row_id is None:
         sample = rows.sample(1 / ROWS_PER_SAMPLED_ROW, seed=0)
     else:
         sample = rows.where(F.xxhash64(row_id).between(0, 2**64 // ROWS_PER_SAMPLED_ROW))
     # The rollup's total, which has no key, comes first.
     counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    largest = counts.orderBy(F.desc("count"), "key").take(MOST_HOT_KEYS + 1)
-    tasks = task_count(spark)
-    return [key for key, count in largest[1:] if 2 * count * tasks >= largest[0]["count"]]
+    half_tasks = 2 * task_count(rows.sparkSession)
+    largest = counts.where("count > 1").orderBy(F.desc("count"), "key").take(half_tasks + 1)
+    return [key for key, count in largest[1:] if count * half_tasks >= largest[0]["count"]]
 
 
 def salted_join(
@@ -74,9 +66,3 @@ def add_salt(
 def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the keys, taken in their types in ``rows`` so that equal values hash alike."""
     return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the tables that ``rows`` is computed from, which Spark knows without a job."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))

@@ -120,12 +120,12 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         Location(spark, folder).remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, a table tells later joins its true size and lets them read single columns.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
+    folder = folder or scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -39,22 +39,30 @@ class Location:
         """Create this folder and any above it."""
         self._files.mkdirs(self._path)
 
-    def read_text(self) -> str:
-        """The whole of a small UTF-8 file."""
+    def read_bytes(self) -> bytes:
+        """The whole of a small file."""
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Write a small new UTF-8 file."""
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small new file."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The whole of a small UTF-8 file."""
+        return self.read_bytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Write a small new UTF-8 file."""
+        self.write_bytes(text.encode())
+
     def move_to(self, path: str) -> None:
         """Give a finished file or folder its final name in one step. Fail if that is taken."""
         target = self._new_path(str(path))
