@@ -87,6 +87,23 @@ def test_newcomer_never_inherits_the_roles_of_a_deleted_user(spark, tmp_path, ou
     assert stored == [(7, AGENT, 1, True), (8, CAFETERIA, 1, False)]
 
 
+def test_assignments_stay_ownerless_when_the_result_becomes_the_data(spark, tmp_path, output):
+    data = folder_with(
+        tmp_path,
+        role_assignments=[{"role_assignment_id": 7, "role_id": AGENT, "user_id": 1}],
+        access_requests=[request(1, "Robin", "Cafeteria Manager")],
+    )
+    first = queries.sync_user_access(spark, data, output=output).collect()
+    stored, later = Snapshot(spark, output), tmp_path / "later"
+    later.mkdir()
+    (later / "app_users.parquet").symlink_to(stored.path("users"))
+    (later / "role_assignments.parquet").symlink_to(stored.path("role_assignments"))
+    for name in ("code_lists", "access_requests"):
+        (later / f"{name}.parquet").symlink_to(f"{data}/{name}.parquet")
+    assert queries.sync_user_access(spark, str(later)).collect() == first
+    assert [row[-2:] for row in first] == [(8, CAFETERIA)]
+
+
 def test_batch_equals_one_by_one(spark, data_dir, either_way):
     result = queries.sync_user_access(spark, data_dir)
     assert_same_rows(result.collect(), synced(data_dir).rows_with_roles())

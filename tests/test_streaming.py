@@ -2,28 +2,32 @@
 
 from collections import Counter
 from datetime import timedelta
-from itertools import batched
+from itertools import batched, chain
 from operator import itemgetter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, sql_rows
 from tests.odd_rows import read_rows, write_rows
 from tests.one_by_one import synced
+from trayline.commands import STREAMS
 from trayline.plans.access.directory import Directory
-from trayline.plans.access.jobs import published_directory
 from trayline.plans.access.requests import SYNC
 from trayline.plans.defaults import RUN_TIME
 from trayline.plans.programme import Programme
 from trayline.plans.sales.extract import COUNTS
 from trayline.plans.statements import Statements
-from trayline.sources.store import Draft, Snapshot
-from trayline.streaming import access, attendance, claims, tills
-from trayline.streaming.runner import WEEK, read_arrivals
+from trayline.sources.store import Draft, Snapshot, publish
+from trayline.sources.tables import literal_table
+from trayline.streaming import access, attendance, claims, logs, tills
+from trayline.streaming.runner import read_arrivals
 
 SQL = Statements()
 STOPS = [None, "before the commit", "after the commit", None]
+FEW_ROWS = 10
 by_seq = itemgetter("seq")
 
 
@@ -33,15 +37,20 @@ def data(spark, odd_dir):
 
 
 @pytest.fixture
-def run(spark, odd_dir, tmp_path, output, stop_at_commit):
-    """Delivers tables in parts, each sorted by the column given for it or else in no order."""
+def run(spark, odd_dir, tmp_path, output, stop_at_commit, monkeypatch):
+    """Delivers tables in parts, each sorted by the column given for it or else in no order.
+
+    The logs are folded in the third batch. The fourth has one row per table, and may write no more
+    than ``FEW_ROWS``.
+    """
+    monkeypatch.setattr(logs, "BATCHES_PER_FOLD", 3)
 
     def deliver(start, **orders):
         parts = {}
         for table, order in orders.items():
             rows = read_rows(odd_dir, table)
             rows = sorted(rows, key=itemgetter(order)) if order else rows
-            parts[table] = batched(rows, -(-len(rows) // len(STOPS)))
+            parts[table] = chain(batched(rows[:-1], -(-len(rows) // 3)), [rows[-1:]])
 
         def catch_up():
             streams = [read_arrivals(spark, tmp_path / table, table) for table in orders]
@@ -56,7 +65,10 @@ def run(spark, odd_dir, tmp_path, output, stop_at_commit):
                     catch_up()
             catch_up()
         stored = Snapshot(spark, output)
-        assert len(stored.labels) == len(STOPS)
+        assert stored.version == len(STOPS) and len(stored.labels) == 1
+        last_files = Path(output).glob(f"*/run={stored.version:06d}-*/**/*.parquet")
+        assert sum(pq.read_metadata(file).num_rows for file in last_files) <= FEW_ROWS
+        assert not any("run=000001" in folder for name in stored for folder in stored.folders(name))
         return stored
 
     return deliver
@@ -105,7 +117,7 @@ def test_the_highest_line_of_a_school_day_wins(run, odd_dir):
         rejected += None in key
         latest[key] = (*key, line["seq"], members, absent, present, versions[key])
     expected = [row for key, row in latest.items() if None not in key]
-    assert_same_rows(stored.read("latest_attendance").drop(WEEK).collect(), expected)
+    assert_same_rows(attendance.LATEST_ATTENDANCE.read(stored).collect(), expected)
     assert stored.read("rejected_lines").count() == rejected
 
 
@@ -122,7 +134,7 @@ def test_school_days_are_revised_by_whichever_side_comes_later(run, odd_dir):
         + ("waiting" if present is None else "over" if any(excess) else "clear",)
         for (school, day, present), excess in days.items()
     ]
-    assert_same_rows(stored.read("school_days").drop(WEEK).collect(), expected)
+    assert_same_rows(attendance.SCHOOL_DAYS.read(stored).collect(), expected)
 
 
 def test_lines_count_whether_they_come_before_or_after_their_header(run, data, odd_dir):
@@ -138,7 +150,9 @@ def test_lines_count_whether_they_come_before_or_after_their_header(run, data, o
         counts.update({name: row[name] for name in COUNTS})
     stored = run(start, person_sales=None, person_sales_detail=None)
     expected = [(*key, *counts.values()) for key, counts in hours.items()]
-    assert_same_rows(stored.read("hourly_counts").drop(WEEK).collect(), expected)
+    assert_same_rows(tills.HOURLY_COUNTS.read(stored).collect(), expected)
+    waiting = {row.person_sale_id for row in tills.WAITING_LINES.read(stored).collect()}
+    assert waiting and waiting.isdisjoint(posted)
 
 
 def test_sessions_run_on_across_batches(run, odd_dir):
@@ -167,7 +181,7 @@ def test_streamed_sync_equals_requests_one_by_one(spark, run, data, odd_dir):
         return access.start_sync(requests, initial, out, clock=lambda: RUN_TIME)
 
     stored = run(start, access_requests="seq")
-    accounts = published_directory(stored, initial.roles).accounts_with_roles()
+    accounts = access.current_directory(stored, initial.roles).accounts_with_roles()
     assert_same_rows(accounts.collect(), synced(odd_dir).rows_with_roles())
     rejected = SYNC.rejected(data.table("access_requests"))
     assert_same_rows(stored.read("rejected_requests").collect(), rejected.collect())
@@ -179,3 +193,31 @@ def test_results_of_another_query_are_not_added_to(spark, odd_dir, tmp_path, out
     query = tills.start_sessions(read_arrivals(spark, tmp_path / "inbox", "person_sales"), output)
     with pytest.raises(StreamingQueryException, match="progress folder is gone"):
         query.awaitTermination()
+
+
+@pytest.mark.parametrize(
+    "job, order", [("sessions", "posted_at"), ("claim-alerts", "seq"), ("access", "seq")]
+)
+def test_a_batch_out_of_order_is_refused(spark, data, odd_dir, tmp_path, output, job, order):
+    start, (table,), stored_inputs = STREAMS[job]
+    first, *_, last = sorted(read_rows(odd_dir, table), key=itemgetter(order))
+
+    def deliver(row, name):
+        write_rows(tmp_path / table / name, table, [row])
+        arrivals = read_arrivals(spark, tmp_path / table, table)
+        start(arrivals, *stored_inputs(data), output).awaitTermination()
+
+    deliver(last, "0.parquet")
+    with pytest.raises(StreamingQueryException, match=f"has a {order} below"):
+        deliver(first, "1.parquet")
+    assert Snapshot(spark, output).version == 1
+
+
+def test_a_log_keeps_few_folders_however_many_batches_come(spark, output, monkeypatch):
+    monkeypatch.setattr(logs, "BATCHES_PER_FOLD", 2)
+    totals = logs.Log("totals", logs.summing(["key"]))
+    for batch in range(1, 14):
+        with publish(spark, output) as draft:
+            totals.add(draft, literal_table(spark, [(batch % 2, batch)], "key int, sum bigint"))
+        assert len(draft.folders("totals")) == batch.bit_count()
+    assert sorted(totals.read(Snapshot(spark, output)).collect()) == [(0, 42), (1, 49)]

@@ -5,14 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trayline.functions.columns import holds
 from trayline.functions.roles import is_permanent
 from trayline.operators.joins import join_children, union_all
 from trayline.operators.keyed import first_per_key
 from trayline.sources.schemas import CODE_LISTS, ROLE_ASSIGNMENTS
 from trayline.sources.tables import codes_of_kind, empty_table, read_table
 
-# A flag on the assignments of deleted users whose id lay above all the remaining ones. A sync
-# hands such an id out again, and the newcomer must not inherit the deleted user's roles.
+# A flag on the assignments that a sync found without a user. A deleted user's id may be handed out
+# again, and the newcomer must not inherit their roles.
 OWNER_DELETED = "owner_deleted"
 
 
@@ -34,7 +35,7 @@ class Directory:
         """The directory stored in ``data_dir``."""
         return cls(
             read_table(spark, data_dir, "app_users"),
-            read_table(spark, data_dir, "role_assignments"),
+            read_table(spark, data_dir, "role_assignments", OWNER_DELETED),
             read_roles(spark, data_dir),
         )
 
@@ -47,7 +48,8 @@ class Directory:
 
     def owner_deleted(self) -> Column:
         """Whether an earlier sync found that an assignment's user had been deleted."""
-        return F.col(OWNER_DELETED) if OWNER_DELETED in self.assignments.columns else F.lit(False)
+        is_recorded = OWNER_DELETED in self.assignments.columns
+        return holds(F.col(OWNER_DELETED)) if is_recorded else F.lit(False)
 
     def held_assignments(self) -> DataFrame:
         """The assignments that belong to the user whose id they carry, if there is one."""

@@ -13,13 +13,13 @@ and on a few running values over the e-mail's earlier requests, so all steps can
 side, even for a shared mailbox that sends a third of the requests.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trayline.functions.columns import holds
 from trayline.functions.roles import is_permanent
 from trayline.functions.text import differs_ignoring_case
 from trayline.operators.joins import lookup_join
@@ -116,10 +116,15 @@ class SyncPlan:
         )
 
     def updated_assignments(self) -> DataFrame:
-        """The stored assignments after the batch. Those of no stored user keep their values."""
+        """The stored assignments after the batch.
+
+        Those of no stored user keep their values and are flagged, so that they stay nobody's.
+        """
         moved = self.changes.where("role_changed").select("user_id", "new_role_id")
-        deleted = self.before.owner_deleted() | holds(F.col("user_id") > self.last_user_id)
-        return lookup_join(self.before.assignments, moved, ["user_id"], "left").select(
+        owners = self.before.users.select("user_id", F.lit(True).alias("has_owner"))
+        owners = owners.join(moved, "user_id", "left")
+        deleted = self.before.owner_deleted() | F.col("has_owner").isNull()
+        return lookup_join(self.before.assignments, owners, ["user_id"], "left").select(
             "role_assignment_id",
             F.coalesce(F.when(~deleted, F.col("new_role_id")), "role_id").alias("role_id"),
             "user_id",
@@ -135,6 +140,11 @@ class SyncPlan:
             F.lit(False).alias(OWNER_DELETED),
         )
 
+    def largest_ids_after(self) -> tuple[int, int]:
+        """The largest user id and assignment id after the batch."""
+        added = self.changes.where(F.col("user_id").isNull()).count()
+        return self.last_user_id + added, self.last_assignment_id + added
+
     def after(self) -> Directory:
         """The whole directory after the batch."""
         return Directory(
@@ -144,8 +154,16 @@ class SyncPlan:
         )
 
 
-def plan_sync(requests: DataFrame, directory: Directory, run_time: datetime) -> SyncPlan:
-    """Work out what the accepted sync requests, in ``seq`` order, do to the directory."""
+def plan_sync(
+    requests: DataFrame,
+    directory: Directory,
+    run_time: datetime,
+    largest_ids: Sequence[int] | None = None,
+) -> SyncPlan:
+    """Work out what the accepted sync requests, in ``seq`` order, do to the directory.
+
+    It may be just the part that the requests name, given the ``largest_ids`` of the whole.
+    """
     role_changed = F.col("old_role_id") != F.col("new_role_id")
     text_changed = F.coalesce("new_name", "new_title").isNotNull()
     net_changes = (
@@ -163,7 +181,9 @@ def plan_sync(requests: DataFrame, directory: Directory, run_time: datetime) ->
         )
     )
     changes, last_ids = in_parallel(
-        requests.sparkSession, lambda: materialize(net_changes), directory.largest_ids
+        requests.sparkSession,
+        lambda: materialize(net_changes),
+        lambda: largest_ids or directory.largest_ids(),
     )
     arrivals = number_rows(changes.where(F.col("user_id").isNull()), "first_seq", "arrival_no")
     return SyncPlan(directory, changes, arrivals, *last_ids, run_time.strftime(STAMP_FORMAT))

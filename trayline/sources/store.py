@@ -29,7 +29,8 @@ _MANIFESTS = "_manifests"
 class Snapshot:
     """What was published in an output folder at the moment of looking.
 
-    ``labels`` names the loads or batches that the folder has taken in, oldest first.
+    ``labels`` names the loads that the folder has taken in, oldest first, or a stream's last batch.
+    ``notes`` holds a few small facts that a job has committed with its tables.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -42,6 +43,7 @@ class Snapshot:
             manifest = json.loads(newest.read_text())
         self.version: int = manifest["version"]
         self.labels: list[str] = manifest["labels"]
+        self.notes: dict = manifest.get("notes", {})
         self._tables: dict[str, dict] = manifest["tables"]
 
     def __contains__(self, name: str) -> bool:
@@ -69,14 +71,10 @@ class Snapshot:
 
     def read_with_run(self, table: str, partitions: Collection[date] | None = None) -> DataFrame:
         """As ``read``, with the id of the ``run`` that wrote each row."""
-        schema = StructType.fromJson(self._entry(table)["schema"]).add("run", "string")
-        folders = self.folders(table)
+        folders = self._entry(table)["folders"]
         if partitions is not None:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*folders).select(*schema.names)
+        return self._read_folders(table, folders)
 
     def read_or_empty(
         self, table: str, schema: StructType, partitions: Collection[date] | None = None
@@ -93,6 +91,14 @@ class Snapshot:
             unused += [f"{self.root}/{name}/{run}" for run in runs if run not in current]
         return unused
 
+    def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._entry(table)["schema"]).add("run", "string")
+        if not folders:
+            return empty_table(self.spark, schema)
+        base = f"{self.root}/{table}"
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
+
     def _entry(self, name: str) -> dict:
         if name not in self:
             raise FileNotFoundError(f"Nothing called {name} has been published in {self.root}")
@@ -140,15 +146,23 @@ class Draft(Snapshot):
         writes, self._put_off = self._put_off, None
         in_parallel(self.spark, *writes)
 
-    def written_partitions(self, table: str) -> set[date]:
-        """The dates under which this draft wrote rows of a partitioned table."""
-        return {_partition_of(folder) for folder in self.folders(table) if self._run in folder}
+    def take_out(self, table: str, after_version: int) -> DataFrame:
+        """Leave out of the table what later versions added, and return it for writing anew."""
+        folders = self._entry(table)["folders"]
+        recent = [folder for folder in folders if _version_of(folder) > after_version]
+        self._tables[table]["folders"] = [folder for folder in folders if folder not in recent]
+        return self._read_folders(table, recent).drop("run")
 
     def commit(self, label: str | None = None) -> None:
         """Make every write visible at once. Fail if another run has published meanwhile."""
         if label is not None:
             self.labels.append(label)
-        manifest = {"version": self.version, "labels": self.labels, "tables": self._tables}
+        manifest = {
+            "version": self.version,
+            "labels": self.labels,
+            "notes": self.notes,
+            "tables": self._tables,
+        }
         pending = Location(self.spark, f"{self.root}/{_MANIFESTS}/{self._run}.pending")
         pending.write_text(json.dumps(manifest))
         pending.move_to(f"{self.root}/{_MANIFESTS}/{self.version:010d}.json")
@@ -182,5 +196,9 @@ def publish(spark: SparkSession, root: str, label: str | None = None) -> Iterato
     draft.commit(label)
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix("run=").partition("-")[0])
+
+
 def _partition_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])

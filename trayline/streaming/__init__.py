@@ -1,9 +1,9 @@
 """The audit, the meal counts and the access sync as Structured Streaming queries.
 
 Each ``start_*`` function takes streaming DataFrames and an output folder, and returns the running
-query. Read the results at any time with ``Snapshot(spark, output).read(table)``.
+query. Its module names the tables that it keeps; read one at any time with
+``table.read(Snapshot(spark, output))``.
 
 Rows arrive weeks late and none may be dropped, so there are no watermarks. State therefore lives
-on disk: in tables stored by week, of which a batch reads only the weeks that it touches, or in
-RocksDB.
+on disk: in tables to which a batch adds only what it changes, or in RocksDB.
 """

@@ -6,12 +6,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from trayline.plans.access.directory import Directory
-from trayline.plans.access.jobs import draft_directory, published_directory, report_missing_roles
+from trayline.plans.access.directory import Directory, email_key
+from trayline.plans.access.jobs import report_missing_roles
 from trayline.plans.access.requests import SYNC
 from trayline.plans.access.sync import plan_sync
-from trayline.sources.store import Draft
-from trayline.streaming.runner import start_publishing
+from trayline.session import materialize
+from trayline.sources.store import Draft, Snapshot
+from trayline.streaming.logs import Keys, Log, replacing, stamped
+from trayline.streaming.runner import require_order, start_publishing
+
+USERS = Log("user_versions", replacing("user_id"))
+ASSIGNMENTS = Log("assignment_versions", replacing("role_assignment_id"))
+REJECTED_REQUESTS = Log("rejected_requests")
 
 
 def start_sync(
@@ -21,17 +27,43 @@ def start_sync(
     interval: str | None = None,
     clock: Callable[[], datetime] = datetime.now,
 ) -> StreamingQuery:
-    """Keep ``users`` and ``role_assignments`` current, starting from the ``initial`` directory.
+    """Keep ``USERS`` and ``ASSIGNMENTS`` current, starting from the ``initial`` directory.
 
-    Batches must come in ``seq`` order; the rows and ids are then those of one sync over all the
-    requests. Invalid ones go to ``rejected_requests``. ``clock`` gives each batch's stamp.
+    Batches must come in ``seq`` order, or the query fails; the rows and ids are then those of one
+    sync over all the requests. Invalid ones go to ``REJECTED_REQUESTS``. The first batch stores the
+    whole directory, and later ones only the rows that they change. ``clock`` gives each batch's
+    stamp.
     """
     report_missing_roles(initial.roles)
 
     def apply_requests(batch: DataFrame, draft: Draft) -> None:
-        current = published_directory(draft, initial.roles) if "users" in draft else initial
+        require_order(batch, draft, "seq")
+        is_first = USERS.name not in draft
+        before = initial if is_first else _named_accounts(batch, draft, initial.roles)
+        plan = plan_sync(batch, before, clock(), draft.notes.get("largest_ids"))
+        draft.notes["largest_ids"] = plan.largest_ids_after()
+        written = plan.after() if is_first else _changed_rows(before, plan.after())
         with draft.together():
-            draft_directory(draft, plan_sync(batch, current, clock()).after())
-            draft.append("rejected_requests", SYNC.rejected(batch))
+            USERS.add(draft, stamped(written.users, draft))
+            ASSIGNMENTS.add(draft, stamped(written.assignments, draft))
+            REJECTED_REQUESTS.add(draft, SYNC.rejected(batch))
 
     return start_publishing(requests, output, apply_requests, interval)
+
+
+def current_directory(stored: Snapshot, roles: DataFrame) -> Directory:
+    """The directory after the batches so far."""
+    return Directory(USERS.read(stored), ASSIGNMENTS.read(stored), roles)
+
+
+def _named_accounts(batch: DataFrame, stored: Snapshot, roles: DataFrame) -> Directory:
+    """The part of the directory that a batch's e-mails lead to. No sync changes those links."""
+    emails = Keys.of(batch.select(email_key().alias("email_key")).dropna())
+    users = materialize(USERS.current(emails.pick(USERS.entries(stored), email_key())))
+    held = Keys.of(users.select("user_id")).pick(ASSIGNMENTS.entries(stored), "user_id")
+    return Directory(users, materialize(ASSIGNMENTS.current(held)), roles)
+
+
+def _changed_rows(before: Directory, after: Directory) -> Directory:
+    users = after.users.subtract(before.users)
+    return Directory(users, after.assignments.subtract(before.assignments), after.roles)

@@ -16,38 +16,40 @@ from trayline.plans.attendance.consolidation import (
 from trayline.plans.claims.audit import is_over, meals_over, with_attendance
 from trayline.plans.claims.cleaning import CLAIM_DAY, clean_claims
 from trayline.sources.store import Draft
-from trayline.streaming.runner import (
-    WEEK,
-    interleave,
-    rows_of,
-    start_publishing,
-    upsert_by_week,
-    with_week,
-)
+from trayline.streaming.logs import Keys, Log, replacing, stamped, summing, weeks_of
+from trayline.streaming.runner import interleave, rows_of, start_publishing
+
+
+def _highest_lines(lines: DataFrame) -> DataFrame:
+    figures = ("seq", "membership", "absences", "attendance")
+    return lines.groupBy("feed", *SCHOOL_DAY).agg(
+        *(F.max_by(figure, "seq").alias(figure) for figure in figures),
+        F.sum("version_count").alias("version_count"),
+    )
+
+
+LATEST_ATTENDANCE = Log("attendance_versions", _highest_lines)
+REJECTED_LINES = Log("rejected_lines")
+
+SCHOOL_DAYS = Log("school_day_versions", replacing(*CLAIM_DAY))
+CLAIM_TALLIES = Log("claim_tallies", summing([*CLAIM_DAY, "total_meal_count"]), "sale_date")
+FEED_LINES = Log("feed_lines", day="att_date")
 
 
 def start_upsert(feeds: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep in ``latest_attendance`` the highest-``seq`` line of each feed, school and day.
+    """Keep in ``LATEST_ATTENDANCE`` the highest-``seq`` line of each feed, school and day.
 
     ``version_count`` says how many lines there have been for it. No schools are merged. Lines
-    without a name or a readable date go to ``rejected_lines``.
+    without a name or a readable date go to ``REJECTED_LINES``.
     """
     faults = {"no_name": F.col("school_name").isNull(), "no_date": F.col("att_date").isNull()}
 
-    def keep_latest(lines: DataFrame) -> DataFrame:
-        figures = ("seq", "membership", "absences", "attendance")
-        return lines.groupBy("feed", *SCHOOL_DAY, WEEK).agg(
-            *(F.max_by(figure, "seq").alias(figure) for figure in figures),
-            F.sum("version_count").alias("version_count"),
-        )
-
     def upsert(batch: DataFrame, draft: Draft) -> None:
         checked = clean_feed_lines(batch).withColumn("reason", first_label(faults))
         lines = with_students_present(checked.where(F.col("reason").isNull()).drop("reason"))
-        versions = with_week(lines, "att_date").withColumn("version_count", F.lit(1).cast("bigint"))
         with draft.together():
-            draft.append("rejected_lines", checked.dropna(subset=["reason"]))
-            upsert_by_week(draft, "latest_attendance", versions, keep_latest)
+            REJECTED_LINES.add(draft, checked.dropna(subset=["reason"]))
+            LATEST_ATTENDANCE.add(draft, lines.withColumn("version_count", F.lit(1)))
 
     return start_publishing(feeds, output, upsert, interval)
 
@@ -59,25 +61,29 @@ def start_two_sided_audit(
     interval: str | None = None,
     rule: MergeRule = MergeRule(),
 ) -> StreamingQuery:
-    """Keep in ``school_days`` the audit state of each school day that has claims.
+    """Keep in ``SCHOOL_DAYS`` the audit state of each school day that has claims.
 
     Its ``status`` is waiting until attendance is known, and then over or clear. A late feed line
     may outrank or add to the figure and so revise the day, which a stream-to-stream join could not
-    do. So both sides are kept, claims as a tally of their counts, and touched weeks are redone.
+    do. So both sides are kept, claims as a tally of their counts, and each batch redoes the school
+    days that it names.
     """
 
     def revise(batch: DataFrame, draft: Draft) -> None:
         claims = clean_claims(rows_of(batch, "sales")).dropna(subset=list(CLAIM_DAY))
-        tallies = claims.groupBy(*CLAIM_DAY, "total_meal_count").count()
+        tallies = claims.select(*CLAIM_DAY, "total_meal_count", F.lit(1).alias("count"))
         lines = clean_feed_lines(rows_of(batch, "feeds")).dropna(subset=list(SCHOOL_DAY))
         with draft.together():
-            draft.append("claim_tallies", with_week(tallies, "sale_date"), WEEK)
-            draft.append("feed_lines", with_week(lines, "att_date"), WEEK)
+            CLAIM_TALLIES.add(draft, tallies)
+            FEED_LINES.add(draft, lines)
 
-        weeks = draft.written_partitions("claim_tallies") | draft.written_partitions("feed_lines")
-        attendance = school_day_records(draft.read("feed_lines", weeks), rule)
-        days = _audit_days(draft.read("claim_tallies", weeks), attendance)
-        draft.replace_partitions("school_days", days, WEEK, weeks)
+        counted_day = (rule.school_name(), "att_date")
+        named = Keys.of(claims.select(*CLAIM_DAY).union(lines.select(*counted_day)))
+        weeks = weeks_of(named.rows, "sale_date")
+        all_lines = named.pick(FEED_LINES.entries(draft, weeks), *counted_day)
+        all_tallies = named.pick(CLAIM_TALLIES.entries(draft, weeks), *CLAIM_DAY)
+        days = _audit_days(all_tallies, school_day_records(all_lines, rule))
+        SCHOOL_DAYS.add(draft, stamped(days, draft))
 
     return start_publishing(interleave(sales=sales, feeds=feeds), output, revise, interval)
 
@@ -85,7 +91,7 @@ def start_two_sided_audit(
 def _audit_days(tallies: DataFrame, school_days: DataFrame) -> DataFrame:
     days = (
         with_attendance(tallies, school_days, "left")
-        .groupBy(*CLAIM_DAY, WEEK)
+        .groupBy(*CLAIM_DAY)
         .agg(
             F.sum("count").alias("claim_count"),
             F.max("attendance").alias("attendance"),

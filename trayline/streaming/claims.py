@@ -1,5 +1,9 @@
 """Acting on claims as they arrive. Each query takes a stream of raw sales lines."""
 
+from collections.abc import Callable, Collection
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,34 +12,36 @@ from trayline.functions.columns import first_label
 from trayline.operators.ordered import total, with_preceding
 from trayline.plans.claims.audit import audited_claims, find_issues
 from trayline.plans.claims.cleaning import CLAIM_COLUMNS, SCHOOL_MEAL, clean_claims
-from trayline.session import materialize
+from trayline.session import materialize, scratch_folder
 from trayline.sources.store import Draft
-from trayline.streaming.runner import (
-    WEEK,
-    interleave,
-    rows_of,
-    start_publishing,
-    touched_weeks,
-    with_week,
-)
+from trayline.streaming.logs import WEEK, Keys, Log, replacing, stamped, weeks_of, with_week
+from trayline.streaming.runner import interleave, require_order, rows_of, start_publishing
+
+ISSUES = Log("issues")
+CLAIMS, REJECTED_CLAIMS = Log("claims"), Log("rejected_claims")
+ALERTS = Log("alerts")
+RUNNING_TOTALS = Log("running_total_versions", replacing(*SCHOOL_MEAL), "sale_date")
 
 
 def start_audit(
     sales: DataFrame, school_days: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each over-claim to ``issues``, going by attendance as it is when the query starts."""
-    issues = find_issues(clean_claims(sales), _figures(school_days))
-    return start_publishing(
-        issues, output, lambda batch, draft: draft.append("issues", batch), interval
-    )
+    """Add each over-claim to ``ISSUES``, going by attendance as it is when the query starts."""
+    figures_of = _figures_by_week(school_days)
+
+    def audit(batch: DataFrame, draft: Draft) -> None:
+        claims = clean_claims(batch)
+        ISSUES.add(draft, find_issues(claims, figures_of(weeks_of(claims, "sale_date"))))
+
+    return start_publishing(sales, output, audit, interval)
 
 
 def start_deduplication(
     sales: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each distinct claim to ``claims`` once, however late a copy of it comes.
+    """Add each distinct claim to ``CLAIMS`` once, however late a copy of it comes.
 
-    A corrected count is a new claim. Lines without a school or date go to ``rejected_claims``.
+    A corrected count is a new claim. Lines without a school or date go to ``REJECTED_CLAIMS``.
     """
     faults = {"no_name": F.col("school_name").isNull(), "no_date": F.col("sale_date").isNull()}
     checked = clean_claims(sales).withColumn("reason", first_label(faults))
@@ -55,8 +61,8 @@ def start_deduplication(
     def append_both(batch: DataFrame, draft: Draft) -> None:
         batch = materialize(batch)
         with draft.together():
-            for table in batch.columns:
-                draft.append(table, rows_of(batch, table))
+            for table in (CLAIMS, REJECTED_CLAIMS):
+                table.add(draft, rows_of(batch, table.name))
 
     return start_publishing(results, output, append_both, interval)
 
@@ -64,15 +70,17 @@ def start_deduplication(
 def start_running_alerts(
     sales: DataFrame, school_days: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append to ``alerts`` the claim that first takes a school meal's total above attendance.
+    """Add to ``ALERTS`` the claim that first takes a school meal's total above attendance.
 
-    Batches must come in ``seq`` order. Later claims neither withdraw nor repeat an alert. The
-    table ``running_totals`` holds each school meal's claims so far, summed into one.
+    Batches must come in ``seq`` order, or the query fails. Later claims neither withdraw nor repeat
+    an alert. ``RUNNING_TOTALS`` holds each school meal's claims so far, summed into one.
     """
-    figures = _figures(school_days)
+    figures_of = _figures_by_week(school_days)
 
     def add_claims(batch: DataFrame, draft: Draft) -> None:
-        claims = audited_claims(clean_claims(batch), figures).select(
+        require_order(batch, draft, "seq")
+        weeks = weeks_of(clean_claims(batch), "sale_date")
+        claims = audited_claims(clean_claims(batch), figures_of(weeks)).select(
             *SCHOOL_MEAL,
             "attendance",
             "seq",
@@ -80,10 +88,12 @@ def start_running_alerts(
             F.col("total_meal_count").alias("meals"),
             F.lit(False).alias("alerted"),
         )
-        claims = materialize(with_week(claims, "sale_date"))
-        weeks = touched_weeks(claims)
-        so_far = draft.read_or_empty("running_totals", claims.schema, weeks)
-        totals = materialize(_add_up(so_far.unionByName(claims)))
+        claims = materialize(claims)
+        if RUNNING_TOTALS.name in draft:
+            named = Keys.of(claims.select(*SCHOOL_MEAL))
+            so_far = named.pick(RUNNING_TOTALS.entries(draft, weeks), *SCHOOL_MEAL)
+            claims = claims.unionByName(RUNNING_TOTALS.current(so_far))
+        totals = materialize(_add_up(claims))
 
         crossed = F.col("crossing_seq").isNotNull()
         alerts = totals.where(crossed & ~F.col("alerted")).select(
@@ -95,15 +105,19 @@ def start_running_alerts(
         )
         state = totals.withColumn("alerted", F.col("alerted") | crossed).select(*claims.columns)
         with draft.together():
-            draft.append("alerts", alerts)
-            draft.replace_partitions("running_totals", state, WEEK, weeks)
+            ALERTS.add(draft, alerts)
+            RUNNING_TOTALS.add(draft, stamped(state, draft))
 
     return start_publishing(sales, output, add_claims, interval)
 
 
-def _figures(school_days: DataFrame) -> DataFrame:
-    """Attendance worked out once, and not again for every batch."""
-    return materialize(school_days.select("school_name", "att_date", "attendance"))
+def _figures_by_week(school_days: DataFrame) -> Callable[[Collection[date]], DataFrame]:
+    """Work out attendance once, and return a reader of just the weeks that a batch needs."""
+    spark = school_days.sparkSession
+    figures = school_days.select("school_name", "att_date", "attendance")
+    stored = Draft(spark, scratch_folder(spark, "attendance"))
+    stored.replace("figures", with_week(figures, "att_date"), WEEK)
+    return partial(stored.read, "figures")
 
 
 def _add_up(claims: DataFrame) -> DataFrame:
@@ -114,7 +128,7 @@ def _add_up(claims: DataFrame) -> DataFrame:
     line_count = F.zeroifnull("lines_before") + F.col("lines")
     running_total = F.zeroifnull("meals_before") + F.col("meals")
     crossing_seq = F.when(running_total > F.col("attendance"), F.col("seq"))
-    return running.groupBy(*SCHOOL_MEAL, "attendance", WEEK).agg(
+    return running.groupBy(*SCHOOL_MEAL, "attendance").agg(
         F.max("seq").alias("seq"),
         F.sum("lines").alias("lines"),
         F.sum("meals").alias("meals"),

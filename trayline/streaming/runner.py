@@ -1,21 +1,16 @@
 """Reading arriving files, and publishing each micro-batch exactly once."""
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trayline.functions.columns import ColumnOrName, as_column
-from trayline.functions.dates import week_monday
 from trayline.operators.joins import union_all
-from trayline.session import default_settings, temporary_scratch, tune_session
+from trayline.session import default_settings, temporary_scratch
 from trayline.sources.schemas import TABLES
 from trayline.sources.store import Draft
 
-WEEK = "week_monday"
-
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,11 +20,14 @@ STATE_SETTINGS = {
 }
 
 
+class OutOfOrderError(ValueError):
+    """A batch reaches back before rows that the stream has already acted on."""
+
+
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive under ``folder``, with the declared schema of ``table``."""
-    tune_session(spark)
     reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
@@ -61,6 +59,8 @@ def start_publishing(
             return
         with temporary_scratch(batch.sparkSession):
             apply_batch(batch, draft)
+        # Only the last batch can be replayed.
+        draft.labels.clear()
         draft.commit(label)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -79,20 +79,11 @@ def rows_of(batch: DataFrame, stream: str) -> DataFrame:
     return batch.where(F.col(stream).isNotNull()).select(f"{stream}.*")
 
 
-def with_week(rows: DataFrame, day: ColumnOrName) -> DataFrame:
-    """Add the column by which streamed tables are stored."""
-    return rows.withColumn(WEEK, week_monday(as_column(day).cast("date")))
-
-
-def touched_weeks(rows: DataFrame) -> set[date]:
-    """The weeks that ``rows`` fall in. The calendar bounds their number, not the data."""
-    return set(rows.agg(F.collect_set(WEEK)).first()[0])
-
-
-def upsert_by_week(
-    draft: Draft, table: str, arrived: DataFrame, merge: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Rewrite the weeks that ``arrived`` touches as the ``merge`` of stored and arrived rows."""
-    weeks = touched_weeks(arrived)
-    stored = draft.read_or_empty(table, arrived.schema, weeks)
-    draft.replace_partitions(table, merge(stored.unionByName(arrived)), WEEK, weeks)
+def require_order(batch: DataFrame, draft: Draft, column: str) -> None:
+    """Raise ``OutOfOrderError`` if ``column`` lies below its highest value in an earlier batch."""
+    mark = draft.notes.get(f"highest_{column}")
+    earlier = F.lit(mark).cast(batch.schema[column].dataType)
+    highest = F.greatest(F.max(column), earlier).cast("string")
+    is_late, draft.notes[f"highest_{column}"] = batch.agg(F.min(column) < earlier, highest).first()
+    if is_late:
+        raise OutOfOrderError(f"A batch has a {column} below {mark}, which an earlier one reached")

@@ -18,17 +18,21 @@ from trayline.plans.sales.extract import (
 )
 from trayline.session import materialize
 from trayline.sources.store import Draft, Snapshot
-from trayline.streaming.runner import (
-    WEEK,
-    interleave,
-    rows_of,
-    start_publishing,
-    upsert_by_week,
-    with_week,
-)
+from trayline.streaming.logs import Log, summing
+from trayline.streaming.runner import interleave, require_order, rows_of, start_publishing
 
 SESSION_GAP = timedelta(minutes=15)
 
+_HOUR = ("campus", "meal_type", "hour_start")
+_per_sale = summing(["person_sale_id", "meal_type"])
+
+HOURLY_COUNTS = Log("hourly_count_increments", summing(_HOUR))
+HEADERS = Log("headers")
+# Lines stop waiting through an entry that is their negative, and the two then cancel out.
+WAITING_LINES = Log("waiting_lines", lambda lines: _per_sale(lines).where("line_count != 0"))
+
+CLOSED_SESSIONS = Log("closed_sessions")
+
 
 def start_hourly_counts(
     headers: DataFrame,
@@ -38,30 +42,28 @@ def start_hourly_counts(
     output: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep in ``hourly_counts`` the reimbursable student meals per campus, meal type and hour.
+    """Keep in ``HOURLY_COUNTS`` the reimbursable student meals per campus, meal type and hour.
 
     A line is counted in the batch in which both it and its header are known. Until then it stays
-    in ``waiting_lines``; afterwards it is forgotten, so only the smaller side, ``headers``, grows.
+    in ``WAITING_LINES``; afterwards it is forgotten, so only the smaller side, ``HEADERS``, grows.
     """
-    keys = ["campus", "meal_type", "hour_start", WEEK]
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*keys).agg(*summed_counts())
 
     def count_meals(batch: DataFrame, draft: Draft) -> None:
         arrived = till_items(rows_of(batch, "lines"), code_lists).dropna(subset=["sale_id"])
         arrived = arrived.select(F.col("sale_id").alias("person_sale_id"), "meal_type", *COUNTS)
+        arrived = arrived.withColumn("line_count", F.lit(1).cast("bigint"))
         paired = materialize(_pair_up(arrived, rows_of(batch, "headers"), draft))
 
         unpaired = paired.where(F.col("posted_at").isNull())
+        negated = {name: -F.col(name) for name in (*COUNTS, "line_count")}
+        released = paired.where("has_waited").withColumns(negated)
         hour_start = slot_start("posted_at", timedelta(hours=1)).alias("hour_start")
         per_school = till_headers(paired, code_lists).groupBy("school_id", "meal_type", hour_start)
         hours = with_location(per_school.agg(*summed_counts()), schools, code_lists)
-        counts = materialize(with_week(hours, "hour_start").select(*keys, *COUNTS))
         with draft.together():
-            draft.append("headers", rows_of(batch, "headers"))
-            draft.replace("waiting_lines", unpaired.select(*arrived.columns))
-            upsert_by_week(draft, "hourly_counts", counts, add_up)
+            HEADERS.add(draft, rows_of(batch, "headers"))
+            WAITING_LINES.add(draft, unpaired.union(released).select(*arrived.columns))
+            HOURLY_COUNTS.add(draft, hours.select(*_HOUR, *COUNTS))
 
     return start_publishing(interleave(headers=headers, lines=lines), output, count_meals, interval)
 
@@ -71,12 +73,13 @@ def start_sessions(
 ) -> StreamingQuery:
     """Group each campus's sales into sessions that end at a pause of more than ``gap``.
 
-    Batches must come in ``posted_at`` order. A session moves from ``open_sessions`` to
-    ``closed_sessions`` once no later sale can extend it. ``backdated_count`` counts the sales
-    posted on a later day than they were served, as a till that was offline posts them.
+    Batches must come in ``posted_at`` order, or the query fails. A session moves from the table
+    ``open_sessions`` to ``CLOSED_SESSIONS`` once no later sale can extend it. ``backdated_count``
+    counts the sales posted on a later day than they were served, as by a till that was offline.
     """
 
     def extend(batch: DataFrame, draft: Draft) -> None:
+        require_order(batch, draft, "posted_at")
         backdated = holds(F.col("sale_date") < F.col("posted_at").cast("date"))
         sales = batch.where(F.col("buyer_school_id").isNotNull()).select(
             "buyer_school_id",
@@ -90,25 +93,27 @@ def start_sessions(
         is_open = F.col("last_at") + F.lit(gap) >= sessions.agg(F.max("last_at")).scalar()
         with draft.together():
             draft.replace("open_sessions", sessions.where(is_open))
-            draft.append("closed_sessions", sessions.where(~is_open))
+            CLOSED_SESSIONS.add(draft, sessions.where(~is_open))
 
     return start_publishing(headers, output, extend, interval)
 
 
 def all_sessions(stored: Snapshot) -> DataFrame:
     """The sessions so far, closed and open."""
-    return stored.read("closed_sessions").unionByName(stored.read("open_sessions"))
+    return CLOSED_SESSIONS.read(stored).unionByName(stored.read("open_sessions"))
 
 
 def _pair_up(lines: DataFrame, headers: DataFrame, stored: Snapshot) -> DataFrame:
-    """The new and the waiting lines, summed per sale and meal type, with their header if known.
+    """The new lines with their header if it is known, and the waiting ones whose header is new.
 
-    Only a new line can match an earlier header, so only their range of ids is read back.
+    Lines are summed per sale and meal type. Of what is stored, only the range of ids that the other
+    side of the batch has is read back.
     """
-    earlier = in_key_range(stored.read_or_empty("headers", headers.schema), lines, "person_sale_id")
-    return (
-        lines.unionByName(stored.read_or_empty("waiting_lines", lines.schema))
-        .groupBy("person_sale_id", "meal_type")
-        .agg(*summed_counts())
-        .join(headers.unionByName(earlier), "person_sale_id", "left")
+    sale = "person_sale_id"
+    earlier = in_key_range(stored.read_or_empty(HEADERS.name, headers.schema), lines, sale)
+    waiting = in_key_range(stored.read_or_empty(WAITING_LINES.name, lines.schema), headers, sale)
+    new = _per_sale(lines).join(headers.unionByName(earlier), sale, "left")
+    released = WAITING_LINES.current(waiting).join(headers, sale)
+    return new.withColumn("has_waited", F.lit(False)).unionByName(
+        released.withColumn("has_waited", F.lit(True))
     )
