@@ -42,8 +42,19 @@ def expected_cells(data_dir):
 
 
 def documents(stored):
-    folder = Path(stored.path("documents"))
-    return {file.name: file.read_bytes().decode() for file in folder.iterdir()}
+    """The text of each stored file, by the name that the table of notices gives for it."""
+    names = dict(stored.read("notices").select("document_key", "document_name").collect())
+    files = list(Path(stored.path("documents")).glob("document_key=*/part-*"))
+    assert len(files) == len(names)
+    return {names[file.parent.name.partition("=")[2]]: file.read_bytes().decode() for file in files}
+
+
+def joined_pieces(pieces):
+    """Each school's pieces in one text, a line each."""
+    texts = defaultdict(str)
+    for school, _, text in sorted(pieces.collect()):
+        texts[school] += text + "\n"
+    return texts
 
 
 @pytest.fixture
@@ -79,7 +90,7 @@ def test_audit_of_untidy_files_finds_routes_and_stores_the_issues(spark, files,
         "email_preview_Alder College Preparatory_2024-04-15.html",
         "email_preview_Birch College Preparatory_2024-04-18.html",
         "email_preview_Cedar Academy_2024-04-16.html",
-        "email_preview_Dogwood%2C East%2FWest College Preparatory_2024-04-15.html",
+        "email_preview_Dogwood, East/West College Preparatory_2024-04-15.html",
     }
     skipped = stored.read("schools_without_contact").collect()
     assert skipped == [("Elm College Preparatory", "WEST", 1)]
@@ -98,7 +109,7 @@ def test_audit_of_untidy_files_finds_routes_and_stores_the_issues(spark, files,
     }
     (merged,) = Path(stored.path("cleaned_feeds")).glob("feed=3/*.csv")
     _, record = merged.read_text().splitlines()
-    assert record == "1\tElm College Preparatory\t2024-04-15\t300\t2\t298"
+    assert record == "5\tElm College Preparatory\t2024-04-15\t300\t2\t298"
 
 
 def test_stopped_audit_changes_nothing_and_rerun_is_equal(spark, files, output, stop_at_commit):
@@ -116,8 +127,8 @@ def test_audit_runs_on_a_file_system_that_is_not_local(spark, files, remote):
     files = jobs.AuditFiles(f"{remote}/input/sales.csv", f"{remote}/input/contacts.csv", feeds)
     jobs.run_compliance_audit(spark, files, f"{remote}/output", RUN_DATE)
     stored = Snapshot(spark, f"{remote}/output")
-    written = read_document_lines(spark, stored.path("documents")).select("file_name").distinct()
-    assert_same_rows(written.collect(), stored.read("notices").select("file_name").collect())
+    written = read_document_lines(spark, stored.path("documents")).select("document_key").distinct()
+    assert_same_rows(written.collect(), stored.read("notices").select("document_key").collect())
     assert written.count() == 4
 
 
@@ -153,11 +164,11 @@ def test_notices_say_everything_and_equal_their_documents(spark, data_dir, outpu
         assert copied == ([html.escape(notice.cc_name)] if notice.cc_name else [])
     bodies = {notice.school_name: notice.body for notice in notices}
     assert sorted(documents(Snapshot(spark, output)).values()) == sorted(bodies.values())
-    assert dict(steps.notice_bodies(spark, data_dir).collect()) == bodies
+    assert joined_pieces(steps.notice_bodies(spark, data_dir)) == bodies
 
 
 def test_issue_rows_keep_the_order_of_the_sales_file(spark, odd_dir):
-    tables = steps.issue_table_rows(spark, odd_dir).collect()
+    tables = joined_pieces(steps.issue_table_rows(spark, odd_dir)).items()
     assert {school: table_cells(rows) for school, rows in tables} == expected_cells(odd_dir)
 
 
@@ -204,3 +215,12 @@ def test_backfill_resumes_and_one_week_can_be_redone(spark, odd_dir, output):
     assert set(cleared.folders("weekly_review")) < set(finished.folders("weekly_review"))
     with pytest.raises(ValueError, match="Monday"):
         jobs.backfill_weekly_review(early, data.contacts, output, [date(2024, 4, 2)])
+
+
+def test_a_week_that_was_reviewed_half_way_is_redone(spark, odd_dir, output):
+    data = Programme(spark, odd_dir)
+    assert data.issues.where("sale_date = '2024-04-18'").count() > 0
+    until_wednesday = data.issues.where("sale_date < '2024-04-18'")
+    jobs.backfill_weekly_review(until_wednesday, data.contacts, output)
+    finished = jobs.backfill_weekly_review(data.issues, data.contacts, output)
+    assert_matches_sql(finished.read("weekly_review"), odd_dir, SQL["weekly_claim_review"])

@@ -7,7 +7,7 @@ import pytest
 from tests.odd_rows import read_rows, write_rows
 from tests.sample_files import write_sample_files
 from trayline.cli import main
-from trayline.commands import STREAMS
+from trayline.commands import STREAMED_TABLES, STREAMS
 from trayline.sources.store import Snapshot
 
 
@@ -30,15 +30,28 @@ def test_file_commands_publish_and_say_where(spark, tmp_path, output, capsys):
     assert run("audit", *inputs, *options) == 0
     documents = Snapshot(spark, output).path("documents")
     assert f"documents: {documents}" in capsys.readouterr().out
-    assert len(list(Path(documents).iterdir())) == 4
+    assert len(list(Path(documents).glob("document_key=*"))) == 4
 
     assert run("clean-sales", "--sales", files.sales, "--output", output) == 0
     assert run("load-feeds", *feeds, "--output", output) == 0
     assert run("rewrite-dates", *feeds, "--output", output) == 0
+    any_file = ["--file", files.sales, "--date-column", "SaleDate", "--records", "multi-line"]
+    assert run("rewrite-file-dates", *any_file, "--output", output) == 0
     assert run("show", "--output", output) == 0
     assert f"unused: {output}/cleaned_sales/" in capsys.readouterr().out
 
 
+def test_audit_merges_only_the_listed_schools(spark, tmp_path, output):
+    files = write_sample_files(tmp_path / "input")
+    merges = tmp_path / "merges.csv"
+    merges.write_text("Feed,SchoolName,MergedName\n3,Elm Middle School,Fir Academy\n")
+    inputs = ["--sales", files.sales, "--contacts", files.contacts, f"--feed=3={files.feeds[3]}"]
+    options = ["--merge-list", merges, "--run-date", "2024-06-16", "--output", output]
+    assert run("audit", *inputs, *options) == 0
+    issues = Snapshot(spark, output).read("issues").select("seq", "attendance")
+    assert sorted(issues.collect()) == [(9, 199), (10, 199), (11, 99)]
+
+
 @pytest.mark.parametrize(
     "command, table",
     [
@@ -71,6 +84,9 @@ def test_every_stream_can_be_started(spark, odd_dir, tmp_path, output, job):
     folders = ["--inbox", tmp_path, "--data", odd_dir, "--output", output]
     assert run("stream", "--job", job, *folders) == 0
     assert len(Snapshot(spark, output).labels) == 1
+    for name, table in STREAMED_TABLES.items():
+        if table.name in Snapshot(spark, output):
+            assert run("show", "--output", output, "--table", name) == 0
 
 
 def test_refusals_are_explained(spark, odd_dir, output, capsys):

@@ -3,16 +3,25 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.conftest import Stopped
+from tests.odd_rows import odd_tables, read_rows, write_tables
 from tests.sample_files import write_sample_files
 from trayline.functions.dates import LoadWindow, load_windows
 from trayline.plans.attendance import jobs as attendance_jobs
-from trayline.plans.attendance.consolidation import MergeRule, consolidate
+from trayline.plans.attendance.consolidation import (
+    MergeList,
+    MergeRule,
+    consolidate,
+    merge_schools,
+)
 from trayline.plans.attendance.feeds import read_feeds
+from trayline.plans.attendance.queries import consolidate_attendance, merge_listed_schools
+from trayline.plans.attendance.steps import lines_to_merge
 from trayline.plans.claims import jobs as claim_jobs
 from trayline.plans.claims.queries import claim_audit_status
 from trayline.plans.sales import jobs as sales_jobs
@@ -20,10 +29,12 @@ from trayline.plans.sales import queries as sales_queries
 from trayline.plans.sales.extract import EXTRACT_COLUMNS
 from trayline.plans.sales.tables import MissingDateError, Period, SalesTables
 from trayline.plans.statements import Statements
+from trayline.sources.delimited import COMMA, TAB, Records
 from trayline.sources.store import Snapshot
-from trayline.sources.tables import MissingColumnsError, read_table
+from trayline.sources.tables import MissingColumnsError, literal_table, read_table
 
 SQL = Statements()
+MERGE_LIST = "feed int, school_name string, merged_name string"
 
 
 def csv_lines(folder):
@@ -43,6 +54,88 @@ def test_merge_rule_is_a_parameter(spark):
         consolidate(feeds.drop("membership"))
 
 
+def test_a_list_merges_only_its_schools_in_any_feeds(spark):
+    lines = [(1, "Elm Low"), (1, "Elm High"), (1, "Oak Low"), (2, "Elm Low"), (3, "Elm Low")]
+    feeds = spark.createDataFrame(
+        [(seq, feed, name, "2024-04-15", 100, 1.25) for seq, (feed, name) in enumerate(lines)],
+        ["seq", "feed", "school_name", "att_date", "membership", "absences"],
+    )
+    entries = [(1, "Elm Low", "Elm"), (1, "Elm High", "Elm"), (2, "Elm Low", "Elm")] * 2
+    merged = merge_schools(feeds, MergeList(literal_table(spark, entries, MERGE_LIST)))
+    assert sorted(merged.select("seq", "school_name", "attendance", "line_count").collect()) == [
+        (0, "Elm", 198, 2),
+        (2, "Oak Low", 99, 1),
+        (3, "Elm", 99, 1),
+        (4, "Elm Low", 99, 1),
+    ]
+    torn = MergeList(literal_table(spark, [*entries, (1, "Elm Low", "Oak")], MERGE_LIST))
+    with pytest.raises(Exception, match="Two merged names are listed for Elm Low"):
+        merge_schools(feeds, torn).collect()
+
+
+def test_lines_are_split_by_a_list_of_names(spark, odd_dir):
+    merges = MergeList(literal_table(spark, [(5, "Oak Academy", "Oak")], MERGE_LIST))
+    split = lines_to_merge(spark, odd_dir, merges=merges).select("seq", "is_merged")
+    assert dict(split.collect()) == {
+        line["seq"]: (line["feed"], line["school_name"]) == (5, "Oak Academy")
+        for line in read_rows(odd_dir, "attendance_feeds")
+    }
+
+
+@pytest.mark.parametrize("query", [consolidate_attendance, merge_listed_schools])
+@pytest.mark.parametrize("column", ["membership", "absences"])
+def test_a_stored_feed_table_without_a_count_column_is_refused(spark, tmp_path, query, column):
+    data_dir = write_tables(tmp_path, odd_tables(seed=1))
+    stored = tmp_path / "attendance_feeds.parquet"
+    pq.write_table(pq.read_table(stored).drop_columns(column), stored)
+    with pytest.raises(MissingColumnsError, match=column):
+        query(spark, data_dir)
+
+
+def test_a_feed_with_the_wrong_separator_is_refused(spark, tmp_path, output):
+    (tmp_path / "feed.txt").write_text("SCHOOLNAME,ATTDATE,MEMBERSHIP\nOak,2024-04-15,5\n")
+    with pytest.raises(MissingColumnsError, match="no known column"):
+        attendance_jobs.load_feeds(spark, {1: str(tmp_path / "feed.txt")}, output)
+
+
+def test_feeds_without_seq_are_numbered_on_from_the_others(spark, tmp_path):
+    paths = write_sample_files(tmp_path / "in").feeds
+    Path(paths[2]).write_text("SEQ\tSCHOOLNAME\tATTDATE\tMEMBERSHIP\tABSENCES\n3\tOak\t\t\t\n")
+    lines = read_feeds(spark, paths).lines.select("seq", "feed")
+    assert sorted(lines.collect()) == list(enumerate([2] + [1] * 4 + [3] * 2 + [5] * 6, 3))
+
+
+@pytest.mark.parametrize(
+    "records, rewritten",
+    [
+        ("", ""),
+        (
+            '007,4/15/2024,1," a ""b"", c ",4/15/2024,\n,soon,,,,\n',
+            '007\t2024-04-15\t1\t" a ""b"", c "\t4/15/2024\t\n""\t\t\t\t\t\n',
+        ),
+    ],
+)
+def test_rewriting_any_file_changes_only_its_dates(spark, tmp_path, records, rewritten):
+    header = "SCHOOLID, Day,Qty.Sold,Note,note,\n"
+    path = tmp_path / "any.csv"
+    path.write_text(header + records)
+    for separator, name in ((COMMA, "once"), (TAB, "twice")):
+        path = attendance_jobs.rewrite_file_dates(spark, path, separator, "Day", tmp_path / name)
+        (file,) = Path(path).glob("part-*")
+        assert file.read_text() == header.replace(",", "\t") + rewritten
+
+
+def test_rewriting_any_file_refuses_bad_arguments_before_writing(spark, tmp_path, output):
+    sales = write_sample_files(tmp_path / "in").sales
+    with pytest.raises(MissingColumnsError, match="Day"):
+        attendance_jobs.rewrite_file_dates(spark, sales, COMMA, "Day", output)
+    with pytest.raises(FileNotFoundError):
+        attendance_jobs.rewrite_file_dates(spark, f"{sales}.old", COMMA, "SaleDate", output)
+    with pytest.raises(ValueError, match="overlaps"):
+        attendance_jobs.rewrite_file_dates(spark, sales, COMMA, "SaleDate", sales)
+    assert not Path(output).exists()
+
+
 def test_feed_load_names_the_missing_feed(spark, tmp_path, output):
     stored = attendance_jobs.load_feeds(spark, write_sample_files(tmp_path / "in").feeds, output)
     report = stored.read("load_report").drop("path").collect()
@@ -52,8 +145,9 @@ def test_feed_load_names_the_missing_feed(spark, tmp_path, output):
 def test_rewriting_dates_twice_changes_nothing(spark, odd_dir, tmp_path):
     feeds = read_table(spark, odd_dir, "attendance_feeds")
     once = attendance_jobs.store_with_iso_dates(feeds, str(tmp_path / "once"))
-    twice = attendance_jobs.rewrite_dates(spark, once, str(tmp_path / "twice"))
-    assert_same_rows(*(read_feeds(spark, paths).lines.collect() for paths in (once, twice)))
+    written = Records.AS_WRITTEN
+    twice = attendance_jobs.rewrite_dates(spark, once, str(tmp_path / "twice"), records=written)
+    assert_same_rows(*(read_feeds(spark, one, written).lines.collect() for one in (once, twice)))
     with pytest.raises(ValueError, match="overlaps"):
         attendance_jobs.rewrite_dates(spark, once, once[3])
 

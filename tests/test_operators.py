@@ -13,7 +13,7 @@ from tests import slow_ways
 from tests.comparing import assert_same_rows
 from trayline.operators import edit_distance, ordered
 from trayline.operators.baskets import frequent_pairs
-from trayline.operators.clustering import k_means, nearest_centre
+from trayline.operators.clustering import UnsettledError, k_means, nearest_centre
 from trayline.operators.components import connected_components
 from trayline.operators.histograms import with_median, with_percentile
 from trayline.operators.joins import flag_matches, join_children
@@ -249,3 +249,22 @@ def test_k_means_uses_as_many_centres_as_it_can(spark, xs):
     points = spark.createDataFrame([(x, 0.0) for x in xs], ["x", "y"])
     nearest = points.select(nearest_centre("x", "y", k_means(points, 4)))
     assert {row[0] for row in nearest.collect()} == set(range(len(set(xs))))
+
+
+def test_k_means_reports_centres_that_have_not_settled(spark):
+    points = spark.range(100).selectExpr("double(id * id)", "0d")
+    with pytest.raises(UnsettledError):
+        k_means(points, 4, cells_per_side=1, max_passes=3)
+
+
+def test_a_short_text_makes_no_patterns_for_long_ones_that_begin_like_it(spark, monkeypatch):
+    patterned, with_patterns = [], edit_distance._with_patterns
+
+    def recording(rows, name, max_edits):
+        patterned.extend(row[name] for row in rows.collect())
+        return with_patterns(rows, name, max_edits)
+
+    monkeypatch.setattr(edit_distance, "_with_patterns", recording)
+    long = spark.range(2000).select(F.concat(F.lit("star "), F.md5(F.col("id").cast("string"))))
+    links = edit_distance.connecting_links(long.union(texts(spark, ["star", "stars"])), 2)
+    assert links.collect() == [("star", "stars")] and set(patterned) == {"star", "stars"}

@@ -1,24 +1,33 @@
 """The shape of the plans: what is pruned, and that a hot key never lands in one task."""
 
 import re
+from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.odd_rows import read_rows
 from trayline import catalog
+from trayline.operators import salting
 from trayline.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_children
 from trayline.operators.ordered import GROUP_ROWS_SETTING, number_rows, number_within
-from trayline.operators.salting import SEARCH_BYTES_SETTING, find_hot_keys, salted_join
+from trayline.operators.salting import find_hot_keys, salted_join
 from trayline.plans.claims.queries import claim_review_sample, over_claims
 from trayline.plans.defaults import REPORT_END, REPORT_START
 from trayline.plans.notices.queries import school_contact_routing
+from trayline.plans.programme import Programme
+from trayline.plans.sales.exclusions import count_by_reason
 from trayline.plans.sales.extract import meal_extract, person_rows
 from trayline.plans.sales.tables import Period, SalesTables
 from trayline.plans.statements import Statements
 from trayline.session import tune_session
 from trayline.sources.schemas import TABLES
 from trayline.sources.tables import read_table
+from trayline.streaming.claims import start_audit
+from trayline.streaming.runner import read_arrivals
 
 # Thresholds scaled down to the test data, with no table small enough to broadcast.
 AS_IF_LARGE = {
@@ -49,44 +58,107 @@ def final_plan(rows, capsys):
     return capsys.readouterr().out.split("\n+- == Initial Plan")[0]
 
 
-def with_hot_row(spark, data_dir, folder, table, row):
-    """A copy of the tables in which one row of ``table`` occurs 200,000 times more."""
-    for name in TABLES.keys() - {table}:
+def with_added_rows(spark, data_dir, folder, **rows):
+    """A copy of the tables with 60,000 more rows in each named one, in several files.
+
+    A row's values may be columns over ``id``, which counts up from 1,000.
+    """
+    for name in TABLES.keys() - rows.keys():
         (folder / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
-    rows = read_table(spark, data_dir, table)
-    copies = spark.range(200_000).select(
-        *(F.lit(row.get(field.name)).cast(field.dataType) for field in rows.schema)
-    )
-    rows.union(copies).write.parquet(str(folder / f"{table}.parquet"))
+    for name, row in rows.items():
+        stored = read_table(spark, data_dir, name)
+        copies = spark.range(1_000, 61_000, numPartitions=16).select(
+            *(F.lit(row.get(field.name)).cast(field.dataType) for field in stored.schema)
+        )
+        stored.union(copies).write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 
 
 def largest_task_share(rows):
-    # Summing the new column keeps the optimizer from dropping the step that makes it.
-    tasks = rows.withColumn("task", F.spark_partition_id()).groupBy("task")
-    sizes = [size for _, size, _ in tasks.agg(F.count("*"), F.sum("number")).collect()]
+    # Hashing all columns keeps the optimizer from dropping the steps that make them.
+    tasks = rows.groupBy(F.spark_partition_id())
+    sizes = [row[1] for row in tasks.agg(F.count("*"), F.max(F.xxhash64(*rows.columns))).collect()]
     return max(sizes) / sum(sizes)
 
 
-def test_audit_splits_a_hot_school_day(spark, small_dir, tmp_path, configure, capsys):
-    claim = {"campus": "Oak", "site": "Academy", "sale_date": "2024-04-17", "total_meal_count": 1}
-    data_dir = with_hot_row(spark, small_dir, tmp_path, "meal_claims", claim)
-    configure(AS_IF_LARGE)
-    assert "SortMergeJoin(skew=true)" in final_plan(over_claims(spark, data_dir), capsys)
+@pytest.fixture
+def only_salting(configure):
+    """Leaves it to the library to split hot keys: nothing is broadcast unasked, or replanned."""
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.files.minPartitionNum": "32"})
+
+
+@pytest.fixture(params=["one sale", "one campus"])
+def skewed_sales(request, spark, odd_dir, tmp_path, only_salting):
+    """Sales tables in which one sale or one campus has nearly all lines of both entry methods."""
+    school = next(row for row in read_rows(odd_dir, "schools") if row["region_id"] == 101)
+    own_id = F.col("id")
+    sale = 1_000 if request.param == "one sale" else own_id
+    school_id = F.when(own_id == sale, school["school_id"]).otherwise(own_id)
+    codes = {"meal_type_id": 201, "menu_item_id": 1001, "price_type_id": 301, "buyer_grade_id": 401}
+    dates = {"transaction_date": REPORT_START, "sale_date": REPORT_START}
+    data_dir = with_added_rows(
+        spark,
+        odd_dir,
+        tmp_path,
+        bulk_sales={"bulk_sale_id": own_id, "school_id": school_id, **dates, **codes},
+        bulk_summary_sales={"bulk_sale_id": sale, "meal_count": 1, **codes},
+        person_sales={"person_sale_id": own_id, "buyer_school_id": school_id, **dates, **codes},
+        person_sales_detail={"person_sale_id": sale, "sale_count": 1, **codes},
+    )
+    tables = SalesTables.read(spark, data_dir)
+    return replace(tables, code_lists=F.broadcast(tables.code_lists))
 
 
-def test_extract_splits_a_hot_sale(spark, odd_dir, tmp_path, configure, capsys):
-    codes = {"meal_type_id": 201, "menu_item_id": 1001, "price_type_id": 301}
-    line = {"person_sale_id": 7, "sale_count": 1, **codes}
-    data_dir = with_hot_row(spark, odd_dir, tmp_path, "person_sales_detail", line)
-    configure(AS_IF_LARGE)
-    plan = final_plan(person_rows(SalesTables.read(spark, data_dir)), capsys)
-    assert "SortMergeJoin(skew=true) [sale_id" in plan
+@pytest.fixture
+def hot_day_dir(spark, odd_dir, tmp_path):
+    """Tables in which one school day has nearly all claims, each of them an issue."""
+    issue = over_claims(spark, odd_dir).where("school_name = 'Oak Academy'").first()
+    claim = {"campus": "Oak", "site": "Academy", "sale_date": str(issue.sale_date)}
+    claim |= {"seq": F.col("id"), "total_meal_count": 999}
+    return with_added_rows(spark, odd_dir, tmp_path, meal_claims=claim)
+
+
+def test_audit_splits_a_hot_school_day(spark, hot_day_dir, only_salting):
+    assert largest_task_share(over_claims(spark, hot_day_dir)) < 1 / 3
+
+
+def test_streamed_audit_splits_a_hot_school_day(spark, hot_day_dir, only_salting, output):
+    sales = read_arrivals(spark, f"{hot_day_dir}/meal_claims.parquet", "meal_claims")
+    start_audit(sales, Programme(spark, hot_day_dir).school_days, output).awaitTermination()
+    sizes = [pq.read_metadata(file).num_rows for file in Path(output).glob("issues/*/*.parquet")]
+    assert sum(sizes) > 60_000 and max(sizes) < sum(sizes) / 3
+
+
+def test_extract_and_its_reports_split_hot_sales_and_schools(skewed_sales, monkeypatch):
+    extract = meal_extract(skewed_sales)
+    assert extract.count() > 60_000 and largest_task_share(extract) < 1 / 3
+
+    shares = []
+
+    def measured_join(*arguments):
+        joined = salted_join(*arguments)
+        shares.append(largest_task_share(joined) if joined.count() > 50_000 else 0)
+        return joined
+
+    for module in ("tables", "exclusions", "extract"):
+        monkeypatch.setattr(f"trayline.plans.sales.{module}.salted_join", measured_join)
+    skewed_sales.in_region("NVAL")
+    count_by_reason(skewed_sales)
+    person_rows(skewed_sales)
+    assert len(shares) == 8 and 0 < max(shares) < 1 / 3
+
+
+def test_every_hot_key_is_found_however_many_tasks_there_are(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "150"})
+    monkeypatch.setattr(salting, "ROWS_PER_SAMPLED_ROW", 3)
+    rows = spark.range(130_000).select((F.col("id") % 130).alias("key"))
+    assert len(find_hot_keys(rows, ["key"])) == 130
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_spreads_identical_rows_and_changes_no_result(spark, configure, how):
-    configure(AS_IF_LARGE | {SEARCH_BYTES_SETTING: "0", "spark.sql.adaptive.enabled": "false"})
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
     key = F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 3 != 0, F.col("id"))
     rows = spark.range(90_000, numPartitions=16).select(key.alias("key"))
     lookup = spark.range(50_000).selectExpr("int(id) AS key", "id AS number")

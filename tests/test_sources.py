@@ -1,22 +1,24 @@
 """Delimited files, documents and published output folders."""
 
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.comparing import assert_same_rows
 from tests.conftest import Stopped
 from trayline.session import in_parallel, materialize, shared_folder, temporary_scratch
-from trayline.sources import delimited
-from trayline.sources.delimited import COMMA, TAB, read_delimited, write_delimited
-from trayline.sources.documents import file_name, read_document_lines, write_documents
+from trayline.sources.delimited import COMMA, TAB, Records, read_delimited, write_delimited
+from trayline.sources.documents import document_key, read_document_lines, write_documents
 from trayline.sources.locations import Location, refuse_overlap
 from trayline.sources.store import Draft, Snapshot, publish
-from trayline.sources.tables import MissingColumnsError
+from trayline.sources.tables import MissingColumnsError, read_table
 
 MONDAY, TUESDAY = date(2024, 4, 15), date(2024, 4, 16)
 
@@ -36,46 +38,67 @@ def text_file(folder: Path, text: str, name: str = "input.csv") -> str:
     return str(folder / name)
 
 
-@pytest.fixture(params=["small files", "large files"])
-def any_size(request, monkeypatch, configure):
-    if request.param == "large files":
-        monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 10)
-        configure({"spark.sql.files.maxPartitionBytes": "300"})
+@pytest.fixture(params=[Records.ONE_PER_LINE, Records.MULTI_LINE])
+def records(request, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    return request.param
 
 
 @pytest.mark.parametrize("separator", [COMMA, TAB])
-def test_text_reads_back_exactly(spark, schema, output, separator, any_size):
+@pytest.mark.parametrize("kind", [Records.MULTI_LINE, Records.AS_WRITTEN])
+def test_text_reads_back_exactly(spark, schema, output, separator, kind):
     rows = [(seq, text, seq or None) for seq, text in enumerate([*AWKWARD, "", None])]
     write_delimited(spark.createDataFrame(rows, schema), output, separator)
-    read = read_delimited(spark, output, schema, separator, keep_empty_text=True)
+    read = read_delimited(spark, output, schema, separator, kind, keep_empty_text=True)
     assert_same_rows(read.collect(), rows)
 
 
-def test_columns_are_found_by_name_in_an_untidy_header(spark, schema, tmp_path, any_size):
+def test_columns_are_found_by_name_in_an_untidy_header(spark, schema, tmp_path, records):
     text = '\ufeffMeals,,  SCHOOLNAME ,Note,SEQ\r\n7,0,"Oak, East",x,1\r\n,1,"",y,2\r\n'
-    read = read_delimited(spark, text_file(tmp_path, text), schema)
+    read = read_delimited(spark, text_file(tmp_path, text), schema, COMMA, records)
     assert read.collect() == [(1, "Oak, East", 7), (2, None, None)]
     assert read.select("school_name").where("meals = 7").collect() == [("Oak, East",)]
 
 
-def test_lines_without_seq_are_numbered_in_file_order(spark, schema, tmp_path, any_size):
+def test_lines_without_seq_are_numbered_in_file_order(spark, schema, tmp_path, records):
     for name, numbers in (("b.csv", range(101, 401)), ("a.csv", range(1, 101))):
         text_file(tmp_path, "SchoolName,Meals\n" + "".join(f"Oak,{n}\n" for n in numbers), name)
-    read = read_delimited(spark, tmp_path, schema)
+    read = read_delimited(spark, tmp_path, schema, COMMA, records)
     assert sorted(read.collect()) == [(n, "Oak", n) for n in range(1, 401)]
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "seq,meals,school_name\n1,5,Oak\r\n2,6,Elm\r\n",
+        "seq,meals,school_name\r\n1,5,Oak\n2,6,Elm\n",
+        "seq,meals,school_name\r\n1,5,Oak\r\n2,6,Elm\n",
+        "seq,meals,school_name\n1,5,Oak\n   \n2,6,Elm\n",
+    ],
+)
+def test_untidy_line_ends_never_reach_a_cell(spark, schema, tmp_path, text):
+    path, expected = text_file(tmp_path, text), [(1, "Oak", 5), (2, "Elm", 6)]
+    assert read_delimited(spark, path, schema).collect() == expected
+    with suppress(PySparkException, Py4JJavaError):
+        assert read_delimited(spark, path, schema, COMMA, Records.MULTI_LINE).collect() == expected
+
+
+def test_an_undeclared_line_break_in_a_cell_stops_the_read(spark, schema, tmp_path):
+    path = text_file(tmp_path, 'seq,meals,school_name\n1,5,"Oak\nEast"\n')
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_delimited(spark, path, schema).select("school_name").collect()
+
+
 def test_a_file_with_only_a_header_is_empty(spark, schema, tmp_path):
     assert read_delimited(spark, text_file(tmp_path, "SchoolName,Meals\n"), schema).collect() == []
 
 
-def test_a_large_file_is_shared_between_tasks(spark, schema, tmp_path, monkeypatch, configure):
-    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 1000)
+def test_a_file_is_shared_between_tasks_despite_a_stray_quote(spark, schema, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    path = text_file(tmp_path, "seq,school_name,meals\n" + '1,"Oak, East",2\n' * 500)
-    read = read_delimited(spark, path, schema)
+    lines = 'seq,school_name,meals\n0,12" Oak,1\n' + '1,"Oak, East",2\n' * 500
+    read = read_delimited(spark, text_file(tmp_path, lines), schema)
     assert read.select(F.spark_partition_id()).distinct().count() > 5
-    assert read.count() == 500
+    assert dict(read.groupBy("school_name").count().collect()) == {'12" Oak': 1, "Oak, East": 500}
 
 
 def test_missing_files_and_columns_are_errors(spark, schema, tmp_path):
@@ -112,7 +135,7 @@ def test_each_document_gets_its_own_file_with_its_lines_in_order(spark, tmp_path
     names += ["é" * 200 + middle + "é" * 200 for middle in "12"]
     rows = [(name, place, f"{n}.{place}") for n, name in enumerate(names) for place in (10, 2)]
     lines = spark.createDataFrame(rows, ["name", "position", "line"])
-    lines = lines.withColumn("file_name", file_name("name"))
+    lines = lines.withColumn("document_key", document_key("name"))
     folder = f"{tmp_path if mounted else remote}/my documents, 100%"
     write_documents(lines, folder)
 
@@ -120,7 +143,7 @@ def test_each_document_gets_its_own_file_with_its_lines_in_order(spark, tmp_path
     expected = [f"{n}.2\n{n}.10\n" for n in range(len(names))]
     assert sorted(file.read_text() for file in files) == sorted(expected)
     read_back = read_document_lines(spark, folder).collect()
-    assert_same_rows(read_back, lines.select("file_name", "line").collect())
+    assert_same_rows(read_back, lines.select("document_key", "line").collect())
 
 
 def dated(spark, *rows):
@@ -179,3 +202,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_reading_a_table_leaves_the_session_as_it_is(spark, odd_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_table(session, odd_dir, "schools").count()
+    assert session.conf.getAll == before

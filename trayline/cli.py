@@ -11,6 +11,7 @@ from trayline import catalog
 from trayline.commands import COMMANDS, STREAMS
 from trayline.plans.attendance.consolidation import MergeRule
 from trayline.session import build_session, temporary_scratch
+from trayline.sources.delimited import Records
 from trayline.sources.store import Snapshot
 
 
@@ -45,6 +46,17 @@ OPTIONS = {
         "metavar": "N:OLD:NEW",
         "help": "in feed N, count schools whose name ends in OLD with those ending in NEW",
     },
+    "merge_list": {
+        "help": "a comma-separated file of feed, school_name and merged_name, instead of --merge"
+    },
+    "records": {
+        "type": Records,
+        "metavar": "multi-line",
+        "help": "say so if quoted cells hold line breaks; each file is then read by one task",
+    },
+    "file": {"help": "a delimited file with a header, or a folder of them"},
+    "separator": {"help": "the character between its cells; a comma if left out"},
+    "date_column": {"help": "the name of its date column"},
     "date_format": {"action": "append", "help": "a further date pattern, such as dd.MM.yyyy"},
     "run_date": {**_DATE, "help": "the day from which the deadline is counted"},
     "run_time": {**_TIME, "help": "the time with which changed users are stamped"},

@@ -11,12 +11,14 @@ from trayline.functions.dates import LoadWindow
 from trayline.plans.access import jobs as access_jobs
 from trayline.plans.access.directory import Directory, read_roles
 from trayline.plans.attendance import jobs as attendance_jobs
-from trayline.plans.attendance.consolidation import MergeRule
+from trayline.plans.attendance.consolidation import MergeList, MergeRule
 from trayline.plans.claims import jobs as claim_jobs
 from trayline.plans.notices import jobs as notice_jobs
 from trayline.plans.programme import Programme
 from trayline.plans.sales import jobs as sales_jobs
 from trayline.plans.sales.tables import SalesTables
+from trayline.sources.delimited import COMMA, Records, read_delimited
+from trayline.sources.schemas import MERGE_LIST_FILE
 from trayline.sources.store import Snapshot, publish
 from trayline.sources.tables import output_folder, read_table
 from trayline.streaming import access, attendance, claims, tills
@@ -48,6 +50,16 @@ STREAMS = {
     ),
 }
 
+# The tables that streams store as changes, under the names of their current rows.
+STREAMED_TABLES = {
+    "latest_attendance": attendance.LATEST_ATTENDANCE,
+    "school_days": attendance.SCHOOL_DAYS,
+    "running_totals": claims.RUNNING_TOTALS,
+    "hourly_counts": tills.HOURLY_COUNTS,
+    "users": access.USERS,
+    "role_assignments": access.ASSIGNMENTS,
+}
+
 
 def audit(
     spark: SparkSession,
@@ -57,29 +69,57 @@ def audit(
     output: str,
     run_date: date,
     merge: MergeRule = MergeRule(),
+    merge_list: str | None = None,
+    records: Records = Records.ONE_PER_LINE,
 ) -> None:
     """Audit a sales file against attendance feeds, and write a notice per school that is over."""
-    files = notice_jobs.AuditFiles(sales, contacts, dict(feed))
-    published = notice_jobs.run_compliance_audit(spark, files, output, run_date, merge)
+    files = notice_jobs.AuditFiles(sales, contacts, dict(feed), records)
+    merges = merge
+    if merge_list is not None:
+        merges = MergeList(read_delimited(spark, merge_list, MERGE_LIST_FILE, COMMA, records))
+    published = notice_jobs.run_compliance_audit(spark, files, output, run_date, merges)
     published.read("totals").show(100, truncate=False)
 
 
-def clean_sales(spark: SparkSession, sales: str, output: str) -> None:
+def clean_sales(
+    spark: SparkSession, sales: str, output: str, records: Records = Records.ONE_PER_LINE
+) -> None:
     """Rewrite a sales file as claims with a school name and an ISO date."""
-    claim_jobs.clean_sales_file(spark, sales, output)
+    claim_jobs.clean_sales_file(spark, sales, output, records)
 
 
-def load_feeds(spark: SparkSession, feed: Feeds, output: str) -> None:
+def load_feeds(
+    spark: SparkSession, feed: Feeds, output: str, records: Records = Records.ONE_PER_LINE
+) -> None:
     """Load attendance files of differing layouts into one typed table."""
-    published = attendance_jobs.load_feeds(spark, dict(feed), output)
+    published = attendance_jobs.load_feeds(spark, dict(feed), output, records)
     published.read("load_report").show(100, truncate=False)
 
 
 def rewrite_dates(
-    spark: SparkSession, feed: Feeds, output: str, date_format: Sequence[str] = ()
+    spark: SparkSession,
+    feed: Feeds,
+    output: str,
+    date_format: Sequence[str] = (),
+    records: Records = Records.ONE_PER_LINE,
 ) -> None:
     """Rewrite attendance files with ISO dates, changing nothing else."""
-    attendance_jobs.rewrite_dates(spark, dict(feed), output, date_format)
+    attendance_jobs.rewrite_dates(spark, dict(feed), output, date_format, records)
+
+
+def rewrite_file_dates(
+    spark: SparkSession,
+    file: str,
+    date_column: str,
+    output: str,
+    separator: str = COMMA,
+    date_format: Sequence[str] = (),
+    records: Records = Records.ONE_PER_LINE,
+) -> None:
+    """Rewrite any delimited file as tab-separated text, with one column as ISO dates."""
+    attendance_jobs.rewrite_file_dates(
+        spark, file, separator, date_column, output, date_format, records
+    )
 
 
 def extract(
@@ -155,7 +195,9 @@ def stream(
 def show(spark: SparkSession, output: str, table: str | None = None) -> None:
     """Show the first rows of a published table, or the folders that are no longer in use."""
     published = Snapshot(spark, output)
-    if table:
+    if table in STREAMED_TABLES and table not in published:
+        STREAMED_TABLES[table].read(published).show(truncate=60)
+    elif table:
         published.read(table).show(truncate=60)
     else:
         for folder in published.unused_folders():
@@ -167,6 +209,7 @@ COMMANDS = (
     clean_sales,
     load_feeds,
     rewrite_dates,
+    rewrite_file_dates,
     extract,
     load_extract,
     weekly_review,

@@ -11,37 +11,40 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRID_CELLS_PER_SIDE = 64
-STARTS = 32
-MAX_PASSES = 50
-
 # Centres have settled when none moves by more than this share of the points' extent.
 SETTLED = 1e-3
 
 Point = tuple[float, float]
 
 
-def k_means(points: DataFrame, k: int) -> list[Point]:
+class UnsettledError(RuntimeError):
+    """The centres were still moving when the passes ran out."""
+
+
+def k_means(
+    points: DataFrame, k: int, cells_per_side: int = 64, starts: int = 32, max_passes: int = 50
+) -> list[Point]:
     """``k`` centres in sorted order, each nearest to some point; fewer if there are fewer points.
 
-    ``points`` has two columns of moderate numbers without nulls, and is read several times.
+    ``points`` has two columns of moderate numbers without nulls, and is read several times. Raises
+    ``UnsettledError`` if the centres still move after ``max_passes`` over all the points.
     """
     points = points.toDF("x", "y")
     k = points.distinct().limit(k).count()
     if k == 0:
         return []
     extent = points.agg(F.greatest(*(F.max(axis) - F.min(axis) for axis in "xy"))).first()[0] or 1.0
-    cell = F.struct(*(F.floor(F.col(axis) / extent * GRID_CELLS_PER_SIDE) for axis in "xy"))
-    centres = _best_of_many_starts(_group_means(points, cell), k)
+    cell = F.struct(*(F.floor(F.col(axis) / extent * cells_per_side) for axis in "xy"))
+    centres = _best_of_many_starts(_group_means(points, cell), k, starts, max_passes)
 
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         means = [(x, y) for x, y, _ in _group_means(points, nearest_centre("x", "y", centres))]
         if len(means) < k:
             means.append(_farthest_point(points, means))
         elif np.abs(np.subtract(means, centres)).max() <= SETTLED * extent:
-            break
+            return centres
         centres = sorted(means)
-    return centres
+    raise UnsettledError(f"The {k} centres have not settled after {max_passes} passes")
 
 
 def nearest_centre(x: str, y: str, centres: Sequence[Point]) -> Column:
@@ -72,7 +75,9 @@ def _farthest_point(points: DataFrame, centres: Sequence[Point]) -> Point:
     return tuple(points.orderBy(distance.desc(), "x", "y").first())
 
 
-def _best_of_many_starts(cells: Sequence[tuple[float, float, int]], k: int) -> list[Point]:
+def _best_of_many_starts(
+    cells: Sequence[tuple[float, float, int]], k: int, starts: int, max_passes: int
+) -> list[Point]:
     """The centres of the lowest-cost weighted k-means++ run over the grid's occupied cells."""
     places, weights = np.array(cells)[:, :2], np.array(cells)[:, 2]
     random = np.random.default_rng(0)
@@ -85,7 +90,7 @@ def _best_of_many_starts(cells: Sequence[tuple[float, float, int]], k: int) -> l
         while len(centres) < k and chance.any():
             centres = np.vstack([centres, random.choice(places, p=chance / chance.sum())])
             chance = weights * distances(centres).min(axis=1)
-        for _ in range(MAX_PASSES):
+        for _ in range(max_passes):
             nearest = distances(centres).argmin(axis=1)
             members = (nearest == np.unique(nearest)[:, None]) * weights
             means = members @ places / members.sum(axis=1, keepdims=True)
@@ -94,6 +99,6 @@ def _best_of_many_starts(cells: Sequence[tuple[float, float, int]], k: int) -> l
             centres = means
         return centres
 
-    runs = (run() for _ in range(STARTS))
+    runs = (run() for _ in range(starts))
     best = min(runs, key=lambda centres: weights @ distances(centres).min(axis=1))
     return sorted(map(tuple, best.tolist()))

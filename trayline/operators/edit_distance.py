@@ -150,13 +150,13 @@ def _pairs_by_chunk(probes: DataFrame, target_chunks: DataFrame, max_edits: int)
 def _within_reach(
     probes: DataFrame, targets: DataFrame, target_chunks: DataFrame, max_edits: int
 ) -> DataFrame:
-    """The targets that have a rarest chunk of some probe, or about the length of a short probe."""
-    chunks = probes.select(F.explode("chunks").alias("chunk")).distinct()
-    short = probes.where(F.size("chunks") <= max_edits)
-    lengths = short.select(F.explode(_around(F.length("probe"), max_edits)).alias("length"))
-    measured = targets.withColumn("length", F.length("target"))
-    by_chunk = lookup_join(target_chunks, chunks, ["chunk"])
-    by_length = lookup_join(measured, lengths.distinct(), ["length"])
+    """The targets of about some probe's length that, unless it is short, have a rare chunk of it."""
+    lengths = probes.withColumn("size", F.explode(_around(F.length("probe"), max_edits)))
+    is_short, size = F.size("chunks") <= max_edits, F.length("target")
+    short = lengths.where(is_short).select("size").distinct()
+    chunks = lengths.where(~is_short).select(F.explode("chunks").alias("chunk"), "size").distinct()
+    by_chunk = lookup_join(target_chunks.withColumn("size", size), chunks, ["chunk", "size"])
+    by_length = lookup_join(targets.withColumn("size", size), short, ["size"])
     return by_chunk.select("target").union(by_length.select("target")).distinct()
 
 

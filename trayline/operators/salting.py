@@ -23,15 +23,26 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str | None = Non
     spreads work and never changes a result. ``rows`` should be cheap to compute. Given a unique
     ``row_id``, the sample is drawn right at the scan, before any cleaning.
     """
+    (hot_keys,) = find_hot_keys_of_each(rows, [keys], row_id)
+    return hot_keys
+
+
+def find_hot_keys_of_each(
+    rows: DataFrame, key_sets: Sequence[Sequence[str]], row_id: str | None = None
+) -> list[list[int]]:
+    """``find_hot_keys`` for several sets of key columns, from one pass over the rows."""
     if row_id is None:
         sample = rows.sample(1 / ROWS_PER_SAMPLED_ROW, seed=0)
     else:
         sample = rows.where(F.xxhash64(row_id).between(0, 2**64 // ROWS_PER_SAMPLED_ROW))
-    # The rollup's total, which has no key, comes first.
-    counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    half_tasks = 2 * task_count(rows.sparkSession)
-    largest = counts.where("count > 1").orderBy(F.desc("count"), "key").take(half_tasks + 1)
-    return [key for key, count in largest[1:] if count * half_tasks >= largest[0]["count"]]
+    hashes = F.array(*(F.xxhash64(*keys) for keys in key_sets))
+    keyed = sample.select(F.posexplode(hashes).alias("set", "key"))
+    counts = keyed.groupingSets([["set", "key"], []], "set", "key").count().where("count > 1")
+    most = 2 * task_count(rows.sparkSession) * len(key_sets)
+    # The total over all sets, which has no key, comes first.
+    largest = counts.orderBy(F.desc("count"), "key").take(most + 1)
+    hot = [row for row in largest[1:] if row["count"] * most >= largest[0]["count"]]
+    return [[row["key"] for row in hot if row["set"] == n] for n in range(len(key_sets))]
 
 
 def salted_join(

@@ -11,7 +11,9 @@ from trayline.functions.columns import computed_once, holds
 from trayline.functions.counts import finite_or_null, students_present, sum_or_zero, whole_absences
 from trayline.functions.dates import iso_date, parse_date
 from trayline.functions.text import null_if_empty, replace_ending
+from trayline.operators.joins import lookup_join
 from trayline.operators.keyed import first_per_key
+from trayline.operators.salting import find_hot_keys
 from trayline.sources.tables import require_columns
 
 SCHOOL_DAY = ("school_name", "att_date")
@@ -40,6 +42,33 @@ class MergeRule:
         either_ending = name.endswith(self.old_ending) | name.endswith(self.new_ending)
         return (F.col("feed") == self.feed) & holds(either_ending)
 
+    def mark(self, lines: DataFrame) -> DataFrame:
+        """Add each line's ``merged_name``, which is null if its school stays apart."""
+        return lines.withColumn("merged_name", F.when(self.applies(), self.school_name()))
+
+
+@dataclass(frozen=True)
+class MergeList:
+    """Only the listed schools are merged: each ``feed`` and whole ``school_name`` in ``entries``
+    counts under its ``merged_name``.
+
+    Repeated and incomplete entries are ignored. Two merged names for one school are an error.
+    """
+
+    entries: DataFrame
+
+    def mark(self, lines: DataFrame) -> DataFrame:
+        """Add each line's ``merged_name``, which is null if its school stays apart."""
+        keys, name = ["feed", "school_name"], F.min("merged_name")
+        refusal = F.raise_error(F.concat(F.lit("Two merged names are listed for "), "school_name"))
+        agreed = F.when(name == F.max("merged_name"), name).otherwise(refusal)
+        complete = self.entries.dropna(subset=[*keys, "merged_name"])
+        listed = complete.groupBy(keys).agg(agreed.alias("merged_name"))
+        return lookup_join(lines, listed, keys, "left", find_hot_keys(lines, keys, "seq"))
+
+
+Merges = MergeRule | MergeList
+
 
 def clean_feed_lines(feeds: DataFrame) -> DataFrame:
     """Each feed line with a real date, and null for an empty name or non-finite absences.
@@ -57,15 +86,16 @@ def clean_feed_lines(feeds: DataFrame) -> DataFrame:
     )
 
 
-def sum_merged_schools(lines: DataFrame, rule: MergeRule) -> DataFrame:
+def sum_merged_schools(marked: DataFrame) -> DataFrame:
     """One row per merged school and date, with the lowest ``seq`` and the summed counts."""
     return (
-        lines.where(rule.applies() & F.col("att_date").isNotNull())
-        .groupBy("feed", rule.school_name().alias("school_name"), "att_date")
+        marked.where(F.col("merged_name").isNotNull() & F.col("att_date").isNotNull())
+        .groupBy("feed", F.col("merged_name").alias("school_name"), "att_date")
         .agg(
             F.min("seq").alias("seq"),
             sum_or_zero("membership").alias("membership"),
             sum_or_zero("absences").alias("absences"),
+            F.count("*").alias("line_count"),
         )
     )
 
@@ -80,14 +110,32 @@ def with_students_present(lines: DataFrame) -> DataFrame:
     )
 
 
-def consolidate(feeds: DataFrame, rule: MergeRule = MergeRule()) -> DataFrame:
-    """Raw feed lines as attendance records. Apart from merged schools, every line stays one row.
+def merge_schools(feeds: DataFrame, merges: Merges) -> DataFrame:
+    """Raw feed lines as attendance records, each with the ``line_count`` that went into it.
 
-    Absences are made whole after the merge: 1.25 and 1.25 are summed to 2.5, which gives 2.
+    Apart from merged schools, every line stays one row. Absences are made whole after the merge:
+    1.25 and 1.25 are summed to 2.5, which gives 2.
     """
-    single = clean_feed_lines(feeds.where(~rule.applies()))
-    merged = sum_merged_schools(clean_feed_lines(feeds), rule)
-    return with_students_present(single.unionByName(merged))
+    marked = merges.mark(clean_feed_lines(feeds))
+    single = marked.where(F.col("merged_name").isNull()).select(
+        "seq", "feed", *SCHOOL_DAY, "membership", "absences", F.lit(1).alias("line_count")
+    )
+    return with_students_present(single.unionByName(sum_merged_schools(marked)))
+
+
+def consolidate(feeds: DataFrame, merges: Merges = MergeRule()) -> DataFrame:
+    """The attendance records of ``merge_schools``, as the audit stores them."""
+    return merge_schools(feeds, merges).drop("line_count")
+
+
+def campus_merges(campuses: DataFrame, feeds: Sequence[int]) -> MergeList:
+    """The list that merges the middle school of each ``campus`` as the default rule would."""
+    rule = MergeRule()
+    names = [F.concat("campus", F.lit(ending)) for ending in (rule.old_ending, rule.new_ending)]
+    entries = campuses.select(
+        F.explode(F.array(*names)).alias("school_name"), names[1].alias("merged_name")
+    )
+    return MergeList(entries.withColumn("feed", F.explode(F.lit(list(feeds)))))
 
 
 def precedence() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trayline.operators.joins import union_all
 from trayline.session import in_parallel
-from trayline.sources.delimited import TAB, read_delimited, write_delimited
+from trayline.sources.delimited import TAB, Records, number_lines, read_delimited, write_delimited
 from trayline.sources.locations import Location
 from trayline.sources.schemas import FEED_FILE
 from trayline.sources.tables import empty_table
@@ -30,23 +30,30 @@ class LoadedFeeds:
 
 
 def read_feeds(
-    spark: SparkSession, paths: Mapping[int, str], optional: Collection[str] = ("attendance",)
+    spark: SparkSession,
+    paths: Mapping[int, str],
+    records: Records = Records.ONE_PER_LINE,
+    optional: Collection[str] = ("attendance",),
 ) -> LoadedFeeds:
     """Read each feed by its own header. ``paths`` maps a feed's number to its file or folder.
 
     A feed that has not been delivered counts as empty, so that the other schools are still
-    audited. Any other problem is an error, as is lacking a column that is not ``optional``.
+    audited. Any other problem is an error, as is lacking a column that is not ``optional``. Feeds
+    without ``seq`` are numbered on from one to the next, after the highest that any other has.
     """
 
     def read(feed: int) -> DataFrame | None:
         try:
-            return read_delimited(spark, paths[feed], FEED_FILE, TAB, optional=optional)
+            return read_delimited(
+                spark, paths[feed], FEED_FILE, TAB, records, optional=optional, add_seq=False
+            )
         except FileNotFoundError:
             log.warning("Feed %d is missing: nothing lies at %s", feed, paths[feed])
             return None
 
     attempts = in_parallel(spark, *(partial(read, feed) for feed in paths))
     tables = {feed: rows for feed, rows in zip(paths, attempts) if rows is not None}
+    tables |= _number_on(spark, tables)
     numbered = [rows.withColumn("feed", F.lit(feed)) for feed, rows in tables.items()]
     nothing = empty_table(spark, FEED_FILE).withColumn("feed", F.lit(0))
     return LoadedFeeds(
@@ -61,3 +68,16 @@ def write_feeds(lines: DataFrame, folder: str) -> dict[int, str]:
     write_delimited(lines.select(*FEED_COLUMNS), folder, TAB, apart_by="feed")
     written = Location(lines.sparkSession, folder).names("feed=*")
     return {int(name.removeprefix("feed=")): f"{folder}/{name}" for name in written}
+
+
+def _number_on(spark: SparkSession, tables: Mapping[int, DataFrame]) -> dict[int, DataFrame]:
+    """The feeds that lack ``seq``, each with numbers that no other feed has."""
+    lacking = sorted(feed for feed, rows in tables.items() if "seq" not in rows.columns)
+    others = [rows.select("seq") for feed, rows in tables.items() if feed not in lacking]
+    last = (union_all(others).agg(F.max("seq")).first()[0] or 0) if lacking and others else 0
+    counted = in_parallel(spark, *(partial(number_lines, tables[feed]) for feed in lacking))
+    numbered = {}
+    for feed, rows in zip(lacking, counted):
+        numbered[feed] = rows.withColumn("seq", F.col("seq") + last)
+        last += rows.count()
+    return numbered

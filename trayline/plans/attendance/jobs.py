@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.plans.attendance.checks import rule_breaches, with_broken_rules
-from trayline.plans.attendance.consolidation import MergeRule, consolidate, with_iso_dates
+from trayline.plans.attendance.consolidation import (
+    MergeRule,
+    Merges,
+    consolidate,
+    merge_schools,
+    with_iso_dates,
+)
 from trayline.plans.attendance.feeds import read_feeds, write_feeds
-from trayline.sources.locations import refuse_overlap
+from trayline.sources.delimited import TAB, Records, find_column, read_cells, write_cells
+from trayline.sources.locations import Location, refuse_overlap
 from trayline.sources.schemas import FEED_FILE
 from trayline.sources.store import Snapshot, publish
 from trayline.sources.tables import literal_table
@@ -17,14 +24,19 @@ from trayline.sources.tables import literal_table
 log = logging.getLogger(__name__)
 
 
-def load_feeds(spark: SparkSession, paths: Mapping[int, str], output: str) -> Snapshot:
+def load_feeds(
+    spark: SparkSession,
+    paths: Mapping[int, str],
+    output: str,
+    records: Records = Records.ONE_PER_LINE,
+) -> Snapshot:
     """Publish the feed files as one typed table, ``feed_lines``, with a ``load_report``.
 
     Nothing is cleaned, and a column that a sender leaves out is null. The report has each feed's
     path, whether it was found, and its number of lines.
     """
     refuse_overlap(spark, output, paths.values())
-    loaded = read_feeds(spark, paths, optional=FEED_FILE.names)
+    loaded = read_feeds(spark, paths, records, optional=FEED_FILE.names)
     with publish(spark, output) as draft:
         draft.replace("feed_lines", loaded.lines)
         counts = dict(draft.read("feed_lines").groupBy("feed").count().collect())
@@ -38,33 +50,70 @@ def load_feeds(spark: SparkSession, paths: Mapping[int, str], output: str) -> Sn
     return draft
 
 
+def rewrite_file_dates(
+    spark: SparkSession,
+    path: str,
+    separator: str,
+    date_column: str,
+    output: str,
+    further_formats: Sequence[str] = (),
+    records: Records = Records.ONE_PER_LINE,
+) -> str:
+    """Publish any delimited file as tab-separated ``rewritten``, with one column as ISO dates.
+
+    An unreadable date is left empty. The header and all other cells keep their exact text. Returns
+    the new folder.
+    """
+    refuse_overlap(spark, output, [path])
+    dated = _dated_cells(spark, path, separator, date_column, further_formats, records)
+    with publish(spark, output) as draft:
+        write_cells(*dated, draft.new_folder("rewritten"))
+    return draft.path("rewritten")
+
+
 def rewrite_dates(
-    spark: SparkSession, paths: Mapping[int, str], output: str, further_formats: Sequence[str] = ()
+    spark: SparkSession,
+    paths: Mapping[int, str],
+    output: str,
+    further_formats: Sequence[str] = (),
+    records: Records = Records.ONE_PER_LINE,
 ) -> dict[int, str]:
-    """Publish the feed files again with ISO dates and no other change. Returns their new paths.
+    """Publish each delivered feed as ``feed_<n>``, with ISO dates and no other change.
 
     With ``further_formats`` this prepares the feed of a sender whose dates the audit cannot read.
+    Returns the new paths.
     """
     refuse_overlap(spark, output, paths.values())
-    return store_with_iso_dates(read_feeds(spark, paths).lines, output, further_formats)
+    delivered = [feed for feed, path in paths.items() if Location(spark, path).exists()]
+    if missing := sorted(paths.keys() - delivered):
+        log.warning("These feeds are missing: %s", missing)
+    with publish(spark, output) as draft:
+        for feed in delivered:
+            dated = _dated_cells(spark, paths[feed], TAB, "att_date", further_formats, records)
+            write_cells(*dated, draft.new_folder(f"feed_{feed}"))
+    return {feed: draft.path(f"feed_{feed}") for feed in delivered}
 
 
-def store_with_iso_dates(
-    feeds: DataFrame, output: str, further_formats: Sequence[str] = ()
-) -> dict[int, str]:
+def store_with_iso_dates(feeds: DataFrame, output: str) -> dict[int, str]:
     """Publish raw feed lines with ISO dates as tab-separated ``feeds``. Returns their paths."""
-    dated = with_iso_dates(feeds, "att_date", further_formats)
     with publish(feeds.sparkSession, output) as draft:
-        return write_feeds(dated, draft.new_folder("feeds"))
+        return write_feeds(with_iso_dates(feeds, "att_date"), draft.new_folder("feeds"))
 
 
-def store_attendance(feeds: DataFrame, output: str, rule: MergeRule = MergeRule()) -> Snapshot:
+def store_attendance(feeds: DataFrame, output: str, rule: Merges = MergeRule()) -> Snapshot:
     """Publish the consolidated records as the table ``attendance``."""
     with publish(feeds.sparkSession, output) as draft:
         draft.replace("attendance", consolidate(feeds, rule))
     return draft
 
 
+def store_merged(feeds: DataFrame, merges: Merges, output: str) -> Snapshot:
+    """Publish the records as ``merged_attendance``, each with its number of lines."""
+    with publish(feeds.sparkSession, output) as draft:
+        draft.replace("merged_attendance", merge_schools(feeds, merges))
+    return draft
+
+
 def quarantine_bad_lines(feeds: DataFrame, output: str) -> Snapshot:
     """Publish each raw line in ``clean_lines`` or ``quarantined_lines``, with ``rule_counts``."""
     checked = with_broken_rules(feeds)
@@ -76,3 +125,16 @@ def quarantine_bad_lines(feeds: DataFrame, output: str) -> Snapshot:
         breaches = rule_breaches(draft.read("quarantined_lines"))
         draft.replace("rule_counts", breaches.groupBy("feed", "rule_name").count())
     return draft
+
+
+def _dated_cells(
+    spark: SparkSession,
+    path: str,
+    separator: str,
+    date_column: str,
+    further_formats: Sequence[str],
+    records: Records,
+) -> tuple[list[str], DataFrame]:
+    header, cells = read_cells(spark, path, separator, records)
+    dates = cells.columns[find_column(header, date_column, str(path))]
+    return header, with_iso_dates(cells, dates, further_formats)

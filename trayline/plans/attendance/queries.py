@@ -1,16 +1,21 @@
 """Attendance reports over the stored tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trayline.plans.attendance import averages, checks, jobs
-from trayline.plans.attendance.consolidation import MergeRule
+from trayline.plans.attendance.consolidation import MergeRule, Merges, campus_merges
 from trayline.plans.attendance.feeds import read_feeds
+from trayline.plans.defaults import MERGED_FEEDS, MERGED_REGION
 from trayline.plans.programme import Programme
-from trayline.sources.tables import output_folder, read_table
+from trayline.sources.delimited import Records
+from trayline.sources.tables import codes_of_kind, output_folder, read_table
 
 
 def consolidate_attendance(
-    spark: SparkSession, data_dir: str, *, rule: MergeRule = MergeRule(), output: str | None = None
+    spark: SparkSession, data_dir: str, *, rule: Merges = MergeRule(), output: str | None = None
 ) -> DataFrame:
     """Combine the feeds, fold middle schools into their campus's upper school, and store it all."""
     feeds = read_table(spark, data_dir, "attendance_feeds")
@@ -18,13 +23,30 @@ def consolidate_attendance(
     return stored.read("attendance")
 
 
+def merge_listed_schools(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    region: str = MERGED_REGION,
+    feeds: Sequence[int] = MERGED_FEEDS,
+    output: str | None = None,
+) -> DataFrame:
+    """Fold in the middle schools of one region only, in the given feeds, and store the records."""
+    data = Programme(spark, data_dir)
+    regions = codes_of_kind(data.table("code_lists"), "region").where(F.col("region") == region)
+    merges = campus_merges(data.table("schools").join(regions, "region_id", "left_semi"), feeds)
+    output = output_folder(spark, data_dir, output)
+    stored = jobs.store_merged(data.table("attendance_feeds"), merges, output)
+    return stored.read("merged_attendance")
+
+
 def rewrite_feed_dates(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Write each feed as tab-separated text with ISO dates, and read the lines back."""
     feeds = read_table(spark, data_dir, "attendance_feeds")
     paths = jobs.store_with_iso_dates(feeds, output_folder(spark, data_dir, output))
-    return read_feeds(spark, paths).lines
+    return read_feeds(spark, paths, Records.AS_WRITTEN).lines
 
 
 def school_day_attendance(spark: SparkSession, data_dir: str) -> DataFrame:

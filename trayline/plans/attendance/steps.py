@@ -8,6 +8,7 @@ from trayline.functions.dates import parse_date
 from trayline.plans.attendance.consolidation import (
     SCHOOL_DAY,
     MergeRule,
+    Merges,
     clean_feed_lines,
     first_records,
     sum_merged_schools,
@@ -30,10 +31,12 @@ def iso_feed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_iso_dates(feeds, "att_date").select("seq", "att_date")
 
 
-def lines_to_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line, marked as belonging to a merged school or to the rest. Null names are the rest."""
-    merged = MergeRule().applies().alias("is_merged")
-    return _lines(spark, data_dir).select("seq", "feed", "school_name", merged)
+def lines_to_merge(
+    spark: SparkSession, data_dir: str, *, merges: Merges = MergeRule()
+) -> DataFrame:
+    """Each line, marked as merged by a rule or list, or as one of the rest, like null names."""
+    merged = F.col("merged_name").isNotNull().alias("is_merged")
+    return merges.mark(_lines(spark, data_dir)).select("seq", "feed", "school_name", merged)
 
 
 def relabelled_schools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +47,7 @@ def relabelled_schools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_school_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summed membership and absences of merged schools, before absences are made whole."""
-    return sum_merged_schools(_lines(spark, data_dir), MergeRule())
+    return sum_merged_schools(MergeRule().mark(_lines(spark, data_dir))).drop("line_count")
 
 
 def absences_made_whole(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trayline.functions.columns import first_label
 from trayline.operators.joins import flag_matches, lookup_join
-from trayline.operators.salting import find_hot_keys
+from trayline.operators.salting import find_hot_keys, find_hot_keys_of_each
 from trayline.plans.claims.cleaning import CLAIM_COLUMNS, CLAIM_DAY
 
 OVER, WITHIN = "over", "within"
@@ -64,7 +64,8 @@ def audited_claims(claims: DataFrame, school_days: DataFrame) -> DataFrame:
 def with_audit_status(claims: DataFrame, school_days: DataFrame) -> DataFrame:
     """Every claim with its ``status``: over, within, or the first reason it went untested."""
     figures = _figures(school_days).withColumn("day_reported", F.lit(True))
-    matched = lookup_join(claims, figures, CLAIM_DAY, "left", hot_days(claims))
+    busy_days, hot_schools = find_hot_keys_of_each(claims, [CLAIM_DAY, ["school_name"]], "seq")
+    matched = lookup_join(claims, figures, CLAIM_DAY, "left", busy_days)
     reasons = {
         "no_name": F.col("school_name").isNull(),
         "no_date": F.col("sale_date").isNull(),
@@ -74,7 +75,6 @@ def with_audit_status(claims: DataFrame, school_days: DataFrame) -> DataFrame:
         "no_count": F.col("total_meal_count").isNull(),
         OVER: is_over(),
     }
-    hot_schools = find_hot_keys(claims, ["school_name"], "seq")
     flagged = flag_matches(matched, school_days, ["school_name"], "school_reported", hot_schools)
     status = first_label(reasons, WITHIN).alias("status")
     return flagged.select(*CLAIM_COLUMNS, "attendance", status)

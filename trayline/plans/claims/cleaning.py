@@ -13,7 +13,7 @@ SCHOOL_MEAL = (*CLAIM_DAY, "meal_type")
 CLAIM_COLUMNS = ("seq", "school_name", "region", "sale_date", "meal_type", "total_meal_count")
 
 
-def clean_claims(sales: DataFrame) -> DataFrame:
+def clean_claims(sales: DataFrame, *further_columns: str) -> DataFrame:
     """One claim per line, with a school name and a real date. Works on tables and on streams.
 
     Nothing is dropped, merged or trimmed. Empty text and unreadable dates become null.
@@ -23,6 +23,7 @@ def clean_claims(sales: DataFrame) -> DataFrame:
         computed_once(parse_date("sale_date")).alias("sale_date"),
         null_if_empty("meal_type").alias("meal_type"),
         "total_meal_count",
+        *further_columns,
     )
 
 

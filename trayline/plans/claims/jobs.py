@@ -5,19 +5,22 @@ from pyspark.sql import functions as F
 
 from trayline.plans.claims.audit import OVER, WITHIN, with_audit_status
 from trayline.plans.claims.cleaning import clean_claims
-from trayline.sources.delimited import read_delimited, write_delimited
+from trayline.sources.delimited import COMMA, Records, read_delimited, write_delimited
 from trayline.sources.locations import refuse_overlap
 from trayline.sources.schemas import SALES_FILE
 from trayline.sources.store import Snapshot, publish
 
 
-def clean_sales_file(spark: SparkSession, sales_path: str, output: str) -> DataFrame:
+def clean_sales_file(
+    spark: SparkSession, sales_path: str, output: str, records: Records = Records.ONE_PER_LINE
+) -> DataFrame:
     """Publish the sales file as comma-separated ``cleaned_sales``, and return what was stored."""
     refuse_overlap(spark, output, [sales_path])
-    claims = clean_claims(read_delimited(spark, sales_path, SALES_FILE))
+    claims = clean_claims(read_delimited(spark, sales_path, SALES_FILE, COMMA, records))
     with publish(spark, output) as draft:
         write_delimited(claims, draft.new_folder("cleaned_sales"))
-    return read_delimited(spark, draft.path("cleaned_sales"), claims.schema)
+    stored = draft.path("cleaned_sales")
+    return read_delimited(spark, stored, claims.schema, COMMA, Records.AS_WRITTEN)
 
 
 def store_audit_status(claims: DataFrame, school_days: DataFrame, output: str) -> Snapshot:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trayline.plans.attendance.consolidation import with_iso_dates
 from trayline.plans.claims.audit import is_over, match_claims, meals_over
 from trayline.plans.programme import Programme
-from trayline.sources.delimited import COMMA, TAB, read_delimited, write_delimited
+from trayline.sources.delimited import COMMA, TAB, Records, read_delimited, write_delimited
 from trayline.sources.schemas import SALES_FILE
 from trayline.sources.store import publish
 from trayline.sources.tables import output_folder, read_table
@@ -55,4 +55,4 @@ def claim_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 def _export(rows: DataFrame, output: str, name: str, separator: str) -> DataFrame:
     with publish(rows.sparkSession, output) as draft:
         write_delimited(rows, draft.new_folder(name), separator)
-    return read_delimited(rows.sparkSession, draft.path(name), rows.schema, separator)
+    return read_delimited(draft.spark, draft.path(name), rows.schema, separator, Records.AS_WRITTEN)

@@ -10,6 +10,9 @@ RUN_DATE = RUN_TIME.date()
 
 FEED_NUMBERS = (1, 2, 3, 4, 5)
 
+MERGED_REGION = "BASN"
+MERGED_FEEDS = (3, 5)
+
 REPORT_START = date(2024, 4, 17)
 REPORT_END = date(2024, 4, 19)
 REPORT_REGION = "NVAL"

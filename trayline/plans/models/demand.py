@@ -69,15 +69,18 @@ def with_features(planned: DataFrame) -> DataFrame:
     return planned.withColumns({"weekday": F.weekday("sale_date"), "exposure": F.lit(1.0)})
 
 
-def fit_demand(training: DataFrame) -> FactorModel:
-    """Learn each series' size, each item's appeal and each weekday's effect from past services."""
+def fit_demand(training: DataFrame, max_surprise: float = MAX_SURPRISE) -> FactorModel:
+    """Learn each series' size, each item's appeal and each weekday's effect from past services.
+
+    A count is learnt from as if it were within the factor ``max_surprise`` of its prediction.
+    """
     training = with_features(training).withColumn("observed", F.col("meals"))
     return (
         FactorModel.overall(training)
         .with_factor(training, "series", SERIES, prior_rows=0)
-        .with_factor(training, "item", ["menu_item"], max_surprise=MAX_SURPRISE)
-        .with_factor(training, "weekday", ["weekday"], max_surprise=MAX_SURPRISE)
-        .with_factor(training, "series", SERIES, prior_rows=0, max_surprise=MAX_SURPRISE)
+        .with_factor(training, "item", ["menu_item"], max_surprise=max_surprise)
+        .with_factor(training, "weekday", ["weekday"], max_surprise=max_surprise)
+        .with_factor(training, "series", SERIES, prior_rows=0, max_surprise=max_surprise)
     )
 
 

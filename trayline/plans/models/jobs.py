@@ -16,13 +16,15 @@ from trayline.sources.store import publish
 from trayline.sources.tables import literal_table
 
 
-def forecast_demand(services: DataFrame, cutoff: date, output: str) -> DataFrame:
+def forecast_demand(
+    services: DataFrame, cutoff: date, output: str, max_surprise: float = demand.MAX_SURPRISE
+) -> DataFrame:
     """The services from ``cutoff`` on, each with its true ``meals`` and the ``predicted`` ones."""
     services = materialize(services)
     training = services.where(F.col("sale_date") < cutoff)
     planned = demand.with_features(services.where(F.col("sale_date") >= cutoff))
     with publish(services.sparkSession, output) as draft:
-        demand.fit_demand(training).save(draft)
+        demand.fit_demand(training, max_surprise).save(draft)
         model = FactorModel.load(draft)
         forecast = model.predict(planned)
         compared = demand.with_baseline(forecast, training, model.rate)

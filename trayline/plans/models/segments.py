@@ -25,10 +25,10 @@ def participation_rates(audited: DataFrame) -> DataFrame:
     return days.withColumns(apart).groupBy("school_name").agg(*means).dropna()
 
 
-def with_segment(rates: DataFrame, count: int = 4) -> DataFrame:
-    """Add each school's ``segment``, numbered from 0 by rising breakfast rate."""
+def with_segment(rates: DataFrame, count: int = 4, **search: int) -> DataFrame:
+    """Add each school's ``segment``, from 0 by rising breakfast rate. ``k_means`` gets ``search``."""
     rates = materialize(rates)
-    centres = k_means(rates.select(*RATES.values()), count)
+    centres = k_means(rates.select(*RATES.values()), count, **search)
     return rates.withColumn("segment", nearest_centre(*RATES.values(), centres))
 
 

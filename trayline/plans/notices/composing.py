@@ -14,7 +14,7 @@ from trayline.functions.columns import holds
 from trayline.functions.dates import week_monday
 from trayline.functions.text import fill_template
 from trayline.operators.joins import lookup_join
-from trayline.operators.ordered import concat_within
+from trayline.operators.ordered import concat_within, number_within
 from trayline.plans.notices import wording
 from trayline.plans.notices.routing import ADDRESS_COLUMNS, route
 from trayline.session import materialize
@@ -77,8 +77,8 @@ def with_body(notices: DataFrame, issues: DataFrame) -> DataFrame:
     return joined.select(*NOTICE_COLUMNS, body.alias("body"))
 
 
-def document_lines(notices: DataFrame, issues: DataFrame) -> DataFrame:
-    """The same bodies line by line under each notice's ``file_name``, for ``write_documents``."""
+def document_lines(notices: DataFrame, issues: DataFrame, key: str) -> DataFrame:
+    """The same bodies piece by piece: each ``line`` with its ``position`` and its notice's ``key``."""
 
     def line(section: int, seq: Column, text: Column) -> Column:
         position = F.struct(F.lit(section).alias("section"), seq.cast("bigint").alias("seq"))
@@ -86,10 +86,22 @@ def document_lines(notices: DataFrame, issues: DataFrame) -> DataFrame:
 
     frame = F.array(line(1, F.lit(0), wording.opening()), line(3, F.lit(0), wording.closing()))
     row = F.array(line(2, F.col("seq"), wording.issue_row()))
-    listed = lookup_join(issues, notices.select("school_name", "file_name"), ["school_name"])
-    return notices.select("file_name", F.inline(frame)).unionByName(
-        listed.select("file_name", F.inline(row))
-    )
+    listed = lookup_join(issues, notices.select("school_name", key), ["school_name"])
+    return notices.select(key, F.inline(frame)).unionByName(listed.select(key, F.inline(row)))
+
+
+def numbered_issue_rows(issues: DataFrame) -> DataFrame:
+    """Each issue's HTML table row as ``text``, at its ``position`` in its school's table, from 1."""
+    numbered = number_within(issues, ["school_name"], "seq", "position")
+    return numbered.select("school_name", "position", wording.issue_row().alias("text"))
+
+
+def body_pieces(notices: DataFrame, issues: DataFrame) -> DataFrame:
+    """Each notice's body as pieces of bounded size: the opening at 0, the issues, the closing."""
+    rows = numbered_issue_rows(issues).join(notices, "school_name", "left_semi")
+    openings = notices.select("school_name", F.lit(0), wording.opening())
+    closings = notices.select("school_name", F.col("issue_count") + 1, wording.closing())
+    return rows.union(openings).union(closings)
 
 
 def as_messages(notices: DataFrame) -> DataFrame:
@@ -99,9 +111,12 @@ def as_messages(notices: DataFrame) -> DataFrame:
 
 
 def weekly_headings(issues: DataFrame, contacts: DataFrame) -> DataFrame:
-    """One routed heading per school and Monday-to-Sunday week, with a short list of its issues."""
+    """One routed heading per school and Monday-to-Sunday week, with a short list of its issues.
+
+    ``issues`` is read several times.
+    """
     keys = ["school_name", "week_monday"]
-    issues = materialize(issues.withColumn("week_monday", week_monday("sale_date")))
+    issues = issues.withColumn("week_monday", week_monday("sale_date"))
     entries = issues.withColumn("issue_list", fill_template(wording.ISSUE_ENTRY))
     lists = concat_within(entries, keys, "seq", "issue_list", "; ")
     headings = route(summarise_issues(issues, keys), contacts)

@@ -3,6 +3,7 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +11,15 @@ from pyspark.sql import functions as F
 from trayline.functions.dates import week_monday
 from trayline.operators.joins import lookup_join
 from trayline.operators.ordered import number_within
-from trayline.plans.attendance.consolidation import (
-    MergeRule,
-    clean_feed_lines,
-    consolidate,
-    school_day_records,
-)
+from trayline.plans.attendance.consolidation import MergeRule, Merges, consolidate, first_records
 from trayline.plans.attendance.feeds import read_feeds, write_feeds
 from trayline.plans.claims.audit import find_issues
 from trayline.plans.claims.cleaning import SCHOOL_MEAL, clean_claims
 from trayline.plans.notices import composing
 from trayline.plans.notices.totals import control_totals
 from trayline.session import in_parallel, materialize
-from trayline.sources.delimited import read_delimited, write_delimited
-from trayline.sources.documents import file_name, write_documents
+from trayline.sources.delimited import COMMA, Records, read_delimited, write_delimited
+from trayline.sources.documents import document_key, write_documents
 from trayline.sources.locations import refuse_overlap
 from trayline.sources.schemas import CONTACTS, SALES_FILE
 from trayline.sources.store import Draft, Snapshot, publish
@@ -38,6 +34,7 @@ class AuditFiles:
     sales: str
     contacts: str
     feeds: Mapping[int, str]
+    records: Records = Records.ONE_PER_LINE
 
 
 def run_compliance_audit(
@@ -45,7 +42,7 @@ def run_compliance_audit(
     files: AuditFiles,
     output: str,
     run_date: date,
-    rule: MergeRule = MergeRule(),
+    rule: Merges = MergeRule(),
 ) -> Snapshot:
     """Audit the sales file against the feeds, and write a notice for each school that is over.
 
@@ -54,15 +51,20 @@ def run_compliance_audit(
     ``totals``. A missing feed counts as empty; missing sales, contacts or columns are an error.
     """
     refuse_overlap(spark, output, [files.sales, files.contacts, *files.feeds.values()])
+    read = partial(read_delimited, spark, separator=COMMA, records=files.records)
+
+    def load_attendance() -> tuple[DataFrame, DataFrame]:
+        lines = materialize(read_feeds(spark, files.feeds, files.records).lines)
+        return lines, materialize(consolidate(lines, rule))
+
     # Text is slow to parse, and each input is needed several times.
-    claims, contacts, feeds = in_parallel(
+    claims, contacts, (feeds, attendance) = in_parallel(
         spark,
-        lambda: materialize(clean_claims(read_delimited(spark, files.sales, SALES_FILE))),
-        lambda: materialize(read_delimited(spark, files.contacts, CONTACTS)),
-        lambda: materialize(read_feeds(spark, files.feeds).lines),
+        lambda: materialize(clean_claims(read(files.sales, SALES_FILE))),
+        lambda: materialize(read(files.contacts, CONTACTS)),
+        load_attendance,
     )
-    attendance = consolidate(feeds, rule)
-    issues = find_issues(claims, school_day_records(clean_feed_lines(feeds), rule))
+    issues = find_issues(claims, first_records(attendance))
 
     with publish(spark, output) as draft:
         headings, *_ = in_parallel(
@@ -132,17 +134,23 @@ def backfill_weekly_review(
 ) -> Snapshot:
     """Fill the table ``weekly_review``, which is stored by week.
 
-    By default this adds, in one pass, every week that is not stored yet; so it can simply be run
-    again after a stop. Given ``weeks``, by their Mondays, it redoes exactly those and no others.
+    A fingerprint of each week's issues is stored with it. By default this does, in one pass, every
+    week that has issues and is new or differs; so it can be run in mid-week, after late claims, or
+    again after a stop. Given ``weeks``, by their Mondays, it redoes or clears exactly those.
     """
     if any(week.weekday() for week in weeks or ()):
         raise ValueError("Name each week by its Monday")
     monday = week_monday("sale_date")
+    issues = materialize(issues if weeks is None else issues.where(monday.isin(list(weeks))))
+    fingerprint = F.concat_ws("/", F.count("*"), F.bit_xor(F.xxhash64(*issues.columns)))
+    current = dict(issues.groupBy(monday).agg(fingerprint).collect())
     with publish(issues.sparkSession, output) as draft:
-        finished = list(draft.partitions("weekly_review"))
-        is_due = ~monday.isin(finished) if weeks is None else monday.isin(list(weeks))
-        review = composing.weekly_headings(issues.where(is_due), contacts)
-        draft.replace_partitions("weekly_review", review, "week_monday", weeks or ())
+        reviewed = draft.notes.setdefault("weekly_review", {})
+        if weeks is None:
+            weeks = [week for week in current if current[week] != reviewed.get(str(week))]
+        review = composing.weekly_headings(issues.where(monday.isin(list(weeks))), contacts)
+        draft.replace_partitions("weekly_review", review, "week_monday", weeks)
+        reviewed.update({str(week): current.get(week) for week in weeks})
     return draft
 
 
@@ -155,8 +163,8 @@ def _draft_notices(
     headings = materialize(composing.notice_headings(issues, contacts, run_date))
     notices = headings.where(composing.has_addressee())
     skipped = headings.where(~composing.has_addressee()).select(*SKIPPED_COLUMNS)
-    filed = notices.withColumn("file_name", file_name("document_name"))
-    lines = composing.document_lines(filed, issues)
+    filed = notices.withColumn("document_key", document_key("document_name"))
+    lines = composing.document_lines(filed, issues, "document_key")
     in_parallel(
         draft.spark,
         lambda: write_documents(lines, draft.new_folder("documents")),

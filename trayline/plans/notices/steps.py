@@ -54,8 +54,8 @@ def issues_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def issue_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each school's issues as the HTML rows of its notice."""
-    return composing.issue_tables(Programme(spark, data_dir).issues)
+    """Each school's issues as the HTML rows of its notice, numbered in their order."""
+    return composing.numbered_issue_rows(materialize(Programme(spark, data_dir).issues))
 
 
 def first_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +82,11 @@ def notice_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notice_bodies(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """The HTML of each notice, as a preview that stores no document."""
+    """The HTML of each notice in numbered pieces, as a preview that stores no document."""
     data = Programme(spark, data_dir)
     issues = materialize(data.issues)
     headings = composing.notice_headings(issues, data.contacts, run_date)
-    notices = composing.with_body(headings.where(composing.has_addressee()), issues)
-    return notices.select("school_name", "body")
+    return composing.body_pieces(materialize(headings.where(composing.has_addressee())), issues)
 
 
 def stored_documents(
@@ -98,8 +97,8 @@ def stored_documents(
     output = output_folder(spark, data_dir, output)
     stored = jobs.store_notices(data.issues, data.contacts, output, run_date)
     listed = F.sum(F.regexp_count("line", F.lit("<tr><td>"))).alias("listed_issues")
-    files = read_document_lines(spark, stored.path("documents")).groupBy("file_name").agg(listed)
-    notices = stored.read("notices").join(files, "file_name", "left")
+    files = read_document_lines(spark, stored.path("documents")).groupBy("document_key").agg(listed)
+    notices = stored.read("notices").join(files, "document_key", "left")
     return notices.select("school_name", "document_name", "listed_issues")
 
 

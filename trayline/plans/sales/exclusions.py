@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from trayline.functions.columns import first_label, holds
 from trayline.functions.counts import sum_or_zero
 from trayline.operators.salting import salted_join
-from trayline.plans.sales.extract import BULK, PERSON, is_reimbursable, is_rung_up, is_student_price
+from trayline.plans.sales.extract import (
+    BULK,
+    PERSON,
+    is_reimbursable,
+    is_rung_up,
+    is_student_price,
+    locations,
+)
 from trayline.plans.sales.tables import SalesTables
 from trayline.sources.tables import codes_of_kind
 
@@ -22,7 +29,8 @@ def count_by_reason(tables: SalesTables) -> DataFrame:
 
 
 def _bulk_reasons(tables: SalesTables) -> DataFrame:
-    sales = _look_up(_locate(tables.bulk_sales, tables), tables, "meal_type", "menu_item")
+    located = _locate(tables.bulk_sales, tables, tables.hot_bulk_schools)
+    sales = _look_up(located, tables, "meal_type", "menu_item")
     sale_fault = first_label(_header_faults("transaction_date") | _item_faults())
     lines = _look_up(tables.bulk_summary_sales, tables, "price_type")
     line_fault = first_label({"not_student": ~is_student_price()})
@@ -36,7 +44,8 @@ def _bulk_reasons(tables: SalesTables) -> DataFrame:
 
 def _person_reasons(tables: SalesTables) -> DataFrame:
     plain_names = {"buyer_school_id": "school_id", "buyer_grade_id": "grade_id"}
-    sales = _locate(tables.person_sales.withColumnsRenamed(plain_names), tables)
+    sales = tables.person_sales.withColumnsRenamed(plain_names)
+    sales = _locate(sales, tables, tables.hot_till_schools)
     sale_fault = first_label(_header_faults("sale_date") | {"no_grade": _lacks("grade")})
     lines = _look_up(tables.person_sales_detail, tables, "meal_type", "menu_item", "price_type")
     line_fault = first_label(
@@ -77,12 +86,9 @@ def _count_lines(
     )
 
 
-def _locate(sales: DataFrame, tables: SalesTables) -> DataFrame:
-    states = codes_of_kind(tables.code_lists, "state")
-    regions = codes_of_kind(tables.code_lists, "region", "state_id")
-    in_a_state = regions.join(states, "state_id", "left_semi")
-    located = tables.schools.join(in_a_state, "region_id", "left_semi")
-    return sales.join(located.select("school_id", _found("location")), "school_id", "left")
+def _locate(sales: DataFrame, tables: SalesTables, hot_schools: Collection[int]) -> DataFrame:
+    located = locations(tables.schools, tables.code_lists).select("school_id", _found("location"))
+    return salted_join(sales, located, ["school_id"], hot_schools, "left")
 
 
 def _look_up(rows: DataFrame, tables: SalesTables, *kinds: str) -> DataFrame:

@@ -4,7 +4,7 @@ A line counts if its sale has a date, its menu item is reimbursable, its price t
 one, and everything it points to exists. A code with a null label exists. Text tests ignore case.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from trayline.functions.counts import sum_or_zero
 from trayline.functions.schools import school_name, site_from_grade, site_from_menu_item
 from trayline.operators.salting import salted_join
 from trayline.plans.sales.tables import SalesTables
+from trayline.session import in_parallel
 from trayline.sources.tables import codes_of_kind
 
 # Codes that the point of sale uses: the price type of students, the count that voids a line, and
@@ -71,14 +72,19 @@ def at_student_prices(lines: DataFrame, code_lists: DataFrame) -> DataFrame:
     return lines.join(prices, "price_type_id", "left_semi").select(*lines.columns)
 
 
-def with_location(rows: DataFrame, schools: DataFrame, code_lists: DataFrame) -> DataFrame:
+def locations(schools: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """The ``campus``, ``region`` and ``state`` of each ``school_id`` that has all three."""
+    regions = codes_of_kind(code_lists, "region", "state_id")
+    in_a_state = regions.join(codes_of_kind(code_lists, "state"), "state_id")
+    return schools.join(in_a_state, "region_id").select("school_id", *LOCATION)
+
+
+def with_location(
+    rows: DataFrame, schools: DataFrame, code_lists: DataFrame, hot_schools: Collection[int] = ()
+) -> DataFrame:
     """Add ``campus``, ``region`` and ``state`` by ``school_id``, dropping rows that lack one."""
-    return (
-        rows.join(schools, "school_id")
-        .join(codes_of_kind(code_lists, "region", "state_id"), "region_id")
-        .join(codes_of_kind(code_lists, "state"), "state_id")
-        .select(*rows.columns, *LOCATION)
-    )
+    located = salted_join(rows, locations(schools, code_lists), ["school_id"], hot_schools)
+    return located.select(*rows.columns, *LOCATION)
 
 
 def bulk_headers(bulk_sales: DataFrame, code_lists: DataFrame) -> DataFrame:
@@ -99,18 +105,15 @@ def bulk_headers(bulk_sales: DataFrame, code_lists: DataFrame) -> DataFrame:
     )
 
 
+def located_bulk_headers(tables: SalesTables) -> DataFrame:
+    """The ``bulk_headers`` with their location."""
+    headers = bulk_headers(tables.bulk_sales, tables.code_lists)
+    return with_location(headers, tables.schools, tables.code_lists, tables.hot_bulk_schools)
+
+
 def bulk_lines(tables: SalesTables) -> DataFrame:
     """One row per counted bulk line, not yet located. Every meal served in bulk is free."""
-    lines = at_student_prices(tables.bulk_summary_sales, tables.code_lists).select(
-        F.col("bulk_sale_id").alias("sale_id"),
-        F.col("meal_count").alias("free_count"),
-        F.lit(0).cast("bigint").alias("reduced_count"),
-        F.lit(0).cast("bigint").alias("paid_count"),
-        F.col("meal_count").alias("total_meal_count"),
-    )
-    headers = bulk_headers(tables.bulk_sales, tables.code_lists)
-    joined = salted_join(lines, headers, ["sale_id"], tables.hot_bulk_sales)
-    return joined.withColumn("entry_method", F.lit(BULK))
+    return _bulk_lines_of(bulk_headers(tables.bulk_sales, tables.code_lists), tables)
 
 
 def till_headers(person_sales: DataFrame, code_lists: DataFrame) -> DataFrame:
@@ -152,11 +155,7 @@ def till_items(person_sales_detail: DataFrame, code_lists: DataFrame) -> DataFra
 
 def person_lines(tables: SalesTables) -> DataFrame:
     """One row per counted till line, not yet located."""
-    items = till_items(tables.person_sales_detail, tables.code_lists)
-    headers = till_headers(tables.person_sales, tables.code_lists)
-    sales = headers.select("sale_id", "school_id", "site", "sale_date")
-    joined = salted_join(items, sales, ["sale_id"], tables.hot_person_sales)
-    return joined.withColumn("entry_method", F.lit(PERSON))
+    return _person_lines_of(_till_sales(tables), tables)
 
 
 def counted_lines(tables: SalesTables) -> DataFrame:
@@ -166,19 +165,24 @@ def counted_lines(tables: SalesTables) -> DataFrame:
 
 def bulk_rows(tables: SalesTables) -> DataFrame:
     """The extract's bulk rows: one per line, as keyed in, so that a sale may have several."""
-    return _as_extract(bulk_lines(tables), tables)
+    return _bulk_lines_of(located_bulk_headers(tables), tables).select(*EXTRACT_COLUMNS)
 
 
 def person_rows(tables: SalesTables) -> DataFrame:
     """The extract's person rows: one per sale, meal type and menu item, these going by label."""
-    lines = person_lines(tables)
-    keys = [name for name in lines.columns if name not in COUNTS]
-    return _as_extract(lines.groupBy(*keys).agg(*summed_counts()), tables)
+    lookups = (tables.schools, tables.code_lists, tables.hot_till_schools)
+    lines = _person_lines_of(with_location(_till_sales(tables), *lookups), tables)
+    keys = [name for name in EXTRACT_COLUMNS if name not in COUNTS]
+    return lines.groupBy(*keys).agg(*summed_counts()).select(*EXTRACT_COLUMNS)
 
 
 def meal_extract(tables: SalesTables) -> DataFrame:
-    """The extract of all sales in ``tables``; narrow those first for a period or a region."""
-    return bulk_rows(tables).unionByName(person_rows(tables))
+    """The extract of all sales in ``tables``; narrow those first for a period or a region.
+
+    Sales are located before they meet their lines, so lines are never shuffled by school.
+    """
+    bulk, person = in_parallel(tables.spark, lambda: bulk_rows(tables), lambda: person_rows(tables))
+    return bulk.unionByName(person)
 
 
 def meal_totals(
@@ -196,5 +200,24 @@ def meal_totals(
     return located.withColumn("school_name", school_name()).groupBy(*keys).agg(*sums)
 
 
-def _as_extract(rows: DataFrame, tables: SalesTables) -> DataFrame:
-    return with_location(rows, tables.schools, tables.code_lists).select(*EXTRACT_COLUMNS)
+def _bulk_lines_of(headers: DataFrame, tables: SalesTables) -> DataFrame:
+    lines = at_student_prices(tables.bulk_summary_sales, tables.code_lists).select(
+        F.col("bulk_sale_id").alias("sale_id"),
+        F.col("meal_count").alias("free_count"),
+        F.lit(0).cast("bigint").alias("reduced_count"),
+        F.lit(0).cast("bigint").alias("paid_count"),
+        F.col("meal_count").alias("total_meal_count"),
+    )
+    joined = salted_join(lines, headers, ["sale_id"], tables.hot_bulk_sales)
+    return joined.withColumn("entry_method", F.lit(BULK))
+
+
+def _till_sales(tables: SalesTables) -> DataFrame:
+    headers = till_headers(tables.person_sales, tables.code_lists)
+    return headers.select("sale_id", "school_id", "site", "sale_date")
+
+
+def _person_lines_of(sales: DataFrame, tables: SalesTables) -> DataFrame:
+    items = till_items(tables.person_sales_detail, tables.code_lists)
+    joined = salted_join(items, sales, ["sale_id"], tables.hot_person_sales)
+    return joined.withColumn("entry_method", F.lit(PERSON))

@@ -14,7 +14,7 @@ from trayline.plans.sales import dashboard, reports
 from trayline.plans.sales.extract import meal_extract
 from trayline.plans.sales.tables import MissingDateError, Period, SalesTables, is_region
 from trayline.session import materialize
-from trayline.sources.delimited import read_delimited, write_delimited
+from trayline.sources.delimited import COMMA, Records, read_delimited, write_delimited
 from trayline.sources.store import Snapshot, publish
 from trayline.sources.tables import literal_table
 
@@ -44,7 +44,9 @@ def write_extract(spark: SparkSession, data_dir: str, call: ExtractCall, output:
     report = meal_extract(tables)
     with publish(spark, output) as draft:
         write_delimited(report, draft.new_folder("report"))
-    return read_delimited(spark, draft.path("report"), report.schema, keep_empty_text=True)
+    return read_delimited(
+        spark, draft.path("report"), report.schema, COMMA, Records.AS_WRITTEN, keep_empty_text=True
+    )
 
 
 def serve_calls(tables: SalesTables, calls: Mapping[int, ExtractCall], output: str) -> Snapshot:

@@ -6,9 +6,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from trayline.functions.dates import load_windows
+from trayline.plans.claims.audit import find_issues
+from trayline.plans.claims.cleaning import clean_claims
 from trayline.plans.defaults import REPORT_END, REPORT_REGION, REPORT_START
 from trayline.plans.programme import Programme
-from trayline.plans.sales import exclusions, jobs, reports, trays
+from trayline.plans.sales import evidence, exclusions, jobs, reports, trays
 from trayline.plans.sales.jobs import ExtractCall
 from trayline.plans.sales.tables import SalesTables
 from trayline.sources.tables import output_folder, read_table
@@ -75,6 +77,13 @@ def incremental_extract_refresh(
     return jobs.stored_extract_summary(jobs.load_extract(tables, windows[-1], output))
 
 
+def issue_menu_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each campus sold on its over-claimed days, by site, meal and menu item."""
+    data = Programme(spark, data_dir)
+    claims = clean_claims(data.table("meal_claims"), "campus", "site")
+    return evidence.sales_on_flagged_days(find_issues(claims, data.school_days), data.sales)
+
+
 def extract_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sale lines the extract counts, and how many it drops for each reason."""
     return exclusions.count_by_reason(SalesTables.read(spark, data_dir))

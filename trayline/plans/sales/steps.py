@@ -19,7 +19,7 @@ def sales_in_period(
     spark: SparkSession, data_dir: str, *, start: date = REPORT_START, end: date = REPORT_END
 ) -> DataFrame:
     """The bulk sales that a report from ``start`` to ``end`` covers."""
-    return SalesTables.read(spark, data_dir).served_in([Period(start, end)]).bulk_sales
+    return stored_bulk_sales(spark, data_dir).where(Period(start, end).covers("transaction_date"))
 
 
 def sales_in_region(
@@ -64,9 +64,7 @@ def till_sale_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def located_bulk_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reportable bulk sales with campus, region, state, meal type and menu item."""
-    tables = SalesTables.read(spark, data_dir)
-    headers = extract.bulk_headers(tables.bulk_sales, tables.code_lists)
-    return extract.with_location(headers, tables.schools, tables.code_lists)
+    return extract.located_bulk_headers(SalesTables.read(spark, data_dir))
 
 
 def till_lines_with_sale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ per price type. A *person* sale is one tray rung at a till, with a line per item
 from collections.abc import Sequence
 from dataclasses import dataclass, fields, replace
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trayline.functions.dates import LoadWindow
 from trayline.operators.joins import in_key_range
-from trayline.operators.salting import find_hot_keys
+from trayline.operators.salting import find_hot_keys, salted_join
 from trayline.session import in_parallel
 from trayline.sources.tables import codes_of_kind, read_table
 
@@ -62,7 +62,8 @@ class SalesTables:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "SalesTables":
         """The tables stored in ``data_dir``."""
-        return cls(*(read_table(spark, data_dir, table.name) for table in fields(cls)))
+        reads = (partial(read_table, spark, data_dir, table.name) for table in fields(cls))
+        return cls(*in_parallel(spark, *reads))
 
     @property
     def spark(self) -> SparkSession:
@@ -79,6 +80,16 @@ class SalesTables:
         """The person sales with so many lines that joins have to salt them."""
         return find_hot_keys(self.person_sales_detail, ["person_sale_id"])
 
+    @cached_property
+    def hot_bulk_schools(self) -> list[int]:
+        """The schools with so many bulk sales that joins have to salt them."""
+        return find_hot_keys(self.bulk_sales, ["school_id"])
+
+    @cached_property
+    def hot_till_schools(self) -> list[int]:
+        """The schools with so many person sales that joins have to salt them."""
+        return find_hot_keys(self.person_sales, ["buyer_school_id"])
+
     def served_in(self, periods: Sequence[Period]) -> "SalesTables":
         """Only the sales whose serving day lies in one of the periods."""
 
@@ -101,12 +112,21 @@ class SalesTables:
             return self
         regions = codes_of_kind(self.code_lists, "region").where(is_region(region))
         schools = self.schools.join(regions, "region_id", "left_semi")
-        buyers = schools.select(F.col("school_id").alias("buyer_school_id"))
+        ids = schools.select("school_id")
         return replace(
             self,
             schools=schools,
-            bulk_sales=self.bulk_sales.join(schools, "school_id", "left_semi"),
-            person_sales=self.person_sales.join(buyers, "buyer_school_id", "left_semi"),
+            bulk_sales=_among(self.bulk_sales, ids, "school_id"),
+            person_sales=_among(self.person_sales, ids, "buyer_school_id"),
+        )
+
+    def on_campus_days(self, days: DataFrame) -> "SalesTables":
+        """Only the sales of the given pairs of ``campus`` and ``sale_date``."""
+        wanted = days.join(self.schools, "campus").select("school_id", "sale_date")
+        return replace(
+            self,
+            bulk_sales=_among(self.bulk_sales, wanted, "school_id", "transaction_date"),
+            person_sales=_among(self.person_sales, wanted, "buyer_school_id", "sale_date"),
         )
 
     def _with_headers(self, bulk: DataFrame, person: DataFrame) -> "SalesTables":
@@ -117,3 +137,8 @@ class SalesTables:
             lambda: in_key_range(self.person_sales_detail, person, "person_sale_id"),
         )
         return SalesTables(bulk, bulk_lines, person, person_lines, self.schools, self.code_lists)
+
+
+def _among(sales: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The sales whose ``keys`` are a row of ``wanted``, column by column."""
+    return salted_join(sales, wanted.toDF(*keys), keys, find_hot_keys(sales, keys), "left_semi")

@@ -1,11 +1,13 @@
 """Spark sessions, and the shared folder that holds intermediate results."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
+from tempfile import TemporaryDirectory
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,7 @@ TUNING = (
 )
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+_process_folder_lock = Lock()
 
 
 def build_session(
@@ -87,17 +90,18 @@ def task_count(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder, which every executor can reach.
 
-    It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset, and then
-    gets a temporary folder.
+    It lies under ``spark.checkpoint.dir``. Only a session on one machine may leave that unset, and
+    then gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     if configured := spark.conf.get(CHECKPOINT_SETTING, None):
         return f"{configured.rstrip('/')}/{context.applicationId}"
-    if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="trayline-"))
-    return context.getCheckpointDir()
+    if chosen := context.getCheckpointDir():
+        return chosen
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    with _process_folder_lock:
+        return f"file:{_process_folder().name}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -130,6 +134,11 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@cache
+def _process_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="trayline-", ignore_cleanup_errors=True)
+
+
 def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     if any(spark.conf.get(key, None) is not None for key in settings):
         return []

@@ -5,23 +5,21 @@ found by name and never by position. A cell that does not fit its declared type
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from enum import Enum
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from trayline.session import materialize
 from trayline.sources.locations import Location
-from trayline.sources.tables import empty_table, require_columns
+from trayline.sources.tables import MissingColumnsError, empty_table, require_columns
 
 COMMA = ","
 TAB = "\t"
 
-# A file above this size is worth the extra pass that finds out whether tasks can share it.
-LARGE_FILE_BYTES = 256 * 1024 * 1024
-
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -30,49 +28,99 @@ _DIALECT = {
 }
 
 
+class Records(Enum):
+    """What the caller knows about where a file's records end.
+
+    ``ONE_PER_LINE``: at every line end, of whatever kind. Many tasks share one file, and a record
+    that a line break has cut short stops the read.
+
+    ``MULTI_LINE``: quoted cells may hold line breaks, so each file is read by one task. A file that
+    mixes LF and CRLF gives the same cells as above, or stops the read.
+
+    ``AS_WRITTEN``: the part files of this module's writers, which are multi-line and never mix.
+    """
+
+    ONE_PER_LINE = "one-per-line"
+    MULTI_LINE = "multi-line"
+    AS_WRITTEN = "as-written"
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
     schema: StructType,
     separator: str = COMMA,
+    records: Records = Records.ONE_PER_LINE,
     *,
     optional: Collection[str] = (),
     keep_empty_text: bool = False,
+    add_seq: bool = True,
 ) -> DataFrame:
     """Read a file, or a folder of files that share one header, into ``schema``.
 
     Header names match whatever their case, spaces and underscores, so ``  SCHOOLNAME`` is
     ``school_name``; columns that the schema does not name are ignored. A missing column is an
-    error unless it is ``optional``, and is then null. A missing ``seq`` is taken from the order of
-    the lines. Empty cells are null; with ``keep_empty_text`` a quoted one stays empty text.
+    error unless it is ``optional``, and is then null. A header without any known name is always
+    one. A missing ``seq`` is taken from the order of the lines, or without ``add_seq`` left out.
+    Empty cells are null; with ``keep_empty_text`` a quoted one stays empty text.
     """
     path = str(path)
-    if not Location(spark, path).exists():
-        raise FileNotFoundError(f"There is no file or folder {path}")
-    options = {**_DIALECT, "sep": separator, "multiLine": not _should_split(spark, path)}
-    header = spark.read.options(**options).csv(path).columns
-    if not header:
+    reader = _reader(spark, path, separator, records)
+    names = reader.csv(path).columns
+    if not names:
         require_columns(optional, set(schema.names) - {"seq"}, path)
         return empty_table(spark, schema)
 
+    header = ["" if name == f"_c{position}" else name for position, name in enumerate(names)]
     layout = _layout(header, schema)
+    if set(layout.names).isdisjoint(schema.names):
+        raise MissingColumnsError(f"{path} has no known column; is its separator {separator!r}?")
     require_columns([*layout.names, *optional, "seq"], schema.names, path)
     if keep_empty_text:
-        options["nullValue"] = "\0"
-    # Spark checks every file's header against these names, so that none is read out of line.
-    as_written = StructType(
-        [
-            StructField("" if name == f"_c{position}" else name, field.dataType)
-            for position, (name, field) in enumerate(zip(header, layout))
-        ]
-    )
-    reader = spark.read.options(**options, mode="FAILFAST", enforceSchema=False)
-    rows = reader.csv(path, schema=as_written).toDF(*layout.names)
-    if "seq" in schema.names and "seq" not in layout.names:
-        rows = _number_lines(rows)
-    present = rows.columns
+        reader = reader.option("nullValue", "\0")
+    rows = _parse(reader, path, header, layout, records)
+    if add_seq and "seq" in schema.names and "seq" not in layout.names:
+        rows = number_lines(rows)
+    present = [*rows.columns, "seq"]
     absent = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in present}
-    return rows.withColumns(absent).select(*schema.names)
+    rows = rows.withColumns(absent)
+    return rows.select([name for name in schema.names if name in rows.columns])
+
+
+def read_cells(
+    spark: SparkSession, path: str, separator: str, records: Records = Records.ONE_PER_LINE
+) -> tuple[list[str], DataFrame]:
+    """Any file's header as it is written, and its records as the text columns ``cell_<n>``."""
+    path = str(path)
+    first_record = _reader(spark, path, separator, records).csv(path, header=False).first()
+    if first_record is None:
+        raise MissingColumnsError(f"{path} has no header")
+    header = [name or "" for name in first_record]
+    layout = StructType([StructField(f"cell_{n}", StringType()) for n in range(len(header))])
+    cells = _parse(_reader(spark, path, separator, records), path, header, layout, records)
+    return [header[0].removeprefix("\ufeff"), *header[1:]], cells
+
+
+def find_column(header: Sequence[str], name: str, source: str) -> int:
+    """The position of the first column with exactly this name, or else with it in any spelling."""
+    if name in header:
+        return header.index(name)
+    bare_names = list(map(_bare_name, header))
+    if _bare_name(name) not in bare_names:
+        raise MissingColumnsError(f"{source} lacks the column {name}")
+    return bare_names.index(_bare_name(name))
+
+
+def write_cells(header: Sequence[str], cells: DataFrame, path: str) -> None:
+    """Write a new folder of tab-separated files under any header, even with repeated names."""
+    heading = _tab_separated([F.lit(name) for name in header])
+    record = _tab_separated([F.col(name) for name in cells.columns])
+    # The low 33 bits of this id count the rows of a task, and each task writes one file.
+    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    lines = cells.select(F.concat_ws("\n", F.when(opens_file, heading), record))
+    if cells.isEmpty():
+        lines = cells.sparkSession.range(1, numPartitions=1).select(heading)
+    lines.write.option("maxRecordsPerFile", 0).text(str(path))
 
 
 def write_delimited(
@@ -93,36 +141,7 @@ def write_delimited(
     writer.csv(str(path))
 
 
-def _layout(header: list[str], schema: StructType) -> StructType:
-    """The declared field for each header cell, or a text field if it is not wanted."""
-    wanted = {_bare_name(field.name): field for field in schema}
-    return StructType(
-        [
-            wanted.pop(_bare_name(name), StructField(f"_ignored_{position}", StringType()))
-            for position, name in enumerate(header)
-        ]
-    )
-
-
-def _bare_name(name: str) -> str:
-    return re.sub(r"[\s_\ufeff]", "", name).lower()
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task and all can safely be cut at line ends.
-
-    Cutting is unsafe if a quoted cell spans lines, which shows as a line with an unpaired quote.
-    """
-    if Location(spark, path).size() <= LARGE_FILE_BYTES:
-        return False
-    files = spark.read.format("binaryFile").load(path)
-    if files.where(F.col("length") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    quotes = F.regexp_count("value", F.lit('"'))
-    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-
-
-def _number_lines(rows: DataFrame) -> DataFrame:
+def number_lines(rows: DataFrame) -> DataFrame:
     """Add ``seq``, counting from 1 through the files in the order of their names.
 
     Ids rise by one within the piece of a file that a task reads. Only the length of each piece is
@@ -142,4 +161,56 @@ def _number_lines(rows: DataFrame) -> DataFrame:
     sizes = pieces.toArrow().sort_by([(name, "ascending") for name in piece])
     shift = pc.subtract(pc.cumulative_sum(sizes["lines"]), sizes["last_id"])
     shifts = rows.sparkSession.createDataFrame(sizes.select(piece).append_column("_shift", shift))
-    return placed.join(shifts, piece).withColumn("seq", F.col("_id") + F.col("_shift"))
+    seq = (F.col("_id") + F.col("_shift")).alias("seq")
+    return placed.join(shifts, piece).select(*rows.columns, seq)
+
+
+def _reader(spark: SparkSession, path: str, separator: str, records: Records) -> DataFrameReader:
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"There is no file or folder {path}")
+    # Only a parser that sees all columns notices a record with too few or too many cells.
+    return spark.read.options(
+        **_DIALECT, sep=separator, multiLine=records != Records.ONE_PER_LINE, columnPruning=False
+    )
+
+
+def _parse(
+    reader: DataFrameReader, path: str, header: list[str], layout: StructType, records: Records
+) -> DataFrame:
+    # Spark checks every file's header against the schema's names, which must differ for that.
+    has_repeats = len({name.lower() for name in header}) < len(header)
+    names = layout.names if has_repeats else header
+    as_written = StructType([StructField(n, field.dataType) for n, field in zip(names, layout)])
+    rows = reader.csv(path, as_written, mode="FAILFAST", enforceSchema=has_repeats)
+    rows, last = rows.toDF(*layout.names), layout[-1]
+    if records != Records.MULTI_LINE or last.dataType != StringType():
+        return rows
+    cell, refusal = F.col(last.name), F.raise_error(f"{path} mixes LF and CRLF line endings")
+    return rows.withColumn(last.name, F.when(cell.endswith("\r"), refusal).otherwise(cell))
+
+
+def _tab_separated(cells: Sequence[Column]) -> Column:
+    def written(cell: Column, needs_quotes: str) -> Column:
+        text = F.coalesce(cell, F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(needs_quotes), quoted).otherwise(text)
+
+    # Readers skip a line of nothing but white space, so a blank first cell is quoted.
+    special, (first, *others) = r'["\t\r\n]', cells
+    opening = written(first, rf"{special}|\A[\x00-\x20]*\z")
+    return F.concat_ws(TAB, opening, *(written(cell, special) for cell in others))
+
+
+def _layout(header: list[str], schema: StructType) -> StructType:
+    """The declared field for each header cell, or a text field if it is not wanted."""
+    wanted = {_bare_name(field.name): field for field in schema}
+    return StructType(
+        [
+            wanted.pop(_bare_name(name), StructField(f"_ignored_{position}", StringType()))
+            for position, name in enumerate(header)
+        ]
+    )
+
+
+def _bare_name(name: str) -> str:
+    return re.sub(r"[\s_\ufeff]", "", name).lower()

@@ -1,85 +1,36 @@
 """Writing many named text documents, each as a file of its own.
 
-On a mounted file system a document is simply ``<folder>/<file name>``. Elsewhere, as on HDFS or an
-object store, only Spark's own writer has access, and a document is the one file in
-``<folder>/file_name=<file name>/``.
+A document is the one file in ``<folder>/document_key=<key>/``. The key is a digest of its name, so
+one rule serves names of any length and with any characters, on any file system.
 """
 
-import uuid
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
-from pathlib import Path
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.functions.columns import ColumnOrName
 from trayline.session import task_count
-from trayline.sources.locations import Location
-
-# File systems allow 255 bytes in a name, and Spark's escaping of folder names can add two thirds.
-LONGEST_FILE_NAME = 140
-
-# Spaces may stay. A star would be a wildcard, and a leading dot or underscore hides a file.
-_AFTER_URL_ENCODING = {r"\+": " ", r"\*": "%2A", r"^\.": "%2E", "^_": "%5F"}
 
 
-def file_name(document_name: ColumnOrName) -> Column:
-    """The file that holds a document: its name, with what a path cannot hold percent-encoded.
-
-    A name too long for a file keeps both ends around a digest of the whole, so that different
-    documents never share a file.
-    """
-    encoded = F.url_encode(document_name)
-    for pattern, replacement in _AFTER_URL_ENCODING.items():
-        encoded = F.regexp_replace(encoded, pattern, replacement)
-    shortened = F.concat_ws(
-        "~", F.left(encoded, F.lit(54)), F.sha2(document_name, 256), F.right(encoded, F.lit(20))
-    )
-    return F.when(F.length(encoded) <= LONGEST_FILE_NAME, encoded).otherwise(shortened)
+def document_key(document_name: ColumnOrName) -> Column:
+    """The key under which a document is stored: the SHA-256 of its name, in hexadecimal."""
+    return F.sha2(document_name, 256)
 
 
 def write_documents(lines: DataFrame, folder: str) -> None:
-    """Write a new folder with one UTF-8 file per ``file_name``: each ``line`` by ``position``.
+    """Write a new folder with one UTF-8 file per ``document_key``: each ``line`` by ``position``.
 
-    Spark sorts the lines and tasks stream them out, so no document has to fit in memory. A task
-    that is lost, retried or run twice leaves neither a partial nor a second document.
+    Spark sorts the lines and streams them out, so no document has to fit in memory. A task that is
+    lost, retried or run twice leaves neither a partial nor a second document.
     """
-    spark = lines.sparkSession
     in_order = (
-        lines.repartition(task_count(spark), "file_name")
-        .sortWithinPartitions("file_name", "position")
-        .select("file_name", "line")
+        lines.repartition(task_count(lines.sparkSession), "document_key")
+        .sortWithinPartitions("document_key", "position")
+        .select("document_key", "line")
     )
-    location = Location(spark, folder)
-    if mounted := location.mounted_path():
-        location.make_folder()
-        _write_plain_files(in_order, mounted)
-    else:
-        in_order.write.partitionBy("file_name").text(folder)
+    in_order.write.option("maxRecordsPerFile", 0).partitionBy("document_key").text(folder)
 
 
 def read_document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``line`` of the documents in a folder, with its ``file_name``."""
-    if Location(spark, folder).mounted_path():
-        files = spark.read.text(folder).withColumn("file_name", F.url_decode("_metadata.file_name"))
-    else:
-        files = spark.read.schema("value string, file_name string").text(folder)
-    return files.select("file_name", F.col("value").alias("line"))
-
-
-def _write_plain_files(in_order: DataFrame, folder: str) -> None:
-    """Have each task write its documents under a hidden name, and rename each when it is whole."""
-
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for name, document in groupby(rows, key=itemgetter(0)):
-            unfinished = Path(folder, f".{uuid.uuid4().hex}")
-            with unfinished.open("w", encoding="utf-8", newline="") as file:
-                file.writelines(f"{line}\n" for _, line in document)
-            unfinished.replace(unfinished.with_name(name))
-        return iter(())
-
-    in_order.mapInArrow(write_partition, "nothing int").count()
+    """Every ``line`` of the documents in a folder, with its ``document_key``."""
+    files = spark.read.schema("value string, document_key string").text(folder)
+    return files.select("document_key", F.col("value").alias("line"))

@@ -17,11 +17,6 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
-    def mounted_path(self) -> str | None:
-        """The path as the operating system knows it, or ``None`` if only Hadoop can reach it."""
-        scheme, _, path = str(self).partition(":")
-        return path if scheme == "file" else None
-
     def exists(self) -> bool:
         """Whether a file or folder lies here."""
         return self._files.exists(self._path)

@@ -42,6 +42,7 @@ SALES_FILE = _schema(
     meal_type=_TEXT,
     total_meal_count=_LONG,
 )
+MERGE_LIST_FILE = _schema(feed=_INT, school_name=_TEXT, merged_name=_TEXT)
 
 ATTENDANCE_FEEDS = _schema(*FEED_FILE, feed=_INT, received_at=_LOCAL_TIME)
 MEAL_CLAIMS = _schema(*SALES_FILE, received_at=_LOCAL_TIME)
@@ -89,6 +90,9 @@ ACCESS_REQUESTS = _schema(
     requested_at=_LOCAL_TIME,
 )
 
+# A sender's own attendance figure is never trusted, so a table may do without it.
+OPTIONAL_COLUMNS = ("attendance",)
+
 TABLES = {
     "attendance_feeds": ATTENDANCE_FEEDS,
     "meal_claims": MEAL_CLAIMS,

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trayline.session import scratch_folder, tune_session
+from trayline.session import scratch_folder
 from trayline.sources.locations import refuse_overlap
-from trayline.sources.schemas import TABLES
+from trayline.sources.schemas import OPTIONAL_COLUMNS, TABLES
 
 
 class MissingColumnsError(ValueError):
@@ -22,13 +22,17 @@ def require_columns(present: Iterable[str], needed: Iterable[str], source: str)
         raise MissingColumnsError(f"{source} lacks the columns: {', '.join(missing)}")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, *if_stored: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
 
-    A session that did not come from ``build_session`` is tuned here.
+    Spark would read a declared column that is not stored as nulls, so that is an error unless the
+    column is one of ``OPTIONAL_COLUMNS``. The columns ``if_stored`` are added where they exist.
     """
-    tune_session(spark)
-    return spark.read.schema(TABLES[name]).parquet(_table_path(data_dir, name))
+    path, declared = _table_path(data_dir, name), TABLES[name]
+    stored = {field.name.lower(): field for field in spark.read.parquet(path).schema}
+    require_columns([*stored, *OPTIONAL_COLUMNS], declared.names, path)
+    further = [stored[column] for column in if_stored if column in stored]
+    return spark.read.schema(StructType([*declared, *further])).parquet(path)
 
 
 def output_folder(spark: SparkSession, data_dir: str, output: str | None) -> str:
