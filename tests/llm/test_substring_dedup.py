@@ -61,7 +61,8 @@ def test_empty_table_stays_empty(spark):
 
 def test_passage_of_every_document_is_spread_over_the_buckets():
     texts = pa.array([" ".join(prose(1, 35))] * 1600)
-    parcels = windows._parcels(Windowing(35).cut(texts), pa.array(range(1600)).to_numpy(), 16)
+    cut = Windowing(35).cut(texts)
+    parcels = windows._parcels(cut, cut.row, cut.start, 16)
     assert max(map(len, parcels["hash"])) == 101
 
 

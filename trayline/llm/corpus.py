@@ -1,7 +1,6 @@
 """Reading a corpus, telling its rows apart, and carrying them safely through an operator."""
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 
 from trayline.operators.joins import lookup_join
 from trayline.operators.salting import find_hot_keys
-from trayline.session import default_settings
 from trayline.sources.locations import Location
 
 ROW = "row"
@@ -58,12 +56,6 @@ def skewed_join(
     return lookup_join(rows, lookup, keys, how, find_hot_keys(rows, keys))
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark delete a step's shuffle files when it ends, for work that stores every step."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    return default_settings(spark, {setting: "true"})
-
-
 @dataclass(frozen=True)
 class Census:
     """The size of a corpus's texts, and a ``bigint`` that tells its distinct documents apart."""

@@ -28,17 +28,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from trayline.llm.bloom import BloomFilter, sparse_left_join
-from trayline.llm.corpus import (
-    ROW,
-    Census,
-    boxed,
-    releasing_shuffles,
-    row_tiebreak,
-    skewed_join,
-    unboxed,
-)
+from trayline.llm.corpus import ROW, Census, boxed, row_tiebreak, skewed_join, unboxed
 from trayline.llm.windows import Windowing, repeated_windows
-from trayline.llm.workers import as_lists, text_blocks
+from trayline.llm.workers import as_lists, frugal_steps, text_blocks
 from trayline.operators.components import connected_components
 from trayline.operators.joins import lookup_join
 from trayline.operators.salting import find_hot_keys, salted_join
@@ -102,15 +94,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _grouped(docs: DataFrame, census: Census, similarity: Similarity) -> DataFrame:
-    with releasing_shuffles(docs.sparkSession):
+    with frugal_steps(docs.sparkSession):
         return _with_group_head(_profiles(docs, census, similarity), similarity)
 
 
 def _profiles(docs: DataFrame, census: Census, similarity: Similarity) -> DataFrame:
     """Each row's number of shingles, and if it may link, their ``digest`` and ``fragments``."""
     texts = docs.select(census.key.alias("key"), "doc_id", "text")
-    repeats = repeated_windows(texts, similarity.windowing, census.text_bytes)
-    counted = sparse_left_join(texts, repeats.groupBy("key").count(), "key")
+    repeats = repeated_windows(texts, similarity.windowing, census.text_bytes, label="siblings")
+    mostly_repeated = repeats.groupBy("key", "siblings").count()
+    mostly_repeated = mostly_repeated.where(f"100 * count >= {similarity.percent} * siblings")
+    counted = sparse_left_join(texts, mostly_repeated.drop("siblings"), "key")
     schema = _PROFILES.format(texts.schema["doc_id"].dataType.simpleString())
     return materialize(counted.mapInArrow(partial(_profile, similarity=similarity), schema))
 

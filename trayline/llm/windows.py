@@ -9,7 +9,7 @@ only windows of one bucket are compared, the chance that a window is taken for a
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from trayline.llm.workers import as_lists, ship_library, text_blocks
+from trayline.llm.workers import as_lists, release_memory, ship_library, text_blocks
 from trayline.session import task_count
 
 # The bytes of text whose windows fill one bucket.
@@ -26,11 +26,11 @@ BUCKET_BYTES = 8 * 1024 * 1024
 # Odd bases of the two polynomial hashes, which are taken modulo 2^64.
 _BASE, _BUCKET_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
-# The hash of a window that is already known to be repeated, and the start of one that only
+# The hash of a window that is already known to be repeated, and the label of one that only
 # stands in for such windows.
 _SETTLED, _WITNESS = 0, -1
 
-_PARCELS = "bucket int, hash array<bigint>, key array<bigint>, start array<int>"
+_PARCELS = "bucket int, hash array<bigint>, key array<bigint>, label array<int>"
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,11 @@ class Windows:
     _first: np.ndarray
     _end: np.ndarray
 
+    @property
+    def siblings(self) -> np.ndarray:
+        """For each window, how many its text has."""
+        return np.bincount(self.row)[self.row]
+
     def hashes(self, base: int = _BASE) -> np.ndarray:
         """Each window's sum of word hash × base^place, from running sums over all the words."""
         count = len(self._words)
@@ -90,31 +95,37 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces.flatten().filter(is_word), np.bincount(rows, minlength=len(texts))
 
 
-def repeated_windows(texts: DataFrame, windowing: Windowing, text_bytes: int) -> DataFrame:
-    """The ``key`` and ``start`` of every window whose words also start anywhere else.
+def repeated_windows(
+    texts: DataFrame,
+    windowing: Windowing,
+    text_bytes: int,
+    label: Literal["start", "siblings"] = "start",
+) -> DataFrame:
+    """The ``key`` and the chosen ``label`` of every window whose words also start anywhere else.
 
     ``texts`` has a ``bigint`` ``key`` and a ``text``, and about ``text_bytes`` in all.
     """
     ship_library(texts.sparkSession)
-    bucket_count = max(task_count(texts.sparkSession), math.ceil(text_bytes / BUCKET_BYTES))
-    deal = partial(_deal, windowing=windowing, bucket_count=bucket_count)
-    # Sorted, the texts of a retried task fall into the same blocks as at its first attempt.
-    parcels = texts.select("key", "text").sortWithinPartitions("key").mapInArrow(deal, _PARCELS)
-    buckets = parcels.repartition(bucket_count, "bucket").groupBy("bucket")
-    return buckets.applyInArrow(_count_bucket, "key bigint, start int")
+    tasks = task_count(texts.sparkSession)
+    bucket_count = max(tasks, math.ceil(text_bytes / BUCKET_BYTES))
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch["text"]):
+                windows = windowing.cut(batch["text"][block])
+                if len(windows.row):
+                    keys = batch["key"][block].to_numpy()[windows.row]
+                    yield _parcels(windows, keys, getattr(windows, label), bucket_count)
 
-def _deal(
-    batches: Iterator[pa.RecordBatch], windowing: Windowing, bucket_count: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in text_blocks(batch["text"]):
-            windows = windowing.cut(batch["text"][block])
-            if len(windows.row):
-                yield _parcels(windows, batch["key"][block].to_numpy(), bucket_count)
+    # Sorted, the texts of a retried task fall into the same blocks as at its first attempt.
+    parcels = texts.select("key", "text").sortWithinPartitions("key").mapInArrow(deal, _PARCELS)
+    buckets = parcels.repartitionById(min(bucket_count, 8 * tasks), "bucket").groupBy("bucket")
+    return buckets.applyInArrow(_count_bucket, "key bigint, label int").toDF("key", label)
 
 
-def _parcels(windows: Windows, keys: np.ndarray, bucket_count: int) -> pa.RecordBatch:
+def _parcels(
+    windows: Windows, keys: np.ndarray, labels: np.ndarray, bucket_count: int
+) -> pa.RecordBatch:
     """One block's windows by bucket.
 
     Windows that repeat within the block need no counting, and are spread evenly. A single witness
@@ -127,8 +138,8 @@ def _parcels(windows: Windows, keys: np.ndarray, bucket_count: int) -> pa.Record
     buckets = np.append(np.where(is_repeated, spread, homes), homes[witnesses])
     columns = {
         "hash": np.append(np.where(is_repeated, _SETTLED, hashes), hashes[witnesses]),
-        "key": np.append(keys[windows.row], np.zeros_like(witnesses)),
-        "start": np.append(windows.start, np.full_like(witnesses, _WITNESS)).astype(np.int32),
+        "key": np.append(keys, np.zeros_like(witnesses)),
+        "label": np.append(labels, np.full_like(witnesses, _WITNESS)).astype(np.int32),
     }
     order = np.argsort(buckets.astype(np.min_scalar_type(bucket_count)), kind="stable")
     used, sizes = np.unique(buckets[order], return_counts=True)
@@ -137,12 +148,13 @@ def _parcels(windows: Windows, keys: np.ndarray, bucket_count: int) -> pa.Record
 
 
 def _count_bucket(parcels: pa.Table) -> pa.Table:
-    hashes, keys, starts = (
-        pc.list_flatten(parcels[name]).to_numpy() for name in ("hash", "key", "start")
+    release_memory()
+    hashes, keys, labels = (
+        pc.list_flatten(parcels[name]).to_numpy() for name in ("hash", "key", "label")
     )
     is_repeated, _ = _find_equal(hashes)
-    chosen = (is_repeated | (hashes == _SETTLED)) & (starts != _WITNESS)
-    return pa.table({"key": keys[chosen], "start": starts[chosen]})
+    chosen = (is_repeated | (hashes == _SETTLED)) & (labels != _WITNESS)
+    return pa.table({"key": keys[chosen], "label": labels[chosen]})
 
 
 def _find_equal(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

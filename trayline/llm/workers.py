@@ -2,6 +2,7 @@
 
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 from io import BytesIO
 from pathlib import Path
 from weakref import WeakSet
@@ -11,11 +12,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from trayline.session import scratch_folder
+from trayline.session import default_settings, scratch_folder
 from trayline.sources.locations import Location
 
 # The bytes of text that a worker handles at once, unless a single text is longer.
-BLOCK_BYTES = 4 * 1024 * 1024
+BLOCK_BYTES = 1024 * 1024
 
 _PACKAGE = Path(__file__).parent.parent
 _supplied = WeakSet()
@@ -36,11 +37,29 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+@contextmanager
+def frugal_steps(spark: SparkSession) -> Iterator[None]:
+    """Save disk and memory in a block that stores the result of every step.
+
+    Spark then deletes a step's shuffle files when it ends, and sends Python small batches.
+    """
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * BLOCK_BYTES)}
+    with default_settings(spark, cleanup), default_settings(spark, batches):
+        yield
+
+
 def text_blocks(texts: pa.Array) -> Iterator[slice]:
     """Cut an array of texts into runs of about ``BLOCK_BYTES``, to bound a worker's memory."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // BLOCK_BYTES, prepend=-1)).tolist()
-    return map(slice, cuts, [*cuts[1:], len(texts)])
+    yield from map(slice, cuts, [*cuts[1:], len(texts)])
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed, since a worker outlives its task and others run beside it."""
+    pa.default_memory_pool().release_unused()
 
 
 def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
