@@ -16,6 +16,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from trayline.llm import sketches
+from trayline.llm.corpus import read_corpus
 from trayline.llm.quality import judge_quality, keep_good_documents
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -55,6 +56,13 @@ def test_same_text_is_judged_by_its_group(spark):
     }
 
 
+def test_verdicts_agree_with_the_labels(spark, large_dir):
+    judged = judge_quality(read_corpus(spark, large_dir)).where("not base_failed")
+    labelled = judged.join(read_corpus(spark, large_dir, "labels"), "doc_id")
+    kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] > 0.995 and kept[0] < 0.02
+
+
 def test_filter_keeps_whole_rows_and_their_repeats(spark):
     kept = keep_good_documents(with_clashing_columns(documents(spark, odd_documents())))
     assert_same_rows(kept.select("doc_id").collect(), zip([4, 4, 5, None, None, -9]))

@@ -29,22 +29,25 @@ REPEAT_WINDOW = 8
 class Signal:
     """A ratio of two counts, and the least distance from the quartiles that makes an outlier.
 
-    Without that ``margin``, a group in which most documents have no symbol would allow none.
+    Without that ``margin``, a group in which most documents have no symbol would allow none. The
+    ``padding`` is added to the whole, since one repeated line in three says less than ten in thirty.
     """
 
     name: str
     part: str
     whole: str
     margin: float
+    padding: int = 0
     two_sided: bool = False
 
 
 SIGNALS = (
     Signal("word_length", "word_chars", "n_words", margin=2.5, two_sided=True),
-    Signal("symbols", "n_symbols", "word_chars", margin=0.04),
-    Signal("non_letters", "n_non_letters", "word_chars", margin=0.2),
-    Signal("capitals", "n_capitals", "word_chars", margin=0.25),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", margin=0.3),
+    Signal("symbols", "n_symbols", "word_chars", margin=0.04, padding=100),
+    Signal("non_letters", "n_non_letters", "word_chars", margin=0.2, padding=100),
+    Signal("capitals", "n_capitals", "word_chars", margin=0.25, padding=100),
+    Signal("stutter", "n_stutters", "n_words", margin=0.2, padding=20),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines", margin=0.3, padding=10),
 )
 
 
@@ -84,7 +87,8 @@ def measure(docs: DataFrame) -> DataFrame:
 
     ``word_chars`` counts the code points in words, ``n_lines`` the lines with a word, and
     ``n_dup_lines`` those equal to an earlier one. ``n_repeat_words`` counts the words in any run of
-    ``REPEAT_WINDOW`` that the text has more than once.
+    ``REPEAT_WINDOW`` that the text has more than once, and ``n_stutters`` those that equal the word
+    before them.
     """
     split = docs.select(
         "doc_id",
@@ -101,6 +105,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
         "n_lines": F.size("lines"),
+        "n_stutters": F.size(F.filter("words", lambda word, n: word == F.get("words", n - 1))),
         "n_non_letters": F.regexp_count("text", F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
     }
@@ -174,11 +179,11 @@ def _key() -> Column:
 
 
 def _values(signals: Sequence[Signal]) -> Column:
-    readings = (
-        F.struct(F.lit(one.name).alias("signal"), F.try_divide(one.part, one.whole).alias("value"))
-        for one in signals
-    )
-    return F.array(*readings)
+    def reading(signal: Signal) -> Column:
+        value = F.try_divide(signal.part, F.col(signal.whole) + signal.padding)
+        return F.struct(F.lit(signal.name).alias("signal"), value.alias("value"))
+
+    return F.array(*map(reading, signals))
 
 
 def _repeated_words(text_words: Column) -> Column:
