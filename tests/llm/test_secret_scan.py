@@ -77,8 +77,8 @@ def test_allow_list_suppresses_only_entropy_findings(spark):
 
 
 def test_very_long_runs_and_very_many_secrets(spark):
-    many, long_run = secrets_in(spark, ["token=abcdef é " * 20_000, "aB-3" * 50_000])
-    assert many == [("assign", 15 * n, 15 * n + 12) for n in range(20_000)] and long_run == []
+    many, long_run = secrets_in(spark, ["f3a91c07be45d2860e7b19ca é " * 20_000, "aB-3" * 50_000])
+    assert many == [("hex", 27 * n, 27 * n + 24) for n in range(20_000)] and long_run == []
 
 
 def test_odd_rows_and_empty_table(spark):

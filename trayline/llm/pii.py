@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trayline.llm.bloom import BloomFilter, sparse_left_join
 from trayline.llm.corpus import ROW, boxed, content_key, skewed_join, unboxed
-from trayline.llm.spans import Rule, in_text_order, matches, span, spans_of_rules, with_uncovered
+from trayline.llm.spans import Rule, matches, span, spans_of_rules, with_uncovered
 from trayline.llm.text import array_sum, let, or_empty
 from trayline.session import materialize
 
@@ -97,7 +97,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     found = found.agg(F.collect_set(span(DISCOVERED_KIND, F.col("start"), F.col("end"))).alias("new"))
     rows = sparse_left_join(boxed(docs, key=key), found, "key")
     spans = with_uncovered(spans_of_rules(F.col(ROW)["text"], SEED_RULES), F.col("new"))
-    return unboxed(rows.withColumn("personal_data", in_text_order(spans)), "personal_data")
+    return unboxed(rows.withColumn("personal_data", spans), "personal_data")
 
 
 def _mentions(docs: DataFrame, key: Column, least_length: int) -> DataFrame:

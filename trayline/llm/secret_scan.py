@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayline.llm.corpus import ROW, boxed, unboxed
-from trayline.llm.spans import Rule, in_text_order, spans_of_rules, with_uncovered
+from trayline.llm.spans import Rule, spans_of_rules, with_uncovered
 from trayline.llm.text import indices, let
 
 _ASSIGNMENT = (
@@ -84,7 +84,7 @@ def scan_secrets(
     for character_class in classes:
         rows = rows.withColumn("random", _entropy_rule(character_class, allow_list).spans(text))
         rows = rows.withColumn("secrets", with_uncovered(F.col("secrets"), F.col("random")))
-    return unboxed(rows.withColumn("secrets", in_text_order(F.col("secrets"))), "secrets")
+    return unboxed(rows, "secrets")
 
 
 def peak_entropy(candidate: Column, window: int) -> Column:

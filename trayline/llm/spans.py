@@ -6,11 +6,12 @@ end is exclusive.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trayline.llm.text import indices, let, prefix_sums
+from trayline.llm.text import indices, let, running
 
 # Matches are fenced with one control character. Where a text has it already, another stands in.
 _FENCE, _STAND_IN = "\x01", "\x02"
@@ -62,7 +63,7 @@ def matches(text: Column, pattern: str) -> Column:
 
     def of(parts: Column) -> Column:
         lengths = F.transform(parts, lambda part: F.length(part))
-        return let(prefix_sums(lengths), lambda offsets: located(parts, offsets))
+        return let(running(lengths, add), lambda offsets: located(parts, offsets))
 
     unfenced = F.replace(text, F.lit(_FENCE), F.lit(_STAND_IN))
     fenced = F.regexp_replace(unfenced, pattern, f"{_FENCE}$0{_FENCE}")
@@ -70,20 +71,25 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def spans_of_rules(text: Column, rules: Sequence[Rule]) -> Column:
-    """The spans of all rules. Each rule sees the whole text, so those of two rules may overlap."""
-    return F.concat(*(rule.spans(text) for rule in rules))
+    """The spans of all rules, ``in_text_order``. Those of two rules may overlap."""
+    return in_text_order(F.concat(*(rule.spans(text) for rule in rules)))
 
 
 def with_uncovered(spans: Column, further: Column) -> Column:
-    """``spans``, followed by those of ``further`` that do not lie within one of them."""
+    """``spans`` and those of ``further`` that lie within none of them, ``in_text_order``."""
 
-    def add_to(known: Column) -> Column:
-        def is_new(new: Column) -> Column:
-            return ~F.exists(known, lambda old: (old.start <= new.start) & (new.end <= old.end))
+    def flagged(some: Column, is_known: bool) -> Column:
+        return F.transform(some, lambda one: one.withField("is_known", F.lit(is_known)))
 
-        return F.concat(known, F.filter(F.coalesce(further, F.array()), is_new))
+    def uncovered(both: Column) -> Column:
+        known_ends = F.transform(both, lambda one: F.when(one.is_known, one.end).otherwise(0))
+        return let(
+            running(known_ends, F.greatest),
+            lambda reach: F.filter(both, lambda one, n: one.is_known | (one.end > reach[n])),
+        )
 
-    return let(spans, add_to)
+    both = F.concat(flagged(spans, True), flagged(F.coalesce(further, F.array()), False))
+    return F.transform(let(in_text_order(both), uncovered), lambda one: one.dropFields("is_known"))
 
 
 def in_text_order(spans: Column) -> Column:

@@ -43,21 +43,21 @@ def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
 
 
-def prefix_sums(numbers: Column) -> Column:
-    """0, followed by the running totals of an array of ``int``.
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """0, followed by what ``combine`` makes of it and each further ``int`` of an array.
 
-    Appending copies an array, so n totals are made in runs of √n rather than one by one.
+    Appending copies an array, so n results are made in runs of √n rather than one by one.
     """
 
-    def append(sums: Column, number: Column) -> Column:
-        return F.concat(sums, F.array(F.element_at(sums, -1) + number))
+    def append(results: Column, number: Column) -> Column:
+        return F.concat(results, F.array(combine(F.element_at(results, -1), number)))
 
     def of(values: Column) -> Column:
         step = F.sqrt(F.size(values)).cast("int") + 1
 
-        def extend(sums: Column, first: Column) -> Column:
-            run = F.aggregate(F.slice(values, first, step), F.slice(sums, -1, 1), append)
-            return F.concat(sums, F.slice(run, 2, step))
+        def extend(results: Column, first: Column) -> Column:
+            run = F.aggregate(F.slice(values, first, step), F.slice(results, -1, 1), append)
+            return F.concat(results, F.slice(run, 2, step))
 
         firsts = F.sequence(F.lit(1), F.size(values) + 1, step)
         return F.aggregate(firsts, F.array(F.lit(0)), extend)
