@@ -21,10 +21,14 @@ def covered(sequence: list[str], width: int, counts: Counter) -> set[int]:
     return {start + step for start in starts for step in range(width)}
 
 
+def shingles(text: str | None, width: int = 5) -> set[tuple]:
+    sequence = words((text or "").translate(_LOWER))
+    return set(windows(sequence, min(width, len(sequence)))) if sequence else set()
+
+
 def near_duplicates(rows: list[tuple], percent: int = 80, width: int = 5) -> list[tuple]:
     """Each row's id, number of shingles and smallest connected id, from all pairs."""
-    sequences = [words((row[1] or "").translate(_LOWER)) for row in rows]
-    sets = [set(windows(one, min(width, len(one)))) if one else set() for one in sequences]
+    sets = [shingles(row[1], width) for row in rows]
     labels = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
         overlap = len(sets[a] & sets[b])
@@ -35,8 +39,8 @@ def near_duplicates(rows: list[tuple], percent: int = 80, width: int = 5) -> lis
     for row, label in zip(rows, labels):
         ids[label] += [] if row[0] is None else [row[0]]
     return [
-        (row[0], len(shingles), min(ids[label], default=None))
-        for row, shingles, label in zip(rows, sets, labels)
+        (row[0], len(own), min(ids[label], default=None))
+        for row, own, label in zip(rows, sets, labels)
     ]
 
 

@@ -1,6 +1,7 @@
 """The Jaccard join finds the groups that comparing all pairs finds."""
 
 import random
+from itertools import combinations
 
 import pytest
 
@@ -41,6 +42,22 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, similarity, growth)
     assert_same_rows(near_duplicate_groups(documents(spark, rows), similarity).collect(), expected)
 
 
+def test_join_lists_every_link_between_different_sets(spark):
+    rows = sorted(drifting_copies(5, 300))
+    sets = {doc_id: frozenset(brute_force.shingles(text)) for doc_id, text in rows}
+    set_ids = {shingles: doc_id for doc_id, shingles in reversed(sets.items())}
+    expected = [
+        (*sorted([set_ids[a], set_ids[b]]), len(a & b), len(a & b) / len(a | b))
+        for a, b in combinations(set_ids, 2)
+        if 100 * len(a & b) >= 80 * len(a | b)
+    ]
+    joined = jaccard.jaccard_join(documents(spark, rows))
+    assert len(expected) > 100 and len(set_ids) < len(rows)
+    assert_same_rows(joined.links.collect(), expected)
+    members = [(doc_id, len(own), set_ids[own]) for doc_id, own in sets.items()]
+    assert_same_rows(joined.members.collect(), members)
+
+
 def test_threshold_is_inclusive_and_links_chain(spark):
     first, second = prose(1, 129), prose(2, 104)
     texts = [first[:84], first[:104], first, second[:83], second]

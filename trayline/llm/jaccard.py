@@ -66,6 +66,19 @@ class Similarity:
         return Windowing(self.shingle_words, fold_case=True, keep_short=True)
 
 
+@dataclass(frozen=True)
+class JoinResult:
+    """A join's result without the pairs of exact copies.
+
+    ``members`` has each row's ``doc_id``, ``n_shingles`` and ``set_id``, which is the smallest id
+    with the same shingles if ids are unique. ``links`` has each pair of a ``set_id`` and a larger
+    ``other_set_id`` that link, with the size of their ``intersection`` and their ``jaccard``.
+    """
+
+    links: DataFrame
+    members: DataFrame
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each row's ``doc_id``, its ``n_shingles``, and the ``component_id`` of its group.
 
@@ -93,6 +106,25 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unboxed(unique).union(unboxed(unjudged)).union(unboxed(heads))
 
 
+def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> JoinResult:
+    """Every link between two different sets of shingles, and the documents that have each set.
+
+    Odd rows are treated as by ``near_duplicate_groups``. Use that if the groups are enough: n near
+    copies have up to n² links, which this has to list.
+    """
+    with frugal_steps(docs.sparkSession):
+        profiles = _profiles(docs, Census.of(docs), similarity)
+        nodes = _nodes(profiles)
+        entries = materialize(_prefix_entries(nodes, similarity.percent))
+        apart = entries.withColumns({"component": F.col("node"), "is_due": F.col("is_waiting")})
+        links = _links(_due_pairs(apart, find_hot_keys(entries, ["shingle"])), nodes, similarity)
+    members = _with_node_columns(profiles, nodes.select("digest", "node"))
+    return JoinResult(
+        links.toDF("set_id", "other_set_id", "intersection", "jaccard"),
+        members.select("doc_id", "n_shingles", F.coalesce("node", "key").alias("set_id")),
+    )
+
+
 def _grouped(docs: DataFrame, census: Census, similarity: Similarity) -> DataFrame:
     with frugal_steps(docs.sparkSession):
         return _with_group_head(_profiles(docs, census, similarity), similarity)
@@ -145,37 +177,48 @@ def _profile_block(docs: pa.RecordBatch, similarity: Similarity) -> pa.RecordBat
     )
 
 
-def _with_group_head(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add the ``head`` of each row's group, as ``doc_id`` and ``key``; null if it cannot link."""
-    linkable = profiles.where("digest is not null")
+def _nodes(profiles: DataFrame) -> DataFrame:
+    """One row per distinct set that may link, with its first member as ``head``."""
     first_member = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "key")
-    nodes = linkable.groupBy("digest").agg(
-        F.min("key").alias("node"),
-        F.min(first_member).alias("head"),
-        F.first("n_shingles").alias("size"),
-        F.first("fragments").alias("fragments"),
+    sets = profiles.where("digest is not null").groupBy("digest")
+    return materialize(
+        sets.agg(
+            F.min("key").alias("node"),
+            F.min(first_member).alias("head"),
+            F.first("n_shingles").alias("size"),
+            F.first("fragments").alias("fragments"),
+        )
     )
-    nodes = materialize(nodes)
+
+
+def _with_node_columns(profiles: DataFrame, by_digest: DataFrame) -> DataFrame:
+    joined = skewed_join(profiles.where("digest is not null"), by_digest, ["digest"])
+    return joined.unionByName(profiles.where("digest is null"), allowMissingColumns=True)
+
+
+def _with_group_head(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the ``head`` of each row's group, as ``doc_id`` and ``key``; null if it cannot link."""
+    nodes = _nodes(profiles)
     components = _connect(nodes, similarity)
     members = materialize(_labelled(nodes.select("node", "digest", "head"), components))
     heads = members.groupBy("component").agg(F.min("head").alias("head"))
     node_heads = skewed_join(members.select("digest", "component"), heads, ["component"])
-    headed = skewed_join(linkable, node_heads.select("digest", "head"), ["digest"])
-    return headed.unionByName(profiles.where("digest is null"), allowMissingColumns=True)
+    return _with_node_columns(profiles, node_heads.select("digest", "head"))
 
 
 def _connect(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of every ``node`` that links with another."""
     entries = materialize(_prefix_entries(nodes, similarity.percent))
     hot = find_hot_keys(entries, ["shingle"])
-    components = connected_components(_links(_typical_pairs(entries, hot), nodes, similarity))
+    links = _links(_typical_pairs(entries, hot), nodes, similarity)
+    components = connected_components(links.select("node", "other"))
     for wave in count(1):
         entries = materialize(_contested(_labelled(entries, components), wave, hot))
         if entries.isEmpty():
             return components
         links = _links(_due_pairs(entries, hot), nodes, similarity)
         if not links.isEmpty():
-            components = connected_components(links.union(components))
+            components = connected_components(links.select("node", "other").union(components))
         is_waiting = F.col("is_waiting") & ~F.col("is_due")
         entries = entries.select("shingle", "node", "size", "reach", is_waiting.alias("is_waiting"))
 
@@ -257,7 +300,7 @@ def _links(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFr
     pairs = materialize(pairs)
     pair_count = pairs.count()
     if pair_count == 0:
-        return pairs
+        return pairs.selectExpr("node", "other", "0L AS overlap", "0D AS jaccard")
     ends = pairs.select(F.explode(F.array("node", "other")).alias("node"))
     involved = BloomFilter.of(ends, "node", 2 * pair_count).passing(nodes, "node")
     segments = involved.select("node", F.posexplode("fragments").alias("fragment", "shingles"))
@@ -271,8 +314,9 @@ def _links(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFr
         F.sum(F.size(F.array_intersect("shingles", "other_shingles"))).alias("overlap"),
         F.sum(F.size("shingles") + F.size("other_shingles")).alias("sizes"),
     )
+    jaccard = F.expr("overlap / (sizes - overlap)").alias("jaccard")
     linked = totals.where(f"100 * overlap >= {similarity.percent} * (sizes - overlap)")
-    return materialize(linked.select("node", "other"))
+    return materialize(linked.select("node", "other", "overlap", jaccard))
 
 
 def _within_reach(other: str) -> Column:
