@@ -14,7 +14,7 @@ if not, and the one path that survives has the ids that the model was trained wi
 import re
 import struct
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 from math import inf
 
@@ -23,6 +23,9 @@ import ahocorasick
 # Stretches of at most this many characters have their ids remembered, this many at a time.
 MEMO_LENGTH, MEMO_SIZE = 48, 300_000
 
+# The gains of this many pairs of pieces are remembered at a time.
+MEMO_PAIRS = 500_000
+
 # Field numbers and codes of the model file, which is a protocol buffer.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _TEXT, _SCORE, _KIND = 1, 2, 3
@@ -34,8 +37,6 @@ _UNIGRAM, _BPE = 1, 2
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _NO_PIECE = -1
 
-Paths = dict[int, tuple[float, int, int]]
-
 
 class PieceModel:
     """A unigram or BPE model that has byte fallback and leaves texts unnormalised.
@@ -58,7 +59,7 @@ class PieceModel:
             or kinds.count(_BYTE) != 256
             or set(kinds) - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}
         ):
-            raise ValueError("Only lossless unigram and BPE models with byte fallback are supported")
+            raise ValueError("The model must be a lossless unigram or BPE one, with byte fallback")
 
         self.prefix = " " if normalizer.get(_ADDS_SPACE, True) else ""
         self._texts = [piece[_TEXT].decode().replace(_SPACE_MARK, " ") for piece in pieces]
@@ -68,13 +69,15 @@ class PieceModel:
         self._byte_ids = {self.spellings[n][0]: n for n, kind in enumerate(kinds) if kind == _BYTE}
         self.window = max(map(len, self._ids))
 
+        self._gain = self._merge_gain if trainer.get(_MODEL_TYPE) == _BPE else self._unigram_gain
+        self._gains = {piece: _Gains(self, piece) for piece in self._ids.values()}
+        self._pairs_worked_out = 0
+        self._lengths = list(map(len, self._texts))
         self._lattice = ahocorasick.Automaton()
-        for text, number in self._ids.items():
-            self._lattice.add_word(text, (len(text), number))
+        for text, piece in self._ids.items():
+            self._lattice.add_word(text, (len(text), piece, self._gains[piece]))
         self._lattice.make_automaton()
         self._stretches = _stretch_pattern(self._ids)
-        is_bpe = trainer.get(_MODEL_TYPE) == _BPE
-        self._gain = lru_cache(MEMO_SIZE)(self._merge_gain) if is_bpe else self._unigram_gain
         self._remembered = lru_cache(MEMO_SIZE)(self._encode_stretch)
 
     def encode(self, text: str) -> bytes:
@@ -89,22 +92,49 @@ class PieceModel:
 
     def viterbi(self, stretch: str) -> Iterator[list[int]]:
         """The ids of the best path through known characters, in runs as they become final."""
-        paths: Paths = {0: (0.0, 0, _NO_PIECE)}
-        committed, next_look = 0, 2 * self.window
-        gain = self._gain
-        for last, (length, piece) in self._lattice.iter(stretch):
-            end = last + 1
+        # For each boundary from the last committed one on, its best path's score and last piece.
+        scores, pieces = [0.0], [_NO_PIECE]
+        shift, reached, next_look = 1, 0, 2 * self.window
+        for last, (length, piece, gains) in self._lattice.iter(stretch):
+            end = last + shift
+            score = scores[end - length] + gains[pieces[end - length]]
+            if end == reached:
+                if score > scores[end]:
+                    scores[end], pieces[end] = score, piece
+                continue
             if end > next_look:
-                meeting = _meeting_point(paths, range(end - self.window, end))
-                yield _trace(paths, committed, meeting)
-                paths = {boundary: path for boundary, path in paths.items() if boundary >= meeting}
+                meeting = self._meeting_point(pieces)
+                yield self._trace(pieces, meeting)
+                del scores[:meeting], pieces[:meeting]
                 # Looking again only after as many steps as this look took keeps the time linear.
-                committed, next_look = meeting, 2 * end - meeting
-            score, _, previous = paths[end - length]
-            score += gain(previous, piece)
-            if end not in paths or score > paths[end][0]:
-                paths[end] = (score, end - length, piece)
-        yield _trace(paths, committed, len(stretch))
+                shift, end, next_look = shift - meeting, end - meeting, 2 * (end - meeting)
+            reached = end
+            scores.append(score)
+            pieces.append(piece)
+        yield self._trace(pieces, reached)
+
+    def gain(self, previous: int, piece: int) -> float:
+        """What a step by ``piece`` gains after ``previous``. Empties the memo when it is full."""
+        self._pairs_worked_out += 1
+        if self._pairs_worked_out % MEMO_PAIRS == 0:
+            for gains in self._gains.values():
+                gains.clear()
+        return self._gain(previous, piece)
+
+    def _meeting_point(self, pieces: list[int]) -> int:
+        """The last boundary that the paths to all boundaries of the window run through."""
+        heads = set(range(len(pieces) - self.window, len(pieces)))
+        while len(heads) > 1:
+            heads.remove(latest := max(heads))
+            heads.add(latest - self._lengths[pieces[latest]])
+        return heads.pop()
+
+    def _trace(self, pieces: list[int], end: int) -> list[int]:
+        path, lengths = [], self._lengths
+        while end:
+            path.append(piece := pieces[end])
+            end -= lengths[piece]
+        return path[::-1]
 
     def _encode_stretch(self, stretch: str) -> bytes:
         ids = array("i")
@@ -119,7 +149,7 @@ class PieceModel:
         return self._scores[piece]
 
     def _merge_gain(self, previous: int, piece: int) -> float:
-        """Nothing if merging the characters of the two pieces gives them back, else minus infinity."""
+        """0 if merging the characters of the two pieces gives them back, else minus infinity."""
         wanted = [self._texts[number] for number in (previous, piece) if number != _NO_PIECE]
         parts = list("".join(wanted))
         while merges := [
@@ -132,31 +162,34 @@ class PieceModel:
         return 0.0 if parts == wanted else -inf
 
 
-def _meeting_point(paths: Paths, boundaries: Iterable[int]) -> int:
-    """The last boundary that the paths to all of ``boundaries`` run through."""
-    heads = set(boundaries)
-    while len(heads) > 1:
-        heads.remove(latest := max(heads))
-        heads.add(paths[latest][1])
-    return heads.pop()
+class _Gains(dict):
+    """What a step by one piece gains after each other piece, worked out when first asked for."""
+
+    __slots__ = ("_model", "_piece")
 
+    def __init__(self, model: PieceModel, piece: int):
+        self._model, self._piece = model, piece
 
-def _trace(paths: Paths, start: int, end: int) -> list[int]:
-    pieces = []
-    while end > start:
-        _, end, piece = paths[end]
-        pieces.append(piece)
-    return pieces[::-1]
+    def __missing__(self, previous: int) -> float:
+        self[previous] = self._model.gain(previous, self._piece)
+        return self[previous]
 
 
-def _stretch_pattern(pieces: Iterable[str]) -> re.Pattern:
-    """Cuts around each unknown character, and after each word unless a piece goes on from there."""
-    letters = re.escape("".join(piece for piece in pieces if len(piece) == 1 and piece != " "))
-    if " " not in pieces:
-        return re.compile(f"[{letters}]+|.", re.DOTALL)
-    if any(" " in piece.lstrip(" ") for piece in pieces):
-        return re.compile(f"[ {letters}]+|.", re.DOTALL)
-    return re.compile(f" +[{letters}]*|[{letters}]+|.", re.DOTALL)
+def _stretch_pattern(pieces: Collection[str]) -> re.Pattern:
+    """A pattern that cuts a text only where no piece can span the cut.
+
+    Characters that share a piece belong to one *script*, and a stretch stays within a script. If
+    spaces only ever lead a piece, they belong to none and lead a stretch.
+    """
+    lead = " " if " " in pieces and not any(" " in piece.lstrip(" ") for piece in pieces) else ""
+    scripts: list[set[str]] = []
+    for piece in (piece.lstrip(lead) for piece in pieces):
+        if len(piece) > 1 and not any(script.issuperset(piece) for script in scripts):
+            joined = set(piece).union(*(one for one in scripts if not one.isdisjoint(piece)))
+            scripts = [joined, *(one for one in scripts if one.isdisjoint(piece))]
+    runs = [f"[{re.escape(''.join(script))}]+" for script in sorted(scripts, key=len, reverse=True)]
+    known = f"[{re.escape(''.join(piece for piece in pieces if len(piece) == 1))}]"
+    return re.compile(f"{lead and ' *'}(?:{'|'.join([*runs, known])})|.", re.DOTALL)
 
 
 def _spelling(text: str, kind: int) -> bytes:
