@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -154,6 +155,21 @@ def test_risk_ranks_the_weeks_with_issues_higher(spark, large_dir, output):
     assert Snapshot(spark, output).read("accuracy").first()[0] == pytest.approx(area)
 
 
+def test_models_also_hold_on_a_split_wholly_before_their_cutoff(spark, large_dir, tmp_path):
+    data, earlier = Programme(spark, large_dir), timedelta(weeks=2)
+
+    def accuracy(job, rows, day, cutoff):
+        output = str(tmp_path / job.__name__)
+        job(rows.where(F.col(day) < cutoff), cutoff - earlier, output)
+        return Snapshot(spark, output).read("accuracy").first()
+
+    services = demand.services(data.sales)
+    forecast = accuracy(jobs.forecast_demand, services, "sale_date", queries.DEMAND_CUTOFF)
+    absences = accuracy(jobs.impute_absences, data.school_days, "att_date", queries.ABSENCE_CUTOFF)
+    (area,) = accuracy(jobs.score_risk, data.audited_claims, "sale_date", queries.RISK_CUTOFF)
+    assert forecast[1] <= 0.95 * forecast[2] and absences[1] <= 0.75 * absences[2] and area >= 0.7
+
+
 def test_risk_of_a_week_ignores_that_week_and_later_ones(spark, data_dir, tmp_path):
     audited, cutoff = Programme(spark, data_dir).audited_claims, queries.RISK_CUTOFF
     is_later = F.col("sale_date") >= "2024-04-29"

@@ -117,10 +117,10 @@ def merge_schools(feeds: DataFrame, merges: Merges) -> DataFrame:
     1.25 and 1.25 are summed to 2.5, which gives 2.
     """
     marked = merges.mark(clean_feed_lines(feeds))
-    single = marked.where(F.col("merged_name").isNull()).select(
-        "seq", "feed", *SCHOOL_DAY, "membership", "absences", F.lit(1).alias("line_count")
-    )
-    return with_students_present(single.unionByName(sum_merged_schools(marked)))
+    columns = ("seq", "feed", *SCHOOL_DAY, "membership", "absences")
+    single = marked.where(F.isnull("merged_name")).select(*columns, F.lit(1).alias("line_count"))
+    records = with_students_present(single.unionByName(sum_merged_schools(marked)))
+    return records.select(*columns, "attendance", "line_count")
 
 
 def consolidate(feeds: DataFrame, merges: Merges = MergeRule()) -> DataFrame:
