@@ -41,9 +41,10 @@ def test_hot_group_is_right_with_any_size_of_filter(spark, configure, filter_byt
     assert sorted(row.doc_id for row in kept) == [n for n in range(3000) if n % 3 != 1 or n == 1]
 
 
-def test_hot_group_is_spread_over_the_tasks(spark, configure):
+@pytest.mark.parametrize("ids", [range(2000), [None] * 2000], ids=["copies", "identical rows"])
+def test_hot_group_is_spread_over_the_tasks(spark, configure, ids):
     configure({"spark.sql.adaptive.enabled": "false"})
-    marked = mark_exact_duplicates(documents(spark, [(n, "copy") for n in range(2000)]))
+    marked = mark_exact_duplicates(documents(spark, [(n, "copy") for n in ids]))
     sizes = marked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if("kept")).collect()
     assert max(size for _, size, _ in sizes) < 1000 and sum(kept for *_, kept in sizes) == 1
 

@@ -25,8 +25,8 @@ def drifting_copies(seed: int, count: int) -> list[tuple]:
     while len(texts) < count:
         text = list(draw.choice(texts))
         for _ in range(draw.randint(1, 3)):
-            place = draw.randrange(len(text) + 1)
-            text[place : place + draw.randint(0, 2)] = draw.choices(vocabulary, k=draw.randint(0, 2))
+            place, removed = draw.randrange(len(text) + 1), draw.randint(0, 2)
+            text[place : place + removed] = draw.choices(vocabulary, k=draw.randint(0, 2))
         texts.append(text)
     return list(zip(draw.sample(range(count), count), map(" ".join, texts)))
 

@@ -50,7 +50,8 @@ def test_quality_counts_are_exact_and_most_documents_stay(spark, medium_dir):
     expected = [(row[0], *brute_force.quality_counts(row[1])) for row in stored_rows(medium_dir)]
     assert_same_rows([row[:7] for row in rows], expected)
     assert all(row.kept == (not row.base_failed and not row.outliers) for row in rows)
-    assert 0.7 * len(rows) < sum(row.kept for row in rows) < sum(not row.base_failed for row in rows)
+    kept = sum(row.kept for row in rows)
+    assert 0.7 * len(rows) < kept < sum(not row.base_failed for row in rows)
 
 
 def test_shard_entries_have_size_and_checksum(spark, medium_dir):

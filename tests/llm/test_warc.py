@@ -17,12 +17,13 @@ from trayline.llm.warc.source import WarcReader, WarcWriter, read_warc, write_wa
 
 PAGES = "page_id bigint, url string, html string"
 COLUMNS = ["record_type", "record_id", "date", "target_uri", "payload"]
+URLS = [None, "http://h1/", "http://h2/", "http://h3/"]
 NOON = datetime(2024, 6, 16, 12)
 
 # A payload that looks like the end of its record and a further one.
 NESTED = b"\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 0\r\n\r\n\r\n\r\n\xff\x00"
 RECORDS = [
-    (kind, f"<urn:test:{n}>", "2024-06-16T12:00:00Z", n % 4 and f"http://h{n % 4}/" or None, NESTED * n)
+    (kind, f"<urn:test:{n}>", "2024-06-16T12:00:00Z", URLS[n % 4], NESTED * n)
     for n, kind in enumerate(["response", "request", "metadata"] * 10)
 ]
 
@@ -126,7 +127,7 @@ def test_odd_pages_become_responses_and_revisits(spark, output):
     table = spark.createDataFrame([page[:3] for page in pages], PAGES)
     archive_pages(with_clashing_columns(table), output, NOON)
     payloads = [(page, (page[2] or "").encode()) for page in pages]
-    expected = [(page[0], len(data), sha256(data).hexdigest(), *page[3:]) for page, data in payloads]
+    expected = [(page[0], len(own), sha256(own).hexdigest(), *page[3:]) for page, own in payloads]
     assert_same_rows(index_pages(spark, output).drop("url").collect(), expected)
     assert read_warc(spark, output, "record_type = 'revisit' and length(payload) > 0").count() == 0
 

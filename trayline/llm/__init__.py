@@ -1,10 +1,11 @@
 """Preparing a text corpus for training language models.
 
 A corpus is a table of documents with the columns ``doc_id``, ``text``, ``lang`` and ``source``.
-Each operator names the ones that it reads. Three rules hold throughout:
+Each operator names the ones that it reads. These rules hold throughout:
 
 - A *word* is a run of characters other than space, tab, line feed, vertical tab, form feed and
-  carriage return. A null text has no words.
+  carriage return. A null text has no words. A text of any length is processed whole.
 - Every row is a document, also if its ``doc_id`` is null or repeated.
+- An empty table gives an empty result, with the usual columns.
 - Other columns may have any name. An operator that adds a column replaces one of the same name.
 """

@@ -21,6 +21,7 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
     Texts are equal if they differ only in how their runs of white space are written. Null equals
     empty. Of each group exactly one row is ``kept``: that with the smallest ``doc_id``, which is
     the group's ``keep_id``. A null id comes last, and of rows that tie the same one always wins.
+    Texts are hashed whole, other columns are carried along, and an empty table stays empty.
     """
     marked = _grouped_by_text(docs).withColumnRenamed("digest", "text_sha256")
     return unboxed(marked, "keep_id", "group_size", "kept", "text_sha256")
@@ -32,11 +33,11 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def group_copies(rows: DataFrame, row_count: int) -> DataFrame:
-    """Add ``keep_id``, ``group_size`` and ``kept`` to boxed rows with an ``id`` and a ``digest``."""
+    """Add ``keep_id``, ``group_size`` and ``kept`` to boxed rows with ``id`` and ``digest``."""
     repeated = BloomFilter.of(rows, "digest", row_count, times=2)
     suspects, unique = repeated.split(rows, "digest")
     alone = {"keep_id": F.col("id"), "group_size": F.lit(1).cast("bigint"), "kept": F.lit(True)}
-    return _compare(materialize(suspects)).unionByName(unique.withColumns(alone))
+    return _compare(suspects).unionByName(unique.withColumns(alone))
 
 
 def _grouped_by_text(docs: DataFrame) -> DataFrame:
@@ -45,17 +46,26 @@ def _grouped_by_text(docs: DataFrame) -> DataFrame:
 
 
 def _compare(suspects: DataFrame) -> DataFrame:
-    """Every group is cut into slices by id, and only one summary of each slice meets the others."""
-    slice_keys = ["digest", "slice"]
+    """Every group is cut into slices, and only one summary of each slice meets the others.
+
+    The rows are numbered as they are stored. That parts even identical ones, and holds on a retry.
+    """
+    rank = F.struct(
+        F.isnull("id").alias("is_unnamed"),
+        "id",
+        row_tiebreak().alias("tiebreak"),
+        F.monotonically_increasing_id().alias("number"),
+    )
+    ranked = materialize(suspects.withColumn("rank", rank))
     slice_count = F.lit(task_count(suspects.sparkSession))
-    sliced = suspects.withColumn("slice", F.pmod(F.xxhash64("id"), slice_count))
-    slices = sliced.groupBy(slice_keys).agg(F.min("id").alias("id"), F.count("*").alias("size"))
-    group = Window.partitionBy("digest")
+    sliced = ranked.withColumn("slice", F.pmod(F.xxhash64("rank.number"), slice_count))
+
+    keys, group = ["digest", "slice"], Window.partitionBy("digest")
+    slices = sliced.groupBy(keys).agg(F.min("rank").alias("rank"), F.count("*").alias("size"))
     totals = slices.select(
-        *slice_keys,
-        F.min("id").over(group).alias("keep_id"),
+        *keys,
+        F.min("rank").over(group).alias("best"),
         F.sum("size").over(group).alias("group_size"),
     )
-    in_slice = Window.partitionBy(slice_keys).orderBy(F.asc_nulls_last("id"), row_tiebreak())
-    kept = F.col("id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(in_slice) == 1)
-    return sliced.join(totals, slice_keys).withColumn("kept", kept).drop("slice")
+    verdict = {"keep_id": F.col("best.id"), "kept": F.col("rank.number") == F.col("best.number")}
+    return sliced.join(totals, keys).withColumns(verdict).drop("slice", "rank", "best")

@@ -85,6 +85,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     That is the smallest id that links lead to, the row's own included, and null only if all of them
     are null. A null or empty text has no shingles and links with nothing. Repeated rows are copies
     of each other; rows that only share an id are separate documents.
+    Texts are read whole, other columns are ignored, and an empty table stays empty.
     """
     grouped = _grouped(docs, Census.of(docs), similarity)
     component_id = F.when(F.isnull("head"), F.col("doc_id")).otherwise(F.col("head.doc_id"))

@@ -100,6 +100,7 @@ def mix_sources(
     ``tokens`` counts a document's tokens, by default its words; null or less counts as 0. A null
     ``source`` is a source of its own. A source without tokens has no weight and is left out, while
     other empty documents go with their block. Rows with one ``doc_id`` are taken or left together.
+    Texts are read whole, other columns are carried along, and an empty table stays empty.
     """
     mixed = _mixed(docs, target, seed, tokens, block_tokens)
     return unboxed(mixed, "n_tokens", "weight", "epoch", "block", "progress")
@@ -163,7 +164,7 @@ def _schedule(counted: DataFrame, mixture: Mixture, token_budget: int, seed: int
 
 
 def _cut_last_blocks(uses: DataFrame, counted: DataFrame) -> DataFrame:
-    """The uses that fit the budget; the one that overruns it ends at its last document that fits."""
+    """The uses within the budget. One that overruns it ends at its last document that fits."""
     use = [*_BLOCK_KEYS, "weight", "epoch", "progress"]
     whole = uses.where("block_size <= room").select(*use, "last_draw")
     overrunning = uses.where("block_size > room and room > 0").select(*use, "room")

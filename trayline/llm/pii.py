@@ -89,12 +89,13 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     Their kinds are those of ``SEED_RULES``, and ``identifier`` for every mention of a discovered
     value that lies within none of those. A null or empty text has no spans. Repeated rows all get
     their spans; they add to a pattern's occurrences, but not to its support.
+    Texts are read whole, other columns are carried along, and an empty table stays empty.
     """
     key = content_key("text")
     mentions = materialize(_mentions(docs, key, bootstrap.least_length))
     discovered = _propagate(_pattern_graph(docs, mentions, bootstrap), bootstrap)
-    found = skewed_join(mentions, discovered, ["value"]).groupBy("key")
-    found = found.agg(F.collect_set(span(DISCOVERED_KIND, F.col("start"), F.col("end"))).alias("new"))
+    new = F.collect_set(span(DISCOVERED_KIND, F.col("start"), F.col("end"))).alias("new")
+    found = skewed_join(mentions, discovered, ["value"]).groupBy("key").agg(new)
     rows = sparse_left_join(boxed(docs, key=key), found, "key")
     spans = with_uncovered(spans_of_rules(F.col(ROW)["text"], SEED_RULES), F.col("new"))
     return unboxed(rows.withColumn("personal_data", spans), "personal_data")
@@ -106,7 +107,7 @@ def _mentions(docs: DataFrame, key: Column, least_length: int) -> DataFrame:
     found = docs.select(key.alias("key"), F.inline_outer(matches(F.col("text"), _IDENTIFIER)))
     patterns = let(
         _cue_words(F.col("before")),
-        lambda cues: _patterns(F.try_element_at(cues, F.lit(-2)), F.try_element_at(cues, F.lit(-1))),
+        lambda cues: _patterns(*(F.try_element_at(cues, F.lit(place)) for place in (-2, -1))),
     )
     is_seed = reduce(or_, (rule.describes(F.col("value")) for rule in SEED_RULES))
     return found.where(F.length("value") >= least_length).select(

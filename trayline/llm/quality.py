@@ -30,7 +30,7 @@ class Signal:
     """A ratio of two counts, and the least distance from the quartiles that makes an outlier.
 
     Without that ``margin``, a group in which most documents have no symbol would allow none. The
-    ``padding`` is added to the whole, since one repeated line in three says less than ten in thirty.
+    ``padding`` is added to the whole, as one repeated line in three says less than ten in thirty.
     """
 
     name: str
@@ -71,6 +71,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     ``outliers`` names the signals that are beyond their thresholds. A document is ``kept`` if it
     has none and passes the base rules, which a null or empty text does not. A null ``lang`` or
     ``source`` is a value like any other. Repeated rows each count, and get the same verdict.
+    Texts are read whole, other columns are ignored, and an empty table stays empty.
     """
     return _verdicts(docs, rules).drop("key")
 

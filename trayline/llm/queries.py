@@ -1,4 +1,4 @@
-"""Each corpus operator over its whole stored table, as a function of a session and a data folder."""
+"""Each corpus operator over its whole stored table, given a session and a data folder."""
 
 from collections.abc import Sequence
 from datetime import datetime

@@ -78,6 +78,7 @@ def scan_secrets(
     Their kinds are those of ``KNOWN_FORMS``, which the allow-list never suppresses, and
     ``entropy_<class>`` for random strings that lie within no span of an earlier kind. A null or
     empty text has none. Rows are scanned singly, so ids and repeats do not matter.
+    Texts are read whole, other columns are carried along, and an empty table stays empty.
     """
     text = F.col(ROW)["text"]
     rows = boxed(docs).withColumn("secrets", spans_of_rules(text, KNOWN_FORMS))

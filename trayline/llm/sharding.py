@@ -31,6 +31,7 @@ def assign_shards(
     shards. The result depends only on the rows and ``seed``, not on their order or partitioning.
     ``identity`` names the columns that the shuffle hashes; rows that are equal or null in them
     still get a slot each. A null in ``strata`` is a value like any other. Texts are not looked at.
+    Other columns are carried along, and an empty table stays empty.
     """
     if shard_count < 1:
         raise ValueError("shard_count must be at least 1")

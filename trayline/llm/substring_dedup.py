@@ -29,6 +29,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
 
     ``kept_text`` is the other words, each with the white space that follows it. A text that loses
     nothing, as a null, empty or short one does, is returned as it is.
+    Texts are read whole, other columns are carried along, and an empty table stays empty.
     """
     census = Census.of(docs)
     texts = docs.select(census.key.alias("key"), "text")

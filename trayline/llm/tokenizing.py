@@ -32,7 +32,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     has it, so that it does not come back as a space.
 
     A null text counts as empty and has no ids. Rows are encoded singly, so ids and repeats do not
-    matter.
+    matter. Texts are read whole, other columns are carried along, and an empty table stays empty.
     """
     model_file = _read_model(docs.sparkSession, model_path)
 

@@ -17,7 +17,9 @@ LEAST_REVISIT_BYTES = 100
 PAGE_ID_FIELD = "Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def archive_pages(
@@ -30,7 +32,9 @@ def archive_pages(
 
     The payload is the HTML in UTF-8, and empty for null. Of equal payloads of at least
     ``least_revisit_bytes``, that with the smallest id is a response and the others are revisits of
-    it. A null id comes last, and of repeated rows one is the response. A null URL is ``about:blank``.
+    it. A null id comes last, and of repeated rows one is the response. A null URL becomes
+    ``about:blank``. Pages are stored whole, other columns are ignored, and an empty table gives a
+    folder without archives.
     """
     payload = or_empty("html").cast("binary")
     captures = pages.select("page_id", "url", payload.alias("payload"))
@@ -90,7 +94,7 @@ def index_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _record_id(*parts: Column) -> Column:
-    """A name-based UUID, so that a retried task writes the same one and a revisit can work it out."""
+    """A name-based UUID, which a retried task repeats and a revisit can work out."""
     digits = F.md5(F.struct(*parts).cast("string"))
     return F.regexp_replace(
         digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"

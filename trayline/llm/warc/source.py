@@ -9,6 +9,7 @@ inflating without keeping in a gzipped one. Files lie on any file system that Py
 import gzip
 import io
 import operator
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -221,7 +222,7 @@ def _register(spark: SparkSession) -> None:
 def _open_file_system(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith("file:"):
         return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
 def _archives(path: str) -> list[fs.FileInfo]:

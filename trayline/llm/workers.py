@@ -1,5 +1,6 @@
 """What the operators that run Python on the executors share."""
 
+import uuid
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from trayline.session import default_settings, scratch_folder
+from trayline.session import default_settings, shared_folder
 from trayline.sources.locations import Location
 
 # The bytes of text that a worker handles at once, unless a single text is longer.
@@ -31,7 +32,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as modules:
         for module in _PACKAGE.rglob("*.py"):
             modules.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    copy = Location(spark, f"{scratch_folder(spark, _PACKAGE.name)}.zip")
+    copy = Location(spark, f"{shared_folder(spark)}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip")
     copy.write_bytes(archive.getvalue())
     context.addPyFile(str(copy))
     _supplied.add(context)
