@@ -150,7 +150,7 @@ def _pairs_by_chunk(probes: DataFrame, target_chunks: DataFrame, max_edits: int)
 def _within_reach(
     probes: DataFrame, targets: DataFrame, target_chunks: DataFrame, max_edits: int
 ) -> DataFrame:
-    """The targets of about some probe's length that, unless it is short, have a rare chunk of it."""
+    """The targets of about some probe's length, and with a rare chunk of it unless it is short."""
     lengths = probes.withColumn("size", F.explode(_around(F.length("probe"), max_edits)))
     is_short, size = F.size("chunks") <= max_edits, F.length("target")
     short = lengths.where(is_short).select("size").distinct()

@@ -26,7 +26,10 @@ def participation_rates(audited: DataFrame) -> DataFrame:
 
 
 def with_segment(rates: DataFrame, count: int = 4, **search: int) -> DataFrame:
-    """Add each school's ``segment``, from 0 by rising breakfast rate. ``k_means`` gets ``search``."""
+    """Add each school's ``segment``, numbered from 0 by rising breakfast rate.
+
+    ``search`` holds any further arguments for ``k_means``.
+    """
     rates = materialize(rates)
     centres = k_means(rates.select(*RATES.values()), count, **search)
     return rates.withColumn("segment", nearest_centre(*RATES.values(), centres))

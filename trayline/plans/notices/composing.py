@@ -17,7 +17,6 @@ from trayline.operators.joins import lookup_join
 from trayline.operators.ordered import concat_within, number_within
 from trayline.plans.notices import wording
 from trayline.plans.notices.routing import ADDRESS_COLUMNS, route
-from trayline.session import materialize
 
 NOTICE_COLUMNS = (
     "school_name",
@@ -78,7 +77,7 @@ def with_body(notices: DataFrame, issues: DataFrame) -> DataFrame:
 
 
 def document_lines(notices: DataFrame, issues: DataFrame, key: str) -> DataFrame:
-    """The same bodies piece by piece: each ``line`` with its ``position`` and its notice's ``key``."""
+    """The same bodies piece by piece: each ``line`` with ``position`` and its notice's ``key``."""
 
     def line(section: int, seq: Column, text: Column) -> Column:
         position = F.struct(F.lit(section).alias("section"), seq.cast("bigint").alias("seq"))
@@ -91,7 +90,7 @@ def document_lines(notices: DataFrame, issues: DataFrame, key: str) -> DataFrame
 
 
 def numbered_issue_rows(issues: DataFrame) -> DataFrame:
-    """Each issue's HTML table row as ``text``, at its ``position`` in its school's table, from 1."""
+    """Each issue's HTML table row as ``text``, with its ``position`` in its school, from 1."""
     numbered = number_within(issues, ["school_name"], "seq", "position")
     return numbered.select("school_name", "position", wording.issue_row().alias("text"))
 
