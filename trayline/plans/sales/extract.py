@@ -4,7 +4,8 @@ A line counts if its sale has a date, its menu item is reimbursable, its price t
 one, and everything it points to exists. A code with a null label exists. Text tests ignore case.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from trayline.functions.columns import holds
 from trayline.functions.counts import sum_or_zero
 from trayline.functions.schools import school_name, site_from_grade, site_from_menu_item
+from trayline.operators.joins import union_all
 from trayline.operators.salting import salted_join
 from trayline.plans.sales.tables import SalesTables
 from trayline.session import in_parallel
@@ -160,7 +162,7 @@ def person_lines(tables: SalesTables) -> DataFrame:
 
 def counted_lines(tables: SalesTables) -> DataFrame:
     """The counted lines of both entry methods, not yet located."""
-    return bulk_lines(tables).unionByName(person_lines(tables))
+    return _of_both_methods(tables, bulk_lines, person_lines)
 
 
 def bulk_rows(tables: SalesTables) -> DataFrame:
@@ -181,8 +183,7 @@ def meal_extract(tables: SalesTables) -> DataFrame:
 
     Sales are located before they meet their lines, so lines are never shuffled by school.
     """
-    bulk, person = in_parallel(tables.spark, lambda: bulk_rows(tables), lambda: person_rows(tables))
-    return bulk.unionByName(person)
+    return _of_both_methods(tables, bulk_rows, person_rows)
 
 
 def meal_totals(
@@ -200,6 +201,11 @@ def meal_totals(
     return located.withColumn("school_name", school_name()).groupBy(*keys).agg(*sums)
 
 
+def _of_both_methods(tables: SalesTables, *parts: Callable[[SalesTables], DataFrame]) -> DataFrame:
+    """Each part searches for its hot keys as it is planned, so they are planned side by side."""
+    return union_all(in_parallel(tables.spark, *(partial(part, tables) for part in parts)))
+
+
 def _bulk_lines_of(headers: DataFrame, tables: SalesTables) -> DataFrame:
     lines = at_student_prices(tables.bulk_summary_sales, tables.code_lists).select(
         F.col("bulk_sale_id").alias("sale_id"),

@@ -112,22 +112,25 @@ class SalesTables:
             return self
         regions = codes_of_kind(self.code_lists, "region").where(is_region(region))
         schools = self.schools.join(regions, "region_id", "left_semi")
-        ids = schools.select("school_id")
-        return replace(
-            self,
-            schools=schools,
-            bulk_sales=_among(self.bulk_sales, ids, "school_id"),
-            person_sales=_among(self.person_sales, ids, "buyer_school_id"),
-        )
+        narrowed = self._among(schools.select("school_id"), ["school_id"], ["buyer_school_id"])
+        return replace(narrowed, schools=schools)
 
     def on_campus_days(self, days: DataFrame) -> "SalesTables":
         """Only the sales of the given pairs of ``campus`` and ``sale_date``."""
         wanted = days.join(self.schools, "campus").select("school_id", "sale_date")
-        return replace(
-            self,
-            bulk_sales=_among(self.bulk_sales, wanted, "school_id", "transaction_date"),
-            person_sales=_among(self.person_sales, wanted, "buyer_school_id", "sale_date"),
-        )
+        bulk_keys, till_keys = ["school_id", "transaction_date"], ["buyer_school_id", "sale_date"]
+        return self._among(wanted, bulk_keys, till_keys)
+
+    def _among(self, wanted: DataFrame, *key_sets: Sequence[str]) -> "SalesTables":
+        """The bulk and person sales whose keys are a row of ``wanted``, column by column."""
+
+        def narrow(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+            hot_keys = find_hot_keys(sales, keys)
+            return salted_join(sales, wanted.toDF(*keys), keys, hot_keys, "left_semi")
+
+        both = zip((self.bulk_sales, self.person_sales), key_sets)
+        bulk, person = in_parallel(self.spark, *(partial(narrow, *one) for one in both))
+        return replace(self, bulk_sales=bulk, person_sales=person)
 
     def _with_headers(self, bulk: DataFrame, person: DataFrame) -> "SalesTables":
         # Lines have no date to prune by, but the ids of a few days' sales lie close together.
@@ -137,8 +140,3 @@ class SalesTables:
             lambda: in_key_range(self.person_sales_detail, person, "person_sale_id"),
         )
         return SalesTables(bulk, bulk_lines, person, person_lines, self.schools, self.code_lists)
-
-
-def _among(sales: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """The sales whose ``keys`` are a row of ``wanted``, column by column."""
-    return salted_join(sales, wanted.toDF(*keys), keys, find_hot_keys(sales, keys), "left_semi")

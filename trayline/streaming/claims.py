@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trayline.functions.columns import first_label
 from trayline.operators.ordered import total, with_preceding
-from trayline.plans.claims.audit import audited_claims, find_issues
+from trayline.plans.claims.audit import above_attendance, audited_claims, hot_days, with_attendance
 from trayline.plans.claims.cleaning import CLAIM_COLUMNS, SCHOOL_MEAL, clean_claims
-from trayline.session import materialize, scratch_folder
+from trayline.session import in_parallel, materialize, scratch_folder
 from trayline.sources.store import Draft
 from trayline.streaming.logs import WEEK, Keys, Log, replacing, stamped, weeks_of, with_week
 from trayline.streaming.runner import interleave, require_order, rows_of, start_publishing
@@ -31,7 +31,11 @@ def start_audit(
 
     def audit(batch: DataFrame, draft: Draft) -> None:
         claims = clean_claims(batch)
-        ISSUES.add(draft, find_issues(claims, figures_of(weeks_of(claims, "sale_date"))))
+        weeks, hot_keys = in_parallel(
+            draft.spark, lambda: weeks_of(claims, "sale_date"), lambda: hot_days(claims)
+        )
+        matched = with_attendance(claims, figures_of(weeks), hot_keys=hot_keys)
+        ISSUES.add(draft, above_attendance(matched))
 
     return start_publishing(sales, output, audit, interval)
 
