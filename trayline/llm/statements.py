@@ -95,7 +95,8 @@ GROUP BY doc_id
 
 ARCHIVED_PAGES = """
 WITH payloads AS (
-    SELECT page_id, url,
+    SELECT page_id,
+           coalesce(url, 'about:blank') AS url,
            strlen(coalesce(html, '')) AS payload_bytes,
            sha256(coalesce(html, '')) AS payload_digest
     FROM pages
