@@ -77,6 +77,13 @@ def test_long_stretch_is_committed_as_it_goes(model, library, unit):
     assert max(map(len, runs)) <= 4 * model.window
 
 
+def test_full_memos_change_no_id(model_file, library, monkeypatch):
+    monkeypatch.setattr("trayline.llm.pieces.MEMO_SIZE", 8)
+    monkeypatch.setattr("trayline.llm.pieces.MEMO_PAIRS", 500)
+    text = " ".join(prose(1, 300) * 2)
+    assert ids_of(PieceModel(model_file), text) == library.encode(text)
+
+
 def test_unigram_path_has_the_best_score_of_all():
     draw = random.Random(1)
     pieces = ["a", "b", *("".join(draw.choices("ab", k=draw.randint(2, 5))) for _ in range(25))]
@@ -92,6 +99,17 @@ def test_unigram_path_has_the_best_score_of_all():
         assert "".join(chosen) == text and sum(map(scores.get, chosen)) == best[-1]
 
 
+def test_vocabulary_read_as_unigram_scores_as_well_as_with_the_library(model_file):
+    # Further sections set the model's type and drop the leading space, whose score of -1e9 would
+    # swamp the library's single-precision sums.
+    as_unigram = model_file + bytes([18, 2, 24, 1, 26, 4, 24, 0, 32, 0])
+    model, library = PieceModel(as_unigram), SentencePieceProcessor(model_proto=as_unigram)
+    for seed in range(200):
+        text = "the" + "".join(prose(seed, 12))
+        own, theirs = ids_of(model, text), library.encode(text)
+        assert sum(map(library.get_score, own)) == sum(map(library.get_score, theirs))
+
+
 def test_lossy_model_is_refused():
     with pytest.raises(ValueError, match="byte fallback"):
         PieceModel(unigram_file({"a": -1.0}, byte_count=0))

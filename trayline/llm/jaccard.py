@@ -30,7 +30,7 @@ from xxhash import xxh3_128_digest
 from trayline.llm.bloom import BloomFilter, sparse_left_join
 from trayline.llm.corpus import ROW, Census, boxed, row_tiebreak, skewed_join, unboxed
 from trayline.llm.windows import Windowing, repeated_windows
-from trayline.llm.workers import as_lists, frugal_steps, text_blocks
+from trayline.llm.workers import as_lists, releasing_shuffles, text_blocks
 from trayline.operators.components import connected_components
 from trayline.operators.joins import lookup_join
 from trayline.operators.salting import find_hot_keys, salted_join
@@ -113,7 +113,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Join
     Odd rows are treated as by ``near_duplicate_groups``. Use that if the groups are enough: n near
     copies have up to n² links, which this has to list.
     """
-    with frugal_steps(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession):
         profiles = _profiles(docs, Census.of(docs), similarity)
         nodes = _nodes(profiles)
         entries = materialize(_prefix_entries(nodes, similarity.percent))
@@ -127,7 +127,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Join
 
 
 def _grouped(docs: DataFrame, census: Census, similarity: Similarity) -> DataFrame:
-    with frugal_steps(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession):
         return _with_group_head(_profiles(docs, census, similarity), similarity)
 
 

@@ -14,14 +14,13 @@ if not, and the one path that survives has the ids that the model was trained wi
 import re
 import struct
 from array import array
-from collections.abc import Collection, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Collection, Iterator
 from math import inf
 
 import ahocorasick
 
 # Stretches of at most this many characters have their ids remembered, this many at a time.
-MEMO_LENGTH, MEMO_SIZE = 48, 300_000
+MEMO_LENGTH, MEMO_SIZE = 48, 200_000
 
 # The gains of this many pairs of pieces are remembered at a time.
 MEMO_PAIRS = 500_000
@@ -69,7 +68,9 @@ class PieceModel:
         self._byte_ids = {self.spellings[n][0]: n for n, kind in enumerate(kinds) if kind == _BYTE}
         self.window = max(map(len, self._ids))
 
-        self._gain = self._merge_gain if trainer.get(_MODEL_TYPE) == _BPE else self._unigram_gain
+        is_bpe = trainer.get(_MODEL_TYPE) == _BPE
+        self._gain = self._merge_gain if is_bpe else self._unigram_gain
+        self._unbeatable = 0.0 if is_bpe else inf
         self._gains = {piece: _Gains(self, piece) for piece in self._ids.values()}
         self._pairs_worked_out = 0
         self._lengths = list(map(len, self._texts))
@@ -78,7 +79,7 @@ class PieceModel:
             self._lattice.add_word(text, (len(text), piece, self._gains[piece]))
         self._lattice.make_automaton()
         self._stretches = _stretch_pattern(self._ids)
-        self._remembered = lru_cache(MEMO_SIZE)(self._encode_stretch)
+        self._remembered = _Encodings(self._encode_stretch)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as packed 32-bit numbers.
@@ -87,21 +88,27 @@ class PieceModel:
         boundaries are encoded one by one, and the common ones only once.
         """
         stretches = self._stretches.findall(self.prefix + text) if text else ()
-        short, long = self._remembered, self._encode_stretch
-        return b"".join([short(s) if len(s) <= MEMO_LENGTH else long(s) for s in stretches])
+        return b"".join(map(self._remembered.__getitem__, stretches))
+
+    def forget(self) -> None:
+        """Free the memory of the remembered stretches."""
+        self._remembered.clear()
 
     def viterbi(self, stretch: str) -> Iterator[list[int]]:
         """The ids of the best path through known characters, in runs as they become final."""
         # For each boundary from the last committed one on, its best path's score and last piece.
         scores, pieces = [0.0], [_NO_PIECE]
         shift, reached, next_look = 1, 0, 2 * self.window
+        best, unbeatable = -inf, self._unbeatable
         for last, (length, piece, gains) in self._lattice.iter(stretch):
             end = last + shift
-            score = scores[end - length] + gains[pieces[end - length]]
             if end == reached:
-                if score > scores[end]:
-                    scores[end], pieces[end] = score, piece
+                if best < unbeatable:
+                    score = scores[end - length] + gains[pieces[end - length]]
+                    if score > best:
+                        scores[end], pieces[end], best = score, piece, score
                 continue
+            best = scores[end - length] + gains[pieces[end - length]]
             if end > next_look:
                 meeting = self._meeting_point(pieces)
                 yield self._trace(pieces, meeting)
@@ -109,7 +116,7 @@ class PieceModel:
                 # Looking again only after as many steps as this look took keeps the time linear.
                 shift, end, next_look = shift - meeting, end - meeting, 2 * (end - meeting)
             reached = end
-            scores.append(score)
+            scores.append(best)
             pieces.append(piece)
         yield self._trace(pieces, reached)
 
@@ -162,6 +169,22 @@ class PieceModel:
         return 0.0 if parts == wanted else -inf
 
 
+class _Encodings(dict):
+    """The ids of each stretch, worked out when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode = encode
+
+    def __missing__(self, stretch: str) -> bytes:
+        if len(stretch) > MEMO_LENGTH:
+            return self._encode(stretch)
+        if len(self) >= MEMO_SIZE:
+            # Common stretches are met early, so it is the newest that make room.
+            for _ in range(MEMO_SIZE // 4):
+                self.popitem()
+        return self.setdefault(stretch, self._encode(stretch))
+
+
 class _Gains(dict):
     """What a step by one piece gains after each other piece, worked out when first asked for."""
 

@@ -13,7 +13,7 @@ from trayline.llm.bloom import sparse_left_join
 from trayline.llm.corpus import ROW, Census, boxed, unboxed
 from trayline.llm.text import WORD, indices, let
 from trayline.llm.windows import Windowing, repeated_windows
-from trayline.llm.workers import frugal_steps
+from trayline.llm.workers import releasing_shuffles
 
 WINDOW_WORDS = 35
 
@@ -36,7 +36,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     repeated = repeated_windows(texts, Windowing(window_words), census.text_bytes)
     starts = repeated.groupBy("key").agg(F.sort_array(F.collect_set("start")).alias("starts"))
     intervals = starts.select("key", _merged(F.col("starts"), window_words).alias("removed"))
-    with frugal_steps(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession):
         rows = sparse_left_join(boxed(docs, key=census.key), intervals, "key")
 
     text, removed = F.col(ROW)["text"], F.col("removed")

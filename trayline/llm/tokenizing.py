@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trayline.llm.corpus import boxed, unboxed
 from trayline.llm.pieces import PieceModel
-from trayline.llm.workers import as_lists, ship_library, text_blocks
+from trayline.llm.workers import as_lists, prepare_workers, release_memory, text_blocks
 from trayline.sources.locations import Location
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -38,9 +38,12 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
 
     @F.arrow_udf("token_ids array<int>, n_tokens bigint, round_trips boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = _load(model_file)
         for texts in batches:
             for block in text_blocks(texts):
-                yield _encode(_load(model_file), texts[block].fill_null(""))
+                yield _encode(model, texts[block].fill_null(""))
+        model.forget()
+        release_memory()
 
     encoded = boxed(docs, encoded=encode("text")).select("*", "encoded.*")
     return unboxed(encoded, "token_ids", "n_tokens", "round_trips")
@@ -65,7 +68,7 @@ def _read_model(spark: SparkSession, model_path: str | None) -> bytes:
         model_path = f"file:{Path(os.environ['TOKENIZER_DIR'], DEFAULT_MODEL).absolute()}"
     model_file = Location(spark, model_path).read_bytes()
     _load(model_file)
-    ship_library(spark)
+    prepare_workers(spark)
     return model_file
 
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from trayline.llm.workers import as_lists, release_memory, ship_library, text_blocks
+from trayline.llm.workers import as_lists, prepare_workers, release_memory, text_blocks
 from trayline.session import task_count
 
 # The bytes of text whose windows fill one bucket.
@@ -105,7 +105,7 @@ def repeated_windows(
 
     ``texts`` has a ``bigint`` ``key`` and a ``text``, and about ``text_bytes`` in all.
     """
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     tasks = task_count(texts.sparkSession)
     bucket_count = max(tasks, math.ceil(text_bytes / BUCKET_BYTES))
 

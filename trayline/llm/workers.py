@@ -3,7 +3,7 @@
 import uuid
 import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from io import BytesIO
 from pathlib import Path
 from weakref import WeakSet
@@ -19,6 +19,8 @@ from trayline.sources.locations import Location
 # The bytes of text that a worker handles at once, unless a single text is longer.
 BLOCK_BYTES = 1024 * 1024
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _PACKAGE = Path(__file__).parent.parent
 _supplied = WeakSet()
 
@@ -38,16 +40,20 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
-@contextmanager
-def frugal_steps(spark: SparkSession) -> Iterator[None]:
-    """Save disk and memory in a block that stores the result of every step.
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and have texts sent in small batches unless the session says otherwise.
 
-    Spark then deletes a step's shuffle files when it ends, and sends Python small batches.
+    Spark reads that setting when a plan runs, so it has to outlast the call that builds the plan.
     """
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * BLOCK_BYTES)}
-    with default_settings(spark, cleanup), default_settings(spark, batches):
-        yield
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(4 * BLOCK_BYTES))
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark delete a step's shuffle files when it ends, for work that stores every step."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return default_settings(spark, {setting: "true"})
 
 
 def text_blocks(texts: pa.Array) -> Iterator[slice]:
@@ -59,8 +65,9 @@ def text_blocks(texts: pa.Array) -> Iterator[slice]:
 
 
 def release_memory() -> None:
-    """Hand back what Arrow has freed, since a worker outlives its task and others run beside it."""
+    """Hand freed memory back, since a worker outlives its task and others run beside it."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
