@@ -62,7 +62,7 @@ def test_empty_table_stays_empty(spark):
 def test_passage_of_every_document_is_spread_over_the_buckets():
     texts = pa.array([" ".join(prose(1, 35))] * 1600)
     cut = Windowing(35).cut(texts)
-    parcels = windows._parcels(cut, cut.row, cut.start, 16)
+    parcels = windows._parcels(cut, cut.row, cut.hashes().view("int64"), cut.start, 16)
     assert max(map(len, parcels["hash"])) == 101
 
 

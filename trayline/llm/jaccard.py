@@ -29,7 +29,7 @@ from xxhash import xxh3_128_digest
 
 from trayline.llm.bloom import BloomFilter, sparse_left_join
 from trayline.llm.corpus import ROW, Census, boxed, row_tiebreak, skewed_join, unboxed
-from trayline.llm.windows import Windowing, repeated_windows
+from trayline.llm.windows import Windowing, screen_for_repeats
 from trayline.llm.workers import as_lists, releasing_shuffles, text_blocks
 from trayline.operators.components import connected_components
 from trayline.operators.joins import lookup_join
@@ -134,10 +134,9 @@ def _grouped(docs: DataFrame, census: Census, similarity: Similarity) -> DataFra
 def _profiles(docs: DataFrame, census: Census, similarity: Similarity) -> DataFrame:
     """Each row's number of shingles, and if it may link, their ``digest`` and ``fragments``."""
     texts = docs.select(census.key.alias("key"), "doc_id", "text")
-    repeats = repeated_windows(texts, similarity.windowing, census.text_bytes, label="siblings")
-    mostly_repeated = repeats.groupBy("key", "siblings").count()
-    mostly_repeated = mostly_repeated.where(f"100 * count >= {similarity.percent} * siblings")
-    counted = sparse_left_join(texts, mostly_repeated.drop("siblings"), "key")
+    screened = screen_for_repeats(texts, similarity.windowing, census.text_bytes)
+    mostly_repeated = screened.where(f"100 * repeated >= {similarity.percent} * bigint(windows)")
+    counted = sparse_left_join(texts, mostly_repeated.drop("windows"), "key")
     schema = _PROFILES.format(texts.schema["doc_id"].dataType.simpleString())
     return materialize(counted.mapInArrow(partial(_profile, similarity=similarity), schema))
 
@@ -155,7 +154,7 @@ def _profile_block(docs: pa.RecordBatch, similarity: Similarity) -> pa.RecordBat
     cuts = np.array([(n << 64) // fragment_count for n in range(1, fragment_count)], np.uint64)
 
     sizes, digests, fragments = [], [], []
-    repeats = docs["count"].fill_null(0).to_numpy()
+    repeats = docs["repeated"].fill_null(0).to_numpy()
     for hashes, repeated in zip(np.split(windows.hashes(), ends[:-1]), repeats):
         hashes.sort()
         shingles = np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))

@@ -7,14 +7,14 @@ only windows of one bucket are compared, the chance that a window is taken for a
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from trayline.llm.workers import as_lists, prepare_workers, release_memory, text_blocks
@@ -22,6 +22,7 @@ from trayline.session import task_count
 
 # The bytes of text whose windows fill one bucket.
 BUCKET_BYTES = 8 * 1024 * 1024
+BUCKETS_PER_TASK = 8
 
 # Odd bases of the two polynomial hashes, which are taken modulo 2^64.
 _BASE, _BUCKET_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
@@ -30,7 +31,7 @@ _BASE, _BUCKET_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 # stands in for such windows.
 _SETTLED, _WITNESS = 0, -1
 
-_PARCELS = "bucket int, hash array<bigint>, key array<bigint>, label array<int>"
+_PARCELS = "bucket int, hash array<{}>, key array<bigint>, label array<int>"
 
 
 @dataclass(frozen=True)
@@ -43,11 +44,6 @@ class Windows:
     _first: np.ndarray
     _end: np.ndarray
 
-    @property
-    def siblings(self) -> np.ndarray:
-        """For each window, how many its text has."""
-        return np.bincount(self.row)[self.row]
-
     def hashes(self, base: int = _BASE) -> np.ndarray:
         """Each window's sum of word hash × base^place, from running sums over all the words."""
         count = len(self._words)
@@ -95,19 +91,46 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces.flatten().filter(is_word), np.bincount(rows, minlength=len(texts))
 
 
-def repeated_windows(
+def repeated_windows(texts: DataFrame, windowing: Windowing, text_bytes: int) -> DataFrame:
+    """The ``key`` and ``start`` of every window whose words also start anywhere else.
+
+    ``texts`` has a ``bigint`` ``key`` and a ``text``, and about ``text_bytes`` in all.
+    """
+
+    def describe(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+        return windows.hashes().view(np.int64), windows.start
+
+    return _repeats(texts, windowing, text_bytes, describe, "bigint").toDF("key", "start")
+
+
+def screen_for_repeats(texts: DataFrame, windowing: Windowing, text_bytes: int) -> DataFrame:
+    """For each ``key`` that has ``windows``, their number and at most how many are ``repeated``.
+
+    An upper bound makes do with half a hash. Each text's first window counts as repeated, so that
+    it can carry the number of windows.
+    """
+
+    def describe(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+        is_first, halves = windows.start == 0, (windows.hashes() >> 32).astype(np.int32)
+        totals = np.bincount(windows.row)[windows.row]
+        return np.where(is_first, _SETTLED, halves), np.where(is_first, totals, 0)
+
+    repeats = _repeats(texts, windowing, text_bytes, describe, "int").groupBy("key")
+    return repeats.agg(F.max("label").alias("windows"), F.count("*").alias("repeated"))
+
+
+def _repeats(
     texts: DataFrame,
     windowing: Windowing,
     text_bytes: int,
-    label: Literal["start", "siblings"] = "start",
+    describe: Callable[[Windows], tuple[np.ndarray, np.ndarray]],
+    hash_type: str,
 ) -> DataFrame:
-    """The ``key`` and the chosen ``label`` of every window whose words also start anywhere else.
-
-    ``texts`` has a ``bigint`` ``key`` and a ``text``, and about ``text_bytes`` in all.
-    """
+    """The ``key`` and ``label`` of each repeated window. ``describe`` gives hashes and labels."""
     prepare_workers(texts.sparkSession)
-    tasks = task_count(texts.sparkSession)
-    bucket_count = max(tasks, math.ceil(text_bytes / BUCKET_BYTES))
+    full_buckets = text_bytes / BUCKET_BYTES
+    tasks = max(task_count(texts.sparkSession), math.ceil(full_buckets / BUCKETS_PER_TASK))
+    bucket_count = tasks * max(1, round(full_buckets / tasks))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,23 +138,23 @@ def repeated_windows(
                 windows = windowing.cut(batch["text"][block])
                 if len(windows.row):
                     keys = batch["key"][block].to_numpy()[windows.row]
-                    yield _parcels(windows, keys, getattr(windows, label), bucket_count)
+                    yield _parcels(windows, keys, *describe(windows), bucket_count)
 
     # Sorted, the texts of a retried task fall into the same blocks as at its first attempt.
-    parcels = texts.select("key", "text").sortWithinPartitions("key").mapInArrow(deal, _PARCELS)
-    buckets = parcels.repartitionById(min(bucket_count, 8 * tasks), "bucket").groupBy("bucket")
-    return buckets.applyInArrow(_count_bucket, "key bigint, label int").toDF("key", label)
+    in_order = texts.select("key", "text").sortWithinPartitions("key")
+    parcels = in_order.mapInArrow(deal, _PARCELS.format(hash_type))
+    buckets = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(_count_bucket, "key bigint, label int")
 
 
 def _parcels(
-    windows: Windows, keys: np.ndarray, labels: np.ndarray, bucket_count: int
+    windows: Windows, keys: np.ndarray, hashes: np.ndarray, labels: np.ndarray, bucket_count: int
 ) -> pa.RecordBatch:
     """One block's windows by bucket.
 
     Windows that repeat within the block need no counting, and are spread evenly. A single witness
     goes to their own bucket, so a passage in every document costs that bucket one entry a block.
     """
-    hashes = windows.hashes().view(np.int64)
     homes = (windows.hashes(_BUCKET_BASE) >> 32).astype(np.int64) % bucket_count
     is_repeated, witnesses = _find_equal(hashes)
     spread = (homes[0] + windows.row) % bucket_count
