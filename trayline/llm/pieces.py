@@ -15,12 +15,13 @@ import re
 import struct
 from array import array
 from collections.abc import Callable, Collection, Iterator
+from itertools import cycle
 from math import inf
 
 import ahocorasick
 
 # Stretches of at most this many characters have their ids remembered, this many at a time.
-MEMO_LENGTH, MEMO_SIZE = 48, 200_000
+MEMO_LENGTH, MEMO_SIZE = 48, 400_000
 
 # The gains of this many pairs of pieces are remembered at a time.
 MEMO_PAIRS = 500_000
@@ -90,10 +91,6 @@ class PieceModel:
         stretches = self._stretches.findall(self.prefix + text) if text else ()
         return b"".join(map(self._remembered.__getitem__, stretches))
 
-    def forget(self) -> None:
-        """Free the memory of the remembered stretches."""
-        self._remembered.clear()
-
     def viterbi(self, stretch: str) -> Iterator[list[int]]:
         """The ids of the best path through known characters, in runs as they become final."""
         # For each boundary from the last committed one on, its best path's score and last piece.
@@ -170,17 +167,22 @@ class PieceModel:
 
 
 class _Encodings(dict):
-    """The ids of each stretch, worked out when first asked for."""
+    """The ids of each stretch, worked out when first asked for.
+
+    Common stretches are met early, so it is the newest that make room. Now and then all go, in case
+    the texts have changed in kind.
+    """
 
     def __init__(self, encode: Callable[[str], bytes]):
         self._encode = encode
+        self._shares_to_keep = cycle([0.75] * 31 + [0])
 
     def __missing__(self, stretch: str) -> bytes:
         if len(stretch) > MEMO_LENGTH:
             return self._encode(stretch)
         if len(self) >= MEMO_SIZE:
-            # Common stretches are met early, so it is the newest that make room.
-            for _ in range(MEMO_SIZE // 4):
+            kept = MEMO_SIZE * next(self._shares_to_keep)
+            while len(self) > kept:
                 self.popitem()
         return self.setdefault(stretch, self._encode(stretch))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trayline.llm.corpus import boxed, unboxed
 from trayline.llm.pieces import PieceModel
-from trayline.llm.workers import as_lists, prepare_workers, release_memory, text_blocks
+from trayline.llm.workers import as_lists, prepare_workers, text_blocks
 from trayline.sources.locations import Location
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -42,8 +42,6 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
         for texts in batches:
             for block in text_blocks(texts):
                 yield _encode(model, texts[block].fill_null(""))
-        model.forget()
-        release_memory()
 
     encoded = boxed(docs, encoded=encode("text")).select("*", "encoded.*")
     return unboxed(encoded, "token_ids", "n_tokens", "round_trips")
