@@ -9,7 +9,7 @@ share of its value. Values must not be negative, and those below ``SMALLEST`` co
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACCURACY = 0.005
@@ -31,12 +31,15 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
     """For each key the ``count`` of values, and by name the least value that reaches each share."""
-    whole = Window.partitionBy(*keys)
-    reached = F.sum("count").over(whole.orderBy("bucket")) / F.sum("count").over(whole)
-    middle = F.pow(F.lit(_GROWTH), "bucket") * (1 - ACCURACY)
-    values = (
-        F.min(F.when(F.col("reached") >= share, middle)).alias(name)
-        for name, share in shares.items()
-    )
-    ranked = sketches.withColumn("reached", reached)
-    return ranked.groupBy(*keys).agg(F.sum("count").alias("count"), *values)
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets")
+    whole = sketches.groupBy(*keys).agg(F.sum("count").alias("count"), buckets)
+    return whole.select(*keys, "count", *(_quantile(shares[name]).alias(name) for name in shares))
+
+
+def _quantile(share: float) -> Column:
+    def advance(reached: Column, following: Column) -> Column:
+        further = following.withField("count", reached["count"] + following["count"])
+        return F.when(reached["count"] / F.col("count") >= share, reached).otherwise(further)
+
+    first, others = F.col("buckets")[0], F.slice("buckets", 2, F.size("buckets"))
+    return F.pow(F.lit(_GROWTH), F.aggregate(others, first, advance)["bucket"]) * (1 - ACCURACY)
