@@ -51,11 +51,20 @@ def test_hot_group_is_spread_over_the_tasks(spark, configure, ids):
 
 def test_filter_passes_all_repeated_keys_and_few_others_without_a_shuffle(spark):
     rows = spark.range(20_000).union(spark.range(100))
-    suspects, unique = BloomFilter.of(rows, "id", 20_100, times=2).split(rows, "id")
+    suspects, unique = BloomFilter.of_repeats(rows, "id", 20_100).split(rows, "id")
     assert suspects.where("id < 100").count() == 200
     assert suspects.count() < 600 and suspects.count() + unique.count() == 20_100
     assert "hashpartitioning" not in plan_of(unique)
 
 
+def test_unique_rows_do_not_fill_up_the_filter_of_repeats(spark, configure):
+    configure({bloom.MAX_BYTES_SETTING: "5000"})
+    rows = spark.range(200_000).union(spark.range(500))
+    repeated = BloomFilter.of_repeats(rows, "id", 200_500)
+    suspects = repeated.passing(rows, "id")
+    assert repeated.page_count * 128 <= 5000
+    assert suspects.where("id < 500").count() == 1000 and suspects.count() < 2000
+
+
 def test_empty_table_stays_empty(spark):
     assert mark_exact_duplicates(documents(spark, [])).select(MARKS).collect() == []

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.functions.columns import holds
@@ -22,6 +22,9 @@ DEFAULT_MAX_BYTES = 64 * 1024 * 1024
 
 BITS_PER_KEY = 16
 
+# Counters at zero are not stored, so a counting filter can afford to be this sparse.
+COUNTERS_PER_ROW = 1024
+
 _PROBES = 3
 _PROBE_BITS = 10
 _PAGE_BITS = 1 << _PROBE_BITS
@@ -36,23 +39,24 @@ class BloomFilter:
     page_count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, row_count: int, times: int = 1) -> "BloomFilter":
-        """A filter that passes every value that ``key`` has in at least ``times`` rows.
+    def of(cls, rows: DataFrame, key: str, row_count: int) -> "BloomFilter":
+        """A filter that passes every value of ``key``."""
+        page_count = _bounded_page_count(rows.sparkSession, row_count)
+        return cls(_pack(_bits(rows, key, page_count)), page_count)
+
+    @classmethod
+    def of_repeats(cls, rows: DataFrame, key: str, row_count: int) -> "BloomFilter":
+        """A filter that passes every value that ``key`` has in more than one row.
 
-        For more than one time, each bit is a counter first, and is set if it reached ``times``.
+        The rows go into a counting filter, which grows with them and stays spread over the tasks.
+        Only its counters above one are folded into the result, so unique rows do not fill that up.
         """
-        max_bytes = int(rows.sparkSession.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
-        page_count = max(1, min(row_count * BITS_PER_KEY, max_bytes * 8) // _PAGE_BITS)
-        bits = _paged(rows, key, page_count).select(
-            _PAGE, F.explode(F.array(*_probes())).alias("bit")
-        )
-        if times > 1:
-            bits = bits.groupBy(_PAGE, "bit").count().where(F.col("count") >= times)
-        words = [
-            F.expr(f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0L))")
-            for word in range(_PAGE_BITS // 64)
-        ]
-        return cls(materialize(bits.groupBy(_PAGE).agg(F.array(*words).alias(_WORDS))), page_count)
+        counter_pages = _next_power_of_two(row_count * COUNTERS_PER_ROW // _PAGE_BITS)
+        counters = _bits(rows, key, counter_pages).groupBy(_PAGE, "bit").count()
+        bits = materialize(counters.where("count > 1").drop("count"))
+        page_count = _bounded_page_count(rows.sparkSession, bits.count() // _PROBES)
+        # The smaller power of two divides the larger, so a key's bits fold onto its own page.
+        return cls(_pack(bits.withColumn(_PAGE, F.col(_PAGE) % page_count)), page_count)
 
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows whose ``key`` may be in the filter, and those whose key is surely not."""
@@ -73,6 +77,28 @@ def sparse_left_join(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     return concerned.join(facts, key, "left").unionByName(others, allowMissingColumns=True)
 
 
+def _bounded_page_count(spark: SparkSession, key_count: int) -> int:
+    """A power of two: enough pages for the keys, or else as many as may be broadcast."""
+    most_pages = int(spark.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES))) * 8 // _PAGE_BITS
+    return _next_power_of_two(min(key_count * BITS_PER_KEY // _PAGE_BITS, most_pages // 2))
+
+
+def _next_power_of_two(number: int) -> int:
+    return 1 << number.bit_length()
+
+
+def _bits(rows: DataFrame, key: str, page_count: int) -> DataFrame:
+    return _paged(rows, key, page_count).select(_PAGE, F.explode(F.array(*_probes())).alias("bit"))
+
+
+def _pack(bits: DataFrame) -> DataFrame:
+    words = [
+        F.expr(f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0L))")
+        for word in range(_PAGE_BITS // 64)
+    ]
+    return materialize(bits.groupBy(_PAGE).agg(F.array(*words).alias(_WORDS)))
+
+
 def _paged(rows: DataFrame, key: str, page_count: int) -> DataFrame:
     page = F.shiftrightunsigned(_HASH, _PROBES * _PROBE_BITS) % page_count
     return rows.withColumn(_HASH, F.xxhash64(key)).withColumn(_PAGE, page)

@@ -34,7 +34,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def group_copies(rows: DataFrame, row_count: int) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept`` to boxed rows with ``id`` and ``digest``."""
-    repeated = BloomFilter.of(rows, "digest", row_count, times=2)
+    repeated = BloomFilter.of_repeats(rows, "digest", row_count)
     suspects, unique = repeated.split(rows, "digest")
     alone = {"keep_id": F.col("id"), "group_size": F.lit(1).cast("bigint"), "kept": F.lit(True)}
     return _compare(suspects).unionByName(unique.withColumns(alone))
