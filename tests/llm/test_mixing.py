@@ -9,9 +9,12 @@ from tests.llm.corpora import (
     assert_columns_survive,
     documents,
     odd_documents,
+    plan_of,
     with_clashing_columns,
 )
+from trayline.llm import mixing
 from trayline.llm.mixing import MixTarget, mix_sources, resample_sources, solve_mixture
+from trayline.session import materialize
 
 SOURCES = ["hot"] * 1600 + ["mid"] * 400 + [None] * 100
 ROWS = [(n, "word " * 10, "en", source) for n, source in enumerate(SOURCES)]
@@ -61,6 +64,15 @@ def test_seed_decides_and_partitioning_does_not(spark, configure):
     assert uses(ROWS[::-1], seed=1) == first != uses(ROWS, seed=2)
 
 
+def test_texts_stay_in_place_however_many_blocks_there_are(spark, monkeypatch):
+    docs = materialize(documents(spark, ROWS))
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_ROWS", 3)
+    in_place = mix_sources(docs, block_tokens=1)
+    assert "hashpartitioning" not in plan_of(in_place)
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_ROWS", 2)
+    assert_same_rows(mix_sources(docs, block_tokens=1).collect(), in_place.collect())
+
+
 def test_natural_mixture_of_odd_rows_has_each_row_once(spark):
     rows = [*odd_documents(), (20, "", "en", "silent")]
     mixed = mix_sources(with_clashing_columns(documents(spark, rows)), MixTarget(entropy=0))

@@ -5,7 +5,8 @@ keeps the natural mixture, and 0 weighs all sources alike. The exponent is found
 
 Each source then gets its weight of the token budget. Its documents are hashed into blocks, each
 epoch is a new permutation of those blocks, and blocks are taken until the budget is spent. Only the
-table of blocks is put in order, so a hot source is never sorted in one task.
+table of blocks is put in order, so a hot source is never sorted in one task. A row can work out its
+own block's turn, so all it has to be told is where its source stops, and the texts stay in place.
 """
 
 import math
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from trayline.llm.corpus import boxed, unboxed
 from trayline.llm.text import words
-from trayline.operators.joins import broadcast_if_small
+from trayline.operators.joins import MAX_BROADCAST_ROWS
+from trayline.operators.salting import find_hot_keys, salted_join
 from trayline.session import materialize
 
 LEAST_BLOCKS = 256
@@ -93,7 +95,7 @@ def mix_sources(
     """The documents of the mixture: none, one or several rows for each of ``docs``.
 
     Adds ``n_tokens``, the source's ``weight``, ``epoch`` (from 0), ``block``, and ``progress``: the
-    share of the source's budget that is spent before this block. Sorted by ``progress``, the blocks
+    share of the source's blocks that are taken before this one. Sorted by ``progress``, the blocks
     form a training stream that has the mixture throughout. No source exceeds its budget, and none
     falls short of it by more than the next document.
 
@@ -135,43 +137,70 @@ def _mixed(
         budget = sum(size * count for size, count in sizes.items())
     mixture = solve_mixture(sizes, budget, target)
 
-    block_count = max(LEAST_BLOCKS, math.ceil(max(sizes, default=0) / block_tokens))
-    block = F.pmod("draw", F.lit(block_count))
-    counted = counted.withColumn("block", block)
-    plan = materialize(_cut_last_blocks(_schedule(counted, mixture, budget, seed), counted))
-    plan = broadcast_if_small(plan, plan.count())
-    return rows.withColumn("block", block).join(plan, _BLOCK_KEYS).where("draw <= last_draw")
+    full_blocks = max(sizes, default=0) // block_tokens
+    permutation = _BlockPermutation(max(LEAST_BLOCKS, 1 << full_blocks.bit_length()), seed)
+    counted = counted.withColumn("block", permutation.block)
+    plan = materialize(_stops(_last_blocks(counted, mixture, budget, permutation), counted))
+    if sum(sizes.values()) <= MAX_BROADCAST_ROWS:
+        planned = rows.join(F.broadcast(plan), "stratum")
+    else:
+        planned = salted_join(rows, plan, ["stratum"], find_hot_keys(counted, ["stratum"]))
+    return (
+        planned.withColumn("block", permutation.block)
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), "last_epoch")))
+        .withColumn("turn", permutation.turn(F.col("epoch")))
+        .where(F.struct("turn", "draw") < F.col("stop"))
+        .withColumn("progress", F.col("turn") / (F.col("stop.turn") + 1))
+    )
 
 
-def _schedule(counted: DataFrame, mixture: Mixture, token_budget: int, seed: int) -> DataFrame:
-    """Each use of a block, with the ``room`` that is left of its source's budget before it."""
-    blocks = counted.groupBy(_BLOCK_KEYS).agg(
-        F.sum("n_tokens").alias("block_size"), F.max("draw").alias("last_draw")
-    )
-    size, budget = F.col("size"), F.col("budget")
-    uses = (
-        blocks.withColumn("size", F.sum("block_size").over(Window.partitionBy("stratum")))
+@dataclass(frozen=True)
+class _BlockPermutation:
+    """The order of a source's blocks in each epoch. Their number is a power of two."""
+
+    block_count: int
+    seed: int
+
+    @property
+    def block(self) -> Column:
+        return F.pmod("draw", F.lit(self.block_count))
+
+    def turn(self, epoch: Column) -> Column:
+        """How many blocks precede ``block`` in this and earlier epochs. An odd stride hits all."""
+        epoch, count = epoch.cast("bigint"), F.lit(self.block_count)
+        stride, shift = (
+            F.pmod(F.xxhash64(F.lit(self.seed), F.lit(purpose), "stratum", epoch), count)
+            for purpose in ("stride", "shift")
+        )
+        return epoch * count + (stride.bitwiseOR(1) * F.col("block") + shift) % count
+
+
+def _last_blocks(
+    counted: DataFrame, mixture: Mixture, token_budget: int, permutation: _BlockPermutation
+) -> DataFrame:
+    """For each source the block that overruns its budget, and the ``room`` that is left for it."""
+    blocks = counted.groupBy(_BLOCK_KEYS).agg(F.sum("n_tokens").alias("block_size"))
+    size, budget, source = F.col("size"), F.col("budget"), Window.partitionBy("stratum")
+    spent = F.sum("block_size").over(source.orderBy("turn")) - F.col("block_size")
+    return (
+        blocks.where("block_size > 0")
+        .withColumn("size", F.sum("block_size").over(source))
         .withColumn("weight", F.pow(size, mixture.exponent) / (mixture.normaliser or 1.0))
         .withColumn("budget", F.round(F.col("weight") * token_budget).cast("bigint"))
-        .where((size > 0) & (budget > 0))
-        .withColumn("epoch", F.explode(F.expr("sequence(0, int((budget - 1) div size))")))
-    )
-    permutation = Window.partitionBy("stratum").orderBy(
-        "epoch", F.xxhash64(F.lit(seed), "stratum", "epoch", "block"), "block"
+        .where(budget > 0)
+        .withColumn("last_epoch", F.expr("int((budget - 1) div size)"))
+        .withColumn("turn", permutation.turn(F.expr("budget div size")))
+        .withColumn("room", budget % size - spent)
+        .where("0 <= room and room < block_size")
     )
-    spent = F.sum("block_size").over(permutation) - F.col("block_size")
-    return uses.withColumns({"room": budget - spent, "progress": spent / budget})
 
 
-def _cut_last_blocks(uses: DataFrame, counted: DataFrame) -> DataFrame:
-    """The uses within the budget. One that overruns it ends at its last document that fits."""
-    use = [*_BLOCK_KEYS, "weight", "epoch", "progress"]
-    whole = uses.where("block_size <= room").select(*use, "last_draw")
-    overrunning = uses.where("block_size > room and room > 0").select(*use, "room")
+def _stops(last_blocks: DataFrame, counted: DataFrame) -> DataFrame:
+    """One row per source, whose ``stop`` is the first of its documents that no longer fits."""
     spent = F.sum("n_tokens").over(Window.partitionBy(_BLOCK_KEYS).orderBy("draw"))
-    fitting = counted.join(overrunning, _BLOCK_KEYS).withColumn("spent", spent)
-    cut = fitting.where("spent <= room").groupBy(use).agg(F.max("draw").alias("last_draw"))
-    return whole.unionByName(cut)
+    beyond = counted.join(last_blocks, _BLOCK_KEYS).withColumn("spent", spent).where("spent > room")
+    stop = F.min(F.struct("turn", "draw")).alias("stop")
+    return beyond.groupBy("stratum", "weight", "last_epoch").agg(stop)
 
 
 def _bisect(too_low: Callable[[float], bool]) -> float:
