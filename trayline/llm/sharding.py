@@ -37,10 +37,10 @@ def assign_shards(
         raise ValueError("shard_count must be at least 1")
     block_count = task_count(docs.sparkSession)
     rows = boxed(docs, stratum=F.struct(*strata), draw=_uniform(seed, *identity))
-    fractions = _with_fraction(rows, seed, block_count)
-    fractions = fractions.withColumn("block", _block_of("fraction", block_count))
+    fractions = _with_fraction(rows, seed, block_count, row_tiebreak())
 
-    sizes = dict(fractions.groupBy("block").count().collect())
+    # How ties fall changes no block's size, so this count reads and shuffles no other columns.
+    sizes = dict(_with_fraction(rows, seed, block_count).groupBy("block").count().collect())
     *offsets, row_count = accumulate((sizes.get(b, 0) for b in range(block_count)), initial=0)
     offset = F.lit(offsets).cast("array<bigint>")[F.col("block")]
     in_block = Window.partitionBy("block").orderBy("fraction", "stratum")
@@ -62,7 +62,8 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     in_order.sortWithinPartitions(*order).write.partitionBy("shard").parquet(path)
 
 
-def _with_fraction(rows: DataFrame, seed: int, block_count: int) -> DataFrame:
+def _with_fraction(rows: DataFrame, seed: int, block_count: int, *tiebreak: Column) -> DataFrame:
+    """Add each row's ``fraction``, and the ``block`` of the order of fractions that it lies in."""
     keys = ["stratum", "block"]
     blocked = rows.withColumn("block", _block_of("draw", block_count))
     stratum = Window.partitionBy("stratum")
@@ -72,12 +73,13 @@ def _with_fraction(rows: DataFrame, seed: int, block_count: int) -> DataFrame:
         (F.sum("count").over(stratum.orderBy("block")) - F.col("count")).alias("offset"),
         F.sum("count").over(stratum).alias("stratum_size"),
     )
-    in_block = Window.partitionBy(keys).orderBy("draw", row_tiebreak())
+    in_block = Window.partitionBy(keys).orderBy("draw", *tiebreak)
     rank = F.col("offset") + F.row_number().over(in_block) - 1
     # With a phase of its own, each small source starts elsewhere rather than all in one shard.
     phase = _uniform(seed, "stratum")
     fraction = (rank + phase) / F.col("stratum_size")
-    return blocked.join(offsets, keys).withColumn("fraction", fraction)
+    ranked = blocked.join(offsets, keys).withColumn("fraction", fraction)
+    return ranked.withColumn("block", _block_of("fraction", block_count))
 
 
 def _uniform(seed: int, *columns: str) -> Column:
