@@ -1,4 +1,4 @@
-"""Finding stretches of a text by regular expression, in column expressions only.
+"""Finding stretches of a text by regular expression and redacting them, in column expressions only.
 
 A *span* is a struct of ``kind``, ``start`` and ``end``. Offsets count code points from 0, and the
 end is exclusive.
@@ -16,6 +16,9 @@ from trayline.llm.text import indices, let, running
 # Matches are fenced with one control character. Where a text has it already, another stands in.
 _FENCE, _STAND_IN = "\x01", "\x02"
 
+# Reaching an offset in UTF-8 means walking there, so a text is cut into pages of this many first.
+_PAGE = 256
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -92,6 +95,35 @@ def with_uncovered(spans: Column, further: Column) -> Column:
     return F.transform(let(in_text_order(both), uncovered), lambda one: one.dropFields("is_known"))
 
 
+def redacted(text: Column, *spans: Column) -> Column:
+    """The text with each span replaced by its kind in brackets, such as ``[email]``.
+
+    The arrays of several scans of one text may be given together. Spans that overlap become one,
+    of the kind that starts first. A null text stays null, and a null array counts as empty.
+    """
+
+    def rewritten(found: Column, reach: Column, pages: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            first, last = ((offset / _PAGE).cast("int") for offset in (start, end))
+            around = F.concat_ws("", F.slice(pages, first + 1, last - first + 1))
+            return F.substr(around, start % _PAGE + 1, end - start)
+
+        def up_to_mark(one: Column, place: Column) -> Column:
+            marked = F.concat(stretch(reach[place], one.start), F.lit("["), one.kind, F.lit("]"))
+            return F.when(one.start >= reach[place], marked)
+
+        rest = stretch(F.element_at(reach, -1), F.length(text))
+        return F.concat_ws("", F.transform(found, up_to_mark), rest)
+
+    def of(found: Column) -> Column:
+        ends = running(found["end"], F.greatest)
+        paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}"), 0)
+        result = let(ends, lambda reach: let(paged, lambda pages: rewritten(found, reach, pages)))
+        return F.when(text.isNotNull() & (F.size(found) > 0), result).otherwise(text)
+
+    return let(in_text_order(F.concat(*(F.coalesce(some, F.array()) for some in spans))), of)
+
+
 def in_text_order(spans: Column) -> Column:
     """The spans by their start. Those that start together keep their order."""
     keyed = F.transform(spans, lambda one, place: F.struct(one.start, place, one.alias("span")))
