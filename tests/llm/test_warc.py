@@ -11,7 +11,7 @@ from pyspark.sql.datasource import EqualTo, Not
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import plan_of, with_clashing_columns
-from trayline.llm.warc.pages import archive_pages, index_pages
+from trayline.llm.warc.pages import archive_pages, index_pages, restore_pages
 from trayline.llm.warc.records import BrokenArchiveError, format_record, read_records
 from trayline.llm.warc.source import WarcReader, WarcWriter, read_warc, write_warc
 
@@ -129,6 +129,8 @@ def test_odd_pages_become_responses_and_revisits(spark, output):
     payloads = [(page, (page[2] or "").encode()) for page in pages]
     expected = [(page[0], len(own), sha256(own).hexdigest(), *page[3:]) for page, own in payloads]
     assert_same_rows(index_pages(spark, output).drop("url").collect(), expected)
+    restored = restore_pages(spark, output).select("page_id", "html").collect()
+    assert_same_rows(restored, [(page[0], page[2] or "") for page in pages])
     assert read_warc(spark, output, "record_type = 'revisit' and length(payload) > 0").count() == 0
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.functions.columns import computed_once
+from trayline.llm.bloom import BloomFilter
 from trayline.llm.corpus import ROW, boxed, skewed_join
 from trayline.llm.exact_dedup import group_copies
 from trayline.llm.text import or_empty
@@ -71,26 +72,40 @@ def index_pages(spark: SparkSession, path: str) -> DataFrame:
     ``refers_to`` and ``url``. A revisit has the size and digest of the response that it refers to,
     and that response's page in ``refers_to``. All three are null if the response is not there.
     """
+    size, digest = F.length("payload").cast("bigint"), F.sha2("payload", 256)
+    return _resolved(spark, path, payload_bytes=size, payload_digest=digest).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def restore_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The ``page_id``, ``url`` and ``html`` of every page that ``archive_pages`` has written.
+
+    A revisit gets the HTML of the response that it refers to, or null if that is not there. What
+    was null when it was archived comes back as empty HTML or ``about:blank``.
+    """
+    pages = _resolved(spark, path, html=F.col("payload").cast("string"))
+    return pages.select("page_id", "url", "html")
+
+
+def _resolved(spark: SparkSession, path: str, **from_payload: Column) -> DataFrame:
+    """Every record with columns made of its payload, which a revisit takes from its response."""
     page_id = F.try_element_at("headers", F.lit(PAGE_ID_FIELD)).try_cast("bigint").alias("page_id")
     own = (page_id, "record_type", F.col("target_uri").alias("url"))
-    responses = read_warc(spark, path).where("record_type = 'response'")
-    responses = responses.select(
-        *own,
-        "record_id",
-        F.length("payload").cast("bigint").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest"),
-    )
-    responses = materialize(responses)
-    revisits = read_warc(spark, path, payloads=False).where("record_type = 'revisit'")
+    made = (column.alias(name) for name, column in from_payload.items())
+    responses = read_warc(spark, path, where="record_type = 'response'")
+    responses = materialize(responses.select(*own, "record_id", *made))
+    revisits = read_warc(spark, path, where="record_type = 'revisit'", payloads=False)
     revisits = materialize(revisits.select(*own, F.col("refers_to").alias("record_id")))
 
-    originals = responses.dropDuplicates(["record_id"]).select(
-        "record_id", "payload_bytes", "payload_digest", F.col("page_id").alias("refers_to")
+    revisited = BloomFilter.of(revisits, "record_id", revisits.count())
+    originals = (
+        revisited.passing(responses, "record_id")
+        .dropDuplicates(["record_id"])
+        .select("record_id", *from_payload, F.col("page_id").alias("refers_to"))
     )
     resolved = skewed_join(revisits, originals, ["record_id"], "left")
-    return responses.unionByName(resolved, allowMissingColumns=True).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
-    )
+    return responses.unionByName(resolved, allowMissingColumns=True)
 
 
 def _record_id(*parts: Column) -> Column:
