@@ -12,7 +12,7 @@ from trayline.llm.jaccard import drop_near_duplicates
 from trayline.llm.mixing import resample_sources
 from trayline.llm.quality import keep_good_documents
 from trayline.llm.tokenizing import encode_documents
-from trayline.session import materialize
+from trayline.session import materialize, scratch_folder, temporary_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result as Parquet for the next."""
+    """Apply the stages to ``documents``, storing each one's result as Parquet for the next.
+
+    The working tables of a stage are removed as soon as its result is stored.
+    """
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with temporary_scratch(spark):
+            docs = materialize(stage(spark, docs, sf_dir), folder)
     return docs

@@ -11,7 +11,8 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from trayline.llm.corpus import read_corpus
-from trayline.session import materialize
+from trayline.session import materialize, shared_folder
+from trayline.sources.locations import Location
 
 
 def test_each_stage_takes_effect(spark, medium_dir):
@@ -38,7 +39,10 @@ def test_each_stage_takes_effect(spark, medium_dir):
 def test_odd_and_empty_tables_run_through(spark, tmp_path, remote, rows):
     table = with_clashing_columns(documents(spark, rows))
     table.write.parquet(str(tmp_path / "documents.parquet"))
+    shared = Location(spark, shared_folder(spark))
+    working_tables = shared.names("table-*")
     result = corpus_pipeline.run(spark, remote)
+    assert shared.names("table-*") == working_tables
     assert {row.doc_id for row in result.collect()} <= {row[0] for row in rows}
     if rows:
         assert_columns_survive(result)
