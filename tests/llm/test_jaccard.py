@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows
@@ -16,6 +17,7 @@ from tests.llm.corpora import (
 )
 from trayline.llm import jaccard
 from trayline.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups
+from trayline.llm.workers import BLOCK_BYTES
 
 
 def drifting_copies(seed: int, count: int) -> list[tuple]:
@@ -66,6 +68,27 @@ def test_threshold_is_inclusive_and_links_chain(spark):
     assert_same_rows(result.collect(), expected)
 
 
+def test_shingle_that_opens_one_text_counts_for_the_other(spark):
+    words = prose(1, 9)
+    texts = ["a b a b a b", "b a b a b a", " ".join(words[1:]), " ".join(words)]
+    result = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert_same_rows(result.collect(), [(0, 2, 0), (1, 2, 0), (2, 4, 2), (3, 5, 2)])
+
+
+def test_shingles_with_equal_half_hashes_both_link_across_blocks(spark):
+    shingles = ["the tray holds item 162071", "the tray holds item 207306"]
+    one, other = Similarity().windowing.cut(pa.array(shingles)).hashes()
+    assert one != other and one >> 32 == other >> 32
+
+    # Each pair shares four shingles of five, so it needs every one of them to link.
+    first, second = (" ".join([*prose(n, 3), shingle]) for n, shingle in enumerate(shingles))
+    gap = " " * BLOCK_BYTES
+    texts = [first, second, gap, f"{first} today", gap, f"{second} today"]
+    result = near_duplicate_groups(documents(spark, enumerate(texts)).coalesce(1))
+    expected = [(0, 4, 0), (1, 4, 1), (2, 0, 2), (3, 5, 0), (4, 0, 4), (5, 5, 1)]
+    assert_same_rows(result.collect(), expected)
+
+
 def test_large_group_and_common_passage_cost_few_pairs(spark, monkeypatch):
     tried, count_overlaps = [], jaccard._links
 

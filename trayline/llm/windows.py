@@ -96,11 +96,8 @@ def repeated_windows(texts: DataFrame, windowing: Windowing, text_bytes: int) ->
 
     ``texts`` has a ``bigint`` ``key`` and a ``text``, and about ``text_bytes`` in all.
     """
-
-    def describe(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-        return windows.hashes().view(np.int64), windows.start
-
-    return _repeats(texts, windowing, text_bytes, describe, "bigint").toDF("key", "start")
+    repeats = _repeats(texts, windowing, text_bytes, lambda windows: windows.start)
+    return repeats.toDF("key", "start")
 
 
 def screen_for_repeats(texts: DataFrame, windowing: Windowing, text_bytes: int) -> DataFrame:
@@ -110,12 +107,10 @@ def screen_for_repeats(texts: DataFrame, windowing: Windowing, text_bytes: int)
     it can carry the number of windows.
     """
 
-    def describe(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-        is_first, halves = windows.start == 0, (windows.hashes() >> 32).astype(np.int32)
-        totals = np.bincount(windows.row)[windows.row]
-        return np.where(is_first, _SETTLED, halves), np.where(is_first, totals, 0)
+    def label(windows: Windows) -> np.ndarray:
+        return np.where(windows.start == 0, np.bincount(windows.row)[windows.row], 0)
 
-    repeats = _repeats(texts, windowing, text_bytes, describe, "int").groupBy("key")
+    repeats = _repeats(texts, windowing, text_bytes, label, screening=True).groupBy("key")
     return repeats.agg(F.max("label").alias("windows"), F.count("*").alias("repeated"))
 
 
@@ -123,10 +118,10 @@ def _repeats(
     texts: DataFrame,
     windowing: Windowing,
     text_bytes: int,
-    describe: Callable[[Windows], tuple[np.ndarray, np.ndarray]],
-    hash_type: str,
+    label: Callable[[Windows], np.ndarray],
+    screening: bool = False,
 ) -> DataFrame:
-    """The ``key`` and ``label`` of each repeated window. ``describe`` gives hashes and labels."""
+    """The ``key`` and ``label`` of each repeated window, and with ``screening`` of a few more."""
     prepare_workers(texts.sparkSession)
     full_buckets = text_bytes / BUCKET_BYTES
     tasks = max(task_count(texts.sparkSession), math.ceil(full_buckets / BUCKETS_PER_TASK))
@@ -138,29 +133,44 @@ def _repeats(
                 windows = windowing.cut(batch["text"][block])
                 if len(windows.row):
                     keys = batch["key"][block].to_numpy()[windows.row]
-                    yield _parcels(windows, keys, *describe(windows), bucket_count)
+                    hashes = windows.hashes().view(np.int64)
+                    yield _parcels(windows, keys, hashes, label(windows), bucket_count, screening)
 
     # Sorted, the texts of a retried task fall into the same blocks as at its first attempt.
     in_order = texts.select("key", "text").sortWithinPartitions("key")
-    parcels = in_order.mapInArrow(deal, _PARCELS.format(hash_type))
+    parcels = in_order.mapInArrow(deal, _PARCELS.format("int" if screening else "bigint"))
     buckets = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
     return buckets.applyInArrow(_count_bucket, "key bigint, label int")
 
 
 def _parcels(
-    windows: Windows, keys: np.ndarray, hashes: np.ndarray, labels: np.ndarray, bucket_count: int
+    windows: Windows,
+    keys: np.ndarray,
+    hashes: np.ndarray,
+    labels: np.ndarray,
+    bucket_count: int,
+    screening: bool = False,
 ) -> pa.RecordBatch:
     """One block's windows by bucket.
 
     Windows that repeat within the block need no counting, and are spread evenly. A single witness
     goes to their own bucket, so a passage in every document costs that bucket one entry a block.
+
+    ``screening`` settles each text's first window too, with a witness for its twins elsewhere, and
+    sends half of each hash. The block is searched by whole hashes, because windows that only share
+    a half belong to different buckets, where one could not stand in for the other.
     """
     homes = (windows.hashes(_BUCKET_BASE) >> 32).astype(np.int64) % bucket_count
-    is_repeated, witnesses = _find_equal(hashes)
+    is_settled, witnesses = _find_equal(hashes)
+    if screening:
+        is_first = windows.start == 0
+        witnesses = np.append(witnesses, np.flatnonzero(is_first & ~is_settled))
+        is_settled |= is_first
+        hashes = (hashes >> 32).astype(np.int32)
     spread = (homes[0] + windows.row) % bucket_count
-    buckets = np.append(np.where(is_repeated, spread, homes), homes[witnesses])
+    buckets = np.append(np.where(is_settled, spread, homes), homes[witnesses])
     columns = {
-        "hash": np.append(np.where(is_repeated, _SETTLED, hashes), hashes[witnesses]),
+        "hash": np.append(np.where(is_settled, _SETTLED, hashes), hashes[witnesses]),
         "key": np.append(keys, np.zeros_like(witnesses)),
         "label": np.append(labels, np.full_like(witnesses, _WITNESS)).astype(np.int32),
     }
