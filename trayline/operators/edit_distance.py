@@ -17,7 +17,7 @@ from math import factorial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trayline.operators.joins import lookup_join, union_all
+from trayline.operators.joins import broadcast_or_shuffle, lookup_join, shuffled, union_all
 from trayline.operators.salting import find_hot_keys, salted_join
 from trayline.session import materialize, task_count
 
@@ -65,7 +65,8 @@ def _close_pairs(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataF
     others = probes.where(~chunks_suffice)
     if others.isEmpty():
         return pairs
-    nearby = targets.join(_within_reach(others, targets, target_chunks, max_edits), "target")
+    within_reach = _within_reach(others, targets, target_chunks, max_edits)
+    nearby = targets.join(shuffled(within_reach), "target")
     return pairs.unionByName(_pairs_by_pattern(others.select("probe"), nearby, max_edits))
 
 
@@ -123,7 +124,7 @@ def _with_rarest_chunks(probes: DataFrame, target_chunks: DataFrame, max_edits:
         .withColumn("slot", _slots())
         .select("probe", _chunk("probe", F.lit(0)).alias("chunk"))
     )
-    counted = lookup_join(cut, target_chunks.groupBy("chunk").count(), ["chunk"], "left")
+    counted = lookup_join(cut, shuffled(target_chunks.groupBy("chunk").count()), ["chunk"], "left")
     entry = F.struct(F.coalesce("count", F.lit(0)).alias("targets"), "chunk")
     by_rarity = F.sort_array(F.collect_list(F.when(F.col("chunk").isNotNull(), entry)))
     rarest = counted.groupBy("probe").agg(F.slice(by_rarity, 1, max_edits + 1).alias("rarest"))
@@ -143,7 +144,7 @@ def _pairs_by_chunk(probes: DataFrame, target_chunks: DataFrame, max_edits: int)
     flipped = F.bit_count(F.col("probe_letters").bitwiseXOR(F.col("target_letters")))
     close = (flipped <= 2 * max_edits) & (F.levenshtein("probe", "target", max_edits) >= 0)
     hot_chunks = find_hot_keys(probe_chunks, ["chunk"])
-    candidates = salted_join(probe_chunks, target_chunks, ["chunk"], hot_chunks)
+    candidates = salted_join(probe_chunks, shuffled(target_chunks), ["chunk"], hot_chunks)
     return candidates.where(close).select("probe", "target")
 
 
@@ -155,8 +156,9 @@ def _within_reach(
     is_short, size = F.size("chunks") <= max_edits, F.length("target")
     short = lengths.where(is_short).select("size").distinct()
     chunks = lengths.where(~is_short).select(F.explode("chunks").alias("chunk"), "size").distinct()
+    chunks = broadcast_or_shuffle(chunks, lengths.count() * (max_edits + 1))
     by_chunk = lookup_join(target_chunks.withColumn("size", size), chunks, ["chunk", "size"])
-    by_length = lookup_join(targets.withColumn("size", size), short, ["size"])
+    by_length = lookup_join(targets.withColumn("size", size), F.broadcast(short), ["size"])
     return by_chunk.select("target").union(by_length.select("target")).distinct()
 
 
@@ -164,8 +166,7 @@ def _pairs_by_pattern(probes: DataFrame, targets: DataFrame, max_edits: int) ->
     keys = ["pattern_hash", "pattern"]
     fitting = _with_patterns(targets, "target", max_edits)
     best = fitting.groupBy(*keys).agg(F.min_by("target", "rank").alias("target"))
-    # Spark's size estimates do not see how many patterns a text has, so rule out a broadcast.
-    pairs = _with_patterns(probes, "probe", max_edits).join(best.hint("merge"), keys)
+    pairs = _with_patterns(probes, "probe", max_edits).join(shuffled(best), keys)
     return pairs.select("probe", "target").distinct()
 
 

@@ -74,6 +74,19 @@ def broadcast_if_small(lookup: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Rule out a broadcast of either side in the join that ``rows`` enter next.
+
+    Spark goes by file sizes, which show neither compression nor the rows that ``explode`` adds.
+    """
+    return rows.hint("merge")
+
+
+def broadcast_or_shuffle(lookup: DataFrame, row_count: int) -> DataFrame:
+    """Let a count, or an upper bound of it, decide on a broadcast, whatever Spark estimates."""
+    return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else shuffled(lookup)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping repeats and filling absent columns with null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)

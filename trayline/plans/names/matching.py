@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trayline.functions.schools import plain_spelling
 from trayline.operators.components import connected_components
 from trayline.operators.edit_distance import connecting_links, nearest_ranks
-from trayline.operators.joins import lookup_join
+from trayline.operators.joins import broadcast_or_shuffle, lookup_join
 from trayline.plans.attendance.consolidation import first_records
 from trayline.plans.claims.audit import find_issues
 from trayline.plans.claims.cleaning import CLAIM_COLUMNS, CLAIM_DAY
@@ -68,7 +68,7 @@ def relabel(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     Names that it lacks stay as they are. Relabel attendance before choosing each day's record.
     """
     changed = mapping.where(F.col("school_name") != F.col("canonical_name"))
-    lookup = changed.select("school_name", "canonical_name")
+    lookup = broadcast_or_shuffle(changed.select("school_name", "canonical_name"), changed.count())
     mapped = lookup_join(rows, lookup, ["school_name"], "left")
     renamed = mapped.withColumn("school_name", F.coalesce("canonical_name", "school_name"))
     return renamed.select(*rows.columns)
