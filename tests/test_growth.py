@@ -46,3 +46,8 @@ def broadcast_keys(plans):
 def test_clustered_audit_broadcasts_no_chunks_or_mapping(plans_of, odd_dir, no_small_lookups):
     keys = broadcast_keys(plans_of(names.over_claims_clustered_names, odd_dir))
     assert not keys & {"chunk", "target", "school_name"}
+
+
+def test_clusters_broadcast_no_chunks_or_spellings(plans_of, odd_dir, no_small_lookups):
+    keys = broadcast_keys(plans_of(names.school_name_clusters, odd_dir))
+    assert not keys & {"chunk", "target", "spelling", "cluster", "node", "other"}

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trayline.operators.joins import lookup_join
+from trayline.operators.joins import lookup_join, shuffled
 from trayline.session import materialize, scratch_folder, temporary_scratch
 
 
@@ -52,11 +52,17 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
         for end in ("node", "other")
     ]
     nearest = both_ways.groupBy("other").agg(F.min(F.least(*ranked_ends)).alias("offer"))
-    offers = lookup_join(both_ways, nearest, ["other"])
+    offers = lookup_join(both_ways, _as_lookup(nearest), ["other"])
     return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    led = lookup_join(rows, leaders.withColumnRenamed("node", column), [column], "left")
+    led = lookup_join(rows, _as_lookup(leaders.withColumnRenamed("node", column)), [column], "left")
     return led.withColumn(column, F.coalesce("leader", column)).drop("leader")
+
+
+def _as_lookup(by_node: DataFrame) -> DataFrame:
+    """Nodes that are texts take far more room than their files show, and are never broadcast."""
+    (_, node_type), *_ = by_node.dtypes
+    return shuffled(by_node) if node_type == "string" else by_node

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trayline.functions.schools import plain_spelling
 from trayline.operators.components import connected_components
 from trayline.operators.edit_distance import connecting_links, nearest_ranks
-from trayline.operators.joins import broadcast_or_shuffle, lookup_join
+from trayline.operators.joins import broadcast_or_shuffle, lookup_join, shuffled
 from trayline.plans.attendance.consolidation import first_records
 from trayline.plans.claims.audit import find_issues
 from trayline.plans.claims.cleaning import CLAIM_COLUMNS, CLAIM_DAY
@@ -50,14 +50,14 @@ def cluster_names(
     components = connected_components(connecting_links(names.select("spelling"), max_edits))
 
     clustered = lookup_join(
-        names, components.withColumnRenamed("node", "spelling"), ["spelling"], "left"
+        names, shuffled(components.withColumnRenamed("node", "spelling")), ["spelling"], "left"
     ).withColumn("cluster", F.coalesce("component", "spelling"))
     most_used_first = F.struct((-F.col("row_count")).alias("fewest_rows"), "school_name")
     clusters = clustered.groupBy("cluster").agg(
         F.min(most_used_first)["school_name"].alias("canonical_name"),
         F.count("*").alias("cluster_size"),
     )
-    return lookup_join(clustered, clusters, ["cluster"]).select(
+    return lookup_join(clustered, shuffled(clusters), ["cluster"]).select(
         "school_name", "row_count", "canonical_name", "cluster_size"
     )
 
