@@ -51,3 +51,8 @@ def test_clustered_audit_broadcasts_no_chunks_or_mapping(plans_of, odd_dir, no_s
 def test_clusters_broadcast_no_chunks_or_spellings(plans_of, odd_dir, no_small_lookups):
     keys = broadcast_keys(plans_of(names.school_name_clusters, odd_dir))
     assert not keys & {"chunk", "target", "spelling", "cluster", "node", "other"}
+
+
+def test_suggestions_broadcast_no_chunks_or_names(plans_of, odd_dir, no_small_lookups):
+    keys = broadcast_keys(plans_of(names.school_name_suggestions, odd_dir))
+    assert not keys & {"chunk", "target", "spelling", "school_name"}

@@ -35,7 +35,7 @@ def nearest_ranks(probes: DataFrame, targets: DataFrame, max_edits: int) -> Data
     tie. Both are read more than once. Probes without a target within ``max_edits`` are left out.
     """
     ranked = targets.toDF("target", "rank").groupBy("target").agg(F.min("rank").alias("rank"))
-    pairs = lookup_join(_close_pairs(probes, ranked, max_edits), ranked, ["target"])
+    pairs = lookup_join(_close_pairs(probes, ranked, max_edits), shuffled(ranked), ["target"])
     distance = F.levenshtein("probe", "target", max_edits).alias("distance")
     nearest = pairs.groupBy("probe").agg(F.min(F.struct(distance, "rank")).alias("nearest"))
     return nearest.select("probe", "nearest.*")

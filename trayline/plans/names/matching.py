@@ -29,7 +29,7 @@ def suggest_names(
         lambda: materialize(_count_names(school_days, "day_count")),
         lambda: materialize(_count_names(dated, "claim_count")),
     )
-    unknown = claiming.join(known, "school_name", "left_anti")
+    unknown = claiming.join(shuffled(known), "school_name", "left_anti")
 
     most_days_first = F.struct((-F.col("day_count")).alias("fewest_days"), "school_name")
     candidates = known.select("spelling", most_days_first)
@@ -38,7 +38,7 @@ def suggest_names(
         F.col("rank.school_name").alias("suggested_name"),
         "distance",
     )
-    return lookup_join(unknown, nearest, ["spelling"], "left").drop("spelling")
+    return lookup_join(unknown, shuffled(nearest), ["spelling"], "left").drop("spelling")
 
 
 def cluster_names(
