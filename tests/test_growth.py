@@ -7,8 +7,12 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.comparing import assert_matches_sql
 from trayline.operators import joins
 from trayline.plans.names import queries as names
+from trayline.plans.sales import extract
+from trayline.plans.sales import queries as sales
+from trayline.plans.statements import Statements
 
 
 @pytest.fixture
@@ -56,3 +60,17 @@ def test_clusters_broadcast_no_chunks_or_spellings(plans_of, odd_dir, no_small_l
 def test_suggestions_broadcast_no_chunks_or_names(plans_of, odd_dir, no_small_lookups):
     keys = broadcast_keys(plans_of(names.school_name_suggestions, odd_dir))
     assert not keys & {"chunk", "target", "spelling", "school_name"}
+
+
+def test_dashboard_reads_the_sales_once_and_shuffles_its_facts_once(plans_of, odd_dir):
+    plans = plans_of(sales.meal_insights_dataset, odd_dir)
+    assert len(re.findall(r"FileScan parquet \[\S*sale_count#", plans)) == 1
+    assert not re.search(r"Exchange hashpartitioning\((campus|month_start)#", plans)
+
+
+def test_dashboard_is_the_same_with_many_schools(
+    spark, odd_dir, no_small_lookups, salt_everything, monkeypatch
+):
+    monkeypatch.setattr(extract, "MAX_BROADCAST_PLACE_IDS", 0)
+    facts = sales.meal_insights_dataset(spark, odd_dir)
+    assert_matches_sql(facts, odd_dir, Statements()["meal_insights_dataset"])

@@ -1,6 +1,7 @@
 """The star schema behind the meal dashboard.
 
 All facts are additive, so that a dashboard can sum them over any selection and divide afterwards.
+Throughout, ``lines`` are the ``counted_lines`` of the sales ``tables``.
 """
 
 from pyspark.sql import DataFrame
@@ -9,20 +10,27 @@ from pyspark.sql import functions as F
 from trayline.functions.counts import share, sum_or_zero
 from trayline.functions.dates import month_start, week_monday
 from trayline.functions.schools import school_name
-from trayline.plans.claims.audit import meals_over, with_attendance
-from trayline.plans.sales.extract import counted_lines, meal_totals, summed_counts
+from trayline.operators.joins import shuffled
+from trayline.plans.claims.audit import meals_over
+from trayline.plans.sales.extract import meal_totals, summed_counts
 from trayline.plans.sales.reports import daily_counts
 from trayline.plans.sales.tables import SalesTables
 
 
-def meal_facts(tables: SalesTables, school_days: DataFrame) -> DataFrame:
+def meal_facts(lines: DataFrame, tables: SalesTables, school_days: DataFrame) -> DataFrame:
     """Meals per site, day and meal type, with the students present where that is known.
 
     ``participation`` is meals per student present, and ``meals_over`` the meals above attendance.
     """
-    days = daily_counts(tables).select(school_name().alias("school_name"), "*")
+    days = daily_counts(tables, lines)
+    # A school day has a few rows at most, so attendance is joined where it lies. The name is put
+    # together after the shuffle, which would otherwise carry campus and site twice.
+    same_day = [school_name() == F.col("school_name"), F.col("sale_date") == F.col("att_date")]
+    matched = days.join(shuffled(school_days), same_day, "left").select(
+        school_name().alias("school_name"), *days.columns, "attendance"
+    )
     excess = F.when(F.col("attendance").isNotNull(), F.greatest(meals_over(), F.lit(0)))
-    return with_attendance(days, school_days, "left").withColumns(
+    return matched.withColumns(
         {"participation": share("total_meal_count", "attendance"), "meals_over": excess}
     )
 
@@ -42,9 +50,9 @@ def regional_weeks(facts: DataFrame) -> DataFrame:
     return weeks.withColumn("participation", share("meals_with_attendance", "attendance"))
 
 
-def menu_months(tables: SalesTables) -> DataFrame:
+def menu_months(lines: DataFrame, tables: SalesTables) -> DataFrame:
     """Meals per region, month, meal type and menu item."""
-    lines = counted_lines(tables).withColumn("month_start", month_start("sale_date"))
+    lines = lines.withColumn("month_start", month_start("sale_date"))
     return meal_totals(lines, tables, ["state", "region", "month_start", "meal_type", "menu_item"])
 
 

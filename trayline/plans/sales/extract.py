@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from trayline.functions.columns import holds
 from trayline.functions.counts import sum_or_zero
-from trayline.functions.schools import school_name, site_from_grade, site_from_menu_item
-from trayline.operators.joins import union_all
+from trayline.functions.schools import site_from_grade, site_from_menu_item
+from trayline.operators.joins import broadcast_or_shuffle, shuffled, union_all
 from trayline.operators.salting import salted_join
 from trayline.plans.sales.tables import SalesTables
 from trayline.session import in_parallel
@@ -25,6 +25,9 @@ STUDENT_PRICE_TYPE = "STUDENT"
 VOID_COUNT = -1
 PRICE_CATEGORIES = {"free_count": 1, "reduced_count": 2, "paid_count": 3}
 
+# Two ids take about a tenth of the room of a row with names.
+MAX_BROADCAST_PLACE_IDS = 1_000_000
+
 BULK, PERSON = "Bulk", "Person"
 LOCATION = ("campus", "region", "state")
 COUNTS = (*PRICE_CATEGORIES, "total_meal_count")
@@ -189,16 +192,25 @@ def meal_extract(tables: SalesTables) -> DataFrame:
 def meal_totals(
     lines: DataFrame, tables: SalesTables, keys: Sequence[str], measures: Sequence[str] = COUNTS
 ) -> DataFrame:
-    """Sum the ``measures`` of counted lines by any of the extract's labels, or ``school_name``.
+    """Sum the ``measures`` of counted lines by any of the extract's labels.
 
-    Lines are summed by ``school_id`` before the location is looked up, so that even the busiest
-    campus brings only a few rows to that join.
+    Schools that are alike in the location labels among ``keys`` form one *place*. Lines are summed
+    by its number and get the labels afterwards, so they are shuffled once, and without those texts.
     """
+    labels = [label for label in LOCATION if label in keys]
+    schools = locations(tables.schools, tables.code_lists).withColumn("place", F.struct(*labels))
+    places = schools.groupBy("place").agg(F.min("school_id").alias("place_id"))
+    place_ids = schools.join(shuffled(places), "place").select("school_id", "place_id")
+    if tables.school_count <= MAX_BROADCAST_PLACE_IDS:
+        placed = lines.join(F.broadcast(place_ids), "school_id")
+    else:
+        placed = salted_join(lines, shuffled(place_ids), ["school_id"], tables.hot_line_schools)
+
+    own_keys = [key for key in keys if key not in LOCATION]
     sums = [sum_or_zero(name).alias(name) for name in measures]
-    own_keys = [key for key in keys if key not in (*LOCATION, "school_name", "site")]
-    per_site = lines.groupBy("school_id", "site", *own_keys).agg(*sums)
-    located = with_location(per_site, tables.schools, tables.code_lists)
-    return located.withColumn("school_name", school_name()).groupBy(*keys).agg(*sums)
+    totals = placed.groupBy("place_id", *own_keys).agg(*sums)
+    located = totals.join(broadcast_or_shuffle(places, tables.school_count), "place_id")
+    return located.select("*", "place.*").select(*keys, *measures)
 
 
 def _of_both_methods(tables: SalesTables, *parts: Callable[[SalesTables], DataFrame]) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from trayline.functions.counts import sum_or_zero
 from trayline.functions.dates import LoadWindow, month_start
 from trayline.plans.sales import dashboard, reports
-from trayline.plans.sales.extract import meal_extract
+from trayline.plans.sales.extract import counted_lines, meal_extract
 from trayline.plans.sales.tables import MissingDateError, Period, SalesTables, is_region
-from trayline.session import materialize
+from trayline.session import materialize, temporary_scratch
 from trayline.sources.delimited import COMMA, Records, read_delimited, write_delimited
 from trayline.sources.store import Snapshot, publish
 from trayline.sources.tables import literal_table
@@ -113,18 +113,19 @@ def store_dashboard(tables: SalesTables, school_days: DataFrame, output: str) ->
     """Publish the dashboard's tables together, so that it never shows a mix of two refreshes.
 
     They are ``meal_facts``, stored by month, ``regional_weeks``, ``menu_months``, ``schools`` and
-    ``dates``.
+    ``dates``. Sales meet their lines once for all of them.
     """
-    facts = dashboard.meal_facts(tables, school_days)
-    with publish(facts.sparkSession, output) as draft:
+    with temporary_scratch(tables.spark), publish(tables.spark, output) as draft:
+        lines = materialize(counted_lines(tables).drop("sale_id"))
+        facts = dashboard.meal_facts(lines, tables, school_days)
         monthly = facts.withColumn("month_start", month_start("sale_date"))
-        draft.replace("meal_facts", monthly, "month_start")
+        draft.replace("meal_facts", monthly, "month_start", rebalance=False)
         facts = draft.read("meal_facts")
         with draft.together():
             draft.replace("regional_weeks", dashboard.regional_weeks(facts))
             draft.replace("schools", dashboard.school_dimension(facts))
             draft.replace("dates", dashboard.date_dimension(facts))
-            draft.replace("menu_months", dashboard.menu_months(tables))
+            draft.replace("menu_months", dashboard.menu_months(lines, tables))
     return draft
 
 

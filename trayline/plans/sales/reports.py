@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trayline.functions.columns import first_label
 from trayline.functions.counts import share, sum_or_zero
 from trayline.functions.dates import month_start
+from trayline.functions.schools import school_name
 from trayline.operators.joins import union_all
 from trayline.plans.claims.audit import above_attendance, with_attendance
 from trayline.plans.claims.cleaning import SCHOOL_MEAL
@@ -26,19 +27,24 @@ DAILY_KEYS = ("campus", "site", "region", "state", "sale_date", "meal_type")
 HIERARCHY = ("state", "region", "campus", "site")
 
 
-def daily_counts(tables: SalesTables) -> DataFrame:
-    """Meals per site, day and meal type, by price category and by entry method."""
+def daily_counts(tables: SalesTables, lines: DataFrame | None = None) -> DataFrame:
+    """Meals per site, day and meal type, by price category and by entry method.
+
+    ``lines`` are the ``counted_lines`` of the tables, for a caller that has them already.
+    """
     by_method = {
         name: F.when(F.col("entry_method") == method, F.col("total_meal_count"))
         for name, method in (("bulk_count", BULK), ("person_count", PERSON))
     }
-    lines = counted_lines(tables).withColumns(by_method)
-    return meal_totals(lines, tables, DAILY_KEYS, [*COUNTS, *by_method])
+    lines = counted_lines(tables) if lines is None else lines
+    return meal_totals(lines.withColumns(by_method), tables, DAILY_KEYS, [*COUNTS, *by_method])
 
 
 def school_meals(tables: SalesTables) -> DataFrame:
     """Meals per school name, day and meal type: the grain at which schools claim."""
-    return meal_totals(counted_lines(tables), tables, SCHOOL_MEAL).dropna(subset=["school_name"])
+    meals = meal_totals(counted_lines(tables), tables, ["campus", "site", "sale_date", "meal_type"])
+    named = meals.withColumn("school_name", school_name()).dropna(subset=["school_name"])
+    return named.select(*SCHOOL_MEAL, *COUNTS)
 
 
 def served_above_attendance(tables: SalesTables, school_days: DataFrame) -> DataFrame:

@@ -90,6 +90,24 @@ class SalesTables:
         """The schools with so many person sales that joins have to salt them."""
         return find_hot_keys(self.person_sales, ["buyer_school_id"])
 
+    @cached_property
+    def hot_line_schools(self) -> list[int]:
+        """The schools that joins of lines have to salt: those with many sales or a hot one."""
+        hot = {*self.hot_bulk_schools, *self.hot_till_schools}
+        for sales, sale, school, hot_sales in (
+            (self.bulk_sales, "bulk_sale_id", "school_id", self.hot_bulk_sales),
+            (self.person_sales, "person_sale_id", "buyer_school_id", self.hot_person_sales),
+        ):
+            if hot_sales:
+                owners = sales.where(F.xxhash64(sale).isin(hot_sales))
+                hot.update(owners.agg(F.collect_set(F.xxhash64(school))).first()[0])
+        return sorted(hot)
+
+    @cached_property
+    def school_count(self) -> int:
+        """How many schools there are, which decides whether they are broadcast."""
+        return self.schools.count()
+
     def served_in(self, periods: Sequence[Period]) -> "SalesTables":
         """Only the sales whose serving day lies in one of the periods."""
 

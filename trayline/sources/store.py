@@ -109,7 +109,8 @@ class Draft(Snapshot):
     """The next version of an output folder. It reads its own writes; nobody else sees them yet.
 
     Each name can be written once per draft. Tables are partitioned by at most one column, a date
-    that is never null.
+    that is never null. Without ``rebalance`` the rows are not shuffled by that date first, and each
+    task writes a file for every date that it holds, which suits weeks and months.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -123,9 +124,11 @@ class Draft(Snapshot):
         self._tables[name] = {"folders": [self._run]}
         return self.path(name)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def replace(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True
+    ) -> None:
         """Make ``rows`` the whole table."""
-        self._write(table, rows, partition_by, kept=[])
+        self._write(table, rows, partition_by, [], rebalance)
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add ``rows`` to the table, creating it if it is absent. Stored files are not touched."""
@@ -171,10 +174,15 @@ class Draft(Snapshot):
         return self._tables[table]["folders"] if table in self else []
 
     def _write(
-        self, table: str, rows: DataFrame, partition_by: str | None, kept: list[str]
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None,
+        kept: list[str],
+        rebalance: bool = True,
     ) -> None:
         if self._put_off is not None:
-            self._put_off.append(partial(self._write, table, rows, partition_by, kept))
+            self._put_off.append(partial(self._write, table, rows, partition_by, kept, rebalance))
             return
         target = f"{self.root}/{table}/{self._run}"
         if partition_by is None:
@@ -182,7 +190,8 @@ class Draft(Snapshot):
             written = [self._run]
         else:
             # Rebalancing gives a quiet date one file and spreads a busy one over many tasks.
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(target)
+            rows = rows.hint("rebalance", partition_by) if rebalance else rows
+            rows.write.partitionBy(partition_by).parquet(target)
             partitions = Location(self.spark, target).names(f"{partition_by}=*")
             written = [f"{self._run}/{partition}" for partition in partitions]
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
