@@ -6,13 +6,19 @@ from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from trayline.operators import joins
+from trayline.plans.claims.cleaning import SCHOOL_MEAL
 from trayline.plans.names import queries as names
+from trayline.plans.programme import Programme
 from trayline.plans.sales import extract
 from trayline.plans.sales import queries as sales
 from trayline.plans.statements import Statements
+from trayline.sources.store import Snapshot
+from trayline.streaming.claims import RUNNING_TOTALS, start_running_alerts
+from trayline.streaming.runner import read_arrivals
 
 
 @pytest.fixture
@@ -74,3 +80,24 @@ def test_dashboard_is_the_same_with_many_schools(
     monkeypatch.setattr(extract, "MAX_BROADCAST_PLACE_IDS", 0)
     facts = sales.meal_insights_dataset(spark, odd_dir)
     assert_matches_sql(facts, odd_dir, Statements()["meal_insights_dataset"])
+
+
+def test_running_totals_are_found_by_hash_and_stored_as_they_lie(
+    spark, plans_of, odd_dir, tmp_path, output
+):
+    data, inbox = Programme(spark, odd_dir), tmp_path / "inbox"
+    lines = data.table("meal_claims")
+    is_early = F.col("seq") <= lines.agg(F.median("seq")).first()[0]
+    for number, part in enumerate((is_early, ~is_early)):
+        lines.where(part).coalesce(1).write.parquet(f"{inbox}/{number}")
+
+    def alerts(spark):
+        arrivals = read_arrivals(spark, inbox, "meal_claims", max_files_per_batch=1)
+        start_running_alerts(arrivals, data.school_days, output).awaitTermination()
+        return Snapshot(spark, output).read("alerts")
+
+    # Each batch adds up its claims, and the second also folds the totals that it takes up again.
+    assert len(re.findall(r"Exchange hashpartitioning\(.*meal_type#", plans_of(alerts))) == 3
+    totals = RUNNING_TOTALS.read(Snapshot(spark, output)).select(*SCHOOL_MEAL, "lines", "meals")
+    sums = data.audited_claims.groupBy(*SCHOOL_MEAL).agg(F.count("*"), F.sum("total_meal_count"))
+    assert_same_rows(totals.collect(), sums.collect())

@@ -130,9 +130,11 @@ class Draft(Snapshot):
         """Make ``rows`` the whole table."""
         self._write(table, rows, partition_by, [], rebalance)
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def append(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True
+    ) -> None:
         """Add ``rows`` to the table, creating it if it is absent. Stored files are not touched."""
-        self._write(table, rows, partition_by, kept=self._stored(table))
+        self._write(table, rows, partition_by, self._stored(table), rebalance)
 
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: str, partitions: Collection[date]

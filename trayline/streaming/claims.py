@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trayline.functions.columns import first_label
+from trayline.operators.joins import shuffled
 from trayline.operators.ordered import total, with_preceding
 from trayline.plans.claims.audit import above_attendance, audited_claims, hot_days, with_attendance
 from trayline.plans.claims.cleaning import CLAIM_COLUMNS, SCHOOL_MEAL, clean_claims
@@ -94,9 +95,7 @@ def start_running_alerts(
         )
         claims = materialize(claims)
         if RUNNING_TOTALS.name in draft:
-            named = Keys.of(claims.select(*SCHOOL_MEAL))
-            so_far = named.pick(RUNNING_TOTALS.entries(draft, weeks), *SCHOOL_MEAL)
-            claims = claims.unionByName(RUNNING_TOTALS.current(so_far))
+            claims = claims.unionByName(_totals_so_far(claims, draft, weeks))
         totals = materialize(_add_up(claims))
 
         crossed = F.col("crossing_seq").isNotNull()
@@ -110,7 +109,7 @@ def start_running_alerts(
         state = totals.withColumn("alerted", F.col("alerted") | crossed).select(*claims.columns)
         with draft.together():
             ALERTS.add(draft, alerts)
-            RUNNING_TOTALS.add(draft, stamped(state, draft))
+            RUNNING_TOTALS.add(draft, stamped(state, draft), folded=True)
 
     return start_publishing(sales, output, add_claims, interval)
 
@@ -120,10 +119,21 @@ def _figures_by_week(school_days: DataFrame) -> Callable[[Collection[date]], Dat
     spark = school_days.sparkSession
     figures = school_days.select("school_name", "att_date", "attendance")
     stored = Draft(spark, scratch_folder(spark, "attendance"))
-    stored.replace("figures", with_week(figures, "att_date"), WEEK)
+    stored.replace("figures", with_week(figures, "att_date"), WEEK, rebalance=False)
     return partial(stored.read, "figures")
 
 
+def _totals_so_far(claims: DataFrame, draft: Draft, weeks: Collection[date]) -> DataFrame:
+    """The stored totals of the school meals in ``claims``, found by shuffling hashes of the keys.
+
+    A total that only shares such a hash comes along too, and is then stored again unchanged.
+    """
+    entries, meal_hash = RUNNING_TOTALS.entries(draft, weeks), F.xxhash64(*SCHOOL_MEAL)
+    claimed, stored = (rows.select(meal_hash.alias("meal_hash")) for rows in (claims, entries))
+    claimed_again = Keys.of(stored.join(shuffled(claimed.distinct()), "meal_hash", "left_semi"))
+    return materialize(RUNNING_TOTALS.current(claimed_again.pick(entries, meal_hash)))
+
+
 def _add_up(claims: DataFrame) -> DataFrame:
     """Sum each school meal's claims, noting the first at which the sum is above attendance."""
     running = with_preceding(

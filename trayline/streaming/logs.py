@@ -59,18 +59,22 @@ class Log:
     fold: Callable[[DataFrame], DataFrame] = lambda entries: entries
     day: str | None = None
 
-    def add(self, draft: Draft, entries: DataFrame) -> None:
-        """Add a batch's entries, folding those of recent batches with them when that is due."""
+    def add(self, draft: Draft, entries: DataFrame, folded: bool = False) -> None:
+        """Add a batch's entries, folding those of recent batches with them when that is due.
+
+        Until then, entries that come ``folded`` are written as they lie, without a shuffle.
+        """
         batches = 1
         while draft.version % (batches * BATCHES_PER_FOLD) == 0:
             batches *= BATCHES_PER_FOLD
         if batches > 1 and self.name in draft:
             recent = draft.take_out(self.name, draft.version - batches)
-            entries = entries.unionByName(recent.drop(WEEK))
+            entries, folded = entries.unionByName(recent.drop(WEEK)), False
+        entries = entries if folded else self.fold(entries)
         if self.day is None:
-            draft.append(self.name, self.fold(entries))
+            draft.append(self.name, entries)
         else:
-            draft.append(self.name, with_week(self.fold(entries), self.day), WEEK)
+            draft.append(self.name, with_week(entries, self.day), WEEK, rebalance=not folded)
 
     def entries(self, stored: Snapshot, weeks: Collection[date] | None = None) -> DataFrame:
         """The entries as they are stored, of all weeks or of some."""
