@@ -15,6 +15,7 @@ from trayline.plans.names import queries as names
 from trayline.plans.programme import Programme
 from trayline.plans.sales import extract
 from trayline.plans.sales import queries as sales
+from trayline.plans.sales.tables import SalesTables
 from trayline.plans.statements import Statements
 from trayline.sources.store import Snapshot
 from trayline.streaming.claims import RUNNING_TOTALS, start_running_alerts
@@ -101,3 +102,17 @@ def test_running_totals_are_found_by_hash_and_stored_as_they_lie(
     totals = RUNNING_TOTALS.read(Snapshot(spark, output)).select(*SCHOOL_MEAL, "lines", "meals")
     sums = data.audited_claims.groupBy(*SCHOOL_MEAL).agg(F.count("*"), F.sum("total_meal_count"))
     assert_same_rows(totals.collect(), sums.collect())
+
+
+def test_loads_of_the_extract_shuffle_no_sales_by_school(plans_of, odd_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = plans_of(sales.incremental_extract_refresh, odd_dir)
+    assert "hashpartitioning(sale_id" in plans and "hashpartitioning(school_id" not in plans
+
+
+def test_extract_is_the_same_with_many_schools(
+    spark, odd_dir, no_small_lookups, salt_everything, monkeypatch
+):
+    monkeypatch.setattr(extract, "MAX_BROADCAST_PLACE_IDS", 0)
+    rows = extract.meal_extract(SalesTables.read(spark, odd_dir))
+    assert_matches_sql(rows, odd_dir, Statements()["whole_extract"])

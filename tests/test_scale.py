@@ -149,6 +149,12 @@ def test_extract_and_its_reports_split_hot_sales_and_schools(skewed_sales, monke
     assert len(shares) == 8 and 0 < max(shares) < 1 / 3
 
 
+def test_extract_splits_hot_sales_and_schools_among_many_schools(skewed_sales, monkeypatch):
+    monkeypatch.setattr("trayline.operators.joins.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("trayline.plans.sales.extract.MAX_BROADCAST_PLACE_IDS", 0)
+    assert largest_task_share(meal_extract(skewed_sales)) < 1 / 3
+
+
 def test_every_hot_key_is_found_however_many_tasks_there_are(spark, configure, monkeypatch):
     configure({"spark.sql.shuffle.partitions": "150"})
     monkeypatch.setattr(salting, "ROWS_PER_SAMPLED_ROW", 3)

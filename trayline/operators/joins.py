@@ -82,9 +82,14 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def is_small(row_count: int) -> bool:
+    """Whether a narrow table of so many rows may be broadcast."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_or_shuffle(lookup: DataFrame, row_count: int) -> DataFrame:
     """Let a count, or an upper bound of it, decide on a broadcast, whatever Spark estimates."""
-    return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else shuffled(lookup)
+    return F.broadcast(lookup) if is_small(row_count) else shuffled(lookup)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

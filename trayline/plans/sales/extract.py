@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trayline.functions.columns import holds
 from trayline.functions.counts import sum_or_zero
 from trayline.functions.schools import site_from_grade, site_from_menu_item
-from trayline.operators.joins import broadcast_or_shuffle, shuffled, union_all
+from trayline.operators.joins import broadcast_or_shuffle, is_small, shuffled, union_all
 from trayline.operators.salting import salted_join
 from trayline.plans.sales.tables import SalesTables
 from trayline.session import in_parallel
@@ -170,21 +170,24 @@ def counted_lines(tables: SalesTables) -> DataFrame:
 
 def bulk_rows(tables: SalesTables) -> DataFrame:
     """The extract's bulk rows: one per line, as keyed in, so that a sale may have several."""
-    return _bulk_lines_of(located_bulk_headers(tables), tables).select(*EXTRACT_COLUMNS)
+    if tables.hot_bulk_sales and not is_small(tables.school_count):
+        # A second shuffle, by school, would bunch up the lines of a hot sale again.
+        return _bulk_lines_of(located_bulk_headers(tables), tables).select(*EXTRACT_COLUMNS)
+    return _located(bulk_lines(tables), tables)
 
 
 def person_rows(tables: SalesTables) -> DataFrame:
     """The extract's person rows: one per sale, meal type and menu item, these going by label."""
-    lookups = (tables.schools, tables.code_lists, tables.hot_till_schools)
-    lines = _person_lines_of(with_location(_till_sales(tables), *lookups), tables)
-    keys = [name for name in EXTRACT_COLUMNS if name not in COUNTS]
-    return lines.groupBy(*keys).agg(*summed_counts()).select(*EXTRACT_COLUMNS)
+    keys = [name for name in EXTRACT_COLUMNS if name not in (*COUNTS, *LOCATION)]
+    lines, _ = _by_place(person_lines(tables), tables, LOCATION)
+    sums = lines.groupBy(F.col("place_id").alias("school_id"), *keys).agg(*summed_counts())
+    return _located(sums, tables)
 
 
 def meal_extract(tables: SalesTables) -> DataFrame:
     """The extract of all sales in ``tables``; narrow those first for a period or a region.
 
-    Sales are located before they meet their lines, so lines are never shuffled by school.
+    Rows are located last, so that no campus, region or state is shuffled with the sales.
     """
     return _of_both_methods(tables, bulk_rows, person_rows)
 
@@ -194,18 +197,10 @@ def meal_totals(
 ) -> DataFrame:
     """Sum the ``measures`` of counted lines by any of the extract's labels.
 
-    Schools that are alike in the location labels among ``keys`` form one *place*. Lines are summed
-    by its number and get the labels afterwards, so they are shuffled once, and without those texts.
+    Lines are summed by the number of their place and get its labels afterwards, so they are
+    shuffled once, and without those texts.
     """
-    labels = [label for label in LOCATION if label in keys]
-    schools = locations(tables.schools, tables.code_lists).withColumn("place", F.struct(*labels))
-    places = schools.groupBy("place").agg(F.min("school_id").alias("place_id"))
-    place_ids = schools.join(shuffled(places), "place").select("school_id", "place_id")
-    if tables.school_count <= MAX_BROADCAST_PLACE_IDS:
-        placed = lines.join(F.broadcast(place_ids), "school_id")
-    else:
-        placed = salted_join(lines, shuffled(place_ids), ["school_id"], tables.hot_line_schools)
-
+    placed, places = _by_place(lines, tables, [label for label in LOCATION if label in keys])
     own_keys = [key for key in keys if key not in LOCATION]
     sums = [sum_or_zero(name).alias(name) for name in measures]
     totals = placed.groupBy("place_id", *own_keys).agg(*sums)
@@ -218,6 +213,29 @@ def _of_both_methods(tables: SalesTables, *parts: Callable[[SalesTables], DataFr
     return union_all(in_parallel(tables.spark, *(partial(part, tables) for part in parts)))
 
 
+def _by_place(
+    lines: DataFrame, tables: SalesTables, labels: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The lines that have a location, with their ``place_id``, and each ``place`` with its id.
+
+    Schools that are alike in ``labels`` form one place, which goes by the lowest of their ids.
+    """
+    schools = locations(tables.schools, tables.code_lists).withColumn("place", F.struct(*labels))
+    places = schools.groupBy("place").agg(F.min("school_id").alias("place_id"))
+    place_ids = schools.join(shuffled(places), "place").select("school_id", "place_id")
+    if tables.school_count <= MAX_BROADCAST_PLACE_IDS:
+        return lines.join(F.broadcast(place_ids), "school_id"), places
+    return salted_join(lines, shuffled(place_ids), ["school_id"], tables.hot_line_schools), places
+
+
+def _located(rows: DataFrame, tables: SalesTables) -> DataFrame:
+    """Lines or their sums as extract rows. They are shuffled by school only if schools are many."""
+    schools = locations(tables.schools, tables.code_lists)
+    lookup = broadcast_or_shuffle(schools, tables.school_count)
+    hot_schools = () if is_small(tables.school_count) else tables.hot_line_schools
+    return salted_join(rows, lookup, ["school_id"], hot_schools).select(*EXTRACT_COLUMNS)
+
+
 def _bulk_lines_of(headers: DataFrame, tables: SalesTables) -> DataFrame:
     lines = at_student_prices(tables.bulk_summary_sales, tables.code_lists).select(
         F.col("bulk_sale_id").alias("sale_id"),
