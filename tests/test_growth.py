@@ -3,12 +3,14 @@
 import io
 import re
 from contextlib import redirect_stdout
+from math import ceil
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.odd_rows import read_rows
 from trayline.operators import joins
 from trayline.plans.claims.cleaning import SCHOOL_MEAL
 from trayline.plans.names import queries as names
@@ -21,6 +23,8 @@ from trayline.sources.store import Snapshot
 from trayline.streaming.claims import RUNNING_TOTALS, start_running_alerts
 from trayline.streaming.runner import read_arrivals
 
+SALES_TOTALS = ["meal_count_rollup"]
+
 
 @pytest.fixture
 def plans_of(spark, configure, monkeypatch):
@@ -116,3 +120,17 @@ def test_extract_is_the_same_with_many_schools(
     monkeypatch.setattr(extract, "MAX_BROADCAST_PLACE_IDS", 0)
     rows = extract.meal_extract(SalesTables.read(spark, odd_dir))
     assert_matches_sql(rows, odd_dir, Statements()["whole_extract"])
+
+
+@pytest.mark.parametrize("name", SALES_TOTALS)
+def test_sales_meet_their_lines_in_bounded_tasks(spark, odd_dir, plans_of, monkeypatch, name):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 40)
+    query = getattr(sales, name)
+    planned = re.findall(r"hashpartitioning\(sale_id#\w+, (\d+)\)", plans_of(query, odd_dir))
+    needed = [
+        ceil(sum(len(read_rows(odd_dir, table)) for table in pair) / 40)
+        for pair in (("bulk_sales", "bulk_summary_sales"), ("person_sales", "person_sales_detail"))
+    ]
+    cores = spark.sparkContext.defaultParallelism
+    assert set(map(int, planned)) == {max(tasks, cores) for tasks in needed}
+    assert_matches_sql(query(spark, odd_dir), odd_dir, Statements()[name])

@@ -7,6 +7,7 @@ not the optional side of an outer join. These helpers arrange that.
 
 from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from trayline.operators.salting import SALT, add_salt, key_hash
 
 MAX_BROADCAST_ROWS = 100_000
+ROWS_PER_TASK = 1_000_000
 
 _KEY_HASH = "_key_hash"
 
@@ -92,6 +94,16 @@ def broadcast_or_shuffle(lookup: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(lookup) if is_small(row_count) else shuffled(lookup)
 
 
+def tasks_for(*sides: DataFrame) -> int | None:
+    """How many tasks a join needs for each to hold about ``ROWS_PER_TASK``; ``None`` if one does.
+
+    Adaptive execution fills a task by compressed bytes, and so with many millions of narrow rows.
+    The sides should be cheap to count.
+    """
+    tasks = ceil(union_all(side.select(F.lit(1)) for side in sides).count() / ROWS_PER_TASK)
+    return max(tasks, sides[0].sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping repeats and filling absent columns with null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)

@@ -51,9 +51,15 @@ def salted_join(
     keys: Sequence[str],
     hot_keys: Collection[int],
     how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
-    """An inner or left join in which the rows of ``hot_keys`` are spread over the tasks."""
+    """An inner or left join in which the rows of ``hot_keys`` are spread over the tasks.
+
+    Given a number of ``tasks``, it runs in exactly that many.
+    """
     rows, lookup, keys = add_salt(rows, lookup, keys, hot_keys)
+    if tasks:
+        rows, lookup = rows.repartition(tasks, *keys), lookup.repartition(tasks, *keys)
     return rows.join(lookup, keys, how).drop(SALT)
 
 

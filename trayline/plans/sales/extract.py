@@ -244,7 +244,9 @@ def _bulk_lines_of(headers: DataFrame, tables: SalesTables) -> DataFrame:
         F.lit(0).cast("bigint").alias("paid_count"),
         F.col("meal_count").alias("total_meal_count"),
     )
-    joined = salted_join(lines, headers, ["sale_id"], tables.hot_bulk_sales)
+    joined = salted_join(
+        lines, headers, ["sale_id"], tables.hot_bulk_sales, "inner", tables.bulk_tasks
+    )
     return joined.withColumn("entry_method", F.lit(BULK))
 
 
@@ -255,5 +257,7 @@ def _till_sales(tables: SalesTables) -> DataFrame:
 
 def _person_lines_of(sales: DataFrame, tables: SalesTables) -> DataFrame:
     items = till_items(tables.person_sales_detail, tables.code_lists)
-    joined = salted_join(items, sales, ["sale_id"], tables.hot_person_sales)
+    joined = salted_join(
+        items, sales, ["sale_id"], tables.hot_person_sales, "inner", tables.person_tasks
+    )
     return joined.withColumn("entry_method", F.lit(PERSON))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.functions.dates import LoadWindow
-from trayline.operators.joins import in_key_range
+from trayline.operators.joins import in_key_range, tasks_for
 from trayline.operators.salting import find_hot_keys, salted_join
 from trayline.session import in_parallel
 from trayline.sources.tables import codes_of_kind, read_table
@@ -108,6 +108,16 @@ class SalesTables:
         """How many schools there are, which decides whether they are broadcast."""
         return self.schools.count()
 
+    @cached_property
+    def bulk_tasks(self) -> int | None:
+        """In how many tasks the bulk sales meet their lines."""
+        return tasks_for(self.bulk_sales, self.bulk_summary_sales)
+
+    @cached_property
+    def person_tasks(self) -> int | None:
+        """In how many tasks the person sales meet their lines."""
+        return tasks_for(self.person_sales, self.person_sales_detail)
+
     def served_in(self, periods: Sequence[Period]) -> "SalesTables":
         """Only the sales whose serving day lies in one of the periods."""
 
