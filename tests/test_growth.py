@@ -13,6 +13,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.odd_rows import read_rows
 from trayline.operators import joins
 from trayline.plans.claims.cleaning import SCHOOL_MEAL
+from trayline.plans.models.queries import meal_demand_forecast
 from trayline.plans.names import queries as names
 from trayline.plans.programme import Programme
 from trayline.plans.sales import extract
@@ -134,3 +135,9 @@ def test_sales_meet_their_lines_in_bounded_tasks(spark, odd_dir, plans_of, monke
     cores = spark.sparkContext.defaultParallelism
     assert set(map(int, planned)) == {max(tasks, cores) for tasks in needed}
     assert_matches_sql(query(spark, odd_dir), odd_dir, Statements()[name])
+
+
+def test_forecast_joins_the_series_once_to_fit_and_once_to_predict(plans_of, odd_dir):
+    plans = plans_of(meal_demand_forecast, odd_dir)
+    # The third join is the baseline's.
+    assert len(re.findall(r"Join \[_key_hash#\w+, campus#", plans)) == 3

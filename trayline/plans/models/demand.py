@@ -74,11 +74,14 @@ def fit_demand(training: DataFrame, max_surprise: float = MAX_SURPRISE) -> Facto
 
     A count is learnt from as if it were within the factor ``max_surprise`` of its prediction.
     """
-    training = with_features(training).withColumn("observed", F.col("meals"))
+    training = with_features(training).select(
+        *SERIES, "menu_item", "weekday", "exposure", F.col("meals").alias("observed")
+    )
+    sizes = FactorModel.overall(training).with_factor(training, "series", SERIES, prior_rows=0)
+    # Only the series grow with the schools, so only their lookup shuffles the services.
+    training = sizes.looked_up(training)
     return (
-        FactorModel.overall(training)
-        .with_factor(training, "series", SERIES, prior_rows=0)
-        .with_factor(training, "item", ["menu_item"], max_surprise=max_surprise)
+        sizes.with_factor(training, "item", ["menu_item"], max_surprise=max_surprise)
         .with_factor(training, "weekday", ["weekday"], max_surprise=max_surprise)
         .with_factor(training, "series", SERIES, prior_rows=0, max_surprise=max_surprise)
     )

@@ -61,6 +61,13 @@ class FactorModel:
         table = self._apply(training).groupBy(*keys).agg(factor.alias("factor"))
         return replace(self, factors={**self.factors, name: materialize(table)})
 
+    def looked_up(self, training: DataFrame) -> DataFrame:
+        """``training`` stored with its present factors, which further fits then need not join.
+
+        The result is out of date once one of those factors has been fitted again.
+        """
+        return materialize(self._apply(training).drop("predicted"))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the column ``predicted``, which is never null or negative."""
         return self._apply(rows).select(*rows.columns, "predicted")
@@ -87,8 +94,9 @@ class FactorModel:
         for name, table in self.factors.items():
             keys = [column for column in table.columns if column != "factor"]
             column = _FACTOR_PREFIX + name
-            rows = lookup_join(rows, table.withColumnRenamed("factor", column), keys, "left")
-            rows = rows.fillna({column: 1.0})
+            if column not in rows.columns:
+                rows = lookup_join(rows, table.withColumnRenamed("factor", column), keys, "left")
+                rows = rows.fillna({column: 1.0})
             predicted *= F.col(column)
         return rows.withColumn("predicted", predicted)
 

@@ -20,13 +20,13 @@ def forecast_demand(
     services: DataFrame, cutoff: date, output: str, max_surprise: float = demand.MAX_SURPRISE
 ) -> DataFrame:
     """The services from ``cutoff`` on, each with its true ``meals`` and the ``predicted`` ones."""
-    services = materialize(services)
+    services = materialize(services.select(*demand.SERVICE, "meals"))
     training = services.where(F.col("sale_date") < cutoff)
     planned = demand.with_features(services.where(F.col("sale_date") >= cutoff))
     with publish(services.sparkSession, output) as draft:
         demand.fit_demand(training, max_surprise).save(draft)
         model = FactorModel.load(draft)
-        forecast = model.predict(planned)
+        forecast = materialize(model.predict(planned))
         compared = demand.with_baseline(forecast, training, model.rate)
         draft.replace("accuracy", error_report(compared.withColumnRenamed("meals", "observed")))
     return forecast.select(*demand.SERVICE, "meals", "predicted")
