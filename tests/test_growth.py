@@ -24,7 +24,7 @@ from trayline.sources.store import Snapshot
 from trayline.streaming.claims import RUNNING_TOTALS, start_running_alerts
 from trayline.streaming.runner import read_arrivals
 
-SALES_TOTALS = ["meal_count_rollup"]
+SALES_TOTALS = ["meal_count_rollup", "claim_sales_reconciliation"]
 
 
 @pytest.fixture
