@@ -24,7 +24,7 @@ from trayline.sources.store import Snapshot
 from trayline.streaming.claims import RUNNING_TOTALS, start_running_alerts
 from trayline.streaming.runner import read_arrivals
 
-SALES_TOTALS = ["meal_count_rollup", "claim_sales_reconciliation"]
+SALES_TOTALS = ["meal_count_rollup", "claim_sales_reconciliation", "daily_meal_counts"]
 
 
 @pytest.fixture
@@ -127,7 +127,8 @@ def test_extract_is_the_same_with_many_schools(
 def test_sales_meet_their_lines_in_bounded_tasks(spark, odd_dir, plans_of, monkeypatch, name):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 40)
     query = getattr(sales, name)
-    planned = re.findall(r"hashpartitioning\(sale_id#\w+, (\d+)\)", plans_of(query, odd_dir))
+    by_sale = r"hashpartitioning\(sale_id#\w+, (?:_salt#\w+, )?(\d+)\)"
+    planned = re.findall(by_sale, plans_of(query, odd_dir))
     needed = [
         ceil(sum(len(read_rows(odd_dir, table)) for table in pair) / 40)
         for pair in (("bulk_sales", "bulk_summary_sales"), ("person_sales", "person_sales_detail"))
