@@ -25,6 +25,7 @@ from trayline.streaming.claims import RUNNING_TOTALS, start_running_alerts
 from trayline.streaming.runner import read_arrivals
 
 SALES_TOTALS = ["meal_count_rollup", "claim_sales_reconciliation", "daily_meal_counts"]
+SALE_LINES = ["bulk_summary_sales", "person_sales_detail"]
 
 
 @pytest.fixture
@@ -59,6 +60,16 @@ def broadcast_keys(plans):
     return set(re.findall(r"(\w+)#", " ".join(lines)))
 
 
+def tasks_by_first_key(plans, key):
+    exchange = rf"Exchange \w+partitioning\({key}#.*, (\d+)\), (\w+)"
+    return {(int(tasks), origin) for tasks, origin in re.findall(exchange, plans)}
+
+
+def counted_tasks(spark, data_dir, *tables):
+    tasks = ceil(sum(len(read_rows(data_dir, table)) for table in tables) / joins.ROWS_PER_TASK)
+    return {(max(tasks, spark.sparkContext.defaultParallelism), "REPARTITION_BY_NUM")}
+
+
 def test_clustered_audit_broadcasts_no_chunks_or_mapping(plans_of, odd_dir, no_small_lookups):
     keys = broadcast_keys(plans_of(names.over_claims_clustered_names, odd_dir))
     assert not keys & {"chunk", "target", "school_name"}
@@ -138,6 +149,32 @@ def test_sales_meet_their_lines_in_bounded_tasks(spark, odd_dir, plans_of, monke
     assert_matches_sql(query(spark, odd_dir), odd_dir, Statements()[name])
 
 
+@pytest.mark.parametrize("many_schools", [False, True])
+def test_reconciliation_sums_in_bounded_tasks(spark, odd_dir, plans_of, monkeypatch, many_schools):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 40)
+    if many_schools:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(extract, "MAX_BROADCAST_PLACE_IDS", 0)
+    plans = plans_of(sales.claim_sales_reconciliation, odd_dir)
+    for_lines = counted_tasks(spark, odd_dir, *SALE_LINES)
+    with_claims = counted_tasks(spark, odd_dir, "meal_claims", *SALE_LINES)
+    assert tasks_by_first_key(plans, "school_id") == (for_lines if many_schools else set())
+    assert tasks_by_first_key(plans, "place_id") == for_lines
+    assert tasks_by_first_key(plans, "school_name") == with_claims
+    findings = sales.claim_sales_reconciliation(spark, odd_dir)
+    assert_matches_sql(findings, odd_dir, Statements()["claim_sales_reconciliation"])
+
+
+@pytest.mark.parametrize(
+    "name", ["claim_sales_reconciliation", "meal_insights_dataset", "issue_menu_item_sales"]
+)
+def test_totals_are_the_same_with_salted_sums(spark, odd_dir, salt_everything, monkeypatch, name):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    tables = SalesTables.read(spark, odd_dir)
+    assert tables.line_tasks and tables.hot_serving_days
+    assert_matches_sql(getattr(sales, name)(spark, odd_dir), odd_dir, Statements()[name])
+
+
 def test_forecast_joins_the_series_once_to_fit_and_once_to_predict(plans_of, odd_dir):
     plans = plans_of(meal_demand_forecast, odd_dir)
     # The third join is the baseline's.

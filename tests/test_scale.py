@@ -21,6 +21,8 @@ from trayline.plans.notices.queries import school_contact_routing
 from trayline.plans.programme import Programme
 from trayline.plans.sales.exclusions import count_by_reason
 from trayline.plans.sales.extract import meal_extract, person_rows
+from trayline.plans.sales.queries import claim_sales_reconciliation
+from trayline.plans.sales.reports import daily_counts
 from trayline.plans.sales.tables import Period, SalesTables
 from trayline.plans.statements import Statements
 from trayline.session import tune_session
@@ -119,6 +121,46 @@ def hot_day_dir(spark, odd_dir, tmp_path):
     return with_added_rows(spark, odd_dir, tmp_path, meal_claims=claim)
 
 
+@pytest.fixture
+def dealt_shares(spark, monkeypatch):
+    """Gathers the largest task's share of each large table that is dealt out by meal type."""
+    shares, frame = [], type(spark.range(0))
+    repartition = frame.repartition
+
+    def measured(rows, tasks, *keys):
+        dealt = repartition(rows, tasks, *keys)
+        if "meal_type" in keys and dealt.count() > 50_000:
+            shares.append(largest_task_share(dealt))
+        return dealt
+
+    monkeypatch.setattr("trayline.operators.joins.ROWS_PER_TASK", 4_000)
+    monkeypatch.setattr(frame, "repartition", measured)
+    return shares
+
+
+def test_daily_totals_split_hot_sales_and_days(skewed_sales, dealt_shares):
+    assert daily_counts(skewed_sales).agg(F.max("total_meal_count")).first()[0] >= 60_000
+    assert len(dealt_shares) == 1 and dealt_shares[0] < 1 / 3
+
+
+def test_a_day_with_many_sales_is_hot_without_a_hot_sale(spark, odd_dir, tmp_path):
+    sale = {"person_sale_id": F.col("id"), "buyer_school_id": 7, "sale_date": REPORT_START}
+    tables = SalesTables.read(spark, with_added_rows(spark, odd_dir, tmp_path, person_sales=sale))
+    day = F.xxhash64(F.lit(7).cast("bigint"), F.lit(REPORT_START))
+    assert spark.range(1).select(day).first()[0] in tables.hot_serving_days
+
+
+def test_reconciliation_splits_a_hot_school_meal(
+    spark, odd_dir, tmp_path, only_salting, dealt_shares
+):
+    claim = {"campus": "Oak", "site": "Academy", "sale_date": str(REPORT_START)}
+    claim |= {"seq": F.col("id"), "meal_type": "Lunch", "total_meal_count": 1}
+    data_dir = with_added_rows(spark, odd_dir, tmp_path, meal_claims=claim)
+    findings = claim_sales_reconciliation(spark, data_dir)
+    assert len(dealt_shares) == 1 and dealt_shares[0] < 1 / 3
+    assert_matches_sql(findings, data_dir, Statements()["claim_sales_reconciliation"])
+
+
 def test_audit_splits_a_hot_school_day(spark, hot_day_dir, only_salting):
     assert largest_task_share(over_claims(spark, hot_day_dir)) < 1 / 3
 

@@ -1,4 +1,4 @@
-"""Finding the keys that hold a large share of a table, and joining on them in many tasks.
+"""Finding the keys that hold a large share of a table, and joining or summing them in many tasks.
 
 Adaptive execution judges skew by compressed bytes. Rows that repeat compress to almost nothing, so
 it can leave tens of millions of them in one task. The largest joins therefore count rows first.
@@ -63,6 +63,29 @@ def salted_join(
     return rows.join(lookup, keys, how).drop(SALT)
 
 
+def salted_sums(
+    rows: DataFrame,
+    keys: Sequence[str],
+    sums: Sequence[Column],
+    tasks: int | None,
+    hot_keys: Collection[int] = (),
+    hot_columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Add up many small groups in so many ``tasks``. Each of the ``sums`` keeps its column's name.
+
+    A plain ``groupBy``, used without ``tasks``, holds all the groups of a file split or a shuffle
+    partition at once. Here rows are dealt out before they are summed. Those of ``hot_keys``, which
+    are hashes of ``hot_columns`` or else of the keys, are first summed in parts.
+    """
+    if not tasks:
+        return rows.groupBy(*keys).agg(*sums)
+    if hot_keys:
+        is_hot = key_hash(rows, hot_columns or keys).isin(*hot_keys)
+        salted = rows.withColumn(SALT, F.when(is_hot, F.spark_partition_id()).otherwise(0))
+        rows = salted_sums(salted, [*keys, SALT], sums, tasks)
+    return rows.repartition(tasks, *keys).groupBy(*keys).agg(*sums)
+
+
 def add_salt(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_keys: Collection[int]
 ) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -14,8 +14,8 @@ from trayline.functions.columns import holds
 from trayline.functions.counts import sum_or_zero
 from trayline.functions.schools import site_from_grade, site_from_menu_item
 from trayline.operators.joins import broadcast_or_shuffle, is_small, shuffled, union_all
-from trayline.operators.salting import salted_join
-from trayline.plans.sales.tables import SalesTables
+from trayline.operators.salting import salted_join, salted_sums
+from trayline.plans.sales.tables import SERVING_DAY, SalesTables
 from trayline.session import in_parallel
 from trayline.sources.tables import codes_of_kind
 
@@ -198,12 +198,17 @@ def meal_totals(
     """Sum the ``measures`` of counted lines by any of the extract's labels.
 
     Lines are summed by the number of their place and get its labels afterwards, so they are
-    shuffled once, and without those texts.
+    shuffled once, and without those texts. Totals per campus and day grow with the lines, and get
+    tasks by their count. Coarser ones are few, and are reduced in each task before the shuffle.
     """
     placed, places = _by_place(lines, tables, [label for label in LOCATION if label in keys])
     own_keys = [key for key in keys if key not in LOCATION]
     sums = [sum_or_zero(name).alias(name) for name in measures]
-    totals = placed.groupBy("place_id", *own_keys).agg(*sums)
+    tasks = tables.line_tasks if {"campus", "sale_date"} <= set(keys) else None
+    hot_days = tables.hot_serving_days if tasks else ()
+    totals = salted_sums(placed, ["place_id", *own_keys], sums, tasks, hot_days, SERVING_DAY)
+    if tasks and not is_small(tables.school_count):
+        totals, places = (side.repartition(tasks, "place_id") for side in (totals, places))
     located = totals.join(broadcast_or_shuffle(places, tables.school_count), "place_id")
     return located.select("*", "place.*").select(*keys, *measures)
 
@@ -225,7 +230,10 @@ def _by_place(
     place_ids = schools.join(shuffled(places), "place").select("school_id", "place_id")
     if tables.school_count <= MAX_BROADCAST_PLACE_IDS:
         return lines.join(F.broadcast(place_ids), "school_id"), places
-    return salted_join(lines, shuffled(place_ids), ["school_id"], tables.hot_line_schools), places
+    placed = salted_join(
+        lines, shuffled(place_ids), ["school_id"], tables.hot_line_schools, tasks=tables.line_tasks
+    )
+    return placed, places
 
 
 def _located(rows: DataFrame, tables: SalesTables) -> DataFrame:

@@ -7,7 +7,8 @@ from trayline.functions.columns import first_label
 from trayline.functions.counts import share, sum_or_zero
 from trayline.functions.dates import month_start
 from trayline.functions.schools import school_name
-from trayline.operators.joins import union_all
+from trayline.operators.joins import tasks_for, union_all
+from trayline.operators.salting import find_hot_keys, salted_sums
 from trayline.plans.claims.audit import above_attendance, with_attendance
 from trayline.plans.claims.cleaning import SCHOOL_MEAL
 from trayline.plans.sales.extract import (
@@ -77,11 +78,12 @@ def reconcile(claims: DataFrame, tables: SalesTables) -> DataFrame:
     claimed, served = F.col("claimed"), F.col("served")
     counts = claims.select(*SCHOOL_MEAL, F.zeroifnull("total_meal_count").alias("claimed"))
     one_sided = {"claim_only": served.isNull(), "sales_only": claimed.isNull()}
+    both = union_all([counts, _served(tables)]).dropna(subset=list(SCHOOL_MEAL))
+    sums = [F.sum(claimed).alias("claimed"), F.sum(served).alias("served")]
+    tasks = tasks_for(claims, tables.bulk_summary_sales, tables.person_sales_detail)
+    hot_meals = find_hot_keys(claims, SCHOOL_MEAL, "seq") if tasks else ()
     return (
-        union_all([counts, _served(tables)])
-        .dropna(subset=list(SCHOOL_MEAL))
-        .groupBy(*SCHOOL_MEAL)
-        .agg(F.sum(claimed).alias("claimed"), F.sum(served).alias("served"))
+        salted_sums(both, SCHOOL_MEAL, sums, tasks, hot_meals)
         .where(~claimed.eqNullSafe(served))
         .withColumn("difference", F.zeroifnull(claimed) - F.zeroifnull(served))
         .withColumn("finding", first_label(one_sided, "differs"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.functions.dates import LoadWindow
-from trayline.operators.joins import in_key_range, tasks_for
+from trayline.operators.joins import in_key_range, tasks_for, union_all
 from trayline.operators.salting import find_hot_keys, salted_join
 from trayline.session import in_parallel
 from trayline.sources.tables import codes_of_kind, read_table
@@ -22,6 +22,11 @@ from trayline.sources.tables import codes_of_kind, read_table
 # The message for a request without both dates, which callers match on.
 MISSING_DATE_MESSAGE = "Both StartDate and EndDate are required"
 
+SERVING_DAY = ("school_id", "sale_date")
+
+_BULK_HEADER = ("bulk_sale_id", "school_id", "transaction_date")
+_TILL_HEADER = ("person_sale_id", "buyer_school_id", "sale_date")
+
 
 class MissingDateError(ValueError):
     """A report was asked for without a start date or without an end date."""
@@ -103,6 +108,22 @@ class SalesTables:
                 hot.update(owners.agg(F.collect_set(F.xxhash64(school))).first()[0])
         return sorted(hot)
 
+    @cached_property
+    def hot_serving_days(self) -> list[int]:
+        """Each ``SERVING_DAY`` that sums of lines have to salt, for many sales or a hot one."""
+        hot, days = set(), []
+        for sales, columns, hot_sales in (
+            (self.bulk_sales, _BULK_HEADER, self.hot_bulk_sales),
+            (self.person_sales, _TILL_HEADER, self.hot_person_sales),
+        ):
+            headers = sales.select(*columns).toDF("sale_id", *SERVING_DAY)
+            headers = headers.withColumn("sale_date", F.col("sale_date").cast("date"))
+            days.append(headers.dropna())
+            if hot_sales:
+                owners = headers.where(F.xxhash64("sale_id").isin(hot_sales))
+                hot.update(owners.agg(F.collect_set(F.xxhash64(*SERVING_DAY))).first()[0])
+        return sorted(hot.union(find_hot_keys(union_all(days), SERVING_DAY)))
+
     @cached_property
     def school_count(self) -> int:
         """How many schools there are, which decides whether they are broadcast."""
@@ -118,6 +139,11 @@ class SalesTables:
         """In how many tasks the person sales meet their lines."""
         return tasks_for(self.person_sales, self.person_sales_detail)
 
+    @cached_property
+    def line_tasks(self) -> int | None:
+        """How many tasks the lines of both entry methods need, and so any totals of them."""
+        return tasks_for(self.bulk_summary_sales, self.person_sales_detail)
+
     def served_in(self, periods: Sequence[Period]) -> "SalesTables":
         """Only the sales whose serving day lies in one of the periods."""
 
