@@ -4,6 +4,7 @@ import io
 import re
 from contextlib import redirect_stdout
 from math import ceil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -175,6 +176,24 @@ def test_totals_are_the_same_with_salted_sums(spark, odd_dir, salt_everything, m
     assert_matches_sql(getattr(sales, name)(spark, odd_dir), odd_dir, Statements()[name])
 
 
+def test_daily_counts_are_summed_and_written_in_bounded_tasks(
+    spark, odd_dir, plans_of, monkeypatch, output
+):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 40)
+    plans = plans_of(sales.daily_meal_counts, odd_dir)
+    for_lines = counted_tasks(spark, odd_dir, *SALE_LINES)
+    assert tasks_by_first_key(plans, "place_id") == for_lines
+    assert tasks_by_first_key(plans, "sale_date") == for_lines
+    counts = sales.daily_meal_counts(spark, odd_dir, output=output)
+    assert_matches_sql(counts, odd_dir, Statements()["daily_meal_counts"])
+
+    # A new file begins only where a task or a day does.
+    ((tasks, _),) = for_lines
+    days = Snapshot(spark, output).partitions("daily_meal_counts")
+    files = list(Path(output).glob("daily_meal_counts/*/sale_date=*/*.parquet"))
+    assert 1 < len(days) <= len(files) < tasks + len(days)
+
+
 def test_forecast_joins_the_series_once_to_fit_and_once_to_predict(plans_of, odd_dir):
     plans = plans_of(meal_demand_forecast, odd_dir)
     # The third join is the baseline's.

@@ -103,9 +103,15 @@ def stored_extract_summary(stored: Snapshot) -> DataFrame:
 
 
 def store_daily_counts(tables: SalesTables, output: str) -> Snapshot:
-    """Publish the fact table ``daily_meal_counts``, stored by sale date."""
+    """Publish the fact table ``daily_meal_counts``, stored by sale date.
+
+    A writing task sorts all its rows, so a large table is cut into even ranges of date and campus.
+    """
+    counts, tasks = reports.daily_counts(tables), tables.line_tasks
+    if tasks:
+        counts = counts.repartitionByRange(tasks, "sale_date", "campus")
     with publish(tables.spark, output) as draft:
-        draft.replace("daily_meal_counts", reports.daily_counts(tables), "sale_date")
+        draft.replace("daily_meal_counts", counts, "sale_date", rebalance=not tasks)
     return draft
 
 
