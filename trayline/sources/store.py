@@ -151,6 +151,12 @@ class Draft(Snapshot):
         writes, self._put_off = self._put_off, None
         in_parallel(self.spark, *writes)
 
+    def read_added(self, table: str) -> DataFrame:
+        """Only the rows that this draft has written to the table."""
+        folders = self._entry(table)["folders"]
+        added = [folder for folder in folders if _version_of(folder) == self.version]
+        return self._read_folders(table, added).drop("run")
+
     def take_out(self, table: str, after_version: int) -> DataFrame:
         """Leave out of the table what later versions added, and return it for writing anew."""
         folders = self._entry(table)["folders"]

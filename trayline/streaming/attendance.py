@@ -15,8 +15,18 @@ from trayline.plans.attendance.consolidation import (
 )
 from trayline.plans.claims.audit import is_over, meals_over, with_attendance
 from trayline.plans.claims.cleaning import CLAIM_DAY, clean_claims
-from trayline.sources.store import Draft
-from trayline.streaming.logs import Keys, Log, replacing, stamped, summing, weeks_of
+from trayline.sources.store import Draft, Snapshot
+from trayline.streaming.logs import (
+    WEEK,
+    Keys,
+    Log,
+    add_and_read_back,
+    in_weeks,
+    replacing,
+    stamped,
+    summing,
+    weeks_of,
+)
 from trayline.streaming.runner import interleave, rows_of, start_publishing
 
 
@@ -66,28 +76,40 @@ def start_two_sided_audit(
     Its ``status`` is waiting until attendance is known, and then over or clear. A late feed line
     may outrank or add to the figure and so revise the day, which a stream-to-stream join could not
     do. So both sides are kept, claims as a tally of their counts, and each batch redoes the school
-    days that it names.
+    days that it names, from its own entries and those that earlier batches left for them.
     """
 
     def revise(batch: DataFrame, draft: Draft) -> None:
         claims = clean_claims(rows_of(batch, "sales")).dropna(subset=list(CLAIM_DAY))
         tallies = claims.select(*CLAIM_DAY, "total_meal_count", F.lit(1).alias("count"))
         lines = clean_feed_lines(rows_of(batch, "feeds")).dropna(subset=list(SCHOOL_DAY))
-        with draft.together():
-            CLAIM_TALLIES.add(draft, tallies)
-            FEED_LINES.add(draft, lines)
-
-        counted_day = (rule.school_name(), "att_date")
-        named = Keys.of(claims.select(*CLAIM_DAY).union(lines.select(*counted_day)))
-        weeks = weeks_of(named.rows, "sale_date")
-        all_lines = named.pick(FEED_LINES.entries(draft, weeks), *counted_day)
-        all_tallies = named.pick(CLAIM_TALLIES.entries(draft, weeks), *CLAIM_DAY)
-        days = _audit_days(all_tallies, school_day_records(all_lines, rule))
-        SCHOOL_DAYS.add(draft, stamped(days, draft))
+        tallies, lines = add_and_read_back(draft, {CLAIM_TALLIES: tallies, FEED_LINES: lines})
+        tallies, lines = _with_earlier_entries(tallies, lines, Snapshot(draft.spark, output), rule)
+        days = _audit_days(tallies, school_day_records(lines, rule))
+        SCHOOL_DAYS.add(draft, stamped(days, draft), folded=True)
 
     return start_publishing(interleave(sales=sales, feeds=feeds), output, revise, interval)
 
 
+def _with_earlier_entries(
+    tallies: DataFrame, lines: DataFrame, earlier: Snapshot, rule: MergeRule
+) -> tuple[DataFrame, DataFrame]:
+    """A batch's tallies and lines, with the ``earlier`` ones of every school day that they name.
+
+    Only the days of weeks that are already stored have to be looked up.
+    """
+    stored_weeks = earlier.partitions(CLAIM_TALLIES.name) | earlier.partitions(FEED_LINES.name)
+    if not stored_weeks:
+        return tallies.drop(WEEK), lines.drop(WEEK)
+    counted_day = (rule.school_name(), "att_date")
+    claimed = in_weeks(tallies, stored_weeks).select(*CLAIM_DAY)
+    named = Keys.of(claimed.union(in_weeks(lines, stored_weeks).select(*counted_day)))
+    weeks = weeks_of(named.rows, "sale_date")
+    old_tallies = named.pick(CLAIM_TALLIES.entries(earlier, weeks), *CLAIM_DAY)
+    old_lines = named.pick(FEED_LINES.entries(earlier, weeks), *counted_day)
+    return tallies.drop(WEEK).unionByName(old_tallies), lines.drop(WEEK).unionByName(old_lines)
+
+
 def _audit_days(tallies: DataFrame, school_days: DataFrame) -> DataFrame:
     days = (
         with_attendance(tallies, school_days, "left")

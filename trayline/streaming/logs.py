@@ -6,7 +6,7 @@ say, or their sum. Every eighth batch folds the entries of the last eight into o
 and the table has about as many folders.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trayline.functions.columns import ColumnOrName, as_column
-from trayline.functions.dates import week_monday
+from trayline.functions.dates import iso_date, week_monday
 from trayline.operators.joins import broadcast_if_small
 from trayline.operators.keyed import first_per_key
 from trayline.session import materialize
@@ -64,9 +64,7 @@ class Log:
 
         Until then, entries that come ``folded`` are written as they lie, without a shuffle.
         """
-        batches = 1
-        while draft.version % (batches * BATCHES_PER_FOLD) == 0:
-            batches *= BATCHES_PER_FOLD
+        batches = _batches_to_fold(draft)
         if batches > 1 and self.name in draft:
             recent = draft.take_out(self.name, draft.version - batches)
             entries, folded = entries.unionByName(recent.drop(WEEK)), False
@@ -89,6 +87,22 @@ class Log:
         return self.current(self.entries(stored))
 
 
+def add_and_read_back(draft: Draft, entries: Mapping[Log, DataFrame]) -> list[DataFrame]:
+    """Add a batch's entries to logs that are stored by week, and return each log's with ``WEEK``.
+
+    They come back from storage, so using them does not read and clean the batch again.
+    """
+    # A fold mixes them with the entries of earlier batches, so they then need a table of their own.
+    apart = []
+    if _batches_to_fold(draft) > 1:
+        entries = {log: materialize(rows) for log, rows in entries.items()}
+        apart = [with_week(rows, log.day) for log, rows in entries.items()]
+    with draft.together():
+        for log, rows in entries.items():
+            log.add(draft, rows)
+    return apart or [draft.read_added(log.name) for log in entries]
+
+
 def replacing(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """The fold in which a key's entry from the last batch counts. Entries must be ``stamped``."""
     return lambda entries: first_per_key(entries, keys, -F.col(_BATCH))
@@ -117,3 +131,16 @@ def with_week(rows: DataFrame, day: str) -> DataFrame:
 def weeks_of(rows: DataFrame, day: str) -> set[date]:
     """The weeks that ``rows`` fall in. The calendar bounds their number, not the data."""
     return set(with_week(rows, day).agg(F.collect_set(WEEK)).first()[0])
+
+
+def in_weeks(rows: DataFrame, weeks: Collection[date]) -> DataFrame:
+    """The rows whose ``WEEK`` is one of ``weeks``. The folders of other weeks are not read."""
+    return rows.where(iso_date(WEEK).isin([week.isoformat() for week in weeks]))
+
+
+def _batches_to_fold(draft: Draft) -> int:
+    """How many batches have their entries in the folder that this one writes."""
+    batches = 1
+    while draft.version % (batches * BATCHES_PER_FOLD) == 0:
+        batches *= BATCHES_PER_FOLD
+    return batches
