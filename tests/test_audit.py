@@ -137,6 +137,29 @@ def test_audit_without_any_feed_finds_nothing(spark, files, output):
     assert jobs.issue_report(stored).isEmpty() and documents(stored) == {}
 
 
+def test_totals_count_empty_repeated_and_undated_lines(spark, files, output):
+    # Made up for the test: an empty line, and lines that come twice or have no readable date.
+    sales = "Seq,Campus,Site,Region,SaleDate,MealType,TotalMealCount\n1,,,,,,\n"
+    Path(files.sales).write_text(sales + "2,Elm,Academy,WEST,never,Lunch,5\n" * 2)
+    Path(files.contacts).write_text("Seq,Name,Email,Campus,Region,JobTitle\n")
+    header = "SEQ\tSCHOOLNAME\tATTDATE\tMEMBERSHIP\tABSENCES\n"
+    merged = "1\tElm Middle School\t2024-04-15\t9\t1\n" * 2 + "2\tElm Middle School\tnever\t9\t1\n"
+    Path(files.feeds[3]).write_text(header + merged + "3\t\t\t\t\n")
+    Path(files.feeds[1]).write_text(header)
+    feeds = {feed: files.feeds[feed] for feed in (1, 2, 3)}
+
+    stored = jobs.run_compliance_audit(spark, replace(files, feeds=feeds), output, RUN_DATE)
+    totals = dict(stored.read("totals").collect())
+    assert len(totals) == 10 and {metric: count for metric, count in totals.items() if count} == {
+        "sales_loaded": 3,
+        "feed_3_loaded": 4,
+        "attendance_consolidated": 2,
+    }
+    stored = jobs.run_compliance_audit(spark, replace(files, feeds={2: feeds[2]}), output, RUN_DATE)
+    totals = dict(stored.read("totals").collect())
+    assert (totals["feed_2_loaded"], totals["attendance_consolidated"]) == (0, 0)
+
+
 def test_audit_refuses_bad_inputs_before_writing(spark, files, output):
     for absent in ({"sales": files.feeds[2]}, {"contacts": files.feeds[2]}):
         with pytest.raises(FileNotFoundError):

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.odd_rows import read_rows
+from tests.sample_files import write_sample_files
 from trayline.operators import joins
 from trayline.plans.claims.cleaning import SCHOOL_MEAL
+from trayline.plans.defaults import RUN_DATE
 from trayline.plans.models.queries import meal_demand_forecast
 from trayline.plans.names import queries as names
+from trayline.plans.notices.jobs import run_compliance_audit
 from trayline.plans.programme import Programme
 from trayline.plans.sales import extract
 from trayline.plans.sales import queries as sales
@@ -198,3 +201,19 @@ def test_forecast_joins_the_series_once_to_fit_and_once_to_predict(plans_of, odd
     plans = plans_of(meal_demand_forecast, odd_dir)
     # The third join is the baseline's.
     assert len(re.findall(r"Join \[_key_hash#\w+, campus#", plans)) == 3
+
+
+def test_audit_reads_no_input_again_to_count_it(plans_of, tmp_path, output):
+    def totals(spark):
+        files = write_sample_files(tmp_path / "input")
+        return run_compliance_audit(spark, files, output, RUN_DATE).read("totals")
+
+    plans = plans_of(totals).split("== Physical Plan ==")
+    (plan,) = [plan for plan in plans if "schools_with_issues" in plan]
+    (scan,) = re.findall(r"FileScan parquet \[.*?\]", plan)
+    assert "issue_count" in scan
+
+
+def test_merged_schools_are_looked_for_in_their_own_feed_only(plans_of, odd_dir):
+    plans = plans_of(lambda spark: Programme(spark, odd_dir).attendance)
+    assert plans.count("EqualTo(feed,3)") == 1

@@ -42,6 +42,10 @@ class MergeRule:
         either_ending = name.endswith(self.old_ending) | name.endswith(self.new_ending)
         return (F.col("feed") == self.feed) & holds(either_ending)
 
+    def may_apply(self) -> Column:
+        """A test that every merged line passes, plain enough for a scan to skip files by it."""
+        return F.col("feed") == self.feed
+
     def mark(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``merged_name``, which is null if its school stays apart."""
         return lines.withColumn("merged_name", F.when(self.applies(), self.school_name()))
@@ -57,6 +61,10 @@ class MergeList:
 
     entries: DataFrame
 
+    def may_apply(self) -> Column:
+        """A test that every merged line passes. A list may name any feed."""
+        return F.lit(True)
+
     def mark(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``merged_name``, which is null if its school stays apart."""
         keys, name = ["feed", "school_name"], F.min("merged_name")
@@ -119,7 +127,8 @@ def merge_schools(feeds: DataFrame, merges: Merges) -> DataFrame:
     marked = merges.mark(clean_feed_lines(feeds))
     columns = ("seq", "feed", *SCHOOL_DAY, "membership", "absences")
     single = marked.where(F.isnull("merged_name")).select(*columns, F.lit(1).alias("line_count"))
-    records = with_students_present(single.unionByName(sum_merged_schools(marked)))
+    merged = sum_merged_schools(marked.where(merges.may_apply()))
+    records = with_students_present(single.unionByName(merged))
     return records.select(*columns, "attendance", "line_count")
 
 

@@ -16,7 +16,7 @@ from trayline.plans.attendance.feeds import read_feeds, write_feeds
 from trayline.plans.claims.audit import find_issues
 from trayline.plans.claims.cleaning import SCHOOL_MEAL, clean_claims
 from trayline.plans.notices import composing
-from trayline.plans.notices.totals import control_totals
+from trayline.plans.notices.totals import Counts, control_totals
 from trayline.session import in_parallel, materialize
 from trayline.sources.delimited import COMMA, Records, read_delimited, write_delimited
 from trayline.sources.documents import document_key, write_documents
@@ -52,16 +52,17 @@ def run_compliance_audit(
     """
     refuse_overlap(spark, output, [files.sales, files.contacts, *files.feeds.values()])
     read = partial(read_delimited, spark, separator=COMMA, records=files.records)
+    counts = Counts(files.feeds.keys())
 
     def load_attendance() -> tuple[DataFrame, DataFrame]:
-        lines = materialize(read_feeds(spark, files.feeds, files.records).lines)
-        return lines, materialize(consolidate(lines, rule))
+        lines = counts.materialize("feeds", read_feeds(spark, files.feeds, files.records).lines)
+        return lines, counts.materialize("attendance", consolidate(lines, rule))
 
     # Text is slow to parse, and each input is needed several times.
     claims, contacts, (feeds, attendance) = in_parallel(
         spark,
-        lambda: materialize(clean_claims(read(files.sales, SALES_FILE))),
-        lambda: materialize(read(files.contacts, CONTACTS)),
+        lambda: counts.materialize("claims", clean_claims(read(files.sales, SALES_FILE))),
+        lambda: counts.materialize("contacts", read(files.contacts, CONTACTS)),
         load_attendance,
     )
     issues = find_issues(claims, first_records(attendance))
@@ -80,6 +81,7 @@ def run_compliance_audit(
             feed_numbers=files.feeds.keys(),
             attendance=attendance,
             headings=headings,
+            counts=counts,
         )
         draft.replace("totals", totals)
     return draft

@@ -2,12 +2,32 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trayline.functions.counts import sum_or_zero
 from trayline.operators.joins import union_all
 from trayline.plans.notices.composing import has_addressee
+from trayline.session import materialize
+from trayline.sources.tables import literal_table
+
+
+class Counts:
+    """Control totals that are taken while a table is stored, so that it is not read for them."""
+
+    def __init__(self, feed_numbers: Collection[int]):
+        self._metrics = _metrics(feed_numbers)
+        self.by_table: dict[str, dict[str, int]] = {}
+
+    def materialize(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store and count ``rows``, the table that ``control_totals`` calls ``name``."""
+        if not self._metrics[name]:
+            return materialize(rows)
+        # The tasks that write also count, and of those Spark adds up only one attempt each.
+        observation = Observation()
+        stored = materialize(rows.observe(observation, *_named(self._metrics[name])))
+        self.by_table[name] = observation.get
+        return stored
 
 
 def control_totals(
@@ -18,8 +38,27 @@ def control_totals(
     feed_numbers: Collection[int],
     attendance: DataFrame,
     headings: DataFrame,
+    counts: Counts | None = None,
 ) -> DataFrame:
-    """One ``row_count`` per ``metric``, from the inputs to the notices; never null."""
+    """One ``row_count`` per ``metric``, from the inputs to the notices; never null.
+
+    The tables that were stored through ``counts`` are not read.
+    """
+    tables = dict(
+        claims=claims, contacts=contacts, feeds=feeds, attendance=attendance, headings=headings
+    )
+    counted = counts.by_table if counts else {}
+    known = [total for name in tables for total in counted.get(name, {}).items()]
+    measured = [
+        _measure(tables[name], metrics)
+        for name, metrics in _metrics(feed_numbers).items()
+        if metrics and name not in counted
+    ]
+    columns = "metric string, row_count bigint"
+    return union_all([literal_table(headings.sparkSession, known, columns), *measured])
+
+
+def _metrics(feed_numbers: Collection[int]) -> dict[str, dict[str, Column]]:
     rows = F.count("*")
     per_feed = {f"feed_{feed}_loaded": F.count_if(F.col("feed") == feed) for feed in feed_numbers}
     outcomes = {
@@ -28,16 +67,18 @@ def control_totals(
         "notices": F.count_if(has_addressee()),
         "schools_without_contact": F.count_if(~has_addressee()),
     }
-    stages = [
-        (claims, {"sales_loaded": rows}),
-        (contacts, {"contacts_loaded": rows}),
-        (feeds, per_feed),
-        (attendance, {"attendance_consolidated": rows}),
-        (headings, outcomes),
-    ]
-    return union_all(_measure(table, metrics) for table, metrics in stages if metrics)
+    return {
+        "claims": {"sales_loaded": rows},
+        "contacts": {"contacts_loaded": rows},
+        "feeds": per_feed,
+        "attendance": {"attendance_consolidated": rows},
+        "headings": outcomes,
+    }
 
 
 def _measure(table: DataFrame, metrics: Mapping[str, Column]) -> DataFrame:
-    totals = table.agg(*(aggregate.alias(name) for name, aggregate in metrics.items()))
-    return totals.unpivot([], list(metrics), "metric", "row_count")
+    return table.agg(*_named(metrics)).unpivot([], list(metrics), "metric", "row_count")
+
+
+def _named(metrics: Mapping[str, Column]) -> list[Column]:
+    return [aggregate.alias(name) for name, aggregate in metrics.items()]
