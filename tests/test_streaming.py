@@ -221,3 +221,13 @@ def test_a_log_keeps_few_folders_however_many_batches_come(spark, output, monkey
             totals.add(draft, literal_table(spark, [(batch % 2, batch)], "key int, sum bigint"))
         assert len(draft.folders("totals")) == batch.bit_count()
     assert sorted(totals.read(Snapshot(spark, output)).collect()) == [(0, 42), (1, 49)]
+
+
+@pytest.mark.parametrize("values", [[], [None], [1, 1, None, None, 2]])
+def test_keys_are_counted_without_being_read_again(spark, monkeypatch, values):
+    entries = literal_table(spark, [(1,), (3,), (None,)], "key int")
+    keys = literal_table(spark, [(value,) for value in [*values, 0]], "key int")
+    monkeypatch.setattr(type(keys), "count", lambda _: pytest.fail("The keys were read again"))
+    named = logs.Keys.of(keys.repartition(2).where("key IS DISTINCT FROM 0"))
+    assert named.count == len(set(values))
+    assert {row.key for row in named.pick(entries, "key").collect()} == {1, None} & set(values)

Count a batch's keys while they are stored

Symptom: In stream_claims_and_attendance, each batch after the first stored the school days that it names and then read them again only to count them.
Evidence: On 2.95 million input rows it read 23,896,287 rows in 60 stages; the two counts took 4 stages and 0.20 million rows. 11.8 million are the replay's, and 2.95 million a second pass over each batch, which remains.
Fix: Let the tasks that write the keys count them. The running alerts and the access stream pick their keys the same way; their cost was not measured.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 941 -> 638 s, shuffle 5.45 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.65 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4317 -> 2692 s, shuffle 32.52 -> 23.68 GB, spill 1.53 -> 0.34 GB, read 21.53 -> 16.30 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 1040 -> 940 MB; with hot keys, at 1 GB of input CPU 995 -> 626 s, shuffle 4.89 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.64 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -10,7 +10,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trayline.functions.columns import ColumnOrName, as_column
@@ -36,9 +36,10 @@ class Keys:
 
     @classmethod
     def of(cls, keys: DataFrame) -> "Keys":
-        """The distinct rows of ``keys``."""
-        stored = materialize(keys.distinct())
-        return cls(stored, stored.count())
+        """The distinct rows of ``keys``, counted by the tasks that store them."""
+        written = Observation()
+        stored = materialize(keys.distinct().observe(written, F.count("*").alias("count")))
+        return cls(stored, written.get["count"])
 
     def pick(self, entries: DataFrame, *columns: ColumnOrName) -> DataFrame:
         """The entries whose ``columns`` are one of the keys. Null equals null."""
