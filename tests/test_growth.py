@@ -14,6 +14,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.odd_rows import read_rows
 from tests.sample_files import write_sample_files
 from trayline.operators import joins
+from trayline.operators.salting import key_hash
 from trayline.plans.claims.cleaning import SCHOOL_MEAL
 from trayline.plans.defaults import RUN_DATE
 from trayline.plans.models.queries import meal_demand_forecast
@@ -25,6 +26,7 @@ from trayline.plans.sales import queries as sales
 from trayline.plans.sales.tables import SalesTables
 from trayline.plans.statements import Statements
 from trayline.sources.store import Snapshot
+from trayline.sources.tables import literal_table
 from trayline.streaming.claims import RUNNING_TOTALS, start_running_alerts
 from trayline.streaming.runner import read_arrivals
 
@@ -217,3 +219,31 @@ def test_audit_reads_no_input_again_to_count_it(plans_of, tmp_path, output):
 def test_merged_schools_are_looked_for_in_their_own_feed_only(plans_of, odd_dir):
     plans = plans_of(lambda spark: Programme(spark, odd_dir).attendance)
     assert plans.count("EqualTo(feed,3)") == 1
+
+
+def test_claims_meet_attendance_without_shuffling_spare_columns(plans_of, odd_dir, configure):
+    def issues(spark):
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        return Programme(spark, odd_dir).issues
+
+    plans = plans_of(issues)
+    assert set(re.findall(r"partial_min_by\((\w+)#", plans)) == {"membership", "absences"}
+    # Both sides still come straight from a shuffle, so that a hot day can be split.
+    assert plans.count("Exchange hashpartitioning(xxhash64(") == 2 and "_key_hash" not in plans
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("salted", [False, True])
+def test_lookups_match_alike_whether_or_not_the_hash_is_carried(spark, configure, how, salted):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = [("a", 1, 1), ("a", 1, 1), ("a", None, 2), (None, 1, 3), ("", 2, 4), ("b", 9, 5)]
+    figures = [("a", 1, 10), ("a", None, 20), (None, 1, 30), ("", 2, None), ("", 2, 40)]
+    rows = literal_table(spark, lines, "name string, day int, seq int")
+    lookup = literal_table(spark, figures, "name string, day bigint, figure int")
+    keys = ["name", "day"]
+    hot = [rows.where("seq = 1").select(key_hash(rows, keys)).first()[0]] if salted else []
+    for others, matches in ((lookup, 4), (lookup.limit(0), 0)):
+        carried = joins.lookup_join(rows, others, keys, how, hot).collect()
+        redone = joins.lookup_join(rows, others, keys, how, hot, carry_hash=False).collect()
+        assert_same_rows(redone, carried)
+        assert how == "left" or len(redone) == matches

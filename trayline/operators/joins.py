Shuffle narrower rows where claims meet attendance

Symptom: claim_notices shuffled 176 MB for about 24 MB of input, 162 MB of it to match claims with their day's attendance.
Evidence: The claims took 77.5 MB and the daily figures 31.7 MB, each row with a hash that does not compress; the feed lines took 52.9 MB, with fields that the match never uses.
Fix: Shuffle only what the match needs: work the hash out in the join condition, and aggregate each field of a day apart so that unused ones are pruned. Hot days are salted as before, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2396 -> 1490 s, shuffle 1.81 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 285 -> 319 MB; at 6 GB of input CPU 9285 -> 7119 s, shuffle 10.95 -> 9.22 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 2.36 GB, longest task 122 -> 44 s, peak JVM execution memory of a task 839 -> 638 MB; with hot keys, at 1 GB of input CPU 1536 -> 1528 s, shuffle 1.65 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 319 -> 352 MB.

@@ -26,15 +26,25 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     hot_keys: Collection[int] = (),
+    carry_hash: bool = True,
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``lookup`` with few rows per key.
 
     A lookup that was just aggregated by ``keys`` would be joined where it lies, which rules out
     splitting. Joining on a hash of the keys as well gives it a shuffle of its own, and lets the
     sort compare numbers instead of names that all begin alike. Known ``hot_keys`` are salted.
+
+    The hash does not compress, so it is a large part of a narrow row. Without ``carry_hash`` it
+    is worked out again after the shuffle, and the columns of ``rows`` keep their order.
     """
     rows, lookup, keys = add_salt(rows, lookup, keys, hot_keys)
     hashed = key_hash(rows, keys)
+    if not carry_hash:
+        theirs = {key: f"_lookup_{key}" for key in keys}
+        their_hash = key_hash(rows.withColumnsRenamed(theirs), list(theirs.values()))
+        same_keys = [hashed == their_hash, *(F.col(key) == F.col(theirs[key]) for key in keys)]
+        joined = rows.join(lookup.withColumnsRenamed(theirs), same_keys, how)
+        return joined.drop(*theirs.values(), SALT)
     rows, lookup = rows.withColumn(_KEY_HASH, hashed), lookup.withColumn(_KEY_HASH, hashed)
     return rows.join(lookup, [_KEY_HASH, *keys], how).drop(_KEY_HASH, SALT)
 

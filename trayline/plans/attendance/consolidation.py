@@ -178,18 +178,20 @@ def school_day_records(lines: DataFrame, rule: MergeRule = MergeRule()) -> DataF
             "rank": F.when(~rule.applies(), precedence()),
         }
     )
-    fields = ("feed", "seq", "membership", "absences")
-    single = F.struct(*(F.min_by(field, "rank").alias(field) for field in fields))
-    merged = F.struct(
-        F.max(F.when(is_merged, F.col("feed"))).alias("feed"),
-        F.min(F.when(is_merged, F.col("seq"))).alias("seq"),
-        sum_or_zero("membership", where=is_merged).alias("membership"),
-        sum_or_zero("absences", where=is_merged).alias("absences"),
-    )
+    merged = {
+        "feed": F.max(F.when(is_merged, F.col("feed"))),
+        "seq": F.min(F.when(is_merged, F.col("seq"))),
+        "membership": sum_or_zero("membership", where=is_merged),
+        "absences": sum_or_zero("absences", where=is_merged),
+    }
     # In the merging feed a name has either only merged lines or none, so the feed decides.
-    first = F.when(merged["feed"] == F.min("feed"), merged).otherwise(single)
-    days = marked.groupBy(*SCHOOL_DAY).agg(first.alias("record"))
-    return with_students_present(days.select(*SCHOOL_DAY, "record.*"))
+    merged_is_first = merged["feed"] == F.min("feed")
+    # Each field is an aggregate of its own, so that those which a query leaves are not shuffled.
+    fields = (
+        F.when(merged_is_first, value).otherwise(F.min_by(field, "rank")).alias(field)
+        for field, value in merged.items()
+    )
+    return with_students_present(marked.groupBy(*SCHOOL_DAY).agg(*fields))
 
 
 def with_iso_dates(

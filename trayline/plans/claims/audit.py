@@ -36,7 +36,7 @@ def with_attendance(
     rows: DataFrame, school_days: DataFrame, how: str = "inner", hot_keys: Collection[int] = ()
 ) -> DataFrame:
     """Add the ``attendance`` of each row's ``school_name`` and ``sale_date``."""
-    joined = lookup_join(rows, _figures(school_days), CLAIM_DAY, how, hot_keys)
+    joined = lookup_join(rows, _figures(school_days), CLAIM_DAY, how, hot_keys, carry_hash=False)
     return joined.select(*rows.columns, "attendance")
 
 
